@@ -1,0 +1,49 @@
+"""A summary of any number of standardized points as a bounded number of weighted grid cells.
+
+Unlike a sample, it leaves nobody out: a lone big spender, who can hold a cluster alone, has a cell.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+MAX_CELLS = 4096
+
+# The grid is even in asinh(x), so cells widen in the sparse tails. Standardized values lie within
+# the square root of their number, so the widest grid has a handful of cells per axis for any input.
+# The narrowest one tells all practically distinct points apart.
+CELL_WIDTHS = (16.0, 2.0, 1.0, 1 / 2, 1 / 4, 1 / 8, 1 / 16, 1 / 32, 1 / 128, 2.0**-12, 2.0**-40)
+
+
+def summarize(
+    points: DataFrame, columns: Sequence[str], keys: Sequence[str] = (), max_cells: int = MAX_CELLS
+) -> DataFrame:
+    """The cells of the finest grid that gives about ``max_cells`` or fewer, split by the keys.
+
+    Each has its grid position ``cell``, its number of points ``weight``, their mean in the given
+    columns, and their mean squared distance from it, ``spread``.
+    """
+    warped = points.selectExpr(
+        *keys, *columns, *(f"asinh({name}) AS {name}_warped" for name in columns)
+    )
+    position = F.expr(f"struct({', '.join(f'floor({name}_warped / width)' for name in columns)})")
+    (width,) = (
+        warped.withColumn("width", F.explode(F.lit(list(CELL_WIDTHS))))
+        .groupBy("width")
+        .agg(F.approx_count_distinct(F.xxhash64(*keys, position)).alias("cells"))
+        .where(F.col("cells") <= max_cells)
+        .agg(F.min("width"))
+        .first()
+    )
+    return (
+        warped.withColumn("width", F.lit(width or CELL_WIDTHS[0]))
+        .groupBy(*keys, position.alias("cell"))
+        .agg(
+            F.count("*").alias("weight"),
+            F.expr(" + ".join(f"var_pop({name})" for name in columns)).alias("spread"),
+            *(F.avg(name).alias(name) for name in columns),
+        )
+    )
