@@ -20,8 +20,9 @@ from salesmart.ml.arrays import as_matrix
 from salesmart.ml.metrics import REGRESSION_METRICS, regression_metrics
 from salesmart.ml.store import SEED, ModelStore
 from salesmart.operators.sets import union_all
-from salesmart.plans.sales import monthly_revenue
+from salesmart.plans.sales import delivered_sales, monthly_revenue
 from salesmart.session import checkpointed
+from salesmart.sources.history import Reader
 
 TASK = "forecasting"
 SELECTION_METRIC = "rmse"
@@ -166,6 +167,16 @@ def forecast(
     )
 
 
+def forecast_by_state(read: Reader, model_name: str = LINEAR) -> DataFrame:
+    """The forecast of each customer state with enough months of sales, by a model of its own."""
+    state = "customer_state"
+    features = lag_features(monthly_series(delivered_sales(read, state), state))
+    months = forecast(fit_models(features, [model_name]), features, min_months=MIN_MONTHS_PER_STATE)
+    return months.selectExpr(
+        f"series AS {state}", "forecast_month_date", "train_rows", "predicted_revenue"
+    )
+
+
 def _test_predictions(models: DataFrame, features: DataFrame) -> DataFrame:
     return predict(models, features.where("split = 'test'")).drop("split", *LAGS)
 
@@ -227,10 +238,15 @@ def train_forecaster(store: ModelStore, monthly: DataFrame) -> DataFrame:
     return comparison
 
 
+def saved_model(store: ModelStore) -> DataFrame:
+    """The winner that ``train_forecaster`` saved; no row if it had too few months."""
+    return store.load(TASK).table("model", MODEL_DDL)
+
+
 def forecast_with_saved_model(store: ModelStore, monthly: DataFrame) -> DataFrame:
-    """Forecast with the model that ``train_forecaster`` saved, and export the forecast."""
-    model = store.load(TASK).table("model", MODEL_DDL)
-    months = checkpointed(forecast(model, lag_features(monthly)).drop("series", "train_rows"))
+    """Forecast with the saved model, without refitting it, and export the forecast."""
+    ahead = forecast(saved_model(store), lag_features(monthly))
+    months = checkpointed(ahead.drop("series", "train_rows"))
     store.export({FORECAST_OUTPUT: months})
     return months
 

@@ -101,13 +101,7 @@ def linear_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The next three months of each customer state with enough history, by its own linear model."""
-    monthly = forecasting.monthly_series(_sales(spark, data_dir, STATE), STATE)
-    features = forecasting.lag_features(monthly)
-    models = forecasting.fit_models(features, [forecasting.LINEAR])
-    months = forecasting.forecast(models, features, min_months=forecasting.MIN_MONTHS_PER_STATE)
-    return months.selectExpr(
-        f"series AS {STATE}", "forecast_month_date", "train_rows", "predicted_revenue"
-    )
+    return forecasting.forecast_by_state(history_reader(spark, data_dir))
 
 
 def forecast_curve(spark: SparkSession, data_dir: str) -> DataFrame:

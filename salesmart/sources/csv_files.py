@@ -125,9 +125,9 @@ class TableDelivery:
         )
 
 
-def export_csv(rows: DataFrame, path: str) -> None:
-    """Replace the folder by headed CSV files that ``read_exported_csv`` reads back exactly."""
-    rows.write.options(header=True, **_DIALECT).csv(path, mode="overwrite")
+def export_csv(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Write a folder of headed CSV files that ``read_exported_csv`` reads back exactly."""
+    rows.write.options(header=True, **_DIALECT).csv(path, mode)
 
 
 def read_exported_csv(spark: SparkSession, path: str, ddl: str) -> DataFrame:
