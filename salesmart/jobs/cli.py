@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-import signal
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 
@@ -60,7 +59,4 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("salesmart").setLevel(logging.INFO)
     with build_session(f"salesmart {args.job.name}") as spark:
-        # Spark's own handler would cancel the running batch; a consumer wants to finish it.
-        for number in (signal.SIGINT, signal.SIGTERM):
-            signal.signal(number, signal.default_int_handler)
         run(spark, args)

@@ -63,7 +63,7 @@ def fit_isolation_forest(
         arrays = _grow_tree(as_matrix(sample.columns), random)
         return pa.table({"tree": [tree[0]], **{name: [values] for name, values in arrays.items()}})
 
-    candidates = _tree_candidates(rows, key, seed).select("tree", "draw", *columns)
+    candidates = tree_candidates(rows, key, seed).select("tree", "draw", *columns)
     trees = checkpointed(candidates.groupBy("tree").applyInArrow(grow, TREE_DDL))
     scored = checkpointed(rows.withColumn("anomaly_score", _anomaly_score(trees, columns)))
     threshold = exact_quantile(scored, "anomaly_score", NORMAL_SHARE, low=0.0, high=1.0)
@@ -71,7 +71,7 @@ def fit_isolation_forest(
     return forest, forest.flag(scored)
 
 
-def _tree_candidates(rows: DataFrame, key: str, seed: int) -> DataFrame:
+def tree_candidates(rows: DataFrame, key: str, seed: int) -> DataFrame:
     """For each tree all rows, or a random two to four times its sample size, in random ``draw``.
 
     The rows are dealt by hash into piles of that size, one for each tree. Few rows are dealt

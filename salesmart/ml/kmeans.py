@@ -68,7 +68,12 @@ def fit_kmeans(
     The points must be standardized, and cheap to read several times.
     """
     points = points.selectExpr(*columns)
-    moving = _starting_centres(points, cluster_counts, seed)
+    return refine(points, _starting_centres(points, cluster_counts, seed))
+
+
+def refine(points: DataFrame, starts: list[np.ndarray]) -> dict[int, Clustering]:
+    """Take Lloyd steps over all points until each start settles, and keep the best of each k."""
+    moving = starts
     best: dict[int, Clustering] = {}
     for step in range(1, MAX_STEPS + 1):
         if not moving:

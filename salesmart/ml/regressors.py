@@ -64,7 +64,7 @@ def fit_random_forest(features: np.ndarray, target: np.ndarray, seed: int) -> Re
     leaves = []
     for _ in range(FOREST_TREES):
         sample = random.integers(len(target), size=len(target))
-        for leaf, _ in _grow_tree(features[sample], deviations[sample], **FOREST_LIMITS):
+        for leaf, _ in grow_tree(features[sample], deviations[sample], **FOREST_LIMITS):
             leaves.append(leaf._replace(value=leaf.value / FOREST_TREES))
     return Regressor(target.mean(), np.zeros(features.shape[1]), leaves)
 
@@ -74,13 +74,13 @@ def fit_boosting(features: np.ndarray, target: np.ndarray, seed: int) -> Regress
     residuals = target - target.mean()
     leaves = []
     for _ in range(BOOSTING_STAGES):
-        for leaf, rows in _grow_tree(features, residuals.copy(), **BOOSTING_LIMITS):
+        for leaf, rows in grow_tree(features, residuals.copy(), **BOOSTING_LIMITS):
             leaves.append(leaf._replace(value=leaf.value * BOOSTING_RATE))
             residuals[rows] -= leaves[-1].value
     return Regressor(target.mean(), np.zeros(features.shape[1]), leaves)
 
 
-def _grow_tree(
+def grow_tree(
     features: np.ndarray, target: np.ndarray, depth: int, min_split: int, min_leaf: int
 ) -> Iterator[tuple[Leaf, np.ndarray]]:
     """The leaves of a squared-error tree, each with the numbers of its rows."""

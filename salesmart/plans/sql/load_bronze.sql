@@ -23,6 +23,7 @@ cells AS (
 )
 SELECT table_name, column_name, count(record_id) AS row_count,
     count(record_id) FILTER (WHERE is_default) AS default_count,
-    coalesce(sum(amount), 0) AS value_sum, max(stored_time) AS latest_time
+    coalesce(sum(amount) FILTER (WHERE record_id IS NOT NULL), 0) AS value_sum,
+    max(stored_time) AS latest_time
 FROM cells
 GROUP BY table_name, column_name

@@ -71,8 +71,8 @@ def read_csv_records(spark: SparkSession, path: str, dataset: Dataset) -> DataFr
         .option("columnPruning", False)
         .csv(path)
     )
-    # The reader notices a wrong field count only while some real field is asked for as well.
-    malformed = F.col("_malformed").isNotNull() & (F.size(F.array(*dataset.columns)) > 0)
+    # Spark refuses to read the corrupt-record column alone, as a count would, so a field joins in.
+    malformed = F.concat("_malformed", F.coalesce(dataset.columns[0], F.lit(""))).isNotNull()
     rewritten = F.to_csv(F.struct(*dataset.columns), _DIALECT)
     file_name = F.col("_metadata.file_path")
     return raw.select(

@@ -7,9 +7,12 @@ without that load, so a repeat has the same effect as the first attempt would ha
 
 from __future__ import annotations
 
+import signal
+import threading
 import time
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -28,6 +31,7 @@ class Consumer(ABC):
 
     def __init__(self, warehouse: Warehouse) -> None:
         self.warehouse = warehouse
+        self._writing = threading.Lock()
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The stream whose batches ``write_batch`` gets. Called on every start."""
@@ -49,37 +53,63 @@ class Consumer(ABC):
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.warehouse.root}/progress/{self.name}")
             .trigger(**trigger)
-            .foreachBatch(self.write_batch)
+            .foreachBatch(self._write_exclusively)
             .start()
         )
 
+    def _write_exclusively(self, batch: DataFrame, batch_id: int) -> None:
+        with self._writing:
+            self.write_batch(batch, batch_id)
+
+    def stop(self, query: StreamingQuery) -> None:
+        """Stop the query and wait out a write that it left running, which a restart would race."""
+        query.stop()
+        with self._writing:
+            return
+
     def catch_up(self, stream: DataFrame) -> None:
         """Store everything that the stream holds now."""
         self.start(stream).awaitTermination()
 
 
-def run_consumers(consumers: Sequence[Consumer], stream: DataFrame, follow: bool = False) -> None:
-    """Run consumers side by side on one stream, each with its own progress.
+@contextmanager
+def _shutdown_requests() -> Iterator[threading.Event]:
+    """An event that an interrupt or a termination signal sets, instead of ending the process."""
+    requested = threading.Event()
+    numbers = (signal.SIGINT, signal.SIGTERM)
+    previous = [signal.signal(number, lambda *_: requested.set()) for number in numbers]
+    try:
+        yield requested
+    finally:
+        for number, handler in zip(numbers, previous, strict=True):
+            signal.signal(number, handler)
 
-    One that fails doesn't hold up the others; its error is raised once they have ended. When
-    following, an interrupt ends the run after the rows still waiting have been written.
-    """
+
+def _run_until(
+    consumers: Sequence[Consumer], stream: DataFrame, follow: bool, stop: threading.Event
+) -> None:
     queries: list[StreamingQuery] = []
     try:
-        for consumer in consumers:
-            queries.append(consumer.start(stream, follow))
-        while any(query.isActive for query in queries):
+        queries.extend(consumer.start(stream, follow) for consumer in consumers)
+        while not stop.is_set() and any(query.isActive for query in queries):
             time.sleep(_POLL_SECONDS)
-        interrupted = False
-    except KeyboardInterrupt:
-        if not follow:
-            raise
-        interrupted = True
+        failures = [failure for query in queries if (failure := query.exception())]
     finally:
-        failures = [query.exception() for query in queries]
-        for query in queries:
-            query.stop()
-    if interrupted:
-        run_consumers(consumers, stream)
-    elif failure := next(filter(None, failures), None):
-        raise failure
+        for consumer, query in zip(consumers, queries, strict=False):
+            consumer.stop(query)
+    if failures and not stop.is_set():
+        raise failures[0]
+
+
+def run_consumers(consumers: Sequence[Consumer], stream: DataFrame, follow: bool = False) -> None:
+    """Run consumers side by side to the stream's present end, each with its own progress.
+
+    One that fails doesn't hold up the others; its error is raised once they have ended.
+
+    Args:
+        follow: First keep running until the process is told to stop. This must be the main thread.
+    """
+    if follow:
+        with _shutdown_requests() as shutdown:
+            _run_until(consumers, stream, follow=True, stop=shutdown)
+    _run_until(consumers, stream, follow=False, stop=threading.Event())

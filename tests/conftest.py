@@ -6,6 +6,7 @@ import pytest
 from salesmart.ml.store import ModelStore
 from salesmart.session import build_session
 from salesmart.sources.warehouse import Warehouse
+from tests import odd_data
 
 
 @pytest.fixture(scope="session")
@@ -41,6 +42,16 @@ def small_data_dir(data_root):
     return str(data_root / "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(small_data_dir, tmp_path_factory):
+    return odd_data.scrambled(small_data_dir, tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(small_data_dir, tmp_path_factory):
+    return odd_data.emptied(small_data_dir, tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))

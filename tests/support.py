@@ -9,10 +9,14 @@ import duckdb
 
 from salesmart.datasets import ALL_DATASETS
 from salesmart.session import small_frame
+from salesmart.sources.csv_files import RECORD_TABLE_DDL, FolderDelivery, TableDelivery
 from salesmart.sql_checks import sql_for
 
 TABLE_NAMES = [*(dataset.name for dataset in ALL_DATASETS), "csv_records", "order_messages"]
 
+# With these settings small tables take the plans of large ones.
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def frame(spark, dataset, rows):
     """A dataset's frame from dicts; fields that a dict leaves out are null."""
@@ -26,6 +30,27 @@ def reader(spark, **rows_by_dataset):
     return lambda dataset: frame(spark, dataset, rows_by_dataset.get(dataset.name, []))
 
 
+def folder_delivery(spark, folder, records):
+    """Deliver each dataset's record texts as one headed file."""
+    folder.mkdir(exist_ok=True)
+    for dataset, texts in records.items():
+        content = "\n".join([",".join(dataset.columns), *texts, ""])
+        (folder / f"{dataset.name}.csv").write_bytes(content.encode())
+    return FolderDelivery(spark, str(folder))
+
+
+def table_delivery(spark, folder, records):
+    """Deliver each dataset's record texts as rows of a record table, stored last to first."""
+    rows = [
+        (number, dataset.name, f"{dataset.name}.csv", number == 0, text)
+        for dataset, texts in records.items()
+        for number, text in enumerate([",".join(dataset.columns), *texts])
+    ]
+    path = str(folder / "csv_records.parquet")
+    small_frame(spark, reversed(rows), RECORD_TABLE_DDL).write.parquet(path)
+    return TableDelivery(spark, path)
+
+
 def _sort_key(row):
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [value for value in row if isinstance(value, float)]
@@ -65,7 +90,8 @@ def run_sql(sql, data_dir):
         for name in TABLE_NAMES:
             path = Path(data_dir, f"{name}.parquet")
             pattern = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{pattern}')")
+            if path.exists():
+                connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{pattern}')")
         result = connection.sql(sql)
         return result.columns, result.fetchall()
 

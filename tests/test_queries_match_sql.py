@@ -7,11 +7,27 @@ from salesmart.ml import queries as ml
 from salesmart.plans import queries as plans
 from salesmart.sql_checks import sql_for
 from salesmart.streaming import queries as streaming
-from tests.support import assert_matches_sql, queries_of
+from tests.support import NO_BROADCAST, assert_matches_sql, queries_of, settings
 
-STATED = [query for query in queries_of(plans, dashboards, streaming, ml) if sql_for(query)]
+QUERIES = queries_of(plans, dashboards, streaming, ml)
+STATED = [query for query in QUERIES if sql_for(query)]
 
 
 @pytest.mark.parametrize("query", STATED)
 def test_query_matches_its_sql(spark, data_dir, query):
     assert_matches_sql(spark, query, data_dir)
+
+
+@pytest.mark.parametrize("query", STATED)
+def test_query_matches_its_sql_on_odd_rows_without_broadcasts(spark, odd_dir, query):
+    with settings(spark, NO_BROADCAST):
+        assert_matches_sql(spark, query, odd_dir)
+
+
+@pytest.mark.parametrize("query", QUERIES)
+def test_query_copes_with_empty_tables(spark, empty_dir, query):
+    if query in STATED:
+        assert_matches_sql(spark, query, empty_dir)
+    else:
+        rows_per_model = {ml.select_detector: 2, ml.retrain_models: 3}
+        assert len(query(spark, empty_dir).collect()) == rows_per_model.get(query, 0)
