@@ -196,16 +196,34 @@ def seller_scorecard(star: Star) -> DataFrame:
 def sales_summary(star: Star) -> DataFrame:
     """Lines, revenue and exact orders for each combination of month, state and category.
 
-    A null in one of these three columns means all of its values. Orders are counted anew at every
-    level, because an order can span categories.
+    A null in one of these three columns means all of its values. A distinct count over the cube
+    would shuffle every order id eight times. But an order with one month and state adds up across
+    both, and across categories if it counts in its first alone. Only the others keep their ids.
     """
-    return (
+    keys = ("month_date", "customer_state", "category")
+    order, place = Window.partitionBy("order_id"), F.struct("month_date", "customer_state")
+    is_scattered = F.min(place).over(order) != F.max(place).over(order)
+    cells = (
         star.orders("month_date", "customer_state", CATEGORY)
         .where("month_date IS NOT NULL")
         .withColumnRenamed(CATEGORY, "category")
-        .cube("month_date", "customer_state", "category")
-        .agg(_line_count(), _revenue(), F.count_distinct("order_id").alias("order_count"))
+        .withColumns(
+            {
+                "scattered_id": F.when(is_scattered, F.col("order_id")),
+                "is_first": F.col("category") == F.min("category").over(order),
+            }
+        )
+        .groupBy(*keys, "scattered_id")
+        .agg(
+            _line_count(),
+            _revenue(),
+            F.expr("count_if(scattered_id IS NULL) AS orders"),
+            F.expr("count_if(scattered_id IS NULL AND is_first) AS firsts"),
+        )
     )
+    additive = F.when(F.grouping("category") == 1, F.sum("firsts")).otherwise(F.sum("orders"))
+    order_count = (additive + F.count_distinct("scattered_id")).alias("order_count")
+    return cells.cube(*keys).agg(_line_count(), _revenue(), order_count)
 
 
 def star_lookup(star: Star) -> DataFrame:

@@ -9,7 +9,8 @@ per_seller AS (
         avg(review_score) FILTER (WHERE review_score > 0) AS avg_review_score
     FROM per_order
     JOIN order_summary USING (order_id)
-    LEFT JOIN (SELECT seller_id, min(seller_state) AS state FROM sellers GROUP BY 1) USING (seller_id)
+    LEFT JOIN (SELECT seller_id, min(seller_state) AS state FROM sellers GROUP BY 1)
+        USING (seller_id)
     GROUP BY ALL
 )
 SELECT *, CAST(row_number() OVER (

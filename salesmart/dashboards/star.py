@@ -109,10 +109,10 @@ class StoredStar(Star):
         self.warehouse = warehouse
 
     def dimension(self, dataset: Dataset) -> DataFrame:
-        return self.warehouse.read(DIMENSIONS[dataset])
+        return self.warehouse.read_built(DIMENSIONS[dataset])
 
     def calendar(self) -> DataFrame:
-        return self.warehouse.read(DIM_DATE)
+        return self.warehouse.read_built(DIM_DATE)
 
     def lines(self, *attributes: str) -> DataFrame:
         return self._described(gold.read_fact(self.warehouse), attributes)

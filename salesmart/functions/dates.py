@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 NO_DATE_KEY = 0
 
-_EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+_EARLIEST_TIME = "TIMESTAMP_NTZ'0001-01-01 00:00:00'"
 
 
 def utc_now() -> datetime:
@@ -62,11 +62,6 @@ def is_weekend(day: Column | str) -> Column:
     return (day_of_week(day) >= 6).cast("int")
 
 
-def seconds_between(start: Column, end: Column) -> Column:
-    """The exact, signed seconds from one time to another."""
-    return (end - start).cast("decimal(18,6)")
-
-
 def elapsed_days(start: Column, end: Column) -> Column:
     """The whole 24-hour periods from one time to another, unlike a difference of dates."""
     return F.extract(F.lit("DAY"), end - start)
@@ -74,5 +69,5 @@ def elapsed_days(start: Column, end: Column) -> Column:
 
 def interval_start(name: str, seconds: int) -> Column:
     """A time column rounded down to a multiple of so many seconds."""
-    elapsed = f"floor(CAST(`{name}` - {_EPOCH} AS decimal(18,6)))"
-    return F.expr(f"{_EPOCH} + INTERVAL 1 SECOND * bigint({elapsed} - pmod({elapsed}, {seconds}))")
+    length = f"INTERVAL {seconds} SECONDS"
+    return F.expr(f"{_EARLIEST_TIME} + {length} * ((`{name}` - {_EARLIEST_TIME}) div {length})")

@@ -35,7 +35,8 @@ def parse_arguments(argv: Sequence[str] | None = None) -> Namespace:
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for job in JOBS:
         purpose = job.action.__doc__
-        command = commands.add_parser(job.name, help=purpose.replace("%", "%%"), description=purpose)
+        listed = purpose.replace("%", "%%")
+        command = commands.add_parser(job.name, help=listed, description=purpose)
         command.set_defaults(job=job)
         for flag, settings in (*COMMON_OPTIONS, *job.options):
             command.add_argument(flag, **settings)

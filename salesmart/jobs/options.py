@@ -41,9 +41,4 @@ def job(*options: Option) -> Callable[[Action], Job]:
     return lambda action: Job(action, options)
 
 
-DELIVERY = option(
-    "--delivery",
-    "folder with <dataset>.csv or <dataset>/ for each dataset, or a .parquet table of CSV records",
-    required=True,
-)
 KAFKA = option("--kafka", "Kafka bootstrap servers; needs Spark's Kafka connector")

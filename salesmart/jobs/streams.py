@@ -17,11 +17,18 @@ from salesmart.streaming import monitoring, totals
 from salesmart.streaming.alerts import PaymentAlertConsumer
 from salesmart.streaming.bronze import BronzeConsumer
 from salesmart.streaming.constrained import OUTCOMES, ConstrainedConsumer
-from salesmart.streaming.consumer import Consumer, run_consumers
+from salesmart.streaming.consumer import FLUSH_SECONDS, Consumer, run_consumers
 from salesmart.streaming.gold import REFRESH_SECONDS, FactConsumer, RefreshingConsumer
 
 PACE = (
-    switch("--follow", "keep running, writing every ten seconds and once more when interrupted"),
+    option(
+        "--follow",
+        f"keep running, writing every SECONDS ({FLUSH_SECONDS} by default) and when told to stop",
+        type=int,
+        nargs="?",
+        const=FLUSH_SECONDS,
+        metavar="SECONDS",
+    ),
     option("--batch-size", "at most so many files, or Kafka messages, in one batch", type=int),
 )
 MESSAGES = (option("--messages", "Parquet file or folder holding the message log"), KAFKA, *PACE)

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_CELLS = 4096
@@ -18,29 +18,37 @@ MAX_CELLS = 4096
 CELL_WIDTHS = (16.0, 2.0, 1.0, 1 / 2, 1 / 4, 1 / 8, 1 / 16, 1 / 32, 1 / 128, 2.0**-12, 2.0**-40)
 
 
-def summarize(
-    points: DataFrame, columns: Sequence[str], keys: Sequence[str] = (), max_cells: int = MAX_CELLS
-) -> DataFrame:
-    """The cells of the finest grid that gives about ``max_cells`` or fewer, split by the keys.
+def _with_warped(points: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return points.selectExpr("*", *(f"asinh({name}) AS {name}_warped" for name in columns))
 
-    Each has its grid position ``cell``, its number of points ``weight``, their mean in the given
-    columns, and their mean squared distance from it, ``spread``.
-    """
-    warped = points.selectExpr(
-        *keys, *columns, *(f"asinh({name}) AS {name}_warped" for name in columns)
-    )
-    position = F.expr(f"struct({', '.join(f'floor({name}_warped / width)' for name in columns)})")
-    (width,) = (
-        warped.withColumn("width", F.explode(F.lit(list(CELL_WIDTHS))))
+
+def _cell(columns: Sequence[str]) -> Column:
+    """A hash of the grid position of a row that has the warped columns and a ``width``."""
+    return F.expr(f"xxhash64({', '.join(f'floor({name}_warped / width)' for name in columns)})")
+
+
+def finest_width(points: DataFrame, columns: Sequence[str], max_cells: int = MAX_CELLS) -> float:
+    """The width of the finest grid on which the points fill about ``max_cells`` cells or fewer."""
+    filled = (
+        _with_warped(points, columns)
+        .withColumn("width", F.explode(F.lit(list(CELL_WIDTHS))))
         .groupBy("width")
-        .agg(F.approx_count_distinct(F.xxhash64(*keys, position)).alias("cells"))
-        .where(F.col("cells") <= max_cells)
-        .agg(F.min("width"))
-        .first()
+        .agg(F.approx_count_distinct(_cell(columns)))
+        .collect()
     )
+    return min((width for width, cells in filled if cells <= max_cells), default=CELL_WIDTHS[0])
+
+
+def summarize(points: DataFrame, columns: Sequence[str], width: float, *keys: str) -> DataFrame:
+    """The filled cells of the grid, split further by any keys.
+
+    Each has its id ``cell``, its number of points ``weight``, their mean in the given columns, and
+    their mean squared distance from that, ``spread``.
+    """
     return (
-        warped.withColumn("width", F.lit(width or CELL_WIDTHS[0]))
-        .groupBy(*keys, position.alias("cell"))
+        _with_warped(points, columns)
+        .withColumn("width", F.lit(width))
+        .groupBy(*keys, _cell(columns).alias("cell"))
         .agg(
             F.count("*").alias("weight"),
             F.expr(" + ".join(f"var_pop({name})" for name in columns)).alias("spread"),

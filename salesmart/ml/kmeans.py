@@ -1,8 +1,9 @@
 """K-means for several cluster counts and many starts, sharing every pass over the points.
 
 MLlib fits one start of one k at a time, so four values of k with ten starts each would read the
-points about a thousand times. Here each start first settles on the grid summary, in a task of its
-own. All starts then take exact Lloyd steps over all points together, which they need only a few of.
+points over a thousand times. Here every start first settles on the bounded grid summary. One pass
+over all points then compares the starts by their exact inertia, and the best of each k take exact
+Lloyd steps together, which they need only a few of.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.ml.arrays import as_matrix
-from salesmart.ml.cells import summarize
+from salesmart.ml.cells import finest_width, summarize
 from salesmart.ml.store import SEED
 
 STARTS = 10
@@ -63,7 +64,7 @@ def nearest_centre(columns: Sequence[str], centres: Sequence[Sequence[float]]) -
 def fit_kmeans(
     points: DataFrame, columns: Sequence[str], cluster_counts: Sequence[int], seed: int = SEED
 ) -> dict[int, Clustering]:
-    """For each k, the settled start with the lowest inertia; none for a k above the distinct points.
+    """The best clustering found for each k that doesn't exceed the number of distinct points.
 
     The points must be standardized, and cheap to read several times.
     """
@@ -72,29 +73,28 @@ def fit_kmeans(
 
 
 def refine(points: DataFrame, starts: list[np.ndarray]) -> dict[int, Clustering]:
-    """Take Lloyd steps over all points until each start settles, and keep the best of each k."""
-    moving = starts
-    best: dict[int, Clustering] = {}
+    """Keep each k's start with the lowest exact inertia, and step it until it has settled."""
+    settled: dict[int, Clustering] = {}
     for step in range(1, MAX_STEPS + 1):
-        if not moving:
+        if not starts:
             break
-        outcomes, moving = _lloyd_step(points, moving), []
-        for clustering, moved in outcomes:
+        worst_first = sorted(_lloyd_step(points, starts), key=lambda pair: -pair[0].inertia)
+        leaders = {len(moved): (clustering, moved) for clustering, moved in worst_first}
+        starts = []
+        for k, (clustering, moved) in leaders.items():
             shift = ((moved - clustering.centres) ** 2).sum()
-            if step < MAX_STEPS and (shift > SETTLED or not clustering.sizes.all()):
-                moving.append(moved)
-                continue
-            rival = best.get(len(moved))
-            if rival is None or clustering.inertia < rival.inertia:
-                best[len(moved)] = clustering
-    return dict(sorted(best.items()))
+            if step == MAX_STEPS or (shift <= SETTLED and clustering.sizes.all()):
+                settled[k] = clustering
+            else:
+                starts.append(moved)
+    return dict(sorted(settled.items()))
 
 
 def _starting_centres(
     points: DataFrame, cluster_counts: Sequence[int], seed: int
 ) -> list[np.ndarray]:
     """The distinct sets of centres on which the starts settle when they see only the summary."""
-    columns = points.columns
+    columns, runs = points.columns, len(cluster_counts) * STARTS
 
     def run_start(key: tuple[pa.Scalar, ...], cells: pa.Table) -> pa.Table:
         k, start = (part.as_py() for part in key)
@@ -107,10 +107,10 @@ def _starting_centres(
         return pa.table({"centres": pa.array(found, pa.list_(pa.list_(pa.float64())))})
 
     starts = (
-        summarize(points, columns)
-        .withColumn("cell", F.xxhash64("cell"))
+        summarize(points, columns, finest_width(points, columns))
         .withColumn("k", F.explode(F.lit(list(cluster_counts))))
         .withColumn("start", F.explode(F.lit(list(range(STARTS)))))
+        .repartition(min(runs, points.sparkSession.sparkContext.defaultParallelism), "k", "start")
         .groupBy("k", "start")
         .applyInArrow(run_start, "centres array<array<double>>")
     )
@@ -172,8 +172,8 @@ def _lloyd_step(points: DataFrame, starts: list[np.ndarray]) -> list[tuple[Clust
         yield pa.record_batch({"slot": np.arange(len(flat)), "total": flat})
 
     slots = points.mapInArrow(task_totals, "slot bigint, total double").groupBy("slot").sum("total")
-    table = np.reshape([total for _, total in sorted(slots.collect())], (-1, len(points.columns) + 2))
     ends = np.cumsum([len(centres) for centres in starts])
+    table = np.reshape([total for _, total in sorted(slots.collect())], (ends[-1], -1))
     outcomes = []
     for centres, totals in zip(starts, np.vsplit(table, ends[:-1]), strict=True):
         sizes, inertias, sums = np.hsplit(totals, [1, 2])

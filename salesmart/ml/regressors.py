@@ -99,7 +99,9 @@ def grow_tree(
         nodes.append((rows[~goes_left], np.where(on_column, cut, above), up_to, levels_left - 1))
 
 
-def _best_split(features: np.ndarray, target: np.ndarray, min_leaf: int) -> tuple[int, float] | None:
+def _best_split(
+    features: np.ndarray, target: np.ndarray, min_leaf: int
+) -> tuple[int, float] | None:
     """The column and cut that lower the squared error most, or None if none lowers it."""
     order = features.argsort(axis=0, kind="stable")
     values = np.take_along_axis(features, order, axis=0)

@@ -22,7 +22,7 @@ SCALED = tuple(f"{name}_scaled" for name in FEATURES)
 
 
 def features_from_totals(people: DataFrame, latest_sale: datetime | None) -> DataFrame:
-    """The features of each person with a ``last_purchase``, as of 24 hours after the latest sale."""
+    """The features of each person with a ``last_purchase``, as of a day after the latest sale."""
     recency = elapsed_days(F.col("last_purchase"), time_literal(latest_sale)) + 1
     return people.dropna(subset=[PERSON, "last_purchase"]).select(
         PERSON,

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
 from salesmart.ml.arrays import as_matrix
-from salesmart.ml.cells import MAX_CELLS, summarize
+from salesmart.ml.cells import finest_width, summarize
 from salesmart.session import small_frame
 
 UNDEFINED = -1.0
@@ -48,8 +48,10 @@ def silhouette_scores(
 
     labels = [label.alias(name) for name, label in labellings.items()]
     labelled = points.unpivot(list(columns), labels, "labelling", "cluster")
-    cells = summarize(labelled, columns, ["labelling", "cluster"], MAX_CELLS * len(labellings))
-    scores = cells.drop("cell").groupBy("labelling").applyInArrow(score, _SCORE_DDL)
+    cells = summarize(labelled, columns, finest_width(points, columns), "labelling", "cluster")
+    # The cells are few bytes but much work, so Spark must not merge them into one partition.
+    spread = cells.drop("cell").repartition(2 * len(labels), "labelling")
+    scores = spread.groupBy("labelling").applyInArrow(score, _SCORE_DDL)
     names = small_frame(points.sparkSession, [(name,) for name in labellings], "labelling string")
     without_points = {"people": 0, "clusters": 0, "silhouette_score": UNDEFINED}
     return names.join(scores, "labelling", "left").fillna(without_points)

@@ -44,6 +44,11 @@ def row_violation(dataset: Dataset) -> Column:
     )
 
 
+def with_reason(rows: DataFrame, reason: Column) -> DataFrame:
+    """Give this reason, where it isn't null, to the rows that aren't rejected yet."""
+    return rows.withColumn(REASON, F.coalesce(REASON, reason))
+
+
 def accepted(rows: DataFrame) -> DataFrame:
     return rows.where(f"{REASON} IS NULL").drop(REASON)
 

@@ -37,7 +37,7 @@ def _key_hash(keys: Sequence[str]) -> Column:
 
 def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """Hashes of the keys, null included, that would each fill over half a shuffle partition."""
-    if _fits_broadcast(rows.select(*keys)):
+    if _fits_broadcast(rows):
         return []
     commonest = (
         rows.select(_key_hash(keys).alias("key_hash"))
@@ -135,6 +135,9 @@ def narrowed(table: DataFrame, batch: DataFrame, *keys: str) -> DataFrame:
     """At least those rows of a stored table that a batch can match.
 
     A left join can't broadcast its left side, so it would shuffle a large table for the smallest
-    batch. Filtered by the batch's keys first, the table is only scanned.
+    batch. Filtered first by the keys of a batch that fits a broadcast, the table is only scanned.
     """
-    return table if _fits_broadcast(table) else matching(table, batch, *keys)
+    wanted = batch.select(*keys)
+    if _fits_broadcast(table) or not _fits_broadcast(wanted):
+        return table
+    return table.join(wanted, list(keys), "left_semi")

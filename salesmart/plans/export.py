@@ -19,7 +19,7 @@ from salesmart.functions.payloads import encode_payload
 from salesmart.operators.joins import lookup, matching
 from salesmart.operators.ordering import range_sorted, with_position
 from salesmart.operators.sets import row_counts, stack
-from salesmart.session import checkpointed, small_frame
+from salesmart.session import small_frame
 from salesmart.sources.history import Reader
 from salesmart.sources.warehouse import LOAD, Warehouse
 from salesmart.tables import Table
@@ -30,6 +30,7 @@ TOPICS = {
     dataset: Table(dataset.topic, "order_id string, child_key string, payload string")
     for dataset in ORDER_DATASETS
 }
+PUBLISHED_ORDERS = Table("published_orders", "order_id string, order_time timestamp_ntz")
 PUBLISH_MARKS = Table(
     "publish_marks",
     """run_no int, order_count bigint, mark_time timestamp_ntz, mark_order_id string,
@@ -141,10 +142,10 @@ def publish_events(
         forward: Also hands each topic's new messages on, orders first, for instance to Kafka.
     """
     previous = PublishMark(*_last_mark(outbox, PUBLISH_MARKS))
-    due = checkpointed(_due_orders(read(ORDERS), previous, stop_before))
+    load = run_load(previous.run_no + 1)
+    due = outbox.stored(PUBLISHED_ORDERS, _due_orders(read(ORDERS), previous, stop_before), load)
     mark = _advanced(previous, due)
     if mark.order_count:
-        load = run_load(mark.run_no)
         messages = {TOPICS[dataset]: _messages(read(dataset), dataset, due) for dataset in TOPICS}
         outbox.append_all(messages, load)
         if forward:
@@ -188,8 +189,7 @@ def incremental_extract(outbox: Warehouse, read: Reader) -> ExtractMark:
     orders = read(ORDERS)
     if previous.mark_time is not None:
         orders = orders.where(F.col(PURCHASE_TIME) > time_literal(previous.mark_time))
-    outbox.append(EXTRACTS[ORDERS], orders, run_load(run_no))
-    extracted = outbox.read(EXTRACTS[ORDERS], run_load(run_no))
+    extracted = outbox.stored(EXTRACTS[ORDERS], orders, run_load(run_no))
     outbox.append_all(
         {EXTRACTS[child]: matching(read(child), extracted, "order_id") for child in ORDER_CHILDREN},
         run_load(run_no),

@@ -132,7 +132,7 @@ def store_fact(warehouse: Warehouse, fact: DataFrame) -> None:
 
 def read_fact(warehouse: Warehouse) -> DataFrame:
     """The current stored fact: the last full build, with the orders revised since swapped in."""
-    built = warehouse.read(FACT)
+    built = warehouse.read_built(FACT)
     if not warehouse.loads(FACT_REVISIONS):
         return built
     flagged = flag_matches(built, warehouse.read(FACT_REVISIONS), "order_id", flag="is_revised")

@@ -33,7 +33,7 @@ from salesmart.operators.constraints import (
 from salesmart.operators.sets import stack
 from salesmart.sources.history import Reader
 from salesmart.sources.warehouse import Warehouse
-from salesmart.tables import Table
+from salesmart.tables import Table, verdict_table
 
 QUALITY_REPORT = Table(
     "quality_report",
@@ -41,20 +41,13 @@ QUALITY_REPORT = Table(
     missing_required bigint, too_long bigint""",
 )
 
-
-def _split_table(prefix: str, dataset: Dataset, finding_ddl: str) -> Table:
-    """Passed and quarantined rows are two folders of one write, so each row lands in just one."""
-    ddl = f"{dataset.ddl}, {finding_ddl}, verdict string"
-    return Table(f"{prefix}_{dataset.stem}", ddl, partition_by=("verdict",))
-
-
 GATED = {
-    dataset: _split_table("gated", dataset, f"{REASON} string")
+    dataset: verdict_table("gated", dataset, f"{REASON} string")
     for dataset in (*ORDER_DATASETS, CUSTOMERS, SELLERS, PRODUCTS)
 }
 
 KEY_CHECKED = {
-    dataset: _split_table("key_checked", dataset, "broken_columns array<string>")
+    dataset: verdict_table("key_checked", dataset, "broken_columns array<string>")
     for dataset in ORDER_DATASETS
 }
 

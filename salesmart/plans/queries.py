@@ -102,6 +102,11 @@ def split_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.orphan_report(warehouse)
 
 
+def geo_by_zip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The one point that stands for each zip prefix."""
+    return silver.geo_by_zip(history_reader(spark, data_dir)(GEOLOCATION))
+
+
 def silver_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers with the coordinates of their zip prefix."""
     read = history_reader(spark, data_dir)
@@ -131,7 +136,7 @@ def silver_orders_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the four order tables with one row per key and return the orders."""
     warehouse = Warehouse.scratch(spark, history_reader(spark, data_dir))
     warehouse.replace_all(silver.deduplicated_order_tables(warehouse.bronze))
-    return warehouse.read(silver.DEDUPLICATED[ORDERS])
+    return warehouse.read(silver.DEDUPLICATED_ORDERS)
 
 
 def order_summary(spark: SparkSession, data_dir: str) -> DataFrame:

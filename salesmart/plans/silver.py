@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from salesmart.datasets import (
     CUSTOMERS,
     GEOLOCATION,
+    ORDER_CHILDREN,
     ORDER_DATASETS,
+    ORDERS,
     PRODUCTS,
     SELLERS,
     TRANSLATION,
@@ -23,11 +25,8 @@ from salesmart.sources.history import Reader
 from salesmart.sources.warehouse import Warehouse
 from salesmart.tables import SILVER, Table
 
-# The silver order tables as deduplication stores them, with two more columns.
-DEDUPLICATED = {
-    dataset: Table(SILVER[dataset].name, f"{SILVER[dataset].ddl}, copies bigint, versions bigint")
-    for dataset in ORDER_DATASETS
-}
+# Silver's orders as deduplication stores them, saying how often each was sent and changed.
+DEDUPLICATED_ORDERS = Table(SILVER[ORDERS].name, f"{ORDERS.ddl}, copies bigint, versions bigint")
 
 
 def geo_by_zip(geolocation: DataFrame) -> DataFrame:
@@ -71,10 +70,11 @@ def silver_products(products: DataFrame, translation: DataFrame) -> DataFrame:
 
 def deduplicated_order_tables(bronze: Reader) -> dict[Table, DataFrame]:
     """The four silver order tables with one whole row per primary key."""
-    return {
-        table: deduplicate(bronze(dataset).selectExpr(*SILVER[dataset].columns), dataset.key)
-        for dataset, table in DEDUPLICATED.items()
+    children = {
+        SILVER[child]: first_per_key(bronze(child).selectExpr(*SILVER[child].columns), child.key)
+        for child in ORDER_CHILDREN
     }
+    return {DEDUPLICATED_ORDERS: deduplicate(bronze(ORDERS), ORDERS.key), **children}
 
 
 def rebuild_silver(

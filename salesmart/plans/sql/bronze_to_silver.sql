@@ -2,7 +2,8 @@ SELECT 'silver_customers' AS table_name, 7 AS column_count, count(*) AS row_coun
     count(DISTINCT customer_id) AS key_count
 FROM (SELECT DISTINCT * FROM customers)
 UNION ALL
-SELECT 'silver_sellers', 6, count(*), count(DISTINCT seller_id) FROM (SELECT DISTINCT * FROM sellers)
+SELECT 'silver_sellers', 6, count(*), count(DISTINCT seller_id)
+FROM (SELECT DISTINCT * FROM sellers)
 UNION ALL
 SELECT 'silver_products', 6, count(*), count(DISTINCT product_id) FROM products
 UNION ALL

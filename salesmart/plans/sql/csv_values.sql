@@ -28,6 +28,7 @@ SELECT record_id, dataset, place,
     CASE WHEN value NOT IN ('', 'nan', 'None') THEN value END AS as_text,
     CASE WHEN isfinite(decimal_value) THEN decimal_value END AS as_number,
     try_cast(trunc(decimal_value) AS INTEGER) AS as_integer,
-    CASE WHEN regexp_full_match(value, '\d{4}-\d\d?-\d\d?([ T]([01]?\d|2[0-3]):\d\d?:\d\d?(\.\d+)?)?')
+    CASE WHEN regexp_full_match(value,
+        '\d{4}-\d\d?-\d\d?([ T]([01]?\d|2[0-3]):\d\d?:\d\d?(\.\d+)?)?')
         THEN try_cast(value AS TIMESTAMP) END AS as_time
 FROM parsed

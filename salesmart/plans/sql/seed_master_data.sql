@@ -1,7 +1,8 @@
 -- uses: csv_rows
 WITH judged AS (
     SELECT dataset, record_id,
-        CASE dataset WHEN 'geolocation' THEN CAST(record_id AS VARCHAR) ELSE texts[1] END AS row_key,
+        CASE dataset WHEN 'geolocation' THEN CAST(record_id AS VARCHAR) ELSE texts[1] END
+            AS row_key,
         coalesce(CASE dataset
             WHEN 'customers' THEN texts[2] IS NULL OR length(texts[1]) > 32 OR length(texts[2]) > 32
                 OR length(texts[3]) > 10 OR length(texts[4]) > 50 OR length(texts[5]) > 2
@@ -22,7 +23,8 @@ counted AS (
     LEFT JOIN judged USING (dataset)
     GROUP BY dataset
 )
-SELECT 'bronze' AS store, dataset AS table_name, records AS rows_first_run, records AS rows_second_run
+SELECT 'bronze' AS store, dataset AS table_name, records AS rows_first_run,
+    records AS rows_second_run
 FROM counted
 UNION ALL
 SELECT 'constrained', dataset, kept, kept FROM counted

@@ -1,3 +1,3 @@
--- uses: zip_points
+-- uses: geo_by_zip
 SELECT DISTINCT sellers.*, coalesce(lat, 0) AS seller_lat, coalesce(lng, 0) AS seller_lng
-FROM sellers LEFT JOIN zip_points ON zip = seller_zip_code_prefix
+FROM sellers LEFT JOIN geo_by_zip ON zip = seller_zip_code_prefix

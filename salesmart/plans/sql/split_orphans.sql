@@ -1,7 +1,9 @@
 WITH pointers(child_table, order_id, child_key, column_name, missing_id) AS (
-    SELECT 'shop_orders', order_id, CAST(NULL AS VARCHAR), 'customer_id', customer_id FROM shop_orders
+    SELECT 'shop_orders', order_id, CAST(NULL AS VARCHAR), 'customer_id', customer_id
+    FROM shop_orders
     UNION ALL SELECT 'order_items', order_id, order_item_id, 'order_id', order_id FROM order_items
-    UNION ALL SELECT 'order_items', order_id, order_item_id, 'product_id', product_id FROM order_items
+    UNION ALL SELECT 'order_items', order_id, order_item_id, 'product_id', product_id
+    FROM order_items
     UNION ALL SELECT 'order_items', order_id, order_item_id, 'seller_id', seller_id FROM order_items
     UNION ALL
     SELECT 'order_payments', order_id, payment_sequential, 'order_id', order_id FROM order_payments
@@ -13,4 +15,5 @@ parents(column_name, missing_id) AS (
     UNION ALL SELECT 'product_id', product_id FROM products
     UNION ALL SELECT 'seller_id', seller_id FROM sellers
 )
-SELECT * FROM pointers ANTI JOIN parents USING (column_name, missing_id) WHERE missing_id IS NOT NULL
+SELECT * FROM pointers ANTI JOIN parents USING (column_name, missing_id)
+WHERE missing_id IS NOT NULL

@@ -24,6 +24,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # A consumer runs the same dozens of plans in every batch, more than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -64,9 +66,13 @@ def checkpointed(frame: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep a frame on the executors while several outputs are written from it."""
+    """Keep a frame on the executors while several outputs are written from it.
+
+    It is computed up front, or writes that start together would each compute it.
+    """
     try:
-        yield frame.persist()
+        frame.persist().count()
+        yield frame
     finally:
         frame.unpersist()
 

@@ -1,14 +1,14 @@
 """Headed CSV: reading delivered datasets, and writing and reading back results.
 
 The dialect is that of RFC 4180: fields may stand in double quotes and then hold commas, line breaks
-and doubled quotes, and a backslash is an ordinary character. Delivered fields are taken by
-position, so a header's byte-order mark or misspelled names, such as ``product_name_lenght``, give
-way to the declared names.
+and doubled quotes, and a backslash is an ordinary character.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import logging
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,8 +20,16 @@ from salesmart.functions.parsing import evaluated_once
 from salesmart.operators.constraints import REASON
 from salesmart.sources import files
 
+log = logging.getLogger(__name__)
+
 MALFORMED = "malformed_csv"
 
+# The column names that deliveries misspell, and their right forms.
+MISSPELLINGS = {
+    "product_name_lenght": "product_name_length",
+    "product_description_lenght": "product_description_length",
+}
+
 RECORD_TABLE_DDL = (
     "record_id bigint, dataset string, file_name string, is_header boolean, record_text string"
 )
@@ -56,6 +64,17 @@ class Delivery(Protocol):
         """
 
 
+def _file_columns(spark: SparkSession, path: str, dataset: Dataset) -> list[str]:
+    """The files' columns by their first header, or the declared ones if it lacks any."""
+    header = spark.read.options(header=True, multiLine=True, **_DIALECT).csv(path).columns
+    names = (name.removeprefix("\N{BYTE ORDER MARK}") for name in header)
+    columns = [MISSPELLINGS.get(name, name) for name in names]
+    if set(dataset.columns) <= set(columns):
+        return columns
+    log.warning("Unexpected header %s in %s; taking its fields by position", header, path)
+    return dataset.columns
+
+
 def read_csv_records(spark: SparkSession, path: str, dataset: Dataset) -> DataFrame:
     """The records of a headed file, or of a folder of them, as ``Delivery.records`` gives them.
 
@@ -65,8 +84,9 @@ def read_csv_records(spark: SparkSession, path: str, dataset: Dataset) -> DataFr
         FileNotFoundError: If the path doesn't exist.
     """
     files.require(spark, path, f"CSV input for {dataset.name}")
+    columns = [*_file_columns(spark, path, dataset), "_malformed"]
     raw = (
-        spark.read.schema(f"{text_ddl(dataset.fields)}, _malformed string")
+        spark.read.schema(StructType([StructField(name, StringType()) for name in columns]))
         .options(header=True, multiLine=True, columnNameOfCorruptRecord="_malformed", **_DIALECT)
         .option("columnPruning", False)
         .csv(path)
@@ -86,13 +106,20 @@ def read_csv_records(spark: SparkSession, path: str, dataset: Dataset) -> DataFr
 
 @dataclass(frozen=True)
 class FolderDelivery:
-    """A folder holding ``<dataset>.csv``, or a folder ``<dataset>`` of files, for each dataset."""
+    """A folder holding ``<dataset>.csv``, or a folder ``<dataset>`` of files, for each dataset.
+
+    Attributes:
+        entries: By dataset name, the file or folder of a dataset that goes by another name.
+    """
 
     spark: SparkSession
     folder: str
+    entries: Mapping[str, str] = field(default_factory=dict)
 
     def records(self, dataset: Dataset) -> DataFrame | None:
         files.require(self.spark, self.folder, "CSV delivery")
+        if entry := self.entries.get(dataset.name):
+            return read_csv_records(self.spark, f"{self.folder}/{entry}", dataset)
         for entry in (f"{dataset.name}.csv", dataset.name):
             path = f"{self.folder}/{entry}"
             if files.exists(self.spark, path):
@@ -102,7 +129,7 @@ class FolderDelivery:
 
 @dataclass(frozen=True)
 class TableDelivery:
-    """A Parquet table that holds the records of all delivered files, one per row."""
+    """A Parquet table that holds the records of all delivered files, fields in declared order."""
 
     spark: SparkSession
     path: str
@@ -140,7 +167,7 @@ def read_exported_csv(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     files.require(spark, path, "result CSV")
     options = {"header": True, "multiLine": True, "nullValue": _UNUSED_TEXT, **_DIALECT}
     header = spark.read.options(**options).csv(path).columns
-    declared = {field.name: field for field in StructType.fromDDL(ddl)}
+    declared = {column.name: column for column in StructType.fromDDL(ddl)}
     if absent := [name for name in declared if name not in header]:
         raise ValueError(f"{path} lacks the columns {', '.join(absent)}")
     schema = StructType([declared.get(name, StructField(name, StringType())) for name in header])

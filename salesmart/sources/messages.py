@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from salesmart.datasets import ORDER_DATASETS
 from salesmart.sources import files
+from salesmart.tables import column_names
 
 MESSAGE_DDL = """message_id bigint, topic string, partition_no int, offset_no bigint,
     logged_at timestamp_ntz, payload string"""
+MESSAGE_COLUMNS = column_names(MESSAGE_DDL)
 
 ORDER_TOPICS = [dataset.topic for dataset in ORDER_DATASETS]
 

@@ -71,6 +71,11 @@ class Warehouse:
         """The rows of a table, or of one of its loads. What doesn't exist has no rows."""
         return self._scan(self.path(table, load), table.ddl).drop(LOAD)
 
+    def read_built(self, table: Table) -> DataFrame:
+        """A table that an earlier job must have built, so that its absence is an error."""
+        files.require(self.spark, self.path(table), f"table {table.name}")
+        return self.read(table)
+
     def read_with_load(self, table: Table) -> DataFrame:
         """The rows of a table, each with the name of its load."""
         return self._scan(self.path(table), f"{table.ddl}, {LOAD} string")
@@ -81,6 +86,8 @@ class Warehouse:
 
     def read_latest(self, table: Table, key: str) -> DataFrame:
         """For each key, all its rows in the last load that has any."""
+        if len(self.loads(table)) <= 1:
+            return self.read(table)
         rows = self.read_with_load(table)
         last_loads = rows.groupBy(key).agg(F.max(LOAD).alias("_last_load"))
         return lookup(rows, last_loads, key).where(f"{LOAD} = _last_load").select(*table.columns)
@@ -93,7 +100,7 @@ class Warehouse:
         return self.read(CONSTRAINED[dataset])
 
     def silver(self, dataset: Dataset) -> DataFrame:
-        return self.read(SILVER[dataset])
+        return self.read_built(SILVER[dataset])
 
     def create(self, table: Table) -> None:
         """Store the table's schema with no rows, unless the table exists."""
@@ -104,13 +111,19 @@ class Warehouse:
         rows = rows.selectExpr(*table.columns)
         if table.sort_by:
             rows = range_sorted(rows, table.sort_by)
-        rows.write.parquet(self.path(table), "overwrite", list(table.partition_by) or None)
+        writer = rows.write.option("partitionOverwriteMode", "static")
+        writer.parquet(self.path(table), "overwrite", list(table.partition_by) or None)
 
     def append(self, table: Table, rows: DataFrame, load: str) -> None:
         """Add the rows as the named load. Declared columns that they lack read back as null."""
         present = [name for name in table.columns if name in rows.columns]
         rows.selectExpr(*present).write.parquet(self.path(table, load), mode="overwrite")
 
+    def stored(self, table: Table, rows: DataFrame, load: str) -> DataFrame:
+        """Append the rows and read them back: computed once, and of a size that Spark knows."""
+        self.append(table, rows, load)
+        return self.read(table, load)
+
     def replace_all(self, tables: Mapping[Table, DataFrame]) -> None:
         in_parallel(self.spark, lambda table: self.replace(table, tables[table]), tables)
 

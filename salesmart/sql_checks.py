@@ -2,7 +2,7 @@
 
 The statements are written for DuckDB, over views named like the tables of a data folder, and serve
 as an independent check of the Spark code. Each lies in the folder ``sql`` beside its query, under
-the query's name. A line ``-- uses: a, b`` makes other statements available as tables of their names.
+the query's name. A line ``-- uses: a, b`` offers other statements as tables of their names.
 """
 
 from __future__ import annotations

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.datasets import PAYMENTS
+from salesmart.operators.constraints import accepted
 from salesmart.operators.joins import lookup
 from salesmart.operators.statistics import z_score
 from salesmart.sources.warehouse import Warehouse
 from salesmart.streaming.consumer import Consumer
-from salesmart.streaming.decoding import bronze_rows, decode_for_bronze
+from salesmart.streaming.decoding import parse_messages, type_for_bronze
 from salesmart.tables import Table
 
 ALERT_DEVIATIONS = 3.0
@@ -44,7 +45,7 @@ class PaymentAlertConsumer(Consumer):
     def prepare(self, stream: DataFrame) -> DataFrame:
         if self.warehouse.read(PAYMENT_NORMS).isEmpty():
             self.renew_norms()
-        payments = bronze_rows(decode_for_bronze(stream, [PAYMENTS]), PAYMENTS)
+        payments = accepted(type_for_bronze(parse_messages(stream, [PAYMENTS]), PAYMENTS))
         return payments.selectExpr("message_id", "order_id", "payment_type", "payment_value")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:

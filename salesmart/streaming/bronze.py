@@ -3,19 +3,17 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.datasets import ORDER_DATASETS, Dataset
 from salesmart.functions.dates import interval_start
-from salesmart.operators.constraints import REASON, rejected
+from salesmart.operators.constraints import REASON, accepted, rejected
+from salesmart.operators.sets import union_all
 from salesmart.session import cached
-from salesmart.sources.messages import MESSAGE_DDL
-from salesmart.sources.warehouse import Warehouse
-from salesmart.streaming.consumer import Consumer
-from salesmart.streaming.decoding import bronze_rows, decode_for_bronze
+from salesmart.sources.messages import MESSAGE_COLUMNS, MESSAGE_DDL
+from salesmart.streaming.consumer import TopicConsumer
+from salesmart.streaming.decoding import type_for_bronze
 from salesmart.tables import BRONZE, Table
 
 log = logging.getLogger(__name__)
@@ -34,34 +32,27 @@ def bronze_table_name() -> Column:
     return F.expr("replace(topic, 'topic_', 'bronze_') AS table_name")
 
 
-class BronzeConsumer(Consumer):
+class BronzeConsumer(TopicConsumer):
     """Appends each order topic to its bronze table and keeps the messages that it rejects."""
 
-    def __init__(self, warehouse: Warehouse, datasets: Sequence[Dataset] = ORDER_DATASETS) -> None:
-        super().__init__(warehouse)
-        self.datasets = tuple(datasets)
-        own_topics = () if self.datasets == ORDER_DATASETS else self.datasets
-        self.name = "_".join(["bronze", *(dataset.stem for dataset in own_topics)])
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        decoded = decode_for_bronze(stream, self.datasets)
-        return decoded.withColumn("payload", F.expr(f"if({REASON} IS NULL, NULL, payload)"))
+    store = "bronze"
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         load = self.load_name(batch_id)
         with cached(batch):
-            outputs = {BRONZE[dataset]: bronze_rows(batch, dataset) for dataset in self.datasets}
-            outputs[REJECTED_MESSAGES] = rejected(batch)
-            outputs[INGEST_AUDIT] = _audit_rows(batch)
+            typed = {dataset: type_for_bronze(batch, dataset) for dataset in self.datasets}
+            judged = union_all(rows.selectExpr(*MESSAGE_COLUMNS, REASON) for rows in typed.values())
+            outputs = {BRONZE[dataset]: accepted(rows) for dataset, rows in typed.items()}
+            outputs |= {REJECTED_MESSAGES: rejected(judged), INGEST_AUDIT: _audit_rows(judged)}
             self.warehouse.append_all(outputs, load)
         if log.isEnabledFor(logging.INFO):
             written = self.warehouse.read(INGEST_AUDIT, load).groupBy("table_name")
             log.info("Batch %d wrote %s", batch_id, dict(written.sum("rows_written").collect()))
 
 
-def _audit_rows(decoded: DataFrame) -> DataFrame:
+def _audit_rows(judged: DataFrame) -> DataFrame:
     interval = interval_start("logged_at", AUDIT_INTERVAL_SECONDS).alias("interval_start")
-    return decoded.groupBy(bronze_table_name(), interval).agg(
+    return judged.groupBy(bronze_table_name(), interval).agg(
         F.expr(f"count_if({REASON} IS NULL) AS rows_written"),
         F.expr(f"count({REASON}) AS rows_rejected"),
     )

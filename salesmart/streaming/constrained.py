@@ -14,26 +14,17 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.datasets import ORDER_DATASETS, ORDERS, Dataset, fields_of
-from salesmart.functions.dates import seconds_between, time_literal
-from salesmart.operators.constraints import (
-    PASSED,
-    REASON,
-    accepted,
-    first_reason,
-    flag_orphans,
-    orphan_flag,
-    rejected,
-    with_verdict,
-)
+from salesmart.datasets import ORDER_DATASETS, ORDERS, Dataset
+from salesmart.functions.dates import time_literal
+from salesmart.operators.constraints import REASON, first_reason, flag_orphans, orphan_flag
 from salesmart.operators.joins import lookup, narrowed
 from salesmart.operators.sets import union_all
-from salesmart.session import cached, checkpointed, in_parallel, small_frame
+from salesmart.session import cached, checkpointed, in_parallel
 from salesmart.sources.history import Reader
 from salesmart.sources.messages import MESSAGE_DDL
 from salesmart.sources.warehouse import Warehouse
-from salesmart.streaming.consumer import Consumer
-from salesmart.streaming.decoding import check_messages, of_topic
+from salesmart.streaming.consumer import TopicConsumer
+from salesmart.streaming.decoding import check_messages
 from salesmart.tables import CONSTRAINED, Table
 
 # A message is tried this often in all, with this many seconds between two attempts.
@@ -57,23 +48,11 @@ INVALID_MESSAGES = Table("invalid_messages", f"{MESSAGE_DDL}, {REASON} string")
 # Each load holds all messages that were still undecided when its batch ended.
 WAITING_MESSAGES = Table("waiting_messages", MESSAGE_DDL)
 
-CHECKED_MESSAGES = Table(
-    "checked_messages",
-    ", ".join(f"{field.name} {field.kind}" for field in fields_of(ORDER_DATASETS))
-    + f", {MESSAGE_DDL}, null_fields int, {REASON} string, verdict string",
-    partition_by=("verdict", "topic"),
-)
-
-_DECISION_DDL = f"""{MESSAGE_DDL}, order_id string, outcome string, missing_parent string,
-    attempts int, settled_at timestamp_ntz"""
+_PAUSE = f"INTERVAL {RETRY_SECONDS} SECONDS"
 _END_SUFFIX = "-end"
 
 
-def _time_of_attempt(attempt: Column | int) -> Column:
-    return F.col("logged_at") + F.lit(timedelta(seconds=RETRY_SECONDS)) * (attempt - 1)
-
-
-class ConstrainedConsumer(Consumer):
+class ConstrainedConsumer(TopicConsumer):
     """Fills the constrained order tables, orders before their children.
 
     Args:
@@ -82,6 +61,8 @@ class ConstrainedConsumer(Consumer):
             A message is held back until the log's clock has passed it by this much.
     """
 
+    store = "constrained"
+
     def __init__(
         self,
         warehouse: Warehouse,
@@ -89,18 +70,14 @@ class ConstrainedConsumer(Consumer):
         datasets: Sequence[Dataset] = ORDER_DATASETS,
         lateness: timedelta = timedelta(0),
     ) -> None:
-        super().__init__(warehouse)
+        super().__init__(warehouse, datasets)
         self.master_data = master_data or warehouse.constrained
-        self.datasets = tuple(datasets)
         self.lateness = lateness
-        own_topics = () if self.datasets == ORDER_DATASETS else self.datasets
-        self.name = "_".join(["constrained", *(dataset.stem for dataset in own_topics)])
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        previous = self.load_name(batch_id - 1)
-        if not self.warehouse.exists(WAITING_MESSAGES, previous + _END_SUFFIX):
-            batch = batch.unionByName(self.warehouse.read(WAITING_MESSAGES, previous))
-        self._settle(batch, self.load_name(batch_id), stream_ended=False)
+        waiting = self._waiting_after(self.load_name(batch_id - 1))
+        messages = batch if waiting is None else batch.unionByName(waiting)
+        self._settle(messages, self.load_name(batch_id), stream_ended=False)
 
     def end_stream(self) -> None:
         """Let the waiting messages use up their attempts, because no more messages will come.
@@ -109,66 +86,68 @@ class ConstrainedConsumer(Consumer):
         """
         loads = self.warehouse.loads(WAITING_MESSAGES)
         last = max((load for load in loads if load.startswith(f"{self.name}-")), default=None)
-        if last is not None:
-            waiting = self.warehouse.read(WAITING_MESSAGES, last)
-            if not waiting.isEmpty():
-                self._settle(waiting, last + _END_SUFFIX, stream_ended=True)
-
-    def _settle(self, messages: DataFrame, load: str, stream_ended: bool) -> None:
-        with cached(check_messages(messages, self.datasets)) as checked:
-            clocks = dict(checked.groupBy("topic").agg(F.max("logged_at")).collect())
-            horizon = None if stream_ended or not clocks else max(clocks.values()) - self.lateness
-            is_early = F.coalesce(F.col("logged_at") > time_literal(horizon), F.lit(False))
-            due = accepted(checked).where(~is_early)
-
-            def store(dataset: Dataset) -> DataFrame:
-                decided = checkpointed(self._decide(due, dataset, load, horizon))
-                winners = decided.where(F.col("outcome") == STORED)
-                self.warehouse.append(CONSTRAINED[dataset], winners, load)
-                return decided
-
+        if last and (waiting := self._waiting_after(last)) is not None:
+            self._settle(waiting, last + _END_SUFFIX, stream_ended=True)
+
+    def _waiting_after(self, load: str) -> DataFrame | None:
+        """The parsed messages that a load left undecided, if there still are any."""
+        if not self.warehouse.exists(WAITING_MESSAGES, load):
+            return None
+        if self.warehouse.exists(WAITING_MESSAGES, load + _END_SUFFIX):
+            return None
+        waiting = self.warehouse.read(WAITING_MESSAGES, load)
+        return None if waiting.isEmpty() else self.prepare(waiting)
+
+    def _settle(self, parsed: DataFrame, load: str, stream_ended: bool) -> None:
+        def insert(dataset: Dataset) -> DataFrame:
+            messages = check_messages(parsed, dataset).drop("null_fields")
+            decided = checkpointed(self._decide(messages, dataset, load, horizon))
+            self.warehouse.append(CONSTRAINED[dataset], _with_outcome(decided, STORED), load)
+            return decided
+
+        with cached(parsed):
+            clocks = dict(parsed.groupBy("topic").agg(F.max("logged_at")).collect())
+            if not clocks:
+                return
+            horizon = None if stream_ended else max(clocks.values()) - self.lateness
             present = [dataset for dataset in self.datasets if dataset.topic in clocks]
-            decisions = [store(dataset) for dataset in present if dataset is ORDERS]
+            decisions = [insert(ORDERS)] if ORDERS in present else []
             children = [dataset for dataset in present if dataset is not ORDERS]
-            decisions += in_parallel(self.warehouse.spark, store, children)
-            self._record(decisions, rejected(checked), accepted(checked).where(is_early), load)
+            decisions += in_parallel(self.warehouse.spark, insert, children)
+        self._record(union_all(decisions), load)
 
     def _decide(
         self, messages: DataFrame, dataset: Dataset, load: str, horizon: datetime | None
     ) -> DataFrame:
-        """One topic's valid messages with their outcomes, given the log up to the horizon."""
-        own = of_topic(messages, dataset).selectExpr(*WAITING_MESSAGES.columns, *dataset.columns)
-        rows = self._with_parents(own, dataset)
-        key = dataset.key
-        held_keys = self.warehouse.read_except(CONSTRAINED[dataset], load).selectExpr(
-            *key, "logged_at", "message_id"
-        )
-        claim = F.expr("struct(true AS is_new, logged_at, message_id)")
-        old_claim = F.expr("struct(false AS is_new, logged_at, message_id)")
-        holders = (
-            rows.where("missing_parent IS NULL")
-            .select(*key, claim.alias("claim"))
-            .unionByName(narrowed(held_keys, own, *key).select(*key, old_claim.alias("claim")))
-            .groupBy(*key)
-            .agg(F.min("claim").alias("holder"))
-        )
-        has_attempts_left = _time_of_attempt(MAX_ATTEMPTS) >= time_literal(horizon)
+        """One topic's checked messages with their outcomes.
+
+        Args:
+            horizon: The log time up to which all messages have come, or None if all have.
+        """
+        rows = self._with_parents(messages, dataset)
+        known_until = time_literal(horizon)
+        may_find_order = F.isnull("attempts") & (_time_of_attempt(MAX_ATTEMPTS) >= known_until)
         outcome = (
-            F.when(F.col("holder") == claim, STORED)
-            .when(F.col("holder") < claim, DUPLICATE)
-            .when(F.isnull("attempts") & has_attempts_left, WAITING)
+            F.when(F.isnotnull(REASON), INVALID)
+            .when(F.col("logged_at") > known_until, WAITING)
+            .when(F.expr(f"holder = {_claim(is_new=True)}"), STORED)
+            .when(F.expr(f"holder < {_claim(is_new=True)}"), DUPLICATE)
+            .when(may_find_order, WAITING)
             .otherwise(DEAD)
         )
-        attempts = F.expr(
-            f"CASE outcome WHEN '{STORED}' THEN attempts WHEN '{DEAD}' THEN {MAX_ATTEMPTS} END"
-        )
+        attempts = f"""CASE outcome
+            WHEN '{STORED}' THEN int(attempts) WHEN '{DEAD}' THEN {MAX_ATTEMPTS} END"""
+        settled = {
+            "attempts": F.expr(attempts),
+            "settled_at": _time_of_attempt(attempts),
+            "payload": F.expr(f"if(outcome IN ('{STORED}', '{DUPLICATE}'), NULL, payload)"),
+        }
+        holders = self._key_holders(rows, messages, dataset, load)
         return (
-            lookup(rows, holders, *key, like=own)
+            lookup(rows, holders, *dataset.key, like=messages)
             .withColumn("outcome", outcome)
-            .withColumn("attempts", attempts.cast("int"))
-            .withColumn("settled_at", _time_of_attempt(F.col("attempts")))
-            .withColumn("payload", F.expr(f"if(outcome IN ('{DEAD}', '{WAITING}'), payload, NULL)"))
-            .selectExpr(*own.columns, "outcome", "missing_parent", "attempts", "settled_at")
+            .withColumns(settled)
+            .selectExpr(*messages.columns, "outcome", "missing_parent", "attempts", "settled_at")
         )
 
     def _with_parents(self, messages: DataFrame, dataset: Dataset) -> DataFrame:
@@ -181,61 +160,63 @@ class ConstrainedConsumer(Consumer):
             for parent in dataset.parents
             if parent is not ORDERS
         }
-        rows = flag_orphans(messages, known_ids).withColumn("attempts", F.lit(1))
+        rows = flag_orphans(messages, known_ids)
+        attempts = F.lit(1)
         if ORDERS in dataset.parents:
             orders = self.warehouse.constrained(ORDERS).selectExpr(
                 "order_id", "true AS order_is_stored", "logged_at AS order_logged_at"
             )
-            delay = seconds_between(F.col("logged_at"), F.col("order_logged_at"))
-            retries = F.greatest(F.ceil(delay / RETRY_SECONDS), F.lit(0))
-            rows = (
-                lookup(rows, narrowed(orders, messages, "order_id"), "order_id", like=messages)
-                .withColumn("attempts", F.when(F.col("order_is_stored"), retries + 1))
-                .withColumn(orphan_flag(ORDERS), F.expr(f"nvl(attempts > {MAX_ATTEMPTS}, true)"))
-            )
+            rows = lookup(rows, narrowed(orders, messages, "order_id"), "order_id", like=messages)
+            delay = "order_logged_at - logged_at"
+            retries = f"({delay} + {_PAUSE} - INTERVAL 1 MICROSECOND) div {_PAUSE}"
+            attempts = F.expr(f"if(order_is_stored, 1 + greatest({retries}, 0), NULL)")
+        too_late = F.coalesce(attempts > MAX_ATTEMPTS, F.lit(True))
         missing = {
-            parent.id_column.removesuffix("_id"): F.col(orphan_flag(parent))
+            parent.id_column.removesuffix("_id"): (
+                too_late if parent is ORDERS else F.col(orphan_flag(parent))
+            )
             for parent in dataset.parents
         }
-        return rows.withColumn("missing_parent", first_reason(missing))
+        return rows.withColumns({"attempts": attempts, "missing_parent": first_reason(missing)})
 
-    def _record(
-        self, decisions: list[DataFrame], invalid: DataFrame, early: DataFrame, load: str
-    ) -> None:
+    def _key_holders(
+        self, rows: DataFrame, messages: DataFrame, dataset: Dataset, load: str
+    ) -> DataFrame:
+        """For each key, the claim of the stored row or else of the first message fit to be it."""
+        key = dataset.key
+        stored = self.warehouse.read_except(CONSTRAINED[dataset], load)
+        old_claims = stored.selectExpr(*key, f"{_claim(is_new=False)} AS claim")
+        is_fit = f"{REASON} IS NULL AND missing_parent IS NULL"
+        new_claims = rows.selectExpr(*key, f"if({is_fit}, {_claim(is_new=True)}, NULL) AS claim")
+        claims = new_claims.unionByName(narrowed(old_claims, messages, *key))
+        return claims.groupBy(*key).agg(F.expr("min(claim) AS holder"))
+
+    def _record(self, decided: DataFrame, load: str) -> None:
         """Account for every message. The waiting ones are written last and complete the load."""
-        decided = union_all([small_frame(self.warehouse.spark, [], _DECISION_DDL), *decisions])
-        is_waiting = F.col("outcome") == WAITING
-        refused = invalid.selectExpr("message_id", "topic", "order_id", f"'{INVALID}' AS outcome")
-        dead = decided.where(F.col("outcome") == DEAD)
-        self.warehouse.append_all(
-            {
-                OUTCOMES: union_all([decided.where(~is_waiting), refused]),
-                DEAD_LETTERS: dead.withColumnRenamed("settled_at", "given_up_at"),
-                INVALID_MESSAGES: invalid,
-            },
-            load,
-        )
-        self.warehouse.append(WAITING_MESSAGES, union_all([decided.where(is_waiting), early]), load)
+        dead = _with_outcome(decided, DEAD).withColumnRenamed("settled_at", "given_up_at")
+        settled = {
+            OUTCOMES: decided.where(f"outcome <> '{WAITING}'"),
+            DEAD_LETTERS: dead,
+            INVALID_MESSAGES: _with_outcome(decided, INVALID),
+        }
+        self.warehouse.append_all(settled, load)
+        self.warehouse.append(WAITING_MESSAGES, _with_outcome(decided, WAITING), load)
 
 
-def released_orphans(warehouse: Warehouse) -> DataFrame:
-    """The children that had to wait for their order, with the attempt that stored each."""
-    retried = warehouse.read(OUTCOMES).where(f"outcome = '{STORED}' AND attempts > 1")
-    return retried.selectExpr("message_id", "topic", "order_id", "attempts", "settled_at stored_at")
+def _claim(is_new: bool) -> str:
+    """A row's claim to its key. The least one wins: stored rows first, then by arrival."""
+    return f"struct({is_new} AS is_new, logged_at, message_id)"
 
 
-def check_message_log(warehouse: Warehouse, messages: DataFrame) -> None:
-    """Split a stored log by the key, length and type rules alone, in one pass.
+def _time_of_attempt(attempt: str | int) -> Column:
+    return F.expr(f"logged_at + {_PAUSE} * ({attempt} - 1)")
 
-    Each topic's passing rows land typed in a folder of their own. Quarantined messages keep their
-    payload and the reason.
-    """
-    checked = check_messages(messages)
-    trimmed = checked.withColumn("payload", F.expr(f"if({REASON} IS NULL, NULL, payload)"))
-    warehouse.replace(CHECKED_MESSAGES, with_verdict(trimmed, F.isnotnull(REASON)))
 
+def _with_outcome(decided: DataFrame, outcome: str) -> DataFrame:
+    return decided.where(f"outcome = '{outcome}'")
 
-def passed_messages(warehouse: Warehouse, dataset: Dataset) -> DataFrame:
-    """One topic's typed rows that ``check_message_log`` let through."""
-    passed = warehouse.read(CHECKED_MESSAGES).where(F.col("verdict") == PASSED)
-    return of_topic(passed, dataset).selectExpr("message_id", *dataset.columns)
+
+def released_orphans(warehouse: Warehouse) -> DataFrame:
+    """The children that had to wait for their order, with the attempt that stored each."""
+    retried = _with_outcome(warehouse.read(OUTCOMES), STORED).where("attempts > 1")
+    return retried.drop("outcome").withColumnRenamed("settled_at", "stored_at")

@@ -17,9 +17,11 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from salesmart.datasets import ORDER_DATASETS, Dataset
 from salesmart.sources.warehouse import Warehouse
+from salesmart.streaming.decoding import parse_messages
 
-FLUSH_INTERVAL = "10 seconds"
+FLUSH_SECONDS = 10
 
 _POLL_SECONDS = 0.2
 
@@ -45,9 +47,13 @@ class Consumer(ABC):
         """The batch's load; later batches sort later."""
         return f"{self.name}-{batch_id:012d}"
 
-    def start(self, stream: DataFrame, follow: bool = False) -> StreamingQuery:
-        """Start from the saved progress, and stop at the stream's present end unless following."""
-        trigger = {"processingTime": FLUSH_INTERVAL} if follow else {"availableNow": True}
+    def start(self, stream: DataFrame, follow: int | None = None) -> StreamingQuery:
+        """Start from the saved progress.
+
+        Args:
+            follow: Keep running and write every so many seconds, not just up to the present end.
+        """
+        trigger = {"processingTime": f"{follow} seconds"} if follow else {"availableNow": True}
         return (
             self.prepare(stream)
             .writeStream.outputMode("update")
@@ -72,6 +78,21 @@ class Consumer(ABC):
         self.start(stream).awaitTermination()
 
 
+class TopicConsumer(Consumer):
+    """A consumer of parsed order messages. One that takes only some topics has its own progress."""
+
+    store: str
+
+    def __init__(self, warehouse: Warehouse, datasets: Sequence[Dataset] = ORDER_DATASETS) -> None:
+        super().__init__(warehouse)
+        self.datasets = tuple(datasets)
+        own_topics = () if self.datasets == ORDER_DATASETS else self.datasets
+        self.name = "_".join([self.store, *(dataset.stem for dataset in own_topics)])
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return parse_messages(stream, self.datasets)
+
+
 @contextmanager
 def _shutdown_requests() -> Iterator[threading.Event]:
     """An event that an interrupt or a termination signal sets, instead of ending the process."""
@@ -86,7 +107,7 @@ def _shutdown_requests() -> Iterator[threading.Event]:
 
 
 def _run_until(
-    consumers: Sequence[Consumer], stream: DataFrame, follow: bool, stop: threading.Event
+    consumers: Sequence[Consumer], stream: DataFrame, follow: int | None, stop: threading.Event
 ) -> None:
     queries: list[StreamingQuery] = []
     try:
@@ -101,15 +122,18 @@ def _run_until(
         raise failures[0]
 
 
-def run_consumers(consumers: Sequence[Consumer], stream: DataFrame, follow: bool = False) -> None:
+def run_consumers(
+    consumers: Sequence[Consumer], stream: DataFrame, follow: int | None = None
+) -> None:
     """Run consumers side by side to the stream's present end, each with its own progress.
 
     One that fails doesn't hold up the others; its error is raised once they have ended.
 
     Args:
-        follow: First keep running until the process is told to stop. This must be the main thread.
+        follow: First keep writing every so many seconds until the process is told to stop. Only
+            the main thread can follow.
     """
     if follow:
         with _shutdown_requests() as shutdown:
-            _run_until(consumers, stream, follow=True, stop=shutdown)
-    _run_until(consumers, stream, follow=False, stop=threading.Event())
+            _run_until(consumers, stream, follow, stop=shutdown)
+    _run_until(consumers, stream, follow=None, stop=threading.Event())

@@ -1,17 +1,18 @@
 """From raw order messages to typed fields, by the lenient rules of bronze or the strict ones.
 
-All topics are decoded in one pass into one wide row, as their field names don't collide. The
+Payloads of all topics are parsed in one pass, as their field names don't collide. Typing goes topic
+by topic: for all fields at once, Spark would generate a method too long for the JVM to compile. The
 functions work alike on a stream and on a stored log.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.datasets import ORDER_DATASETS, Dataset, fields_of
+from salesmart.datasets import Dataset, fields_of
 from salesmart.functions.parsing import evaluated_once
 from salesmart.functions.payloads import decode_payload
 from salesmart.operators.cleaning import (
@@ -22,67 +23,43 @@ from salesmart.operators.cleaning import (
     fill_defaults,
     normalize_nulls,
 )
-from salesmart.operators.constraints import REASON, accepted, row_violation
+from salesmart.operators.constraints import REASON, row_violation, with_reason
+from salesmart.sources.messages import MESSAGE_COLUMNS
 
-BAD_JSON = "bad_json"
 
-
-def of_topic(messages: DataFrame, dataset: Dataset) -> DataFrame:
-    return messages.where(f"topic = '{dataset.topic}'")
-
-
-def _by_topic(datasets: Sequence[Dataset], value: Callable[[Dataset], Column]) -> Column:
-    topic = F.col("topic")
-    return F.coalesce(*(F.when(topic == dataset.topic, value(dataset)) for dataset in datasets))
-
-
-def _with_text_fields(messages: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:
-    """The datasets' messages with their fields as text, rejected if they aren't JSON objects."""
+def parse_messages(messages: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:
+    """The datasets' messages with a struct of text ``fields``, null if the payload is bad JSON."""
+    own = messages.where(F.col("topic").isin([dataset.topic for dataset in datasets]))
     fields = decode_payload(F.col("payload"), fields_of(datasets))
-    return (
-        messages.where(F.col("topic").isin([dataset.topic for dataset in datasets]))
-        .withColumn("fields", evaluated_once(fields))
-        .selectExpr(
-            *messages.columns, "fields.*", f"if(fields IS NULL, '{BAD_JSON}', NULL) AS {REASON}"
-        )
-    )
-
-
-def decode_for_bronze(
-    messages: DataFrame, datasets: Sequence[Dataset] = ORDER_DATASETS
-) -> DataFrame:
-    """Messages with typed fields and a ``reject_reason``: bad JSON, or no readable event time."""
+    return own.withColumn("fields", evaluated_once(fields))
 
-    def undated(dataset: Dataset) -> Column:
-        return F.isnull(dataset.event_time) if dataset.event_time else F.lit(False)
 
-    texts = _with_text_fields(messages, datasets)
-    typed = cast_fields(texts, fields_of(datasets), BRONZE_MESSAGE_RULES)
-    missing_time = F.when(_by_topic(datasets, undated), "missing_time")
-    return typed.withColumn(REASON, F.coalesce(REASON, missing_time))
+def _of_topic(parsed: DataFrame, dataset: Dataset) -> DataFrame:
+    return parsed.where(f"topic = '{dataset.topic}'").selectExpr(
+        *MESSAGE_COLUMNS,
+        *(f"fields.{name}" for name in dataset.columns),
+        f"if(fields IS NULL, 'bad_json', NULL) AS {REASON}",
+    )
 
 
-def bronze_rows(decoded: DataFrame, dataset: Dataset) -> DataFrame:
-    """One topic's accepted messages from ``decode_for_bronze``, with bronze's defaults."""
-    return fill_defaults(accepted(of_topic(decoded, dataset)), dataset.fields, MESSAGE_PLACEHOLDER)
+def type_for_bronze(parsed: DataFrame, dataset: Dataset) -> DataFrame:
+    """One topic's parsed messages, typed and with defaults, or rejected for a ``missing_time``."""
+    typed = cast_fields(_of_topic(parsed, dataset), dataset.fields, BRONZE_MESSAGE_RULES)
+    if dataset.event_time:
+        typed = with_reason(typed, F.when(F.isnull(dataset.event_time), "missing_time"))
+    return fill_defaults(typed, dataset.fields, MESSAGE_PLACEHOLDER)
 
 
-def check_messages(messages: DataFrame, datasets: Sequence[Dataset] = ORDER_DATASETS) -> DataFrame:
-    """Messages with strictly typed fields, their number of ``null_fields`` and a reject reason.
+def check_messages(parsed: DataFrame, dataset: Dataset) -> DataFrame:
+    """One topic's parsed messages, strictly typed, with their number of ``null_fields``.
 
-    The reason is the first of ``bad_json``, ``null_key``, ``too_long`` and ``bad_type``. A type is
-    bad if a field that had a value as text has none once it is typed.
+    The reject reason is the first of ``bad_json``, ``null_key``, ``too_long`` and ``bad_type``. A
+    type is bad if a field that had a value as text has none once it is typed.
     """
-    fields, rules = fields_of(datasets), CONSTRAINED_MESSAGE_RULES
-    null_count = _by_topic(
-        datasets,
-        lambda dataset: F.expr(" + ".join(f"int({name} IS NULL)" for name in dataset.columns)),
-    )
-    judged = normalize_nulls(_with_text_fields(messages, datasets), fields, rules).withColumns(
-        {
-            "null_fields": F.when(F.isnull(REASON), null_count),
-            REASON: F.coalesce(REASON, _by_topic(datasets, row_violation)),
-        }
+    fields, rules = dataset.fields, CONSTRAINED_MESSAGE_RULES
+    null_count = " + ".join(f"int({name} IS NULL)" for name in dataset.columns)
+    texts = normalize_nulls(_of_topic(parsed, dataset), fields, rules).withColumn(
+        "null_fields", F.expr(f"if({REASON} IS NULL, {null_count}, NULL)")
     )
-    bad_type = F.when(null_count > F.col("null_fields"), "bad_type")
-    return cast_fields(judged, fields, rules).withColumn(REASON, F.coalesce(REASON, bad_type))
+    typed = cast_fields(with_reason(texts, row_violation(dataset)), fields, rules)
+    return with_reason(typed, F.expr(f"if({null_count} > null_fields, 'bad_type', NULL)"))

@@ -7,17 +7,19 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from salesmart.datasets import Dataset
-from salesmart.operators.joins import matching
+from salesmart.datasets import ORDER_CHILDREN, ORDERS
+from salesmart.operators.joins import matching, narrowed
 from salesmart.operators.sets import union_all
 from salesmart.plans.gold import fact_order_items
 from salesmart.plans.refresh import PLACEHOLDER_IDS, refresh_warehouse
 from salesmart.sources.warehouse import Warehouse
 from salesmart.streaming.bronze import BronzeConsumer
-from salesmart.tables import BRONZE, FACT_REVISIONS
+from salesmart.tables import BRONZE, FACT_REVISIONS, Table
 
 REFRESH_SECONDS = 60
 
+TOUCHED_ORDERS = Table("touched_orders", ORDERS.ddl)
+
 
 class FactConsumer(BronzeConsumer):
     """Appends to bronze and then revises the fact rows of just the orders that a batch touches.
@@ -37,14 +39,13 @@ class FactConsumer(BronzeConsumer):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         super().write_batch(batch, batch_id)
         warehouse, load = self.warehouse, self.load_name(batch_id)
-        touched = union_all(
-            warehouse.read(BRONZE[dataset], load).select("order_id") for dataset in self.datasets
-        )
-
-        def touched_rows(dataset: Dataset) -> DataFrame:
-            return matching(warehouse.bronze(dataset), touched, "order_id")
-
-        warehouse.append(FACT_REVISIONS, fact_order_items(touched_rows, self.placeholder_ids), load)
+        arrived = union_all(warehouse.read(BRONZE[dataset], load) for dataset in self.datasets)
+        orders = matching(warehouse.bronze(ORDERS), arrived, "order_id")
+        tables = {ORDERS: warehouse.stored(TOUCHED_ORDERS, orders, load)}
+        for child in ORDER_CHILDREN:
+            tables[child] = narrowed(warehouse.bronze(child), tables[ORDERS], "order_id")
+        revised = fact_order_items(tables.__getitem__, self.placeholder_ids)
+        warehouse.append(FACT_REVISIONS, revised, load)
 
 
 class RefreshingConsumer(BronzeConsumer):

@@ -12,12 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.datasets import ITEMS, ORDER_DATASETS, ORDERS, PAYMENTS, REVIEWS, Dataset
 from salesmart.operators.cleaning import MESSAGE_PLACEHOLDER
-from salesmart.operators.constraints import REASON
 from salesmart.plans.gold import fact_order_items, read_fact, store_fact
 from salesmart.sources.history import history_reader, table_path
 from salesmart.sources.messages import MESSAGE_DDL, read_message_log, read_parquet_stream
 from salesmart.sources.warehouse import Warehouse
-from salesmart.streaming import bronze, constrained, monitoring, totals
+from salesmart.streaming import bronze, constrained, monitoring, totals, validation
 from salesmart.streaming.alerts import PaymentAlertConsumer
 from salesmart.streaming.gold import FactConsumer
 from salesmart.tables import BRONZE
@@ -88,11 +87,8 @@ def ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order message's null fields and the key, length or type rule that it breaks."""
-    warehouse = Warehouse.scratch(spark)
     messages = spark.read.schema(MESSAGE_DDL).parquet(table_path(data_dir, MESSAGE_LOG))
-    constrained.check_message_log(warehouse, messages)
-    checked = warehouse.read(constrained.CHECKED_MESSAGES)
-    return checked.selectExpr("message_id", "topic", "null_fields", REASON)
+    return validation.check_message_log(Warehouse.scratch(spark), messages)
 
 
 def parent_first_load(spark: SparkSession, data_dir: str) -> DataFrame:

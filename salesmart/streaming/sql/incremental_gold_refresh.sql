@@ -24,7 +24,8 @@ SELECT order_id, order_item_id, customer_id, product_id, seller_id,
     date_keys[1] AS purchase_date_key, date_keys[2] AS approved_date_key,
     date_keys[3] AS delivered_carrier_date_key, date_keys[4] AS delivered_customer_date_key,
     date_keys[5] AS estimated_delivery_date_key, order_status, price, freight_value,
-    coalesce(total, 0) AS payment_value_total, coalesce(installments, 1) AS payment_installments_max,
+    coalesce(total, 0) AS payment_value_total,
+        coalesce(installments, 1) AS payment_installments_max,
     coalesce(main_type, 'unknown') AS payment_type_main,
     CAST(coalesce(score, 0) AS INTEGER) AS review_score
 FROM (FROM order_items UNION ALL BY NAME FROM stream_bronze_items)

@@ -5,7 +5,8 @@ WITH declared AS (
     WHERE table_name IN ('shop_orders', 'order_items', 'order_payments', 'order_reviews')
 ),
 objects AS (
-    SELECT *, CASE WHEN json_valid(payload) AND regexp_matches(payload, '^\s*\{') THEN payload END AS body
+    SELECT *, CASE WHEN json_valid(payload) AND regexp_matches(payload, '^\s*\{') THEN payload END
+        AS body
     FROM order_messages
 ),
 texts AS (
@@ -17,6 +18,7 @@ texts AS (
 SELECT *,
     CASE WHEN regexp_full_match(value, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
         AND isfinite(try_cast(value AS DOUBLE)) THEN try_cast(value AS DOUBLE) END AS as_number,
-    CASE WHEN regexp_full_match(value, '\d{4}-\d\d?-\d\d?([ T]([01]?\d|2[0-3]):\d\d?:\d\d?(\.\d+)?)?')
+    CASE WHEN regexp_full_match(value,
+        '\d{4}-\d\d?-\d\d?([ T]([01]?\d|2[0-3]):\d\d?:\d\d?(\.\d+)?)?')
         THEN try_cast(value AS TIMESTAMP) END AS as_time
 FROM texts

@@ -7,5 +7,6 @@ SELECT order_id, texts['customer_id'] AS customer_id, texts['order_status'] AS o
     times['order_estimated_delivery_date'] AS order_estimated_delivery_date, message_id
 FROM valid_messages
 WHERE topic = 'topic_orders'
-    AND (texts['customer_id'] IS NULL OR texts['customer_id'] IN (SELECT customer_id FROM customers))
+    AND (texts['customer_id'] IS NULL
+        OR texts['customer_id'] IN (SELECT customer_id FROM customers))
 QUALIFY arrival = min(arrival) OVER (PARTITION BY order_id)

@@ -5,7 +5,8 @@ SELECT message_id, topic, logged_at, payload, texts, times, texts['order_id'] AS
 FROM order_messages
 JOIN check_constraints USING (message_id, topic)
 JOIN (
-    SELECT message_id, map(list(field), list(value)) AS texts, map(list(field), list(as_time)) AS times
+    SELECT message_id, map(list(field), list(value)) AS texts,
+        map(list(field), list(as_time)) AS times
     FROM strict_fields GROUP BY message_id
 ) USING (message_id)
 WHERE reject_reason IS NULL

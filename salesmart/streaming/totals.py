@@ -16,7 +16,7 @@ from salesmart.ml.rfm import PERSON, features_from_totals
 from salesmart.operators.joins import flag_matches, lookup, matching, narrowed
 from salesmart.operators.sets import stack, union_all
 from salesmart.plans.sales import delivered_orders, delivered_sales
-from salesmart.session import cached, checkpointed
+from salesmart.session import cached
 from salesmart.sources.history import Reader
 from salesmart.sources.warehouse import LOAD, Warehouse
 from salesmart.streaming.consumer import Consumer
@@ -29,7 +29,7 @@ HOURLY_ORDERS = Table(
 
 DAILY_REVENUE = Table("daily_revenue", "date date, sale_count bigint, revenue double")
 
-# What each batch brought for an order: its delivered rows per date, and without a date, its payments.
+# What each batch brought for an order: its delivered rows by date and, undated, its payments.
 ORDER_LEDGER = Table(
     "daily_revenue_ledger", "order_id string, date date, row_count bigint, paid double"
 )
@@ -49,8 +49,11 @@ def _merge_totals(
     warehouse: Warehouse, table: Table, changes: DataFrame, load: str, *merged: Column
 ) -> None:
     """Store, for each changed key, its last stored row and its change combined by aggregates."""
+    if not warehouse.exists(table):
+        warehouse.append(table, changes, load)
+        return
     key = table.columns[0]
-    changes = checkpointed(changes)
+    changes = warehouse.stored(Table(f"{table.name}_changes", table.ddl), changes, load)
     earlier = warehouse.read_with_load(table).where(F.col(LOAD) != load)
     previous = (
         matching(earlier, changes, key)
@@ -119,8 +122,7 @@ class DailyRevenueConsumer(Consumer):
         arrivals = batch.groupBy("order_id", "date").agg(
             F.count("*").alias("row_count"), money_sum("payment_value").alias("paid")
         )
-        warehouse.append(ORDER_LEDGER, arrivals, load)
-        new = warehouse.read(ORDER_LEDGER, load)
+        new = warehouse.stored(ORDER_LEDGER, arrivals, load)
         old = matching(warehouse.read_except(ORDER_LEDGER, load), new, "order_id")
         _merge_totals(
             warehouse,
@@ -178,9 +180,8 @@ class RfmConsumer(Consumer):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         warehouse, load = self.warehouse, self.load_name(batch_id)
         with cached(batch):
-            warehouse.append(PEOPLE_ORDERS, self._sales_per_order(batch), load)
+            new = warehouse.stored(PEOPLE_ORDERS, self._sales_per_order(batch), load)
         keys = (PERSON, "order_id")
-        new = warehouse.read(PEOPLE_ORDERS, load)
         old = narrowed(warehouse.read_except(PEOPLE_ORDERS, load).select(*keys), new, *keys)
         latest = F.max("last_purchase").alias("last_purchase")
         spent = money_sum("monetary").alias("monetary")

@@ -35,7 +35,20 @@ class Table:
 
     @property
     def columns(self) -> list[str]:
-        return [pair.split()[0] for pair in self.ddl.split(",")]
+        return column_names(self.ddl)
+
+
+def column_names(ddl: str) -> list[str]:
+    return [pair.split()[0] for pair in ddl.split(",")]
+
+
+def verdict_table(prefix: str, dataset: Dataset, finding_ddl: str) -> Table:
+    """A dataset's rows with a check's findings.
+
+    Passed and quarantined rows are two folders of one write, so each row lands in just one.
+    """
+    ddl = f"{dataset.ddl}, {finding_ddl}, verdict string"
+    return Table(f"{prefix}_{dataset.stem}", ddl, partition_by=("verdict",))
 
 
 def _landing_table(layer: str, dataset: Dataset, origin_ddl: str) -> Table:

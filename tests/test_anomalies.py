@@ -109,7 +109,7 @@ def test_a_saved_forest_keeps_its_trees_and_threshold(spark, store):
 
 def test_a_saved_z_score_takes_new_statistics(spark, store):
     comparison = anomalies.train_detector(store, days(spark, [0, 1] + [100] * 98))
-    assert_rows(comparison["model_name", "num_anomalies", "is_best"].where("is_best"), [("z_score", 2, True)])
+    assert_rows(comparison.where("is_best"), [("z_score", 100, 2, 0.02, True)])
     wider = days(spark, [0, 1] + [100] * 98 + [0] * 50)
     assert anomalies.score_anomalies(store, wider).where("is_anomaly = 1").isEmpty()
 
@@ -126,6 +126,7 @@ def test_an_unknown_detector_is_an_error(spark, store):
 
 
 def test_the_saved_order_forest_scores_alike(spark, store, small_data_dir):
-    scored = anomalies.flag_suspicious_orders(store, history_reader(spark, small_data_dir)(PAYMENTS))
+    payments = history_reader(spark, small_data_dir)(PAYMENTS)
+    scored = anomalies.flag_suspicious_orders(store, payments)
     forest = anomalies.load_forest(store.load(anomalies.ORDERS_TASK))
     assert_rows(forest.score(scored.drop("anomaly_score", "is_anomaly")), scored)

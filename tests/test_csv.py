@@ -60,7 +60,8 @@ def test_bronze_fills_defaults(spark, tmp_path, warehouse, deliver):
         CUSTOMERS: ["c,p,01037,,sp"] * 2,
     }
     bronze.load_bronze(warehouse, deliver(spark, tmp_path, records))
-    assert_rows(warehouse.bronze(PRODUCTS), [("Unknown", "Unknown", 46, -2, 0, 125.0, 0.0, 0.0, 0.0)])
+    product = ("Unknown", "Unknown", 46, -2, 0, 125.0, 0.0, 0.0, 0.0)
+    assert_rows(warehouse.bronze(PRODUCTS), [product])
     assert_rows(
         warehouse.bronze(REVIEWS), [("r", "Unknown", 10, "null", " ", datetime(2024, 1, 2), None)]
     )
@@ -69,11 +70,20 @@ def test_bronze_fills_defaults(spark, tmp_path, warehouse, deliver):
 
 
 def test_windows_line_ends_and_a_byte_order_mark(spark, tmp_path):
-    (tmp_path / "category_translation.csv").write_bytes("\N{BYTE ORDER MARK}name,english\r\na,b\r\n".encode())
+    content = "\N{BYTE ORDER MARK}name,english\r\na,b\r\n"
+    (tmp_path / "category_translation.csv").write_bytes(content.encode())
     records = FolderDelivery(spark, str(tmp_path)).records(TRANSLATION)
     assert_rows(bronze.typed_rows(records, TRANSLATION), [("a", "b")])
 
 
+def test_columns_follow_the_header_once_its_spelling_is_mended(spark, tmp_path):
+    names = [name.replace("name_length", "name_lenght") for name in reversed(PRODUCTS.columns)]
+    header = "\N{BYTE ORDER MARK}" + ",".join([*names, "shelf"])
+    (tmp_path / "stock.csv").write_bytes(f"{header}\n7,6,5,4,3,2,1,toys,p,top\n".encode())
+    records = FolderDelivery(spark, str(tmp_path), {"products": "stock.csv"}).records(PRODUCTS)
+    assert_rows(bronze.typed_rows(records, PRODUCTS), [("p", "toys", 1, 2, 3, 4.0, 5.0, 6.0, 7.0)])
+
+
 def test_loads_append_unless_they_share_a_name(spark, tmp_path, warehouse):
     delivery = folder_delivery(spark, tmp_path, {TRANSLATION: ["a,b"]})
     for load, rows in ((None, 1), (None, 2), ("monday", 3), ("monday", 3)):

@@ -92,7 +92,7 @@ def test_quantile_estimates_are_values_of_nearly_the_right_rank(spark, data_root
     for time, value in sales.select(PURCHASE_TIME, "payment_value").dropna().collect():
         months[time.date().replace(day=1)].append(value)
     found = estimates.approx_order_value_quantiles(sales).collect()
-    assert {row.month_date: row.sale_count for row in found} == {m: len(v) for m, v in months.items()}
+    assert {row[:2] for row in found} == {(month, len(values)) for month, values in months.items()}
     for row in found:
         values, slack = sorted(months[row.month_date]), 0.005 * row.sale_count + 1
         for name, share in estimates.QUANTILES.items():

@@ -58,7 +58,8 @@ def test_messages_carry_the_rows_in_purchase_order(spark, data_dir, warehouse):
 def test_a_stop_amid_equal_times_loses_and_repeats_nothing(shop, warehouse):
     stops = [(NOON, "b"), None, None]
     marks = [export.publish_events(warehouse, shop, stop_before) for stop_before in stops]
-    assert [(mark.order_count, mark.mark_time) for mark in marks] == [(1, NOON), (3, NOON), (0, NOON)]
+    assert [mark.order_count for mark in marks] == [1, 3, 0]
+    assert {mark.mark_time for mark in marks} == {NOON}
     orders = [published(warehouse, ORDERS, run_no) for run_no in (1, 2, 3)]
     assert orders == [["a", "a"], ["b", "c", "undated"], []]
     assert published(warehouse, ITEMS) == ["a", "a", "c"]

@@ -90,7 +90,11 @@ def test_each_state_is_forecast_from_its_own_months(spark, data_dir):
     assert 0 < len(fits) < len(states)
     assert_rows(
         queries.forecast_by_state(spark, data_dir),
-        [(state, day, n, value) for state, (n, _, ahead) in fits.items() for day, value in ahead.items()],
+        [
+            (state, day, train_rows, value)
+            for state, (train_rows, _, ahead) in fits.items()
+            for day, value in ahead.items()
+        ],
     )
 
 
@@ -107,7 +111,8 @@ def test_each_state_is_forecast_from_its_own_months(spark, data_dir):
 def test_ambiguous_fits_take_the_smallest_slopes(spark, store, revenues):
     _, _, ahead = by_hand((month(number), value) for number, value in enumerate(revenues))
     forecast = forecasting.run_linear_forecast(store, series(spark, revenues))
-    assert dict(forecast["forecast_month_date", "predicted_revenue"].collect()) == pytest.approx(ahead)
+    found = dict(forecast["forecast_month_date", "predicted_revenue"].collect())
+    assert found == pytest.approx(ahead)
 
 
 def test_the_linear_fit_does_not_depend_on_the_size_of_the_business(monthly):
@@ -134,7 +139,8 @@ def test_a_tree_takes_the_best_of_all_splits_and_keeps_its_limits(seed):
     assert len(leaves) <= 8
     for leaf, rows in leaves:
         assert len(rows) >= 2
-        assert list(np.flatnonzero(((x > leaf.above) & (x <= leaf.up_to)).all(axis=1))) == list(rows)
+        inside = ((x > leaf.above) & (x <= leaf.up_to)).all(axis=1)
+        assert list(np.flatnonzero(inside)) == list(rows)
     assert len(list(regressors.grow_tree(x[:4], y[:4], depth=3, min_split=5, min_leaf=2))) == 1
 
 
@@ -168,8 +174,8 @@ def test_the_forest_agrees_with_that_of_mllib_and_is_as_accurate(seasonal):
     ).fit(vectors.where("split = 'train'"))
     theirs = mllib_forest.transform(vectors).orderBy("month_date").collect()
     ours = predictions(seasonal, FOREST)
-    gaps = [a.predicted_revenue / b.predicted_revenue - 1 for a, b in zip(ours, theirs, strict=True)]
-    assert np.abs(gaps).mean() < 0.02
+    ratios = np.divide(*([row.predicted_revenue for row in rows] for rows in (ours, theirs)))
+    assert np.abs(ratios - 1).mean() < 0.02
     linear = predictions(seasonal, LINEAR)
     assert held_out_error(ours) <= held_out_error(theirs) < held_out_error(linear)
 
@@ -207,10 +213,11 @@ def test_the_saved_winner_forecasts_as_it_did_before_saving(spark, store, monthl
         "model_name string, revenue double, predicted_revenue double",
     ).collect()
     for row in comparison:
-        errors = [abs(actual - fitted) for name, actual, fitted in written if name == row.model_name]
+        errors = [abs(real - fitted) for name, real, fitted in written if name == row.model_name]
         assert (row.test_rows, row.mae) == (len(errors), pytest.approx(np.mean(errors)))
     saved = store.load(forecasting.TASK)
-    assert (saved.model_name, saved.metadata["rmse"]) == (comparison[0].model_name, comparison[0].rmse)
+    assert saved.model_name == comparison[0].model_name
+    assert saved.metadata["rmse"] == comparison[0].rmse
     features = forecasting.lag_features(monthly)
     unsaved = forecasting.forecast(forecasting.fit_models(features, [saved.model_name]), features)
     loaded = forecasting.forecast_with_saved_model(store, monthly)
@@ -225,7 +232,9 @@ def test_the_first_candidate_wins_a_tie(spark, store):
     assert_rows(comparison["model_name", "model_rank"], [(LINEAR, 1), (FOREST, 2), (BOOSTING, 3)])
 
 
-@pytest.mark.parametrize(("months", "models", "ahead"), [(0, 0, 0), (4, 0, 0), (5, 3, 0), (6, 3, 3)])
+@pytest.mark.parametrize(
+    ("months", "models", "ahead"), [(0, 0, 0), (4, 0, 0), (5, 3, 0), (6, 3, 3)]
+)
 def test_short_histories(spark, store, months, models, ahead):
     monthly = series(spark, [float(number**2) for number in range(months)])
     assert forecasting.train_forecaster(store, monthly).count() == models

@@ -25,8 +25,8 @@ def applied(spark, kind, expression, inputs):
 
 def test_doubles_are_finite_decimals(spark):
     readable = {"46": 46.0, "-2.9": -2.9, "+.5": 0.5, "7.": 7.0, "1.25e2": 125.0, "1E-2": 0.01}
-    unreadable = ["12,5", "abc", "", " 1", "1\n", "1d", "0x1F", "NaN", "Infinity", "1e999", "٣", None]
-    expected = readable | dict.fromkeys(unreadable)
+    unreadable = ["12,5", "abc", "", " 1", "1\n", "1d", "0x1F", "NaN", "Infinity", "1e999", "٣"]
+    expected = readable | dict.fromkeys([*unreadable, None])
     assert applied(spark, "string", parsing.parse_double("x"), expected) == expected
 
 
@@ -51,8 +51,9 @@ def test_times(spark, fractions):
         "2024-03-10 02:30:00": datetime(2024, 3, 10, 2, 30),
         "2018-01-02 03:04:05.25": datetime(2018, 1, 2, 3, 4, 5, 250000) if fractions else None,
     }
-    unreadable = ["02/01/2018", "2018-02-30", "2018-01", "18-01-02", "0000-01-01", "2018-01-02 03:04"]
-    expected |= dict.fromkeys([*unreadable, "2018-01-02 24:00:00", "2018-01-02 03:04:05Z"])
+    unreadable = ["02/01/2018", "2018-02-30", "2018-01", "18-01-02", "0000-01-01"]
+    unreadable += ["2018-01-02 03:04", "2018-01-02 24:00:00", "2018-01-02 03:04:05Z"]
+    expected |= dict.fromkeys(unreadable)
     assert applied(spark, "string", parsing.parse_time("x", fractions), expected) == expected
 
 
@@ -103,7 +104,7 @@ def test_money_sums_keep_odd_amounts(spark, amounts):
 
 
 def test_only_one_whole_json_object_is_a_payload(spark):
-    broken = [None, "", "[]", "null", '"text"', "timed out", '{"order_id": "a"', "{'order_id': 'a'}"]
+    broken = [None, "", "[]", "null", '"text"', "timed out", '{"order_id": "a"', "{'a': 'b'}"]
     broken += ['[{"order_id": "a"}]', '{"order_id": "a"} x', "{} {}", "{},{}", "{}]", "{},null"]
     decoded = decode_payload(F.col("x"), PAYMENTS.fields).isNotNull()
     expected = dict.fromkeys(broken, False) | {"{}": True, ' {"other": [1, {"a": NaN}]}\n': True}

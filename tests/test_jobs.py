@@ -89,7 +89,8 @@ def test_every_report_has_rows(run_job, tmp_path, name):
 def test_sql_sees_both_published_runs(run_job, tmp_path):
     statement = "SELECT day(created_at) AS day, count(*) AS months FROM sales_forecast GROUP BY 1"
     run_job("sql", statement, "--output", str(tmp_path / "out"))
-    assert {row["day"]: row["months"] for row in written_rows(tmp_path / "out")} == {"1": "3", "8": "3"}
+    months = {row["day"]: row["months"] for row in written_rows(tmp_path / "out")}
+    assert months == {"1": "3", "8": "3"}
 
 
 def test_a_stream_needs_exactly_one_source(run_job):

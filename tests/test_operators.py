@@ -1,7 +1,6 @@
 import random
 from collections import Counter
 from datetime import datetime, timedelta
-from itertools import accumulate
 
 import numpy as np
 import pytest
@@ -98,7 +97,7 @@ def test_running_totals_carry_across_days(spark):
     times = [datetime(2024, 1, 1) + timedelta(hours=7 * step) for step in range(20)]
     rows = [(group, time, n) for group in "ab" for n, time in enumerate(times)]
     table = small_frame(spark, rows, "g string, t timestamp_ntz, n bigint")
-    expected = [(*row, total) for row, total in zip(rows, [*accumulate(range(20))] * 2, strict=True)]
+    expected = [(group, time, n, sum(range(n + 1))) for group, time, n in rows]
     assert_rows(ordering.with_running_total(table, "g", "t", "n", "total"), expected)
 
 

@@ -1,4 +1,3 @@
-from dataclasses import replace
 from datetime import date, datetime
 
 from salesmart.ml import publishing, queries, retraining
@@ -24,12 +23,13 @@ def test_each_run_is_appended_once(tmp_path, warehouse):
 
 def test_the_profile_shows_the_latest_run_alone(spark, store, warehouse):
     assert publishing.segment_profile(warehouse).isEmpty()
-    ids = ["", ' a,"b"\r\n\\']
+    recencies = {"": 1, ' a,"b"\r\n\\': 3}
     for run_time, spend in ((NEXT_MONDAY, 8.0), (MONDAY, 1.0)):
-        rows = [(person, 1 + 2 * n, 2, spend, spend / 2, 0, "kmeans_4") for n, person in enumerate(ids)]
+        rows = [(*person, 2, spend, spend / 2, 0, "kmeans_4") for person in recencies.items()]
         store.export({"segments": small_frame(spark, rows, publishing.SEGMENT_FILE_DDL)})
         publishing.publish_segments(warehouse, store.output_path("segments"), run_time)
-    assert sorted(row[0] for row in warehouse.read(CUSTOMER_SEGMENTS).collect()) == sorted(ids * 2)
+    stored = warehouse.read(CUSTOMER_SEGMENTS)["customer_unique_id", "recency"]
+    assert_rows(stored, [*recencies.items()] * 2)
     assert_rows(publishing.segment_profile(warehouse), [(0, NEXT_MONDAY, 2, 2.0, 2.0, 8.0, 4.0)])
 
 
@@ -47,7 +47,7 @@ def test_retraining_publishes_all_three_results(spark, small_data_dir):
 
 def test_retraining_on_one_sale_publishes_just_its_day(spark, warehouse, store):
     sale = {"order_id": "o", "order_status": "delivered", "order_purchase_timestamp": MONDAY}
-    rebuild_silver(replace(warehouse, history=reader(spark, shop_orders=[sale], order_payments=[sale])))
+    rebuild_silver(warehouse, reader(spark, shop_orders=[sale], order_payments=[sale]))
     assert_rows(
         retraining.retrain_models(warehouse, store, MONDAY),
         [

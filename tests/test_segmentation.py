@@ -59,10 +59,10 @@ def exact_silhouette(points, labels):
     return total / len(points)
 
 
-def silhouette(spark, values, labels, **options):
+def silhouette(spark, values, labels):
     labelled = points_frame(spark, np.column_stack([values, labels]).astype(float))
     *columns, label = labelled.columns
-    return silhouette_scores(labelled, columns, {"only": F.col(label)}, **options).first()[1:]
+    return silhouette_scores(labelled, columns, {"only": F.col(label)}).first()[1:]
 
 
 @pytest.fixture(scope="module")
@@ -79,7 +79,8 @@ def test_scaling_uses_the_population_deviation_and_zeroes_a_constant(spark):
 def test_the_summary_is_bounded_and_leaves_nobody_out(spark):
     values = standardized(np.random.default_rng(0).standard_t(3, (30_000, 3)))
     points = points_frame(spark, values)
-    summary = cells.summarize(points, points.columns, max_cells=500)
+    width = cells.finest_width(points, points.columns, max_cells=500)
+    summary = cells.summarize(points, points.columns, width)
     rows = np.array(summary.select("weight", "spread", *points.columns).collect())
     weights, spreads, means = rows[:, 0], rows[:, 1], rows[:, 2:]
     assert 50 < len(rows) < 600
@@ -160,13 +161,15 @@ def test_training_saves_the_best_silhouette_and_scoring_does_not_refit(spark, st
     assert scores == sorted(scores, reverse=True)
     assert [row.is_best for row in comparison] == [True, False, False, False]
     labels_ddl = f"{PEOPLE_DDL}, cluster_id int, model_name string"
-    written = read_exported_csv(spark, store.output_path("segmentation_labels"), labels_ddl).collect()
+    path = store.output_path("segmentation_labels")
+    written = read_exported_csv(spark, path, labels_ddl).collect()
     for model in comparison:
         rows = [row for row in written if row.model_name == model.model_name]
         points, labels = standardized(features_of(rows)), np.array([r.cluster_id for r in rows])
         parts = [points[labels == cluster] for cluster in range(model.n_clusters)]
         assert model.people == len(rows) == people.count()
-        assert model.inertia == pytest.approx(sum(p.var(axis=0).sum() * len(p) for p in parts), 1e-3)
+        inertia = sum(part.var(axis=0).sum() * len(part) for part in parts)
+        assert model.inertia == pytest.approx(inertia, rel=1e-3)
         assert model.silhouette_score == pytest.approx(exact_silhouette(points, labels), abs=0.005)
 
     best = comparison[0].model_name
@@ -180,9 +183,9 @@ def test_fixed_segments_are_exported_with_their_summary(spark, store, people):
     means = np.array([points[labels == cluster].mean(axis=0) for cluster in range(4)])
     assert np.mean(squared_gaps(points, means).argmin(axis=1) == labels) >= 0.99
     path = store.output_path(f"{segmentation.FIXED_SEGMENTS_OUTPUT}_summary")
-    summary = sorted(read_exported_csv(spark, path, "cluster_id int, avg_monetary double").collect())
+    summary = read_exported_csv(spark, path, "cluster_id int, avg_monetary double").collect()
     spends = [features_of(rows)[labels == cluster, 2].mean() for cluster in range(4)]
-    assert [row.avg_monetary for row in summary] == pytest.approx(sorted(spends))
+    assert [row.avg_monetary for row in sorted(summary)] == pytest.approx(sorted(spends))
 
 
 def test_segments_are_named_after_their_behaviour(spark):

@@ -17,10 +17,10 @@ from salesmart.session import small_frame
 from salesmart.sources.history import history_reader
 from salesmart.sources.messages import MESSAGE_DDL, from_kafka_records, read_parquet_stream
 from salesmart.sql_checks import sql_for
-from salesmart.streaming import constrained, monitoring, queries, totals
+from salesmart.streaming import constrained, monitoring, queries, totals, validation
 from salesmart.streaming.alerts import PaymentAlertConsumer
 from salesmart.streaming.bronze import REJECTED_MESSAGES, BronzeConsumer
-from salesmart.streaming.consumer import run_consumers
+from salesmart.streaming.consumer import FLUSH_SECONDS, run_consumers
 from salesmart.streaming.gold import FactConsumer, RefreshingConsumer
 from salesmart.tables import FACT, FACT_REVISIONS
 from tests.support import assert_rows, reader, run_sql
@@ -177,9 +177,11 @@ def test_children_wait_for_ten_attempts_and_no_longer(spark, warehouse, inbox):
 def test_a_checked_log_has_typed_rows_and_quarantined_payloads(spark, warehouse):
     good = message(1, 0, PAYMENTS, order_id="o", payment_sequential=1, payment_value="1e2")
     bad = message(2, 0, PAYMENTS, order_id="NULL", payment_sequential="x", payment_type="x" * 21)
-    constrained.check_message_log(warehouse, small_frame(spark, [good, bad], MESSAGE_DDL))
-    assert_rows(constrained.passed_messages(warehouse, PAYMENTS), [(1, "o", 1, None, None, 100.0)])
-    quarantined = warehouse.read(constrained.CHECKED_MESSAGES).where("verdict = 'quarantined'")
+    validation.check_message_log(warehouse, small_frame(spark, [good, bad], MESSAGE_DDL))
+    checked = warehouse.read(validation.CHECKED[PAYMENTS])
+    passed = checked.where("verdict = 'passed'")
+    assert_rows(passed[PAYMENTS.columns], [("o", 1, None, None, 100.0)])
+    quarantined = checked.where("verdict = 'quarantined'")
     assert_rows(quarantined["payload", "null_fields", "reject_reason"], [(bad[-1], 3, "null_key")])
 
 
@@ -248,7 +250,8 @@ def test_the_latest_sale_sets_recency_even_without_a_person(spark, tmp_path, war
         order_payments=[{"order_id": order_id, "payment_value": 5.0} for order_id in "abcd"],
         customers=[{"customer_id": "c", "customer_unique_id": "p"}],
     )
-    inbox, consumer = Inbox(spark, tmp_path / "in", ORDERS.ddl), totals.RfmConsumer(warehouse, stored)
+    inbox = Inbox(spark, tmp_path / "in", ORDERS.ddl)
+    consumer = totals.RfmConsumer(warehouse, stored)
     consumer.catch_up(inbox.receive([order("a", None, datetime(2024, 1, 10, 8))]))
     earlier = datetime(2024, 1, 8, 20)
     later_batch = [order("b", "c", earlier), order("c", "c", None), order("d", None, earlier)]
@@ -291,7 +294,7 @@ def test_an_interrupted_follower_writes_what_is_waiting(warehouse, inbox):
                 signal.raise_signal(signal.SIGTERM)
 
     stream = inbox.receive([message(1, 0, PAYMENTS, order_id="first")])
-    run_consumers([InterruptedConsumer(warehouse)], stream, follow=True)
+    run_consumers([InterruptedConsumer(warehouse)], stream, follow=FLUSH_SECONDS)
     assert_rows(warehouse.bronze(PAYMENTS).select("order_id"), [("first",), ("second",)])
 
 

@@ -5,7 +5,15 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from salesmart.datasets import CUSTOMERS, GEOLOCATION, ITEMS, ORDERS, PRODUCTS, TRANSLATION
+from salesmart.datasets import (
+    CUSTOMERS,
+    GEOLOCATION,
+    ITEMS,
+    ORDER_DATASETS,
+    ORDERS,
+    PRODUCTS,
+    TRANSLATION,
+)
 from salesmart.operators.keys import deduplicate
 from salesmart.plans import dimensions, gold, quality, refresh, setup, silver
 from salesmart.sources.history import history_reader
@@ -27,6 +35,13 @@ def test_init_declares_every_table_and_a_second_run_harms_none(spark, warehouse)
     assert counts == [1, 1, 3650]
 
 
+def test_building_on_a_missing_layer_fails_clearly(warehouse):
+    with pytest.raises(FileNotFoundError, match="No table silver_"):
+        gold.rebuild_gold(warehouse)
+    with pytest.raises(FileNotFoundError, match="No table fact_order_items"):
+        gold.read_fact(warehouse)
+
+
 def test_calendar_weeks_are_iso_weeks(spark):
     days = dimensions.dim_date(spark).collect()
     assert days[0] == (20160101, date(2016, 1, 1), 2016, 1, 1, "January", 53, 1, 5, "Friday", 0)
@@ -50,7 +65,8 @@ def test_customers_get_one_whole_point_of_their_zip(spark):
 def test_an_untranslated_category_keeps_its_name(spark):
     original, english = TRANSLATION.columns
     products = frame(spark, PRODUCTS, [{original: name} for name in ("casa", "CASA", "sol", None)])
-    translation = frame(spark, TRANSLATION, [{original: "casa", english: "home"}, {original: "sol"}])
+    entries = [{original: "casa", english: "home"}, {original: "sol"}]
+    translation = frame(spark, TRANSLATION, entries)
     names = silver.silver_products(products, translation).select(english)
     assert_rows(names, [("home",), ("CASA",), ("sol",), (None,)])
 
@@ -90,7 +106,7 @@ def test_the_stored_fact_is_sorted_across_its_files(spark, data_dir, warehouse):
     assert keys == sorted(keys)
 
 
-def test_a_refresh_replaces_everything_and_recovers_from_a_stop(spark, shop, warehouse, monkeypatch):
+def test_a_refresh_replaces_all_and_recovers_from_a_stop(spark, shop, warehouse, monkeypatch):
     def stop(*args, **kwargs):
         raise InterruptedError
 
@@ -128,7 +144,7 @@ def test_bootstrapping_twice_doubles_nothing(spark, tmp_path, warehouse):
     }
     for _ in range(2):
         refresh.bootstrap_warehouse(warehouse, folder_delivery(spark, tmp_path, records))
-    assert_rows(gold.read_fact(warehouse).select("order_id", "purchase_date_key"), [("o", 20240102)])
+    assert_rows(gold.read_fact(warehouse)["order_id", "purchase_date_key"], [("o", 20240102)])
     assert_rows(warehouse.read(DIMENSIONS[CUSTOMERS]), [("c", "person", "town", "AA")])
 
 
@@ -143,8 +159,10 @@ def test_every_row_lands_on_one_side_of_each_check(spark, data_dir, warehouse):
     assert sound.join(warehouse.bronze(ORDERS), "order_id", "left_anti").isEmpty()
 
 
-def test_deduplicated_tables_are_unique_and_stable(spark, data_dir):
-    tables = silver.deduplicated_order_tables(history_reader(spark, data_dir))
-    for dataset, table in silver.DEDUPLICATED.items():
-        once = tables[table].drop("copies", "versions")
+def test_deduplicated_tables_are_unique_and_stable(spark, data_dir, warehouse):
+    history = history_reader(spark, data_dir)
+    warehouse.replace_all(silver.deduplicated_order_tables(history))
+    for dataset in ORDER_DATASETS:
+        once = warehouse.silver(dataset)
+        assert_rows(once.select(*dataset.key), history(dataset).select(*dataset.key).distinct())
         assert_rows(deduplicate(once, dataset.key), [(*row, 1, 1) for row in once.collect()])
