@@ -74,7 +74,8 @@ REPORTS: dict[str, Report] = {
 @job(option("name", "which report", choices=REPORTS))
 def report(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Show a dashboard or monitoring report."""
-    return REPORTS[args.name](warehouse)
+    rows = REPORTS[args.name](warehouse)
+    return rows if args.output else rows.orderBy(*rows.columns)
 
 
 @job()

@@ -42,8 +42,8 @@ def finest_width(points: DataFrame, columns: Sequence[str], max_cells: int = MAX
 def summarize(points: DataFrame, columns: Sequence[str], width: float, *keys: str) -> DataFrame:
     """The filled cells of the grid, split further by any keys.
 
-    Each has its id ``cell``, its number of points ``weight``, their mean in the given columns, and
-    their mean squared distance from that, ``spread``.
+    Each has its number of points ``weight``, their mean in the given columns, and their mean
+    squared distance from that, ``spread``.
     """
     return (
         _with_warped(points, columns)
@@ -54,4 +54,5 @@ def summarize(points: DataFrame, columns: Sequence[str], width: float, *keys: st
             F.expr(" + ".join(f"var_pop({name})" for name in columns)).alias("spread"),
             *(F.avg(name).alias(name) for name in columns),
         )
+        .drop("cell")
     )

@@ -98,7 +98,9 @@ def _starting_centres(
 
     def run_start(key: tuple[pa.Scalar, ...], cells: pa.Table) -> pa.Table:
         k, start = (part.as_py() for part in key)
-        values = as_matrix(cells.sort_by("cell").select([*columns, "weight"]).columns)
+        values = as_matrix(cells.select([*columns, "weight"]).columns)
+        # The draws depend on the cells' order, which noise in the last digits must not change.
+        values = values[np.lexsort(values.round(6).T)]
         means, weights = values[:, :-1], values[:, -1]
         found = []
         if len(means) >= k:

@@ -50,7 +50,7 @@ def silhouette_scores(
     labelled = points.unpivot(list(columns), labels, "labelling", "cluster")
     cells = summarize(labelled, columns, finest_width(points, columns), "labelling", "cluster")
     # The cells are few bytes but much work, so Spark must not merge them into one partition.
-    spread = cells.drop("cell").repartition(2 * len(labels), "labelling")
+    spread = cells.repartition(2 * len(labels), "labelling")
     scores = spread.groupBy("labelling").applyInArrow(score, _SCORE_DDL)
     names = small_frame(points.sparkSession, [(name,) for name in labellings], "labelling string")
     without_points = {"people": 0, "clusters": 0, "silhouette_score": UNDEFINED}

@@ -68,8 +68,12 @@ class Consumer(ABC):
             self.write_batch(batch, batch_id)
 
     def stop(self, query: StreamingQuery) -> None:
-        """Stop the query and wait out a write that it left running, which a restart would race."""
+        """Stop between two batches. A write that slips in is waited out, lest a restart race it."""
+        self._await_write()
         query.stop()
+        self._await_write()
+
+    def _await_write(self) -> None:
         with self._writing:
             return
 
