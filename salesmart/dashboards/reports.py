@@ -186,7 +186,7 @@ def seller_scorecard(star: Star) -> DataFrame:
         .groupBy("seller_id")
         .agg(_line_count(), _order_count(), _revenue(), _mean_score())
     )
-    states = star.dimension(SELLERS).select("seller_id", "seller_state")
+    states = star.dimension(SELLERS, "seller_state")
     located = states.join(sellers, "seller_id", "right").fillna({"seller_state": UNKNOWN})
     ranking = [F.round("revenue", 2).desc(), "seller_id"]
     ranked = with_rank(located, "seller_state", ranking, "state_rank")

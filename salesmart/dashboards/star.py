@@ -37,6 +37,8 @@ _DERIVED: dict[str, Callable[[], Column]] = {
 }
 _DESCRIPTIONS = {dataset: table.columns[1:] for dataset, table in DIMENSIONS.items()}
 _OF_ITEMS = {*ITEMS.columns, *_DESCRIPTIONS[SELLERS], *_DESCRIPTIONS[PRODUCTS]}
+
+# Grouped by these alone, even the largest order has few rows left and needs no salting.
 _FEW_VALUES_PER_ORDER = {
     *_DERIVED,
     *gold.PAYMENT_DEFAULTS,
@@ -66,8 +68,8 @@ class Star(ABC):
     """The fact's lines with their dimensions."""
 
     @abstractmethod
-    def dimension(self, dataset: Dataset) -> DataFrame:
-        """The customer, seller or product dimension."""
+    def dimension(self, dataset: Dataset, *attributes: str) -> DataFrame:
+        """Each customer, seller or product id with the attributes."""
 
     @abstractmethod
     def calendar(self) -> DataFrame:
@@ -97,7 +99,7 @@ class Star(ABC):
         described = rows.withColumns(derived)
         described = described.selectExpr(*(name for name in described.columns if name in needed))
         for dataset, names in wanted.items():
-            members = self.dimension(dataset).selectExpr(dataset.id_column, *names)
+            members = self.dimension(dataset, *names)
             described = lookup(described, members, dataset.id_column, like=rows)
         return described.selectExpr("order_id", *attributes)
 
@@ -108,8 +110,8 @@ class StoredStar(Star):
     def __init__(self, warehouse: Warehouse) -> None:
         self.warehouse = warehouse
 
-    def dimension(self, dataset: Dataset) -> DataFrame:
-        return self.warehouse.read_built(DIMENSIONS[dataset])
+    def dimension(self, dataset: Dataset, *attributes: str) -> DataFrame:
+        return self.warehouse.read_built(DIMENSIONS[dataset]).selectExpr(*dataset.key, *attributes)
 
     def calendar(self) -> DataFrame:
         return self.warehouse.read_built(DIM_DATE)
@@ -126,8 +128,8 @@ class LiveStar(Star):
         self._orders = read(ORDERS)
         self._items = read(ITEMS)
 
-    def dimension(self, dataset: Dataset) -> DataFrame:
-        return dimensions.dimension(self.read, dataset)
+    def dimension(self, dataset: Dataset, *attributes: str) -> DataFrame:
+        return dimensions.dimension(self.read, dataset, *attributes)
 
     def calendar(self) -> DataFrame:
         return dimensions.dim_date(self._orders.sparkSession)

@@ -9,6 +9,7 @@ are copied to each. The sample decides only where rows are joined, never which.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,8 @@ SALTS_PER_PARTITION = 4
 
 _SALT = "_salt"
 
+_sampled_frames: WeakKeyDictionary[DataFrame, dict[tuple, list[int]]] = WeakKeyDictionary()
+
 
 def _shuffle_partitions(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -36,9 +39,17 @@ def _key_hash(keys: Sequence[str]) -> Column:
 
 
 def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the keys, null included, that would each fill over half a shuffle partition."""
-    if _fits_broadcast(rows):
-        return []
+    """Hashes of the keys, null included, that would each fill over half a shuffle partition.
+
+    A frame that stands in for several joins on the same keys is sampled only once.
+    """
+    known = _sampled_frames.setdefault(rows, {})
+    if tuple(keys) not in known:
+        known[tuple(keys)] = [] if _fits_broadcast(rows) else _sample_hot_keys(rows, keys)
+    return known[tuple(keys)]
+
+
+def _sample_hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     commonest = (
         rows.select(_key_hash(keys).alias("key_hash"))
         .sample(SAMPLE_FRACTION, seed=0)

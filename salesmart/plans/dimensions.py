@@ -29,14 +29,18 @@ PREFERRED_VERSION = {
 }
 
 
-def dimension(read: Reader, dataset: Dataset) -> DataFrame:
-    """The customer, seller or product dimension: one row of descriptive attributes per id."""
+def dimension(read: Reader, dataset: Dataset, *attributes: str) -> DataFrame:
+    """The customer, seller or product dimension: one row per id, with all or some attributes."""
+    attributes = attributes or DIMENSIONS[dataset].columns[1:]
     preference = PREFERRED_VERSION[dataset]
+    # Columns that only break ties among the wanted ones can't change them, and needn't be read.
+    while len(preference) > 1 and preference[-1] not in attributes:
+        preference = preference[:-1]
     versions = read(dataset).selectExpr(*dataset.key, *preference)
     members = first_per_key(versions, dataset.key, preference)
     if dataset is PRODUCTS:
         members = with_english_category(members, read(TRANSLATION), like=versions)
-    return members.selectExpr(*DIMENSIONS[dataset].columns)
+    return members.selectExpr(*dataset.key, *attributes)
 
 
 def dim_date(

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +14,7 @@ from salesmart.functions.dates import date_key
 from salesmart.functions.measures import money_sum, round_score
 from salesmart.operators.joins import balanced_join, flag_matches, lookup
 from salesmart.plans.dimensions import dimension, store_calendar
+from salesmart.session import in_parallel
 from salesmart.sources.history import Reader
 from salesmart.sources.warehouse import Warehouse
 from salesmart.tables import DIMENSIONS, FACT, FACT_REVISIONS
@@ -59,18 +62,14 @@ def reviews_by_order(reviews: DataFrame) -> DataFrame:
     )
 
 
-def _summaries(read: Reader) -> DataFrame:
-    payments, reviews = payments_by_order(read(PAYMENTS)), reviews_by_order(read(REVIEWS))
-    return payments.join(reviews, "order_id", "full")
-
-
 def order_summary(read: Reader) -> DataFrame:
     """One row per order id with its payments and reviews summarized, items or no items."""
     return (
         read(ORDERS)
         .select("order_id")
         .distinct()
-        .join(_summaries(read), "order_id", "left")
+        .join(payments_by_order(read(PAYMENTS)), "order_id", "left")
+        .join(reviews_by_order(read(REVIEWS)), "order_id", "left")
         .fillna({"payment_count": 0, "review_count": 0, **PAYMENT_DEFAULTS, **REVIEW_DEFAULTS})
         .drop("payment_type_main")
     )
@@ -99,7 +98,9 @@ def fact_order_items(
     if placeholder_ids:
         has_real_id = ~F.col("order_id").isin(*placeholder_ids)
         orders, items = orders.where(has_real_id), items.where(has_real_id)
-    described = lookup(keyed_orders(orders), _summaries(read), "order_id")
+    described = keyed_orders(orders)
+    for summary in (payments_by_order(read(PAYMENTS)), reviews_by_order(read(REVIEWS))):
+        described = lookup(described, summary, "order_id", like=orders)
     if first_load:
         described = described.withColumns(
             {
@@ -146,18 +147,16 @@ def rebuild_gold(
     first_load: bool = False,
     source: Reader | None = None,
 ) -> None:
-    """Replace the dimensions and then the fact, from stored silver.
+    """Replace the fact and its dimensions from stored silver.
 
     Args:
         source: What silver was built from, if not bronze. The product dimension reads it, because
             it chooses among a product's versions by the original category, which silver drops.
     """
     origin = source or warehouse.bronze
-    store_calendar(warehouse)
-    warehouse.replace_all(
-        {
-            table: dimension(origin if dataset is PRODUCTS else warehouse.silver, dataset)
-            for dataset, table in DIMENSIONS.items()
-        }
-    )
-    store_fact(warehouse, fact_order_items(warehouse.silver, placeholder_ids, first_load))
+    fact = fact_order_items(warehouse.silver, placeholder_ids, first_load)
+    writes = [partial(store_fact, warehouse, fact), partial(store_calendar, warehouse)]
+    for dataset, table in DIMENSIONS.items():
+        members = dimension(origin if dataset is PRODUCTS else warehouse.silver, dataset)
+        writes.append(partial(warehouse.replace, table, members))
+    in_parallel(warehouse.spark, operator.call, writes)
