@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from salesmart.ml.arrays import as_matrix
 from salesmart.ml.cells import finest_width, summarize
 from salesmart.ml.store import SEED
+from salesmart.session import cached
 
 STARTS = 10
 MAX_STEPS = 300
@@ -66,10 +67,10 @@ def fit_kmeans(
 ) -> dict[int, Clustering]:
     """The best clustering found for each k that doesn't exceed the number of distinct points.
 
-    The points must be standardized, and cheap to read several times.
+    The points must be standardized.
     """
-    points = points.selectExpr(*columns)
-    return refine(points, _starting_centres(points, cluster_counts, seed))
+    with cached(points.selectExpr(*columns)) as coordinates:
+        return refine(coordinates, _starting_centres(coordinates, cluster_counts, seed))
 
 
 def refine(points: DataFrame, starts: list[np.ndarray]) -> dict[int, Clustering]:

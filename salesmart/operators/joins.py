@@ -51,13 +51,15 @@ def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
 
 def _sample_hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     commonest = (
-        rows.select(_key_hash(keys).alias("key_hash"))
+        rows.select(*keys)
         .sample(SAMPLE_FRACTION, seed=0)
+        .select(_key_hash(keys).alias("key_hash"))
         .rollup("key_hash")
         .count()
         .orderBy(F.desc("count"), "key_hash")
         .take(MAX_HOT_KEYS + 1)
     )
+    # The rollup's total row, which has no hash, gives the sample's size.
     sampled = {row["key_hash"]: row["count"] for row in commonest}
     least = max(MIN_SAMPLED_ROWS, sampled.pop(None, 0) / _shuffle_partitions(rows) / 2)
     return [key_hash for key_hash, count in sampled.items() if count >= least]

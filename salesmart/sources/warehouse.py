@@ -115,9 +115,10 @@ class Warehouse:
         writer.parquet(self.path(table), "overwrite", list(table.partition_by) or None)
 
     def append(self, table: Table, rows: DataFrame, load: str) -> None:
-        """Add the rows as the named load. Declared columns that they lack read back as null."""
-        present = [name for name in table.columns if name in rows.columns]
-        rows.selectExpr(*present).write.parquet(self.path(table, load), mode="overwrite")
+        """Add the rows as the named load, in place of any earlier load of that name."""
+        absent = set(table.optional).difference(rows.columns)
+        rows = rows.selectExpr(*(name for name in table.columns if name not in absent))
+        rows.write.parquet(self.path(table, load), mode="overwrite")
 
     def stored(self, table: Table, rows: DataFrame, load: str) -> DataFrame:
         """Append the rows and read them back: computed once, and of a size that Spark knows."""

@@ -27,7 +27,10 @@ class FactConsumer(BronzeConsumer):
     A touched order is worked out again from all its bronze rows, so it doesn't matter which of
     them came first. Its new rows are stored as a revision that ``read_fact`` puts in place of the
     old ones: late payments reach all over the history, and rewriting every file that holds a
-    touched order would come close to a full rebuild. The next full refresh folds revisions in.
+    touched order would come close to a full rebuild.
+
+    A full refresh folds the revisions in. Run one before the first start, and stop this consumer
+    during later ones, which would discard the revisions made meanwhile.
     """
 
     def __init__(

@@ -26,12 +26,14 @@ class Table:
         ddl: Its columns as ``name type`` pairs, separated by commas.
         sort_by: The columns by which a full replacement is laid out across files.
         partition_by: The columns by which a full replacement is split into folders.
+        optional: The columns that a load may lack. They read back as null.
     """
 
     name: str
     ddl: str
     sort_by: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
+    optional: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -53,8 +55,10 @@ def verdict_table(prefix: str, dataset: Dataset, finding_ddl: str) -> Table:
 
 def _landing_table(layer: str, dataset: Dataset, origin_ddl: str) -> Table:
     """Order rows also record the message they came in; rows from files leave that null."""
-    ddl = f"{dataset.ddl}, {origin_ddl}" if dataset in ORDER_DATASETS else dataset.ddl
-    return Table(f"{layer}_{dataset.stem}", ddl)
+    name = f"{layer}_{dataset.stem}"
+    if dataset not in ORDER_DATASETS:
+        return Table(name, dataset.ddl)
+    return Table(name, f"{dataset.ddl}, {origin_ddl}", optional=tuple(column_names(origin_ddl)))
 
 
 BRONZE = {

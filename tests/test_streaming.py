@@ -1,16 +1,28 @@
 """Consumers under cuts, crashes and restarts. The faulty payloads are made up for the tests."""
 
 import json
+import random
 import signal
 from dataclasses import replace
 from datetime import UTC, datetime, timedelta
+from itertools import accumulate, pairwise
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from salesmart.dashboards import reports
 from salesmart.dashboards.star import LiveStar, StoredStar
-from salesmart.datasets import CUSTOMERS, ITEMS, ORDER_DATASETS, ORDERS, PAYMENTS, PURCHASE_TIME
+from salesmart.datasets import (
+    CUSTOMERS,
+    ITEMS,
+    ORDER_CHILDREN,
+    ORDER_DATASETS,
+    ORDERS,
+    PAYMENTS,
+    PRODUCTS,
+    PURCHASE_TIME,
+    SELLERS,
+)
 from salesmart.plans import gold
 from salesmart.plans.refresh import PLACEHOLDER_IDS, refresh_warehouse
 from salesmart.session import small_frame
@@ -23,9 +35,11 @@ from salesmart.streaming.bronze import REJECTED_MESSAGES, BronzeConsumer
 from salesmart.streaming.consumer import FLUSH_SECONDS, run_consumers
 from salesmart.streaming.gold import FactConsumer, RefreshingConsumer
 from salesmart.tables import FACT, FACT_REVISIONS
-from tests.support import assert_rows, reader, run_sql
+from tests.support import assert_rows, frame, reader, run_sql
 
 START = datetime(2025, 8, 4, 21)
+CHILD_KEYS = [dataset.child_key for dataset in ORDER_CHILDREN]
+MASTER_IDS = {dataset.id_column: dataset for dataset in (CUSTOMERS, PRODUCTS, SELLERS)}
 
 
 class Inbox:
@@ -122,6 +136,42 @@ def test_keyed_tables_do_not_depend_on_cuts_or_crashes(warehouse, inbox, log, hi
         assert_rows(warehouse.constrained(dataset).select("message_id"), stored)
 
 
+def crowded_log(seed):
+    """Messages that keep colliding on few keys, with tied times and ids out of time order."""
+    draw = random.Random(seed)
+    seconds = accumulate(draw.choices([0, 0, 0.5, 1, 2], k=600))
+    messages = [
+        message(
+            message_id,
+            second,
+            draw.choices(ORDER_DATASETS, weights=[1, 6, 3, 3])[0],
+            order_id=str((second + draw.uniform(-30, 30)) // 25),
+            **{key: draw.choice(["1", "01", "2", "nan"]) for key in CHILD_KEYS},
+            **{key: draw.choice(["known", "known", "unknown", "nan"]) for key in MASTER_IDS},
+        )
+        for message_id, second in zip(draw.sample(range(600), 600), seconds, strict=True)
+    ]
+    return sorted(messages, key=lambda row: (row[4], row[0]))
+
+
+@pytest.mark.parametrize("seed", [0])
+def test_a_crowded_log_gives_the_same_outcomes_in_any_cut(spark, tmp_path, warehouse, seed):
+    for dataset in MASTER_IDS.values():
+        member = frame(spark, dataset, [{dataset.id_column: "known"}])
+        member.write.parquet(str(tmp_path / f"{dataset.name}.parquet"))
+    for dataset in ORDER_DATASETS:
+        frame(spark, dataset, []).write.parquet(str(tmp_path / f"{dataset.name}.parquet"))
+    log, inbox = crowded_log(seed), Inbox(spark, tmp_path / "order_messages.parquet")
+    consumer = constrained.ConstrainedConsumer(warehouse, history_reader(spark, str(tmp_path)))
+    for start, end in pairwise([0, 200 + seed, 207 + seed, len(log)]):
+        consumer.catch_up(inbox.receive(log[start:end]))
+    consumer.end_stream()
+    outcomes = warehouse.read(constrained.OUTCOMES)["message_id", "topic", "outcome"]
+    assert_rows(outcomes, expected(queries.parent_first_load, tmp_path))
+    assert_rows(constrained.released_orphans(warehouse), expected(queries.retry_orphans, tmp_path))
+    assert_rows(warehouse.read(constrained.DEAD_LETTERS), expected(queries.dead_letters, tmp_path))
+
+
 def test_lateness_makes_up_for_messages_out_of_order(warehouse, inbox, log, history, data_dir):
     consumer = constrained.ConstrainedConsumer(warehouse, history, lateness=timedelta(days=1))
     for part in (log[1::2], log[::2]):
