@@ -1,4 +1,10 @@
-"""Every query that plain SQL can state returns what that SQL returns."""
+"""Every query that plain SQL can state returns what that SQL returns.
+
+A small query leaves most cores idle, so each data folder's checks run side by side in a fixture and
+a test reports the outcome of its own.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -13,21 +19,46 @@ QUERIES = queries_of(plans, dashboards, streaming, ml)
 STATED = [query for query in QUERIES if sql_for(query)]
 
 
+def compared(request, spark, data_dir):
+    """The finished comparison of each query whose selected test asks for the calling fixture."""
+    tests = (item for item in request.session.items if request.fixturename in item.fixturenames)
+    queries = (test.callspec.params["query"] for test in tests)
+    with ThreadPoolExecutor(4) as pool:
+        return {query: pool.submit(assert_matches_sql, spark, query, data_dir) for query in queries}
+
+
+@pytest.fixture(scope="module")
+def on_ordinary_rows(request, spark, data_dir):
+    return compared(request, spark, data_dir)
+
+
+@pytest.fixture(scope="module")
+def on_odd_rows(request, spark, odd_dir):
+    with settings(spark, NO_BROADCAST):
+        return compared(request, spark, odd_dir)
+
+
+@pytest.fixture(scope="module")
+def on_empty_tables(request, spark, empty_dir):
+    return compared(request, spark, empty_dir)
+
+
 @pytest.mark.parametrize("query", STATED)
-def test_query_matches_its_sql(spark, data_dir, query):
-    assert_matches_sql(spark, query, data_dir)
+def test_query_matches_its_sql(on_ordinary_rows, query):
+    on_ordinary_rows[query].result()
 
 
 @pytest.mark.parametrize("query", STATED)
-def test_query_matches_its_sql_on_odd_rows_without_broadcasts(spark, odd_dir, query):
-    with settings(spark, NO_BROADCAST):
-        assert_matches_sql(spark, query, odd_dir)
+def test_query_matches_its_sql_on_odd_rows_without_broadcasts(on_odd_rows, query):
+    on_odd_rows[query].result()
+
+
+@pytest.mark.parametrize("query", STATED)
+def test_query_matches_its_sql_on_empty_tables(on_empty_tables, query):
+    on_empty_tables[query].result()
 
 
-@pytest.mark.parametrize("query", QUERIES)
-def test_query_copes_with_empty_tables(spark, empty_dir, query):
-    if query in STATED:
-        assert_matches_sql(spark, query, empty_dir)
-    else:
-        rows_per_model = {ml.select_detector: 2, ml.retrain_models: 3}
-        assert len(query(spark, empty_dir).collect()) == rows_per_model.get(query, 0)
+@pytest.mark.parametrize("query", [query for query in QUERIES if query not in STATED])
+def test_query_without_sql_copes_with_empty_tables(spark, empty_dir, query):
+    rows_per_model = {ml.select_detector: 2, ml.retrain_models: 3}
+    assert len(query(spark, empty_dir).collect()) == rows_per_model.get(query, 0)
