@@ -99,22 +99,25 @@ class ConstrainedConsumer(TopicConsumer):
         return None if waiting.isEmpty() else self.prepare(waiting)
 
     def _settle(self, parsed: DataFrame, load: str, stream_ended: bool) -> None:
+        def check(dataset: Dataset) -> DataFrame:
+            return checkpointed(check_messages(parsed, dataset).drop("null_fields"))
+
         def insert(dataset: Dataset) -> DataFrame:
-            messages = check_messages(parsed, dataset).drop("null_fields")
-            decided = checkpointed(self._decide(messages, dataset, load, horizon))
+            decided = checkpointed(self._decide(checked[dataset], dataset, load, horizon))
             self.warehouse.append(CONSTRAINED[dataset], _with_outcome(decided, STORED), load)
             return decided
 
+        spark = self.warehouse.spark
         with cached(parsed):
             clocks = dict(parsed.groupBy("topic").agg(F.max("logged_at")).collect())
-            if not clocks:
-                return
-            horizon = None if stream_ended else max(clocks.values()) - self.lateness
             present = [dataset for dataset in self.datasets if dataset.topic in clocks]
-            decisions = [insert(ORDERS)] if ORDERS in present else []
-            children = [dataset for dataset in present if dataset is not ORDERS]
-            decisions += in_parallel(self.warehouse.spark, insert, children)
-        self._record(union_all(decisions), load)
+            checked = dict(zip(present, in_parallel(spark, check, present), strict=True))
+        if not present:
+            return
+        horizon = None if stream_ended else max(clocks.values()) - self.lateness
+        orders = [insert(ORDERS)] if ORDERS in present else []
+        children = in_parallel(spark, insert, [child for child in present if child is not ORDERS])
+        self._record(union_all([*orders, *children]), load)
 
     def _decide(
         self, messages: DataFrame, dataset: Dataset, load: str, horizon: datetime | None
