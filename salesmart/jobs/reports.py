@@ -14,18 +14,38 @@ from salesmart.jobs.options import job, option
 from salesmart.ml import anomalies, forecasting, publishing, segmentation
 from salesmart.ml.retraining import FORECASTING, SEGMENTATION
 from salesmart.ml.store import ModelStore
-from salesmart.plans import refresh, setup, silver
-from salesmart.plans.sales import delivered_sales
+from salesmart.plans import export, quality, refresh, setup, silver
+from salesmart.plans.bronze import REJECTED_RECORDS
+from salesmart.plans.sales import daily_revenue, delivered_sales, monthly_revenue, revenue_stats
 from salesmart.sources.warehouse import Warehouse
 from salesmart.streaming import constrained, monitoring
+from salesmart.streaming.alerts import PAYMENT_ALERTS
+from salesmart.streaming.bronze import REJECTED_MESSAGES
 
 Report = Callable[[Warehouse], DataFrame]
 
+STATE = "customer_state"
+
+OPERATIONAL_TABLES = (
+    REJECTED_RECORDS,
+    REJECTED_MESSAGES,
+    constrained.OUTCOMES,
+    constrained.INVALID_MESSAGES,
+    constrained.DEAD_LETTERS,
+    PAYMENT_ALERTS,
+    quality.QUALITY_REPORT,
+    reports.SALES_SUMMARY,
+)
+
 
 def _from_gold(report: Callable[[Star], DataFrame]) -> Report:
     return lambda warehouse: report(StoredStar(warehouse))
 
 
+def _state_days(warehouse: Warehouse) -> DataFrame:
+    return daily_revenue(delivered_sales(warehouse.silver, STATE), STATE)
+
+
 def _forecast_curve(warehouse: Warehouse) -> DataFrame:
     model = forecasting.saved_model(ModelStore(warehouse.spark, warehouse.root))
     return forecasting.forecast_curve(FORECASTING.prepare(warehouse.silver), model)
@@ -55,6 +75,9 @@ REPORTS: dict[str, Report] = {
     "buyers": lambda wh: estimates.approx_buyers(wh.silver(ORDERS), wh.silver(CUSTOMERS)),
     "order-values": lambda wh: estimates.approx_order_value_quantiles(delivered_sales(wh.silver)),
     "top-sellers": lambda wh: estimates.approx_top_sellers(wh.silver(ITEMS)),
+    "monthly-revenue": lambda wh: monthly_revenue(delivered_sales(wh.silver, STATE), STATE),
+    "revenue-stats": lambda wh: revenue_stats(_state_days(wh), STATE),
+    "revenue-drops-by-state": lambda wh: anomalies.flag_revenue_drops(_state_days(wh), STATE),
     "order-value-outliers": lambda wh: anomalies.order_value_outliers(wh.silver(PAYMENTS)),
     "forecast-by-state": lambda wh: forecasting.forecast_by_state(wh.silver),
     "forecast-curve": _forecast_curve,
@@ -66,6 +89,8 @@ REPORTS: dict[str, Report] = {
     "partition-progress": monitoring.partition_progress,
     "released-orphans": constrained.released_orphans,
     "dead-letters": lambda wh: wh.read(constrained.DEAD_LETTERS),
+    "order-batches": lambda wh: export.order_batches(wh.bronze(ORDERS)),
+    "publish-runs": export.publish_report,
     "silver-summary": silver.silver_summary,
     "fact-summary": refresh.refresh_report,
 }
@@ -87,5 +112,5 @@ def summarize_sales(warehouse: Warehouse, args: Namespace) -> None:
 @job(option("statement", "a Spark SQL query"))
 def sql(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Run Spark SQL over the warehouse's tables."""
-    setup.register_views(warehouse)
+    setup.register_views(warehouse, *OPERATIONAL_TABLES)
     return warehouse.spark.sql(args.statement)

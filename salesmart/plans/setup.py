@@ -11,7 +11,7 @@ from salesmart.plans.dimensions import store_calendar
 from salesmart.plans.gold import read_fact
 from salesmart.session import in_parallel
 from salesmart.sources.warehouse import Warehouse
-from salesmart.tables import ALL_TABLES, BRONZE, FACT
+from salesmart.tables import ALL_TABLES, BRONZE, FACT, Table
 
 
 def init_warehouse(warehouse: Warehouse) -> None:
@@ -28,9 +28,9 @@ def calendar_coverage(calendar: DataFrame, orders: DataFrame) -> DataFrame:
     return calendar.join(purchases, "date_key", "left").fillna({"purchases": 0})
 
 
-def register_views(warehouse: Warehouse) -> None:
+def register_views(warehouse: Warehouse, *further_tables: Table) -> None:
     """Offer each table's current rows to Spark SQL as a temporary view of its name."""
-    views = {table: warehouse.read(table) for table in ALL_TABLES}
+    views = {table: warehouse.read(table) for table in (*ALL_TABLES, *further_tables)}
     views |= {table: warehouse.bronze(dataset) for dataset, table in BRONZE.items()}
     views[FACT] = read_fact(warehouse)
     for table, rows in views.items():

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-MAX_CONCURRENT_JOBS = 8
+MAX_CONCURRENT_JOBS = 12
 
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",

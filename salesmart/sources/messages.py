@@ -38,6 +38,11 @@ def read_message_log(
     return read_parquet_stream(spark, path, MESSAGE_DDL, files_per_batch)
 
 
+def read_stored_log(spark: SparkSession, path: str) -> DataFrame:
+    """The same log as a table."""
+    return spark.read.schema(MESSAGE_DDL).parquet(path)
+
+
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """Kafka's records as messages, with an id that is unique and rises with the offset."""
     topic_no = F.array_position(F.lit(ORDER_TOPICS), F.col("topic")) - 1

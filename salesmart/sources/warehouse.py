@@ -92,6 +92,9 @@ class Warehouse:
         last_loads = rows.groupBy(key).agg(F.max(LOAD).alias("_last_load"))
         return lookup(rows, last_loads, key).where(f"{LOAD} = _last_load").select(*table.columns)
 
+    def row_count(self, table: Table) -> int:
+        return self.read(table).count() if self.exists(table) else 0
+
     def bronze(self, dataset: Dataset) -> DataFrame:
         landed = self.read(BRONZE[dataset]).selectExpr(*dataset.columns)
         return self.history(dataset).unionByName(landed) if self.history else landed

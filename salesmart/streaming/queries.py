@@ -14,7 +14,7 @@ from salesmart.datasets import ITEMS, ORDER_DATASETS, ORDERS, PAYMENTS, REVIEWS,
 from salesmart.operators.cleaning import MESSAGE_PLACEHOLDER
 from salesmart.plans.gold import fact_order_items, read_fact, store_fact
 from salesmart.sources.history import history_reader, table_path
-from salesmart.sources.messages import MESSAGE_DDL, read_message_log, read_parquet_stream
+from salesmart.sources.messages import read_message_log, read_parquet_stream, read_stored_log
 from salesmart.sources.warehouse import Warehouse
 from salesmart.streaming import bronze, constrained, monitoring, totals, validation
 from salesmart.streaming.alerts import PaymentAlertConsumer
@@ -87,7 +87,7 @@ def ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order message's null fields and the key, length or type rule that it breaks."""
-    messages = spark.read.schema(MESSAGE_DDL).parquet(table_path(data_dir, MESSAGE_LOG))
+    messages = read_stored_log(spark, table_path(data_dir, MESSAGE_LOG))
     return validation.check_message_log(Warehouse.scratch(spark), messages)
 
 

@@ -19,10 +19,11 @@ seed-master-data --delivery {data}/csv_records.parquet
 bootstrap-warehouse --delivery {data}/csv_records.parquet
 load-bronze --delivery {data}/csv_records.parquet --load bootstrap
 insert-if-absent --delivery {data}/csv_records.parquet --dataset sellers
-write-relational-store --url {database}
+write-relational-store --url {database} --user APP --constrained
 stream-to-bronze --messages {data}/order_messages.parquet --batch-size 1
 stream-to-constrained --messages {data}/order_messages.parquet
 dual-sink --messages {data}/order_messages.parquet --end-of-log
+check-messages --messages {data}/order_messages.parquet
 quality-gate
 split-orphans
 bronze-to-silver --deduplicate
@@ -34,7 +35,7 @@ stream-payment-alerts --messages {data}/order_messages.parquet --renew-norms
 stream-hourly-orders --orders {data}/shop_orders.parquet
 stream-daily-revenue --orders {data}/shop_orders.parquet --payments {data}/order_payments.parquet
 stream-rfm-features --orders {data}/shop_orders.parquet
-publish-events
+publish-events --before 2024-07-01
 incremental-extract
 summarize-sales
 train-forecaster
@@ -52,7 +53,7 @@ flag-suspicious-orders
 publish-anomalies
 retrain-models --run-time 2025-09-08T06:00
 report sales-kpis
-sql "SELECT * FROM dim_date" --show 1
+sql "SELECT * FROM dead_letters" --show 1
 """.strip().splitlines()
 
 

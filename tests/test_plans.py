@@ -14,7 +14,7 @@ from salesmart.plans import gold, seed
 from salesmart.plans import queries as plans
 from salesmart.session import checkpointed, in_parallel, shared_folder
 from salesmart.sources.history import history_reader
-from salesmart.sources.messages import MESSAGE_DDL
+from salesmart.sources.messages import read_stored_log
 from salesmart.streaming.decoding import check_messages, parse_messages, type_for_bronze
 from tests.support import NO_BROADCAST, queries_of, settings
 
@@ -71,7 +71,7 @@ def test_filters_do_not_multiply_the_parsing_of_a_record(spark, small_data_dir,
     records = plans.csv_delivery(spark, small_data_dir).records(CUSTOMERS)
     passing = seed.checked_records(records, CUSTOMERS).where("reject_reason IS NULL")
     assert plan_of(passing).count("from_csv") == 1
-    log = spark.read.schema(MESSAGE_DDL).parquet(f"{small_data_dir}/order_messages.parquet")
+    log = read_stored_log(spark, f"{small_data_dir}/order_messages.parquet")
     passing = check_messages(parse_messages(log, [ORDERS]), ORDERS).where("reject_reason IS NULL")
     assert plan_of(passing).count("from_json") == 1
 
@@ -79,7 +79,7 @@ def test_filters_do_not_multiply_the_parsing_of_a_record(spark, small_data_dir,
 @pytest.mark.parametrize("typed", [type_for_bronze, check_messages])
 @pytest.mark.parametrize("dataset", ORDER_DATASETS, ids=str)
 def test_typing_code_is_short_enough_to_compile(spark, small_data_dir, plan_of, dataset, typed):
-    log = spark.read.schema(MESSAGE_DDL).parquet(f"{small_data_dir}/order_messages.parquet")
+    log = read_stored_log(spark, f"{small_data_dir}/order_messages.parquet")
     code = plan_of(typed(parse_messages(log, ORDER_DATASETS), dataset), "codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < JIT_LIMIT_BYTES
 

@@ -27,7 +27,12 @@ from salesmart.plans import gold
 from salesmart.plans.refresh import PLACEHOLDER_IDS, refresh_warehouse
 from salesmart.session import small_frame
 from salesmart.sources.history import history_reader
-from salesmart.sources.messages import MESSAGE_DDL, from_kafka_records, read_parquet_stream
+from salesmart.sources.messages import (
+    MESSAGE_DDL,
+    from_kafka_records,
+    read_parquet_stream,
+    read_stored_log,
+)
 from salesmart.sql_checks import sql_for
 from salesmart.streaming import constrained, monitoring, queries, totals, validation
 from salesmart.streaming.alerts import PaymentAlertConsumer
@@ -65,7 +70,7 @@ def history(spark, data_dir):
 
 @pytest.fixture(scope="module")
 def log(spark, data_dir):
-    messages = spark.read.schema(MESSAGE_DDL).parquet(f"{data_dir}/order_messages.parquet")
+    messages = read_stored_log(spark, f"{data_dir}/order_messages.parquet")
     return messages.orderBy("logged_at", "message_id").collect()
 
 
