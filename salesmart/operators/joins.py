@@ -71,14 +71,16 @@ def _salted(
     """Give rows of ``spread`` keys one salt each, and rows of ``copy`` keys every salt.
 
     A salt depends on the row and its partition alone, so a retried task computes it alike, and
-    identical rows from different partitions still part ways.
+    identical rows from different partitions still part ways. Doubles are left out of it, as one
+    that is a sum can come out of a retry with other last digits.
     """
     choices = F.array(F.lit(0))
     if copy:
         every_salt = F.sequence(F.lit(0), F.lit(salts - 1))
         choices = F.when(_key_hash(keys).isin(copy), every_salt).otherwise(choices)
     if spread:
-        own_salt = F.pmod(F.hash(*side.columns, F.spark_partition_id()), F.lit(salts))
+        exact_columns = [name for name, kind in side.dtypes if kind != "double"]
+        own_salt = F.pmod(F.hash(*exact_columns, F.spark_partition_id()), F.lit(salts))
         choices = F.when(_key_hash(keys).isin(spread), F.array(own_salt)).otherwise(choices)
     return side.withColumn(_SALT, choices).withColumn(_SALT, F.explode(_SALT))
 

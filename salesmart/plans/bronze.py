@@ -18,7 +18,9 @@ from salesmart.tables import BRONZE, Table
 log = logging.getLogger(__name__)
 
 REJECTED_RECORDS = Table(
-    "rejected_records", f"target string, file_name string, record_text string, {REASON} string"
+    "rejected_records",
+    f"target string, file_name string, record_text string, {REASON} string",
+    sparse=True,
 )
 
 

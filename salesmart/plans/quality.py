@@ -129,9 +129,11 @@ def split_orphans(warehouse: Warehouse) -> None:
     outputs = {}
     for dataset, table in KEY_CHECKED.items():
         parents = {parent: warehouse.bronze(parent) for parent in dataset.parents}
-        broken = (F.when(F.col(orphan_flag(parent)), parent.id_column) for parent in parents)
+        broken = (
+            F.when(F.col(orphan_flag(parent)), parent.id_column).otherwise("") for parent in parents
+        )
         flagged = flag_orphans(warehouse.bronze(dataset), parents).withColumn(
-            "broken_columns", F.array_compact(F.array(*broken))
+            "broken_columns", F.array_remove(F.array(*broken), "")
         )
         outputs[table] = with_verdict(flagged, F.size("broken_columns") > 0)
     warehouse.replace_all(outputs)

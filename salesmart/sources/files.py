@@ -7,12 +7,20 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+_HADOOP_PATH = "org.apache.hadoop.fs.Path"
+
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, _HADOOP_PATH)(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system and from the root, so that it means the same everywhere."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = _locate(spark, path)
     return system.exists(location)
@@ -38,6 +46,14 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether the last write to a folder ran to its end, even where success isn't marked."""
+    if exists(spark, f"{folder}/_SUCCESS"):
+        return True
+    entries = names_in(spark, folder)
+    return bool(entries) and "_temporary" not in entries
+
+
 def write_json(spark: SparkSession, path: str, document: dict[str, Any]) -> None:
     system, location = _locate(spark, path)
     content = json.dumps(document, indent=2).encode()

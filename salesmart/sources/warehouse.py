@@ -72,9 +72,16 @@ class Warehouse:
         return self._scan(self.path(table, load), table.ddl).drop(LOAD)
 
     def read_built(self, table: Table) -> DataFrame:
-        """A table that an earlier job must have built, so that its absence is an error."""
-        files.require(self.spark, self.path(table), f"table {table.name}")
-        return self.read(table)
+        """A table that an earlier job must have written as a whole.
+
+        Raises:
+            FileNotFoundError: If the table is absent, or its replacement is under way or has died.
+                It would otherwise pass for an empty table.
+        """
+        path = self.path(table)
+        if not files.is_complete(self.spark, path):
+            raise FileNotFoundError(f"No table {table.name} at {path}, or only an unfinished one")
+        return self.spark.read.schema(table.ddl).parquet(path)
 
     def read_with_load(self, table: Table) -> DataFrame:
         """The rows of a table, each with the name of its load."""
@@ -121,6 +128,8 @@ class Warehouse:
         """Add the rows as the named load, in place of any earlier load of that name."""
         absent = set(table.optional).difference(rows.columns)
         rows = rows.selectExpr(*(name for name in table.columns if name not in absent))
+        if table.sparse:
+            rows = rows.hint("rebalance")
         rows.write.parquet(self.path(table, load), mode="overwrite")
 
     def stored(self, table: Table, rows: DataFrame, load: str) -> DataFrame:

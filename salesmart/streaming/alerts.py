@@ -20,6 +20,7 @@ PAYMENT_NORMS = Table("payment_norms", "payment_type string, mean double, deviat
 PAYMENT_ALERTS = Table(
     "payment_alerts",
     "message_id bigint, order_id string, payment_type string, payment_value double, z_score double",
+    sparse=True,
 )
 
 

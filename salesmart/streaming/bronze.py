@@ -9,18 +9,22 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.dates import interval_start
 from salesmart.operators.constraints import REASON, accepted, rejected
-from salesmart.operators.sets import union_all
 from salesmart.session import cached
-from salesmart.sources.messages import MESSAGE_COLUMNS, MESSAGE_DDL
+from salesmart.sources.messages import MESSAGE_DDL
 from salesmart.streaming.consumer import TopicConsumer
-from salesmart.streaming.decoding import type_for_bronze
+from salesmart.streaming.decoding import (
+    parse_messages,
+    require_event_time,
+    type_for_bronze,
+    without_accepted_payloads,
+)
 from salesmart.tables import BRONZE, Table
 
 log = logging.getLogger(__name__)
 
 AUDIT_INTERVAL_SECONDS = 10
 
-REJECTED_MESSAGES = Table("rejected_messages", f"{MESSAGE_DDL}, {REASON} string")
+REJECTED_MESSAGES = Table("rejected_messages", f"{MESSAGE_DDL}, {REASON} string", sparse=True)
 INGEST_AUDIT = Table(
     "ingest_audit",
     "table_name string, interval_start timestamp_ntz, rows_written bigint, rows_rejected bigint",
@@ -37,13 +41,16 @@ class BronzeConsumer(TopicConsumer):
 
     store = "bronze"
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        parsed = parse_messages(stream, self.datasets)
+        return without_accepted_payloads(require_event_time(parsed, self.datasets))
+
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         load = self.load_name(batch_id)
         with cached(batch):
-            typed = {dataset: type_for_bronze(batch, dataset) for dataset in self.datasets}
-            judged = union_all(rows.selectExpr(*MESSAGE_COLUMNS, REASON) for rows in typed.values())
-            outputs = {BRONZE[dataset]: accepted(rows) for dataset, rows in typed.items()}
-            outputs |= {REJECTED_MESSAGES: rejected(judged), INGEST_AUDIT: _audit_rows(judged)}
+            outputs = {REJECTED_MESSAGES: rejected(batch), INGEST_AUDIT: _audit_rows(batch)}
+            for dataset in self.datasets:
+                outputs[BRONZE[dataset]] = accepted(type_for_bronze(batch, dataset))
             self.warehouse.append_all(outputs, load)
         if log.isEnabledFor(logging.INFO):
             written = self.warehouse.read(INGEST_AUDIT, load).groupBy("table_name")

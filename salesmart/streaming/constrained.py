@@ -24,7 +24,7 @@ from salesmart.sources.history import Reader
 from salesmart.sources.messages import MESSAGE_DDL
 from salesmart.sources.warehouse import Warehouse
 from salesmart.streaming.consumer import TopicConsumer
-from salesmart.streaming.decoding import check_messages
+from salesmart.streaming.decoding import check_messages, parse_messages
 from salesmart.tables import CONSTRAINED, Table
 
 # A message is tried this often in all, with this many seconds between two attempts.
@@ -42,11 +42,12 @@ DEAD_LETTERS = Table(
     "dead_letters",
     """message_id bigint, topic string, order_id string, missing_parent string, attempts int,
     given_up_at timestamp_ntz, payload string""",
+    sparse=True,
 )
-INVALID_MESSAGES = Table("invalid_messages", f"{MESSAGE_DDL}, {REASON} string")
+INVALID_MESSAGES = Table("invalid_messages", f"{MESSAGE_DDL}, {REASON} string", sparse=True)
 
 # Each load holds all messages that were still undecided when its batch ended.
-WAITING_MESSAGES = Table("waiting_messages", MESSAGE_DDL)
+WAITING_MESSAGES = Table("waiting_messages", MESSAGE_DDL, sparse=True)
 
 _PAUSE = f"INTERVAL {RETRY_SECONDS} SECONDS"
 _END_SUFFIX = "-end"
@@ -90,16 +91,17 @@ class ConstrainedConsumer(TopicConsumer):
             self._settle(waiting, last + _END_SUFFIX, stream_ended=True)
 
     def _waiting_after(self, load: str) -> DataFrame | None:
-        """The parsed messages that a load left undecided, if there still are any."""
+        """The messages that a load left undecided, if there still are any."""
         if not self.warehouse.exists(WAITING_MESSAGES, load):
             return None
         if self.warehouse.exists(WAITING_MESSAGES, load + _END_SUFFIX):
             return None
         waiting = self.warehouse.read(WAITING_MESSAGES, load)
-        return None if waiting.isEmpty() else self.prepare(waiting)
+        return None if waiting.isEmpty() else waiting
 
-    def _settle(self, parsed: DataFrame, load: str, stream_ended: bool) -> None:
+    def _settle(self, messages: DataFrame, load: str, stream_ended: bool) -> None:
         def check(dataset: Dataset) -> DataFrame:
+            parsed = parse_messages(messages, [dataset])
             return checkpointed(check_messages(parsed, dataset).drop("null_fields"))
 
         def insert(dataset: Dataset) -> DataFrame:
@@ -108,8 +110,8 @@ class ConstrainedConsumer(TopicConsumer):
             return decided
 
         spark = self.warehouse.spark
-        with cached(parsed):
-            clocks = dict(parsed.groupBy("topic").agg(F.max("logged_at")).collect())
+        with cached(messages):
+            clocks = dict(messages.groupBy("topic").agg(F.max("logged_at")).collect())
             present = [dataset for dataset in self.datasets if dataset.topic in clocks]
             checked = dict(zip(present, in_parallel(spark, check, present), strict=True))
         if not present:
@@ -175,9 +177,7 @@ class ConstrainedConsumer(TopicConsumer):
             attempts = F.expr(f"if(order_is_stored, 1 + greatest({retries}, 0), NULL)")
         too_late = F.coalesce(attempts > MAX_ATTEMPTS, F.lit(True))
         missing = {
-            parent.id_column.removesuffix("_id"): (
-                too_late if parent is ORDERS else F.col(orphan_flag(parent))
-            )
+            parent_name(parent): too_late if parent is ORDERS else F.col(orphan_flag(parent))
             for parent in dataset.parents
         }
         return rows.withColumns({"attempts": attempts, "missing_parent": first_reason(missing)})
@@ -219,6 +219,23 @@ def _with_outcome(decided: DataFrame, outcome: str) -> DataFrame:
     return decided.where(f"outcome = '{outcome}'")
 
 
+def parent_name(parent: Dataset) -> str:
+    """How a dead letter names this parent as missing."""
+    return parent.id_column.removesuffix("_id")
+
+
+def dead_messages(warehouse: Warehouse) -> DataFrame:
+    """The dead letters as the messages that they were, but for their partitions and offsets."""
+    return warehouse.read(DEAD_LETTERS).selectExpr(
+        "message_id",
+        "topic",
+        "int(NULL) AS partition_no",
+        "bigint(NULL) AS offset_no",
+        f"given_up_at - {_PAUSE} * (attempts - 1) AS logged_at",
+        "payload",
+    )
+
+
 def released_orphans(warehouse: Warehouse) -> DataFrame:
     """The children that had to wait for their order, with the attempt that stored each."""
     retried = _with_outcome(warehouse.read(OUTCOMES), STORED).where("attempts > 1")

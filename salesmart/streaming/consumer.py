@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from salesmart.datasets import ORDER_DATASETS, Dataset
 from salesmart.sources.warehouse import Warehouse
-from salesmart.streaming.decoding import parse_messages
+from salesmart.streaming.decoding import on_topics
 
 FLUSH_SECONDS = 10
 
@@ -83,7 +83,7 @@ class Consumer(ABC):
 
 
 class TopicConsumer(Consumer):
-    """A consumer of parsed order messages. One that takes only some topics has its own progress."""
+    """A consumer of order messages. One that takes only some topics has its own progress."""
 
     store: str
 
@@ -94,7 +94,7 @@ class TopicConsumer(Consumer):
         self.name = "_".join([self.store, *(dataset.stem for dataset in own_topics)])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return parse_messages(stream, self.datasets)
+        return on_topics(stream, self.datasets)
 
 
 @contextmanager

@@ -1,8 +1,8 @@
 """From raw order messages to typed fields, by the lenient rules of bronze or the strict ones.
 
-Payloads of all topics are parsed in one pass, as their field names don't collide. Typing goes topic
-by topic: for all fields at once, Spark would generate a method too long for the JVM to compile. The
-functions work alike on a stream and on a stored log.
+Payloads of several topics can be parsed in one pass, as their field names don't collide. Typing
+goes topic by topic: for all fields at once, Spark would generate a method too long for the JVM to
+compile. The functions work alike on a stream and on a stored log.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.datasets import Dataset, fields_of
-from salesmart.functions.parsing import evaluated_once
+from salesmart.functions.parsing import evaluated_once, parse_time
 from salesmart.functions.payloads import decode_payload
 from salesmart.operators.cleaning import (
     BRONZE_MESSAGE_RULES,
@@ -27,26 +27,38 @@ from salesmart.operators.constraints import REASON, row_violation, with_reason
 from salesmart.sources.messages import MESSAGE_COLUMNS
 
 
+def on_topics(messages: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:
+    """The messages on the topics of these datasets."""
+    return messages.where(F.col("topic").isin([dataset.topic for dataset in datasets]))
+
+
 def parse_messages(messages: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:
-    """The datasets' messages with a struct of text ``fields``, null if the payload is bad JSON."""
-    own = messages.where(F.col("topic").isin([dataset.topic for dataset in datasets]))
+    """The datasets' messages with a text column for each field, or rejected as ``bad_json``."""
+    own = on_topics(messages, datasets)
     fields = decode_payload(F.col("payload"), fields_of(datasets))
-    return own.withColumn("fields", evaluated_once(fields))
+    return own.withColumn("fields", evaluated_once(fields)).selectExpr(
+        *MESSAGE_COLUMNS, "fields.*", f"if(fields IS NULL, 'bad_json', NULL) AS {REASON}"
+    )
 
 
 def _of_topic(parsed: DataFrame, dataset: Dataset) -> DataFrame:
-    return parsed.where(f"topic = '{dataset.topic}'").selectExpr(
-        *MESSAGE_COLUMNS,
-        *(f"fields.{name}" for name in dataset.columns),
-        f"if(fields IS NULL, 'bad_json', NULL) AS {REASON}",
-    )
+    own = parsed.where(f"topic = '{dataset.topic}'")
+    return own.selectExpr(*MESSAGE_COLUMNS, *dataset.columns, REASON)
+
+
+def require_event_time(parsed: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:
+    """Reject, for a ``missing_time``, the messages that lack the time which their topic needs."""
+    is_missing = F.lit(False)
+    for dataset in datasets:
+        if dataset.event_time:
+            time = parse_time(dataset.event_time, BRONZE_MESSAGE_RULES.fractions)
+            is_missing |= F.expr(f"topic = '{dataset.topic}'") & F.isnull(time)
+    return with_reason(parsed, F.when(is_missing, "missing_time"))
 
 
 def type_for_bronze(parsed: DataFrame, dataset: Dataset) -> DataFrame:
-    """One topic's parsed messages, typed and with defaults, or rejected for a ``missing_time``."""
+    """One topic's parsed messages, typed and with defaults for missing or bad text and numbers."""
     typed = cast_fields(_of_topic(parsed, dataset), dataset.fields, BRONZE_MESSAGE_RULES)
-    if dataset.event_time:
-        typed = with_reason(typed, F.when(F.isnull(dataset.event_time), "missing_time"))
     return fill_defaults(typed, dataset.fields, MESSAGE_PLACEHOLDER)
 
 
@@ -63,3 +75,8 @@ def check_messages(parsed: DataFrame, dataset: Dataset) -> DataFrame:
     )
     typed = cast_fields(with_reason(texts, row_violation(dataset)), fields, rules)
     return with_reason(typed, F.expr(f"if({null_count} > null_fields, 'bad_type', NULL)"))
+
+
+def without_accepted_payloads(messages: DataFrame) -> DataFrame:
+    """Keep the payload of rejected messages only. The others live on in their fields."""
+    return messages.withColumn("payload", F.expr(f"if({REASON} IS NULL, NULL, payload)"))

@@ -9,7 +9,7 @@ from salesmart.datasets import ORDER_DATASETS
 from salesmart.operators.constraints import REASON, with_verdict
 from salesmart.operators.sets import union_all
 from salesmart.sources.warehouse import Warehouse
-from salesmart.streaming.decoding import check_messages, parse_messages
+from salesmart.streaming.decoding import check_messages, parse_messages, without_accepted_payloads
 from salesmart.tables import verdict_table
 
 CHECKED = {
@@ -30,8 +30,7 @@ def check_message_log(warehouse: Warehouse, messages: DataFrame) -> DataFrame:
     outputs = {}
     for dataset, table in CHECKED.items():
         checked = check_messages(parse_messages(messages, [dataset]), dataset)
-        trimmed = checked.withColumn("payload", F.expr(f"if({REASON} IS NULL, NULL, payload)"))
-        outputs[table] = with_verdict(trimmed, F.isnotnull(REASON))
+        outputs[table] = with_verdict(without_accepted_payloads(checked), F.isnotnull(REASON))
     warehouse.replace_all(outputs)
     return union_all(
         warehouse.read(table).selectExpr("message_id", "topic", "null_fields", REASON)

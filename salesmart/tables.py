@@ -27,6 +27,8 @@ class Table:
         sort_by: The columns by which a full replacement is laid out across files.
         partition_by: The columns by which a full replacement is split into folders.
         optional: The columns that a load may lack. They read back as null.
+        sparse: Whether a load picks a few rows out of many. They are gathered into full files, as
+            every task would otherwise leave a tiny one.
     """
 
     name: str
@@ -34,6 +36,7 @@ class Table:
     sort_by: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
     optional: tuple[str, ...] = ()
+    sparse: bool = False
 
     @property
     def columns(self) -> list[str]:
