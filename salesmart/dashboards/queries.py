@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.dashboards import estimates, reconciliation, reports
 from salesmart.dashboards.star import LiveStar
+from salesmart.dashboards.summaries import SALES_SUMMARY
 from salesmart.datasets import CUSTOMERS, ITEMS, ORDER_DATASETS, ORDERS
 from salesmart.operators.sets import row_counts_wide
 from salesmart.plans.sales import delivered_sales
@@ -70,8 +71,8 @@ def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the sales summary by month, state and category, and return it."""
     warehouse = Warehouse.scratch(spark)
-    warehouse.replace(reports.SALES_SUMMARY, reports.sales_summary(_star(spark, data_dir)))
-    return warehouse.read(reports.SALES_SUMMARY)
+    warehouse.replace(SALES_SUMMARY, reports.sales_summary(_star(spark, data_dir)))
+    return warehouse.read(SALES_SUMMARY)
 
 
 def star_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

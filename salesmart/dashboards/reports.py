@@ -12,17 +12,10 @@ from salesmart.functions.measures import money_sum
 from salesmart.operators.ordering import with_rank
 from salesmart.plans.dimensions import UNKNOWN
 from salesmart.plans.gold import DATE_KEYS
-from salesmart.tables import Table
 
 CATEGORY = "product_category_name_english"
 TOP_CATEGORIES = 10
 
-SALES_SUMMARY = Table(
-    "sales_summary",
-    """month_date date, customer_state string, category string, line_count bigint, revenue double,
-    order_count bigint""",
-)
-
 
 def _revenue() -> Column:
     return money_sum("revenue").alias("revenue")
@@ -56,11 +49,6 @@ def _growth(base: str) -> Column:
     return F.expr(f"try_divide(revenue - {base}, {base})")
 
 
-def _monthly(star: Star) -> DataFrame:
-    dated = star.orders("month_date").where("month_date IS NOT NULL")
-    return dated.groupBy("month_date").agg(_revenue(), _order_count())
-
-
 def sales_kpis(star: Star) -> DataFrame:
     """One row: revenue, orders, average order value and the mean score of reviewed orders."""
     totals = star.orders("review_score").agg(_revenue(), _order_count(), _mean_score())
@@ -74,7 +62,7 @@ def sales_kpis(star: Star) -> DataFrame:
 
 def monthly_trend(star: Star) -> DataFrame:
     """Revenue, orders and average order value for each purchase month that has lines."""
-    return _monthly(star).selectExpr(
+    return star.months().selectExpr(
         "year(month_date) AS year",
         "month(month_date) AS month",
         "revenue",
@@ -86,7 +74,7 @@ def monthly_trend(star: Star) -> DataFrame:
 def mom_growth(star: Star) -> DataFrame:
     """Each month's revenue and its growth, as a fraction, on the calendar month before."""
     return (
-        _monthly(star)
+        star.months()
         .select("month_date", "revenue", _months_before("revenue", 1).alias("previous_revenue"))
         .withColumn("growth", _growth("previous_revenue"))
     )
@@ -98,7 +86,7 @@ def yoy_comparison(star: Star) -> DataFrame:
         "prior_year_revenue": _months_before("revenue", 12),
         "prior_year_orders": _months_before("order_count", 12),
     }
-    compared = _monthly(star).withColumns(prior_year)
+    compared = star.months().drop("line_count").withColumns(prior_year)
     return compared.withColumn("growth", _growth("prior_year_revenue"))
 
 
@@ -110,16 +98,16 @@ def revenue_by_state(star: Star) -> DataFrame:
 
 def revenue_by_month_and_state(star: Star) -> DataFrame:
     """Lines, orders and revenue for each purchase month and customer state."""
-    keys = ("month_date", "customer_state")
-    dated = star.orders(*keys).where("month_date IS NOT NULL")
-    return dated.groupBy(*keys).agg(_line_count(), _order_count(), _revenue())
+    return star.months("customer_state").selectExpr(
+        "month_date", "customer_state", "line_count", "order_count", "revenue"
+    )
 
 
 def top_categories(star: Star, count: int = TOP_CATEGORIES) -> DataFrame:
     """The categories with the most revenue, ties by name, and their numbers of lines."""
     ranking = [F.round("revenue", 2).desc(), "category"]
     leaders = (
-        star.orders(CATEGORY)
+        star.subtotals(CATEGORY)
         .groupBy(F.col(CATEGORY).alias("category"))
         .agg(_revenue(), _line_count())
         .orderBy(*ranking)
@@ -247,7 +235,7 @@ def date_lookup(star: Star) -> DataFrame:
     """Lines and revenue per day under each date role. Days off the calendar lack its columns."""
     roles = [F.col(key).alias(role) for role, key in DATE_KEYS.items()]
     days = (
-        star.orders(*DATE_KEYS.values())
+        star.subtotals(*DATE_KEYS.values())
         .unpivot(["line_count", "revenue"], roles, "date_role", "date_key")
         .groupBy("date_role", "date_key")
         .agg(_line_count(), _revenue())

@@ -13,14 +13,15 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.datasets import ITEMS, ORDERS, PAYMENTS, PRODUCTS, REVIEWS, SELLERS, Dataset
-from salesmart.functions.dates import NO_DATE_KEY, day_of_week, key_date, month_start
+from salesmart.functions.dates import NO_DATE_KEY, day_key, day_of_week, key_date, month_start
 from salesmart.functions.measures import money_sum
-from salesmart.operators.joins import balanced_join, lookup
+from salesmart.operators.joins import balanced_join
 from salesmart.plans import dimensions, gold
 from salesmart.sources.history import Reader
 from salesmart.sources.warehouse import Warehouse
@@ -36,6 +37,7 @@ _DERIVED: dict[str, Callable[[], Column]] = {
     ),
 }
 _DESCRIPTIONS = {dataset: table.columns[1:] for dataset, table in DIMENSIONS.items()}
+_AMOUNTS = ("price", "freight_value")
 _OF_ITEMS = {*ITEMS.columns, *_DESCRIPTIONS[SELLERS], *_DESCRIPTIONS[PRODUCTS]}
 
 # Grouped by these alone, even the largest order has few rows left and needs no salting.
@@ -48,19 +50,41 @@ _FEW_VALUES_PER_ORDER = {
 }
 
 
-def _grouped(rows: DataFrame, attributes: Sequence[str], *measures: Column) -> DataFrame:
-    labels = [name for names in _DESCRIPTIONS.values() for name in names if name in attributes]
-    labelled = rows.fillna(dimensions.UNKNOWN, labels) if labels else rows
-    return labelled.groupBy("order_id", *attributes).agg(*measures)
+def _by_dimension(attributes: Sequence[str]) -> dict[Dataset, list[str]]:
+    """Those of the attributes that must be looked up, under the dimension that has them."""
+    return {
+        dataset: asked
+        for dataset, names in _DESCRIPTIONS.items()
+        if (asked := [name for name in names if name in attributes])
+    }
 
 
-def _line_totals(rows: DataFrame, attributes: Sequence[str]) -> DataFrame:
+def _before_lookup(rows: DataFrame, attributes: Sequence[str]) -> DataFrame:
+    """The attributes that the rows have or imply, and the ids by which to look up the others."""
+    wanted = _by_dimension(attributes)
+    own = (name for name in attributes if not any(name in names for names in wanted.values()))
+    columns = dict.fromkeys([*own, *(dataset.id_column for dataset in wanted)])
+    if derived := {name: _DERIVED[name]() for name in columns if name in _DERIVED}:
+        rows = rows.withColumns(derived)
+    return rows.selectExpr(*columns)
+
+
+def _labelled(rows: DataFrame, attributes: Sequence[str]) -> DataFrame:
+    labels = [name for names in _by_dimension(attributes).values() for name in names]
+    return rows.fillna(dimensions.UNKNOWN, labels) if labels else rows
+
+
+def _grouped(rows: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame:
+    return _labelled(rows, keys).groupBy(*keys).agg(*measures)
+
+
+def _line_totals(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return _grouped(
         rows,
-        attributes,
+        keys,
         F.count("*").alias("line_count"),
         money_sum("price").alias("price_total"),
-        money_sum("price", "freight_value").alias("revenue"),
+        money_sum(*_AMOUNTS).alias("revenue"),
     )
 
 
@@ -86,29 +110,52 @@ class Star(ABC):
         ``line_count``, ``price_total`` and ``revenue``, which includes freight. A dimension's
         attribute is ``Unknown`` where it would be null.
         """
-        return _line_totals(self.lines(*attributes, "price", "freight_value"), attributes)
+        return _line_totals(self.lines(*attributes, *_AMOUNTS), ["order_id", *attributes])
+
+    def subtotals(self, *attributes: str) -> DataFrame:
+        """The attributes with a ``line_count`` and ``revenue`` that add up to those of all lines.
+
+        A combination may have many rows. This is all that a report needs if it counts no orders.
+        """
+        return self.orders(*attributes).selectExpr(*attributes, "line_count", "revenue")
+
+    def months(self, *attributes: str) -> DataFrame:
+        """``line_count``, ``revenue`` and ``order_count`` per purchase month and attributes."""
+        keys = ("month_date", *attributes)
+        dated = self.orders(*keys).where("month_date IS NOT NULL")
+        return dated.groupBy(*keys).agg(
+            F.expr("sum(line_count) AS line_count"),
+            money_sum("revenue").alias("revenue"),
+            F.expr("count(*) AS order_count"),
+        )
 
     def _described(self, rows: DataFrame, attributes: Sequence[str]) -> DataFrame:
-        derived = {name: _DERIVED[name]() for name in attributes if name in _DERIVED}
-        wanted = {
-            dataset: asked
-            for dataset, names in _DESCRIPTIONS.items()
-            if (asked := [name for name in names if name in attributes])
-        }
-        needed = {"order_id", *attributes, *(dataset.id_column for dataset in wanted)}
-        described = rows.withColumns(derived)
-        described = described.selectExpr(*(name for name in described.columns if name in needed))
-        for dataset, names in wanted.items():
-            members = self.dimension(dataset, *names)
-            described = lookup(described, members, dataset.id_column, like=rows)
-        return described.selectExpr("order_id", *attributes)
+        """Just the attributes of each row: its own, derived ones and those of its members."""
+        return self._looked_up(_before_lookup(rows, attributes), attributes, like=rows)
+
+    def _looked_up(
+        self, rows: DataFrame, attributes: Sequence[str], like: DataFrame | None
+    ) -> DataFrame:
+        for dataset, names in _by_dimension(attributes).items():
+            rows = balanced_join(rows, self.dimension(dataset, *names), dataset.key, "left", like)
+        return rows.selectExpr(*attributes)
 
 
 class StoredStar(Star):
-    """The star schema in a warehouse's gold tables."""
+    """The star schema in a warehouse's gold tables.
+
+    Args:
+        since: Count only the lines purchased on this day or later. The fact is stored in purchase
+            order, so a period reads just its own part of it.
+        until: Count only the lines purchased on this day or earlier.
+    """
 
-    def __init__(self, warehouse: Warehouse) -> None:
+    def __init__(
+        self, warehouse: Warehouse, since: date | None = None, until: date | None = None
+    ) -> None:
         self.warehouse = warehouse
+        self.since = since
+        self.until = until
 
     def dimension(self, dataset: Dataset, *attributes: str) -> DataFrame:
         return self.warehouse.read_built(DIMENSIONS[dataset]).selectExpr(*dataset.key, *attributes)
@@ -117,7 +164,24 @@ class StoredStar(Star):
         return self.warehouse.read_built(DIM_DATE)
 
     def lines(self, *attributes: str) -> DataFrame:
-        return self._described(gold.read_fact(self.warehouse), attributes)
+        return self._described(self._fact(), ["order_id", *attributes])
+
+    def subtotals(self, *attributes: str) -> DataFrame:
+        """Total the lines by member before any lookup, so that neither lines nor orders move."""
+        fact = self._fact()
+        lines = _before_lookup(fact, [*attributes, *_AMOUNTS])
+        keys = [name for name in lines.columns if name not in _AMOUNTS]
+        # Totals by a single key have one row for each of its values, so none can be hot.
+        like = fact if len(keys) > 1 else None
+        wanted = [*attributes, "line_count", "revenue"]
+        return _labelled(self._looked_up(_line_totals(lines, keys), wanted, like), attributes)
+
+    def _fact(self) -> DataFrame:
+        fact = gold.read_fact(self.warehouse)
+        if not (self.since or self.until):
+            return fact
+        first, last = day_key(self.since or date.min), day_key(self.until or date.max)
+        return fact.where(F.col("purchase_date_key").between(first, last))
 
 
 class LiveStar(Star):
@@ -137,7 +201,7 @@ class LiveStar(Star):
     def lines(self, *attributes: str) -> DataFrame:
         of_items, of_orders = self._by_side(attributes)
         joined = balanced_join(
-            self._described(self._items, of_items),
+            self._described(self._items, ["order_id", *of_items]),
             self._with_summaries(self._order_rows(of_orders), attributes, self._orders),
             ["order_id"],
             left_like=self._items,
@@ -148,12 +212,13 @@ class LiveStar(Star):
     def orders(self, *attributes: str) -> DataFrame:
         """Reduce items and orders apart and join their totals, so that no line is ever formed."""
         of_items, of_orders = self._by_side(attributes)
-        items = self._described(self._items, [*of_items, "price", "freight_value"])
-        versions = _grouped(self._order_rows(of_orders), of_orders, F.count("*").alias("copies"))
+        items = self._described(self._items, ["order_id", *of_items, *_AMOUNTS])
+        copies = F.count("*").alias("copies")
+        versions = _grouped(self._order_rows(of_orders), ["order_id", *of_orders], copies)
         items_like = None if _FEW_VALUES_PER_ORDER.issuperset(of_items) else self._items
         orders_like = None if _FEW_VALUES_PER_ORDER.issuperset(of_orders) else self._orders
         joined = balanced_join(
-            _line_totals(items, of_items),
+            _line_totals(items, ["order_id", *of_items]),
             self._with_summaries(versions, attributes, orders_like),
             ["order_id"],
             left_like=items_like,
@@ -174,7 +239,7 @@ class LiveStar(Star):
         )
 
     def _order_rows(self, attributes: Sequence[str]) -> DataFrame:
-        return self._described(gold.keyed_orders(self._orders), attributes)
+        return self._described(gold.keyed_orders(self._orders), ["order_id", *attributes])
 
     def _with_summaries(
         self, orders: DataFrame, attributes: Sequence[str], like: DataFrame | None

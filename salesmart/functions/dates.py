@@ -4,7 +4,7 @@
 shifts those that fall in a daylight-saving gap. The functions here never do.
 """
 
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,6 +30,11 @@ def date_key(name: str) -> Column:
     return F.expr(f"coalesce({key}, {NO_DATE_KEY})")
 
 
+def day_key(day: date) -> int:
+    """The date key of one given day."""
+    return day.year * 10000 + day.month * 100 + day.day
+
+
 def key_date(name: str) -> Column:
     """The day that a date key stands for, null for ``NO_DATE_KEY``."""
     day = f"make_date(int(`{name}` div 10000), int(`{name}` div 100 % 100), `{name}` % 100)"

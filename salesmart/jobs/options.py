@@ -42,3 +42,4 @@ def job(*options: Option) -> Callable[[Action], Job]:
 
 
 KAFKA = option("--kafka", "Kafka bootstrap servers; needs Spark's Kafka connector")
+MESSAGE_LOG = option("--messages", "Parquet file or folder holding the message log", required=True)

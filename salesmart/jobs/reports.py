@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from argparse import Namespace
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame
 
-from salesmart.dashboards import estimates, reconciliation, reports
+from salesmart.dashboards import estimates, reconciliation, reports, summaries
 from salesmart.dashboards.star import Star, StoredStar
 from salesmart.datasets import CUSTOMERS, ITEMS, ORDERS, PAYMENTS
-from salesmart.jobs.options import job, option
-from salesmart.ml import anomalies, forecasting, publishing, segmentation
+from salesmart.jobs.options import job, option, switch
+from salesmart.ml import anomalies, backtest, forecasting, publishing, segmentation
 from salesmart.ml.retraining import FORECASTING, SEGMENTATION
 from salesmart.ml.store import ModelStore
 from salesmart.plans import export, quality, refresh, setup, silver
@@ -22,8 +23,6 @@ from salesmart.streaming import constrained, monitoring
 from salesmart.streaming.alerts import PAYMENT_ALERTS
 from salesmart.streaming.bronze import REJECTED_MESSAGES
 
-Report = Callable[[Warehouse], DataFrame]
-
 STATE = "customer_state"
 
 OPERATIONAL_TABLES = (
@@ -34,14 +33,11 @@ OPERATIONAL_TABLES = (
     constrained.DEAD_LETTERS,
     PAYMENT_ALERTS,
     quality.QUALITY_REPORT,
-    reports.SALES_SUMMARY,
+    summaries.SALES_SUMMARY,
+    summaries.ORDER_TOTALS,
 )
 
 
-def _from_gold(report: Callable[[Star], DataFrame]) -> Report:
-    return lambda warehouse: report(StoredStar(warehouse))
-
-
 def _state_days(warehouse: Warehouse) -> DataFrame:
     return daily_revenue(delivered_sales(warehouse.silver, STATE), STATE)
 
@@ -56,21 +52,24 @@ def _named_segments(warehouse: Warehouse) -> DataFrame:
     return segmentation.named_segments(model, SEGMENTATION.prepare(warehouse.silver))
 
 
-REPORTS: dict[str, Report] = {
-    "sales-kpis": _from_gold(reports.sales_kpis),
-    "monthly-trend": _from_gold(reports.monthly_trend),
-    "mom-growth": _from_gold(reports.mom_growth),
-    "yoy-comparison": _from_gold(reports.yoy_comparison),
-    "revenue-by-state": _from_gold(reports.revenue_by_state),
-    "revenue-by-month-and-state": _from_gold(reports.revenue_by_month_and_state),
-    "top-categories": _from_gold(reports.top_categories),
-    "payment-mix": _from_gold(reports.payment_mix),
-    "service-quality": _from_gold(reports.service_quality),
-    "weekday-profile": _from_gold(reports.weekday_profile),
-    "seller-scorecard": _from_gold(reports.seller_scorecard),
-    "star-lookup": _from_gold(reports.star_lookup),
-    "date-lookup": _from_gold(reports.date_lookup),
-    "revenue-measures": _from_gold(reconciliation.reconcile_revenue_measures),
+DASHBOARDS: dict[str, Callable[[Star], DataFrame]] = {
+    "sales-kpis": reports.sales_kpis,
+    "monthly-trend": reports.monthly_trend,
+    "mom-growth": reports.mom_growth,
+    "yoy-comparison": reports.yoy_comparison,
+    "revenue-by-state": reports.revenue_by_state,
+    "revenue-by-month-and-state": reports.revenue_by_month_and_state,
+    "top-categories": reports.top_categories,
+    "payment-mix": reports.payment_mix,
+    "service-quality": reports.service_quality,
+    "weekday-profile": reports.weekday_profile,
+    "seller-scorecard": reports.seller_scorecard,
+    "star-lookup": reports.star_lookup,
+    "date-lookup": reports.date_lookup,
+    "revenue-measures": reconciliation.reconcile_revenue_measures,
+}
+
+OTHER_REPORTS: dict[str, Callable[[Warehouse], DataFrame]] = {
     "reconcile-gold": lambda wh: reconciliation.reconcile_gold(StoredStar(wh), wh.silver),
     "buyers": lambda wh: estimates.approx_buyers(wh.silver(ORDERS), wh.silver(CUSTOMERS)),
     "order-values": lambda wh: estimates.approx_order_value_quantiles(delivered_sales(wh.silver)),
@@ -81,6 +80,7 @@ REPORTS: dict[str, Report] = {
     "order-value-outliers": lambda wh: anomalies.order_value_outliers(wh.silver(PAYMENTS)),
     "forecast-by-state": lambda wh: forecasting.forecast_by_state(wh.silver),
     "forecast-curve": _forecast_curve,
+    "forecast-backtest": lambda wh: backtest.forecast_errors(FORECASTING.prepare(wh.silver)),
     "segment-profile": publishing.segment_profile,
     "named-segments": _named_segments,
     "table-counts": lambda wh: reconciliation.table_counts(wh.bronze),
@@ -95,18 +95,38 @@ REPORTS: dict[str, Report] = {
     "fact-summary": refresh.refresh_report,
 }
 
+REPORTS = [*DASHBOARDS, *OTHER_REPORTS]
 
-@job(option("name", "which report", choices=REPORTS))
+
+def _report_rows(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    has_period = args.since or args.until
+    if args.name in OTHER_REPORTS:
+        if has_period or args.from_summary:
+            raise ValueError(f"{args.name} takes neither a period nor --from-summary")
+        return OTHER_REPORTS[args.name](warehouse)
+    if not args.from_summary:
+        return DASHBOARDS[args.name](StoredStar(warehouse, args.since, args.until))
+    if has_period:
+        raise ValueError("The summaries hold whole months, so they can't be cut to a period")
+    return DASHBOARDS[args.name](summaries.SummarizedStar(warehouse))
+
+
+@job(
+    option("name", "which report", choices=REPORTS),
+    option("--since", "a sales dashboard's first purchase day", type=date.fromisoformat),
+    option("--until", "a sales dashboard's last purchase day", type=date.fromisoformat),
+    switch("--from-summary", "answer from what summarize-sales last stored"),
+)
 def report(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Show a dashboard or monitoring report."""
-    rows = REPORTS[args.name](warehouse)
+    rows = _report_rows(warehouse, args)
     return rows if args.output else rows.orderBy(*rows.columns)
 
 
 @job()
 def summarize_sales(warehouse: Warehouse, args: Namespace) -> None:
-    """Replace the table of revenue and orders by month, state and category."""
-    warehouse.replace(reports.SALES_SUMMARY, reports.sales_summary(StoredStar(warehouse)))
+    """Replace the totals by order, and by month, state and category, that speed up dashboards."""
+    summaries.store_summaries(warehouse)
 
 
 @job(option("statement", "a Spark SQL query"))

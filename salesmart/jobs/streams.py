@@ -10,10 +10,15 @@ from pyspark.sql import DataFrame
 from salesmart.dashboards.reports import revenue_by_month_and_state
 from salesmart.dashboards.star import StoredStar
 from salesmart.datasets import ORDERS, PAYMENTS, Dataset
-from salesmart.jobs.options import KAFKA, job, option, switch
-from salesmart.sources.messages import read_kafka_topics, read_message_log, read_parquet_stream
+from salesmart.jobs.options import KAFKA, MESSAGE_LOG, job, option, switch
+from salesmart.sources.messages import (
+    read_kafka_topics,
+    read_message_log,
+    read_parquet_stream,
+    read_stored_log,
+)
 from salesmart.sources.warehouse import Warehouse
-from salesmart.streaming import monitoring, totals
+from salesmart.streaming import monitoring, repair, totals
 from salesmart.streaming.alerts import PaymentAlertConsumer
 from salesmart.streaming.bronze import BronzeConsumer
 from salesmart.streaming.constrained import OUTCOMES, ConstrainedConsumer
@@ -80,6 +85,19 @@ def dual_sink(warehouse: Warehouse, args: Namespace) -> DataFrame:
     return monitoring.store_counts(warehouse)
 
 
+@job()
+def replay_dead_letters(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Store the dead letters whose parents have come since, and count how all of them stand."""
+    standings = repair.replay_dead_letters(warehouse, warehouse.history)
+    return standings.groupBy("topic", "outcome", "missing_parent").count()
+
+
+@job(MESSAGE_LOG)
+def consumer_lag(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Show how far bronze is behind the message log in each topic partition."""
+    return monitoring.consumer_lag(warehouse, read_stored_log(warehouse.spark, args.messages))
+
+
 @job(*MESSAGES)
 def stream_to_fact(warehouse: Warehouse, args: Namespace) -> None:
     """Append order messages to bronze and revise the fact rows of the orders that they touch."""

@@ -97,13 +97,16 @@ def fit_models(features: DataFrame, names: Sequence[str], seed: int = SEED) -> D
         row = {"series": series, "model_name": name, "train_rows": len(rows), **model._asdict()}
         return pa.Table.from_pylist([row], arrow_schema)
 
-    return (
+    rows = (
         features.where("split = 'train'")
         .selectExpr("series", "revenue", *FEATURES)
         .withColumn("model_name", F.explode(F.lit(list(names))))
-        .groupBy("series", "model_name")
-        .applyInArrow(fit, schema)
     )
+    if set(names) != {LINEAR}:
+        # Growing trees is much work on few bytes, which Spark would merge into one partition.
+        cores = features.sparkSession.sparkContext.defaultParallelism
+        rows = rows.repartition(cores, "series", "model_name")
+    return rows.groupBy("series", "model_name").applyInArrow(fit, schema)
 
 
 def _prediction() -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.datasets import CUSTOMERS, ORDERS, PAYMENTS
 from salesmart.functions.dates import utc_now
-from salesmart.ml import anomalies, forecasting, retraining, rfm, segmentation
+from salesmart.ml import anomalies, backtest, forecasting, retraining, rfm, segmentation
 from salesmart.ml.isolation_forest import fit_isolation_forest
 from salesmart.ml.store import ModelStore
 from salesmart.plans import sales
@@ -111,6 +111,11 @@ def forecast_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasting.forecast_curve(monthly, checkpointed(model))
 
 
+def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each revenue model's errors one, two and three months ahead, over the last months."""
+    return backtest.forecast_errors(_monthly(spark, data_dir))
+
+
 def rfm_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's recency, frequency, total spend and average order value."""
     return rfm.rfm_features(history_reader(spark, data_dir))

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from salesmart.datasets import PURCHASE_TIME
 from salesmart.functions.dates import date_key
 from salesmart.plans.dimensions import store_calendar
 from salesmart.plans.gold import read_fact
 from salesmart.session import in_parallel
+from salesmart.sources import files
 from salesmart.sources.warehouse import Warehouse
 from salesmart.tables import ALL_TABLES, BRONZE, FACT, Table
 
@@ -20,6 +22,22 @@ def init_warehouse(warehouse: Warehouse) -> None:
     in_parallel(warehouse.spark, warehouse.create, ALL_TABLES)
 
 
+def register_tables(warehouse: Warehouse, database: str) -> None:
+    """List the tables in the session's catalog, where dashboard tools and notebooks find them.
+
+    They are external, so dropping one leaves its rows, and entries that exist are left alone. They
+    show the stored files only: neither a history behind bronze nor a stream's fact revisions.
+    """
+    spark = warehouse.spark
+    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database)", {"database": database})
+    for table in ALL_TABLES:
+        name = f"{database}.{table.name}"
+        if not spark.catalog.tableExists(name):
+            path = files.qualified(spark, warehouse.path(table))
+            schema = StructType.fromDDL(table.ddl)
+            spark.catalog.createTable(name, path, "parquet", schema, recursiveFileLookup="true")
+
+
 def calendar_coverage(calendar: DataFrame, orders: DataFrame) -> DataFrame:
     """The calendar with each day's number of order rows as ``purchases``."""
     purchases = orders.groupBy(date_key(PURCHASE_TIME).alias("date_key")).agg(

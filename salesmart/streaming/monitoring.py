@@ -7,11 +7,15 @@ from pyspark.sql import functions as F
 
 from salesmart.datasets import ITEMS, ORDER_DATASETS, ORDERS, PAYMENTS, REVIEWS, Dataset
 from salesmart.operators.constraints import REASON
+from salesmart.operators.joins import lookup
 from salesmart.operators.ordering import with_running_total
 from salesmart.operators.sets import row_counts, row_counts_wide, stack, union_all
+from salesmart.sources.messages import ORDER_TOPICS
 from salesmart.sources.warehouse import Warehouse
 from salesmart.streaming.bronze import INGEST_AUDIT, REJECTED_MESSAGES, bronze_table_name
-from salesmart.tables import BRONZE
+from salesmart.tables import BRONZE, Table
+
+BRONZE_OFFSETS = Table("bronze_offsets", "topic string, partition_no int, next_offset bigint")
 
 _COUNT_COLUMNS = {
     "order_rows": ORDERS,
@@ -72,6 +76,27 @@ def partition_progress(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def consumer_lag(warehouse: Warehouse, log: DataFrame) -> DataFrame:
+    """For each partition of the order topics, how far bronze is behind the message log.
+
+    Bronze's offsets are stored first, which fixes them while the consumer runs on and lets Spark
+    see that they are few. ``next_offset`` is null where bronze hasn't begun.
+    """
+    warehouse.replace(BRONZE_OFFSETS, partition_progress(warehouse))
+    partition = ("topic", "partition_no")
+    logged = log.where(F.col("topic").isin(ORDER_TOPICS)).drop("message_id", "payload")
+    is_unread = "next_offset IS NULL OR offset_no >= next_offset"
+    return (
+        lookup(logged, warehouse.read(BRONZE_OFFSETS), *partition)
+        .groupBy(*partition, "next_offset")
+        .agg(
+            F.expr("max(offset_no) + 1 AS end_offset"),
+            F.expr(f"count_if({is_unread}) AS unread_messages"),
+            F.expr(f"min(logged_at) FILTER (WHERE {is_unread}) AS oldest_unread_at"),
+        )
+    )
+
+
 def store_counts(warehouse: Warehouse) -> DataFrame:
     """One row for bronze and one for the constrained store, counting their four order tables."""
     stores = {"bronze": warehouse.bronze, "constrained": warehouse.constrained}

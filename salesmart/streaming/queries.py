@@ -16,7 +16,7 @@ from salesmart.plans.gold import fact_order_items, read_fact, store_fact
 from salesmart.sources.history import history_reader, table_path
 from salesmart.sources.messages import read_message_log, read_parquet_stream, read_stored_log
 from salesmart.sources.warehouse import Warehouse
-from salesmart.streaming import bronze, constrained, monitoring, totals, validation
+from salesmart.streaming import bronze, constrained, monitoring, repair, totals, validation
 from salesmart.streaming.alerts import PaymentAlertConsumer
 from salesmart.streaming.gold import FactConsumer
 from salesmart.tables import BRONZE
@@ -112,6 +112,12 @@ def dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     return _into_constrained(spark, data_dir).read(constrained.DEAD_LETTERS)
 
 
+def replay_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Try the dead letters again once the whole log is in, and say where each stands then."""
+    warehouse = _into_constrained(spark, data_dir)
+    return repair.replay_dead_letters(warehouse, history_reader(spark, data_dir))
+
+
 def incremental_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the fact from the history, merge in the orders that messages touch, and return it."""
     warehouse = Warehouse.scratch(spark, history_reader(spark, data_dir))

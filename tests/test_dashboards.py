@@ -1,11 +1,13 @@
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
+from datetime import date
 
 import pytest
 
 from salesmart.dashboards import estimates, queries, reconciliation, reports
 from salesmart.dashboards.star import LiveStar, StoredStar
-from salesmart.datasets import ITEMS, PURCHASE_TIME
+from salesmart.dashboards.summaries import SummarizedStar, store_summaries
+from salesmart.datasets import ITEMS, ORDERS, PURCHASE_TIME
 from salesmart.plans.refresh import refresh_warehouse
 from salesmart.plans.sales import delivered_sales
 from salesmart.sources.history import history_reader
@@ -43,6 +45,49 @@ def test_stored_gold_answers_like_the_raw_tables(built, report):
     assert_rows(report(StoredStar(built)), report(LiveStar(built.history)))
 
 
+@pytest.fixture(scope="module")
+def summarized(spark, odd_dir):
+    warehouse = Warehouse.scratch(spark, history_reader(spark, odd_dir))
+    refresh_warehouse(warehouse)
+    store_summaries(warehouse)
+    return warehouse
+
+
+@pytest.mark.parametrize("report", REPORTS)
+def test_the_summaries_of_odd_rows_answer_like_the_raw_tables(summarized, report):
+    assert_rows(report(SummarizedStar(summarized)), report(LiveStar(summarized.history)))
+
+
+@pytest.mark.parametrize(
+    ("report", "table"),
+    [(reports.mom_growth, "sales_summary"), (reports.revenue_by_state, "order_totals")],
+)
+def test_a_summarized_report_reads_one_table(summarized, report, table):
+    paths = report(SummarizedStar(summarized)).inputFiles()
+    assert paths and all(f"/{table}/" in path for path in paths)
+
+
+@pytest.mark.parametrize(
+    ("since", "until"),
+    [(date(2024, 7, 1), date(2024, 7, 1)), (None, date(2022, 3, 15)), (date(2024, 2, 29), None)],
+)
+def test_a_period_has_both_its_ends_and_no_undated_orders(built, since, until):
+    def in_period(dataset):
+        days = f"date({PURCHASE_TIME}) BETWEEN '{since or date.min}' AND '{until or date.max}'"
+        return built.history(dataset).where(days if dataset is ORDERS else "true")
+
+    expected = reports.top_categories(LiveStar(in_period)).collect()
+    assert expected
+    assert_rows(reports.top_categories(StoredStar(built, since, until)), expected)
+
+
+def test_a_period_reaches_the_scan_and_totals_need_no_order_ids(built, capsys):
+    reports.top_categories(StoredStar(built, since=date(2024, 1, 2))).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "GreaterThanOrEqual(purchase_date_key,20240102)" in plan
+    assert "order_id" not in plan
+
+
 def test_reconciliation_notices_a_stale_fact(spark, warehouse):
     def shop(items):
         order = {"order_id": "a"}

@@ -5,7 +5,7 @@ import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 
-from salesmart.ml import forecasting, queries, regressors
+from salesmart.ml import backtest, forecasting, queries, regressors
 from salesmart.ml.forecasting import BOOSTING, FEATURES, FITTERS, FOREST, LINEAR
 from salesmart.ml.metrics import regression_metrics
 from salesmart.plans.sales import delivered_sales
@@ -244,3 +244,28 @@ def test_short_histories(spark, store, months, models, ahead):
 def test_forecasting_without_a_saved_model_fails_clearly(store, monthly):
     with pytest.raises(FileNotFoundError, match="trained forecasting model"):
         forecasting.forecast_with_saved_model(store, monthly)
+
+
+def test_a_backtest_repeats_the_forecast_without_the_latest_months(spark):
+    numbers = [*range(20), 21, 22]
+    revenues = np.random.default_rng(1).uniform(50, 150, len(numbers)).tolist()
+    history = dict(zip(map(month, numbers), revenues, strict=True))
+    expected = [
+        ("a:b", day, months_ahead, float(predicted), history[day])
+        for withheld in (1, 2, 3, 4)
+        for months_ahead, (day, predicted) in enumerate(
+            by_hand(list(history.items())[:-withheld])[2].items(), 1
+        )
+        if day in history
+    ]
+    too_short = series(spark, revenues[:6])
+    monthly = series(spark, revenues, numbers).replace("all", "a:b").union(too_short)
+    found = backtest.past_forecasts(monthly, [LINEAR], trials=4)
+    assert_rows(found.drop("model_name"), expected)
+
+
+def test_a_backtest_judges_every_model_on_the_same_months(monthly):
+    errors = backtest.forecast_errors(monthly, trials=2).collect()
+    forecasts = {(row.model_name, row.months_ahead): row.forecasts for row in errors}
+    assert forecasts == {(name, ahead): 3 - ahead for name in FITTERS for ahead in (1, 2)}
+    assert all(0 < row.mae <= row.rmse * (1 + 1e-12) for row in errors)

@@ -14,7 +14,7 @@ from salesmart.jobs.reports import REPORTS
 from salesmart.sources.relational import embedded_database
 
 LIFE_CYCLE = """
-init-warehouse
+init-warehouse --database life_cycle
 seed-master-data --delivery {data}/csv_records.parquet
 bootstrap-warehouse --delivery {data}/csv_records.parquet
 load-bronze --delivery {data}/csv_records.parquet --load bootstrap
@@ -23,6 +23,8 @@ write-relational-store --url {database} --user APP --constrained
 stream-to-bronze --messages {data}/order_messages.parquet --batch-size 1
 stream-to-constrained --messages {data}/order_messages.parquet
 dual-sink --messages {data}/order_messages.parquet --end-of-log
+replay-dead-letters
+consumer-lag --messages {data}/order_messages.parquet
 check-messages --messages {data}/order_messages.parquet
 quality-gate
 split-orphans
@@ -53,6 +55,8 @@ flag-suspicious-orders
 publish-anomalies
 retrain-models --run-time 2025-09-08T06:00
 report sales-kpis
+report top-categories --since 2024-01-01 --until 2024-12-31
+report monthly-trend --from-summary
 sql "SELECT * FROM dead_letters" --show 1
 """.strip().splitlines()
 
@@ -94,6 +98,19 @@ def test_sql_sees_both_published_runs(run_job, tmp_path):
     assert months == {"1": "3", "8": "3"}
 
 
+@pytest.mark.parametrize("table", ["sales_forecast", "constrained_orders", "fact_order_items"])
+def test_the_catalog_shows_what_later_jobs_stored(spark, run_job, tmp_path, table):
+    run_job("sql", f"SELECT count(*) AS n FROM {table}", "--output", str(tmp_path / "out"))
+    (stored,) = written_rows(tmp_path / "out")
+    assert spark.table(f"life_cycle.{table}").count() == int(stored["n"]) > 0
+
+
+@pytest.mark.parametrize("arguments", [["table-counts"], ["monthly-trend", "--from-summary"]])
+def test_a_period_is_refused_where_it_would_be_ignored(run_job, arguments):
+    with pytest.raises(ValueError, match="period"):
+        run_job("report", *arguments, "--since", "2024-01-01")
+
+
 def test_a_stream_needs_exactly_one_source(run_job):
     with pytest.raises(ValueError, match="either --messages or --kafka"):
         run_job("stream-to-bronze")

@@ -34,7 +34,7 @@ from salesmart.sources.messages import (
     read_stored_log,
 )
 from salesmart.sql_checks import sql_for
-from salesmart.streaming import constrained, monitoring, queries, totals, validation
+from salesmart.streaming import constrained, monitoring, queries, repair, totals, validation
 from salesmart.streaming.alerts import PaymentAlertConsumer
 from salesmart.streaming.bronze import REJECTED_MESSAGES, BronzeConsumer
 from salesmart.streaming.consumer import FLUSH_SECONDS, run_consumers
@@ -229,6 +229,55 @@ def test_children_wait_for_ten_attempts_and_no_longer(spark, warehouse, inbox):
     )
 
 
+def test_a_late_customer_revives_an_order_and_its_children(spark, warehouse, inbox):
+    def payment(message_id, second, number, order_id="o"):
+        return message(message_id, second, PAYMENTS, order_id=order_id, payment_sequential=number)
+
+    log = [
+        message(1, 0, ORDERS, order_id="o", customer_id="late"),
+        payment(3, 1, "1"),
+        payment(2, 2, "01"),
+        message(4, 3, ITEMS, order_id="o", order_item_id="1", seller_id="unknown"),
+        message(5, 4, ORDERS, order_id="resent", customer_id="late"),
+        message(6, 5, ORDERS, order_id="resent"),
+        payment(7, 6, "1", order_id="never"),
+    ]
+    consumer = constrained.ConstrainedConsumer(warehouse)
+    consumer.catch_up(inbox.receive(log))
+    consumer.end_stream()
+    master_data = reader(spark, customers=[{"customer_id": "late"}])
+    for _ in range(2):
+        standings = repair.replay_dead_letters(warehouse, master_data)
+        assert_rows(
+            standings["message_id", "outcome", "missing_parent"],
+            [
+                (1, "stored", None),
+                (2, "duplicate", None),
+                (3, "stored", None),
+                (4, "dead", "seller"),
+                (5, "duplicate", None),
+                (7, "dead", "order"),
+            ],
+        )
+        assert_rows(warehouse.constrained(ORDERS).select("message_id"), [(1,), (6,)])
+        payments = warehouse.constrained(PAYMENTS)["message_id", "logged_at"]
+        assert_rows(payments, [(3, START + timedelta(seconds=1))])
+
+
+def test_lag_counts_what_lies_past_the_stored_offsets(spark, warehouse, inbox):
+    handled = [message(1, 0, PAYMENTS, order_id="o"), message(2, 1, ORDERS, order_id="undated")]
+    unread = [message(5, 2, PAYMENTS), message(9, 3, PAYMENTS), message(7, 4, ITEMS)]
+    BronzeConsumer(warehouse).catch_up(inbox.receive(handled))
+    assert_rows(
+        monitoring.consumer_lag(warehouse, small_frame(spark, handled + unread, MESSAGE_DDL)),
+        [
+            (ORDERS.topic, 0, 3, 3, 0, None),
+            (PAYMENTS.topic, 0, 2, 10, 2, START + timedelta(seconds=2)),
+            (ITEMS.topic, 0, None, 8, 1, START + timedelta(seconds=4)),
+        ],
+    )
+
+
 def test_a_checked_log_has_typed_rows_and_quarantined_payloads(spark, warehouse):
     good = message(1, 0, PAYMENTS, order_id="o", payment_sequential=1, payment_value="1e2")
     bad = message(2, 0, PAYMENTS, order_id="NULL", payment_sequential="x", payment_type="x" * 21)
