@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +23,7 @@ from salesmart.datasets import (
 from salesmart.operators.joins import lookup
 from salesmart.operators.keys import deduplicate, first_per_key
 from salesmart.operators.sets import stack
+from salesmart.session import in_parallel
 from salesmart.sources.history import Reader
 from salesmart.sources.warehouse import Warehouse
 from salesmart.tables import SILVER, Table
@@ -28,6 +31,8 @@ from salesmart.tables import SILVER, Table
 # Silver's orders as deduplication stores them, saying how often each was sent and changed.
 DEDUPLICATED_ORDERS = Table(SILVER[ORDERS].name, f"{ORDERS.ddl}, copies bigint, versions bigint")
 
+ZIP_POINTS = Table("zip_points", "zip string, lat double, lng double")
+
 
 def geo_by_zip(geolocation: DataFrame) -> DataFrame:
     """One complete point for each zip prefix: the smallest, so that every run picks the same."""
@@ -37,21 +42,21 @@ def geo_by_zip(geolocation: DataFrame) -> DataFrame:
     return first_per_key(points.dropna(), ["zip"])
 
 
-def _with_coordinates(addresses: DataFrame, geolocation: DataFrame, party: str) -> DataFrame:
+def _with_coordinates(addresses: DataFrame, zip_points: DataFrame, party: str) -> DataFrame:
     zip_code, lat, lng = f"{party}_zip_code_prefix", f"{party}_lat", f"{party}_lng"
-    points = geo_by_zip(geolocation).toDF(zip_code, lat, lng)
+    points = zip_points.toDF(zip_code, lat, lng)
     located = lookup(addresses.distinct(), points, zip_code, like=addresses)
     return located.fillna(0.0, [lat, lng]).selectExpr(*addresses.columns, lat, lng)
 
 
 def silver_customers(customers: DataFrame, geolocation: DataFrame) -> DataFrame:
     """The distinct customer rows with their zip's coordinates, 0.0 where there are none."""
-    return _with_coordinates(customers, geolocation, "customer")
+    return _with_coordinates(customers, geo_by_zip(geolocation), "customer")
 
 
 def silver_sellers(sellers: DataFrame, geolocation: DataFrame) -> DataFrame:
     """The distinct seller rows with their zip's coordinates, 0.0 where there are none."""
-    return _with_coordinates(sellers, geolocation, "seller")
+    return _with_coordinates(sellers, geo_by_zip(geolocation), "seller")
 
 
 def with_english_category(
@@ -77,6 +82,22 @@ def deduplicated_order_tables(bronze: Reader) -> dict[Table, DataFrame]:
     return {DEDUPLICATED_ORDERS: deduplicate(bronze(ORDERS), ORDERS.key), **children}
 
 
+def _replace_address_tables(warehouse: Warehouse, bronze: Reader) -> None:
+    """Replace silver's customers and sellers.
+
+    The zips' points are stored first. That reads geolocation once for both, and shows Spark how few
+    they are: it would otherwise take them to grow with geolocation, and shuffle addresses by zip.
+    """
+    warehouse.replace(ZIP_POINTS, geo_by_zip(bronze(GEOLOCATION)))
+    points = warehouse.read(ZIP_POINTS)
+    warehouse.replace_all(
+        {
+            SILVER[CUSTOMERS]: _with_coordinates(bronze(CUSTOMERS), points, "customer"),
+            SILVER[SELLERS]: _with_coordinates(bronze(SELLERS), points, "seller"),
+        }
+    )
+
+
 def rebuild_silver(
     warehouse: Warehouse, source: Reader | None = None, deduplicated: bool = False
 ) -> None:
@@ -91,11 +112,10 @@ def rebuild_silver(
         tables = deduplicated_order_tables(bronze)
     else:
         tables = {SILVER[dataset]: bronze(dataset) for dataset in ORDER_DATASETS}
-    geolocation = bronze(GEOLOCATION)
-    tables[SILVER[CUSTOMERS]] = silver_customers(bronze(CUSTOMERS), geolocation)
-    tables[SILVER[SELLERS]] = silver_sellers(bronze(SELLERS), geolocation)
     tables[SILVER[PRODUCTS]] = silver_products(bronze(PRODUCTS), bronze(TRANSLATION))
-    warehouse.replace_all(tables)
+    writes = [partial(_replace_address_tables, warehouse, bronze)]
+    writes += [partial(warehouse.replace, table, rows) for table, rows in tables.items()]
+    in_parallel(warehouse.spark, operator.call, writes)
 
 
 def silver_summary(warehouse: Warehouse, datasets: Sequence[Dataset] = tuple(SILVER)) -> DataFrame:

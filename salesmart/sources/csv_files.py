@@ -7,7 +7,7 @@ and doubled quotes, and a backslash is an ordinary character.
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
@@ -75,10 +75,14 @@ def _file_columns(spark: SparkSession, path: str, dataset: Dataset) -> list[str]
     return dataset.columns
 
 
-def read_csv_records(spark: SparkSession, path: str, dataset: Dataset) -> DataFrame:
+def read_csv_records(
+    spark: SparkSession, path: str, dataset: Dataset, splittable: bool = False
+) -> DataFrame:
     """The records of a headed file, or of a folder of them, as ``Delivery.records`` gives them.
 
-    Records may span lines, so a task reads whole files: deliver a large dataset in many.
+    Args:
+        splittable: A promise that no field holds a line break, which lets many tasks share a large
+            file. Without it a task must read whole files, so deliver a large dataset in many.
 
     Raises:
         FileNotFoundError: If the path doesn't exist.
@@ -87,18 +91,19 @@ def read_csv_records(spark: SparkSession, path: str, dataset: Dataset) -> DataFr
     columns = [*_file_columns(spark, path, dataset), "_malformed"]
     raw = (
         spark.read.schema(StructType([StructField(name, StringType()) for name in columns]))
-        .options(header=True, multiLine=True, columnNameOfCorruptRecord="_malformed", **_DIALECT)
-        .option("columnPruning", False)
+        .options(header=True, multiLine=not splittable, **_DIALECT)
+        .options(columnNameOfCorruptRecord="_malformed", columnPruning=False)
         .csv(path)
     )
     # Spark refuses to read the corrupt-record column alone, as a count would, so a field joins in.
     malformed = F.concat("_malformed", F.coalesce(dataset.columns[0], F.lit(""))).isNotNull()
     rewritten = F.to_csv(F.struct(*dataset.columns), _DIALECT)
     file_name = F.col("_metadata.file_path")
+    number = F.monotonically_increasing_id().alias("number")
     return raw.select(
         *dataset.columns,
         file_name.alias("file_name"),
-        F.struct(file_name, F.monotonically_increasing_id().alias("number")).alias("arrival"),
+        F.struct(file_name, "_metadata.file_block_start", number).alias("arrival"),
         F.coalesce("_malformed", rewritten).alias("record_text"),
         F.when(malformed, MALFORMED).alias(REASON),
     )
@@ -110,21 +115,25 @@ class FolderDelivery:
 
     Attributes:
         entries: By dataset name, the file or folder of a dataset that goes by another name.
+        splittable: The names of the datasets in whose fields there is no line break.
     """
 
     spark: SparkSession
     folder: str
     entries: Mapping[str, str] = field(default_factory=dict)
+    splittable: Collection[str] = ()
 
     def records(self, dataset: Dataset) -> DataFrame | None:
+        if path := self._path(dataset):
+            return read_csv_records(self.spark, path, dataset, dataset.name in self.splittable)
+        return None
+
+    def _path(self, dataset: Dataset) -> str | None:
         files.require(self.spark, self.folder, "CSV delivery")
         if entry := self.entries.get(dataset.name):
-            return read_csv_records(self.spark, f"{self.folder}/{entry}", dataset)
-        for entry in (f"{dataset.name}.csv", dataset.name):
-            path = f"{self.folder}/{entry}"
-            if files.exists(self.spark, path):
-                return read_csv_records(self.spark, path, dataset)
-        return None
+            return f"{self.folder}/{entry}"
+        paths = (f"{self.folder}/{dataset.name}{suffix}" for suffix in (".csv", ""))
+        return next((path for path in paths if files.exists(self.spark, path)), None)
 
 
 @dataclass(frozen=True)

@@ -11,7 +11,7 @@ from salesmart.plans import bronze
 from salesmart.session import small_frame
 from salesmart.sources import csv_files
 from salesmart.sources.csv_files import FolderDelivery
-from tests.support import assert_rows, folder_delivery, table_delivery
+from tests.support import assert_rows, folder_delivery, settings, table_delivery
 
 DELIVERIES = pytest.mark.parametrize("deliver", [folder_delivery, table_delivery])
 
@@ -125,3 +125,17 @@ def test_an_empty_export_has_a_header_and_a_wrong_file_is_refused(spark, tmp_pat
     assert csv_files.read_exported_csv(spark, path, "a int").isEmpty()
     with pytest.raises(ValueError, match="lacks the columns b"):
         csv_files.read_exported_csv(spark, path, "a int, b int")
+
+
+def test_many_tasks_share_a_splittable_file_and_keep_its_order(spark, tmp_path):
+    texts = [f'{number},"a, ""b""",,,,,,' if number % 50 else "short" for number in range(1, 900)]
+    whole = folder_delivery(spark, tmp_path / "delivery", {ORDERS: texts})
+    split = FolderDelivery(spark, whole.folder, splittable=[ORDERS.name])
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        assert split.records(ORDERS).selectExpr("spark_partition_id()").distinct().count() > 5
+        expected, found = (
+            delivery.records(ORDERS).orderBy("arrival").drop("arrival").collect()
+            for delivery in (whole, split)
+        )
+    assert len(expected) == len(texts)
+    assert found == expected

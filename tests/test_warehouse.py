@@ -4,6 +4,8 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
 from salesmart.datasets import (
     CUSTOMERS,
@@ -42,6 +44,26 @@ def test_building_on_a_missing_layer_fails_clearly(warehouse):
         gold.read_fact(warehouse)
 
 
+def test_a_table_whose_replacement_died_does_not_pass_for_empty(spark, warehouse):
+    order = frame(spark, ORDERS, [{"order_id": "o"}])
+    warehouse.replace(SILVER[ORDERS], order)
+    failing = order.repartition(2).withColumn("order_id", F.raise_error("lost").cast("string"))
+    with pytest.raises(SparkRuntimeException, match="lost"):
+        warehouse.replace(SILVER[ORDERS], failing)
+    with pytest.raises(FileNotFoundError, match="unfinished"):
+        warehouse.silver(ORDERS)
+
+
+def test_a_table_needs_no_success_marker_but_must_not_be_in_the_making(spark, warehouse):
+    warehouse.replace(SILVER[ORDERS], frame(spark, ORDERS, [{"order_id": "o"}]))
+    folder = Path(warehouse.path(SILVER[ORDERS]))
+    (folder / "_SUCCESS").unlink()
+    assert warehouse.silver(ORDERS).count() == 1
+    (folder / "_temporary").mkdir()
+    with pytest.raises(FileNotFoundError, match="unfinished"):
+        warehouse.silver(ORDERS)
+
+
 def test_calendar_weeks_are_iso_weeks(spark):
     days = dimensions.dim_date(spark).collect()
     assert days[0] == (20160101, date(2016, 1, 1), 2016, 1, 1, "January", 53, 1, 5, "Friday", 0)
