@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from salesmart.datasets import PURCHASE_TIME
 from salesmart.functions.dates import date_key
@@ -27,15 +26,17 @@ def register_tables(warehouse: Warehouse, database: str) -> None:
 
     They are external, so dropping one leaves its rows, and entries that exist are left alone. They
     show the stored files only: neither a history behind bronze nor a stream's fact revisions.
+    Spark remembers a table's files, so a session that stays open needs ``REFRESH TABLE``.
     """
     spark = warehouse.spark
     spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database)", {"database": database})
     for table in ALL_TABLES:
-        name = f"{database}.{table.name}"
-        if not spark.catalog.tableExists(name):
-            path = files.qualified(spark, warehouse.path(table))
-            schema = StructType.fromDDL(table.ddl)
-            spark.catalog.createTable(name, path, "parquet", schema, recursiveFileLookup="true")
+        path = files.qualified(spark, warehouse.path(table))
+        spark.sql(
+            f"""CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({table.ddl}) USING parquet
+            OPTIONS (recursiveFileLookup true) LOCATION :path""",
+            {"name": f"{database}.{table.name}", "path": path},
+        )
 
 
 def calendar_coverage(calendar: DataFrame, orders: DataFrame) -> DataFrame:
