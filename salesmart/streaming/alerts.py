@@ -32,6 +32,7 @@ class PaymentAlertConsumer(Consumer):
     """
 
     name = "payment_alerts"
+    batch_table = PAYMENT_ALERTS
 
     def __init__(self, warehouse: Warehouse, past_payments: DataFrame) -> None:
         super().__init__(warehouse)

@@ -40,6 +40,7 @@ class BronzeConsumer(TopicConsumer):
     """Appends each order topic to its bronze table and keeps the messages that it rejects."""
 
     store = "bronze"
+    batch_table = INGEST_AUDIT
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         parsed = parse_messages(stream, self.datasets)

@@ -63,6 +63,7 @@ class ConstrainedConsumer(TopicConsumer):
     """
 
     store = "constrained"
+    batch_table = OUTCOMES
 
     def __init__(
         self,
@@ -85,8 +86,7 @@ class ConstrainedConsumer(TopicConsumer):
 
         Call this after catching up with a finished log. A mere stop keeps them waiting instead.
         """
-        loads = self.warehouse.loads(WAITING_MESSAGES)
-        last = max((load for load in loads if load.startswith(f"{self.name}-")), default=None)
+        last = max(self.own_loads(WAITING_MESSAGES), default=None)
         if last and (waiting := self._waiting_after(last)) is not None:
             self._settle(waiting, last + _END_SUFFIX, stream_ended=True)
 

@@ -18,8 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from salesmart.datasets import ORDER_DATASETS, Dataset
+from salesmart.sources import files
 from salesmart.sources.warehouse import Warehouse
 from salesmart.streaming.decoding import on_topics
+from salesmart.tables import Table
 
 FLUSH_SECONDS = 10
 
@@ -27,9 +29,15 @@ _POLL_SECONDS = 0.2
 
 
 class Consumer(ABC):
-    """A stream's way into a warehouse. Its ``name`` identifies its progress and its loads."""
+    """A stream's way into a warehouse.
+
+    Attributes:
+        name: Identifies its progress and its loads.
+        batch_table: A table that gets a load from every batch that stores anything.
+    """
 
     name: str
+    batch_table: Table
 
     def __init__(self, warehouse: Warehouse) -> None:
         self.warehouse = warehouse
@@ -52,17 +60,34 @@ class Consumer(ABC):
 
         Args:
             follow: Keep running and write every so many seconds, not just up to the present end.
+
+        Raises:
+            FileNotFoundError: If batches are stored but their progress is gone.
         """
+        progress = self._progress_folder()
         trigger = {"processingTime": f"{follow} seconds"} if follow else {"availableNow": True}
         return (
             self.prepare(stream)
             .writeStream.outputMode("update")
-            .option("checkpointLocation", f"{self.warehouse.root}/progress/{self.name}")
+            .option("checkpointLocation", progress)
             .trigger(**trigger)
             .foreachBatch(self._write_exclusively)
             .start()
         )
 
+    def own_loads(self, table: Table) -> list[str]:
+        """The table's loads that this consumer wrote, oldest first."""
+        return [load for load in self.warehouse.loads(table) if load.startswith(f"{self.name}-")]
+
+    def _progress_folder(self) -> str:
+        folder = f"{self.warehouse.root}/progress/{self.name}"
+        has_begun = files.exists(self.warehouse.spark, f"{folder}/offsets")
+        if not has_begun and self.own_loads(self.batch_table):
+            raise FileNotFoundError(
+                f"No progress at {folder}; starting over would replace the stored batches"
+            )
+        return folder
+
     def _write_exclusively(self, batch: DataFrame, batch_id: int) -> None:
         with self._writing:
             self.write_batch(batch, batch_id)

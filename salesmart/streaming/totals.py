@@ -70,6 +70,7 @@ class HourlyOrdersConsumer(Consumer):
     """
 
     name = "hourly_orders"
+    batch_table = HOURLY_ORDERS
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         rows = stream.where(F.isnotnull(PURCHASE_TIME)).withColumn(
@@ -116,6 +117,7 @@ class DailyRevenueConsumer(Consumer):
     """
 
     name = "daily_revenue"
+    batch_table = ORDER_LEDGER
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         warehouse, load = self.warehouse, self.load_name(batch_id)
@@ -169,6 +171,7 @@ class RfmConsumer(Consumer):
     """
 
     name = "rfm_features"
+    batch_table = PEOPLE_ORDERS
 
     def __init__(self, warehouse: Warehouse, stored: Reader) -> None:
         super().__init__(warehouse)

@@ -36,7 +36,7 @@ from salesmart.sources.messages import (
 from salesmart.sql_checks import sql_for
 from salesmart.streaming import constrained, monitoring, queries, repair, totals, validation
 from salesmart.streaming.alerts import PaymentAlertConsumer
-from salesmart.streaming.bronze import REJECTED_MESSAGES, BronzeConsumer
+from salesmart.streaming.bronze import INGEST_AUDIT, REJECTED_MESSAGES, BronzeConsumer
 from salesmart.streaming.consumer import FLUSH_SECONDS, run_consumers
 from salesmart.streaming.gold import FactConsumer, RefreshingConsumer
 from salesmart.tables import FACT, FACT_REVISIONS
@@ -125,6 +125,18 @@ def test_bronze_stores_each_message_once(warehouse, inbox, log, data_dir):
     assert {(row.topic, row.partition_no): row.next_offset for row in progress} == ends
 
 
+def test_a_consumer_without_its_progress_leaves_its_batches_alone(spark, warehouse, inbox):
+    consumer = BronzeConsumer(warehouse)
+    audit = [("bronze_orders", START, 5, 0)]
+    warehouse.append(INGEST_AUDIT, small_frame(spark, audit, INGEST_AUDIT.ddl), "bronze-0")
+    stream = inbox.receive([message(1, 0, PAYMENTS, order_id="o")])
+    with pytest.raises(FileNotFoundError, match="No progress"):
+        consumer.catch_up(stream)
+    assert_rows(warehouse.read(INGEST_AUDIT), audit)
+    BronzeConsumer(warehouse, [PAYMENTS]).catch_up(stream)
+    assert warehouse.bronze(PAYMENTS).count() == 1
+
+
 def test_keyed_tables_do_not_depend_on_cuts_or_crashes(warehouse, inbox, log, history, data_dir):
     released = expected(queries.retry_orphans, data_dir)
     waiting = [place for place, m in enumerate(log, 1) if m[0] in {row[0] for row in released}]
