@@ -8,24 +8,25 @@ are copied to each. The sample decides only where rows are joined, never which.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.functions.names import quoted, unused_name
+from salesmart.session import shuffle_partitions
+
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 20
-MAX_HOT_KEYS = 1000
-SALTS_PER_PARTITION = 4
-
-_SALT = "_salt"
+SALTS_PER_PARTITION = 8
 
-_sampled_frames: WeakKeyDictionary[DataFrame, dict[tuple, list[int]]] = WeakKeyDictionary()
+Salts = Mapping[int, int]
+"""Into how many parts the rows of each hot key are split, by the key's hash."""
 
-
-def _shuffle_partitions(frame: DataFrame) -> int:
-    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+_sampled_frames: WeakKeyDictionary[DataFrame, dict[tuple, Salts]] = WeakKeyDictionary()
 
 
 def _fits_broadcast(frame: DataFrame) -> bool:
@@ -38,18 +39,24 @@ def _key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*(F.col(key).cast("string") for key in keys))
 
 
-def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the keys, null included, that would each fill over half a shuffle partition.
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Salts:
+    """The salts of all keys, null included, that would each fill over half a shuffle partition.
 
     A frame that stands in for several joins on the same keys is sampled only once.
     """
     known = _sampled_frames.setdefault(rows, {})
     if tuple(keys) not in known:
-        known[tuple(keys)] = [] if _fits_broadcast(rows) else _sample_hot_keys(rows, keys)
+        known[tuple(keys)] = {} if _fits_broadcast(rows) else _sample_hot_keys(rows, keys)
     return known[tuple(keys)]
 
 
-def _sample_hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+def _power_of_two(least: float) -> int:
+    return 1 << max(0, math.ceil(math.log2(least)))
+
+
+def _sample_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Salts:
+    partitions = shuffle_partitions(rows.sparkSession)
+    # No more than two keys per partition can each fill half of one, so this misses none.
     commonest = (
         rows.select(*keys)
         .sample(SAMPLE_FRACTION, seed=0)
@@ -57,32 +64,51 @@ def _sample_hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
         .rollup("key_hash")
         .count()
         .orderBy(F.desc("count"), "key_hash")
-        .take(MAX_HOT_KEYS + 1)
+        .take(2 * partitions + 1)
     )
     # The rollup's total row, which has no hash, gives the sample's size.
     sampled = {row["key_hash"]: row["count"] for row in commonest}
-    least = max(MIN_SAMPLED_ROWS, sampled.pop(None, 0) / _shuffle_partitions(rows) / 2)
-    return [key_hash for key_hash, count in sampled.items() if count >= least]
+    per_partition = sampled.pop(None, 0) / partitions
+    return {
+        key_hash: _power_of_two(SALTS_PER_PARTITION * count / per_partition)
+        for key_hash, count in sampled.items()
+        if count >= max(MIN_SAMPLED_ROWS, per_partition / 2)
+    }
 
 
-def _salted(
-    side: DataFrame, keys: Sequence[str], spread: list[int], copy: list[int], salts: int
-) -> DataFrame:
-    """Give rows of ``spread`` keys one salt each, and rows of ``copy`` keys every salt.
+def _sharing_a_grid(own: Salts, other: Salts) -> Salts:
+    """One side's salts, lowered where a key is hot on both so that the grid of both stays small."""
+    return {
+        key_hash: _power_of_two(salts / math.sqrt(min(salts, other.get(key_hash, 1))))
+        for key_hash, salts in own.items()
+    }
+
+
+def _salt_count(keys: Sequence[str], salts: Salts) -> Column:
+    hashes_by_count = defaultdict(list)
+    for key_hash, count in salts.items():
+        hashes_by_count[count].append(key_hash)
+    counts = (F.when(_key_hash(keys).isin(hashes), n) for n, hashes in hashes_by_count.items())
+    return F.coalesce(*counts, F.lit(1))
+
+
+def _one_salt(side: DataFrame, keys: Sequence[str], salts: Salts) -> Column:
+    """The part of its key that a row goes to.
 
     A salt depends on the row and its partition alone, so a retried task computes it alike, and
     identical rows from different partitions still part ways. Doubles are left out of it, as one
-    that is a sum can come out of a retry with other last digits.
+    that is a sum can come out of a retry with other last digits, and so is what has no hash.
     """
-    choices = F.array(F.lit(0))
-    if copy:
-        every_salt = F.sequence(F.lit(0), F.lit(salts - 1))
-        choices = F.when(_key_hash(keys).isin(copy), every_salt).otherwise(choices)
-    if spread:
-        exact_columns = [name for name, kind in side.dtypes if kind != "double"]
-        own_salt = F.pmod(F.hash(*exact_columns, F.spark_partition_id()), F.lit(salts))
-        choices = F.when(_key_hash(keys).isin(spread), F.array(own_salt)).otherwise(choices)
-    return side.withColumn(_SALT, choices).withColumn(_SALT, F.explode(_SALT))
+    exact_columns = [
+        quoted(name)
+        for name, kind in side.dtypes
+        if not any(part in kind for part in ("double", "map<", "variant"))
+    ]
+    return F.pmod(F.hash(*exact_columns, F.spark_partition_id()), _salt_count(keys, salts))
+
+
+def _every_salt(keys: Sequence[str], salts: Salts) -> Column:
+    return F.explode(F.sequence(F.lit(0), _salt_count(keys, salts) - 1))
 
 
 def balanced_join(
@@ -95,6 +121,9 @@ def balanced_join(
 ) -> DataFrame:
     """An inner or left join that salts hot keys unless a side is small enough to broadcast.
 
+    A hot key gets salts in proportion to its rows. One that is hot on both sides is split on both,
+    and each task joins one cell of the grid.
+
     Args:
         left_like: A frame that is cheap to scan and whose hot keys are those of ``left``, usually
             the table it came from. Leave it out if ``left`` can have no hot key.
@@ -105,15 +134,20 @@ def balanced_join(
     keys = list(keys)
     if _fits_broadcast(right) or (how == "inner" and _fits_broadcast(left)):
         return left.join(right, keys, how)
-    hot_left = [] if left_like is None else hot_key_hashes(left_like, keys)
-    hot_right = [] if right_like is None else hot_key_hashes(right_like, keys)
-    hot_right = sorted(set(hot_right) - set(hot_left))
-    if not hot_left and not hot_right:
-        return left.join(right, keys, how)
-    salts = SALTS_PER_PARTITION * _shuffle_partitions(left)
-    left = _salted(left, keys, spread=hot_left, copy=hot_right, salts=salts)
-    right = _salted(right, keys, spread=hot_right, copy=hot_left, salts=salts)
-    return left.join(right, [*keys, _SALT], how).drop(_SALT)
+    hot_left = {} if left_like is None else hot_keys(left_like, keys)
+    hot_right = {} if right_like is None else hot_keys(right_like, keys)
+    hot_left, hot_right = _sharing_a_grid(hot_left, hot_right), _sharing_a_grid(hot_right, hot_left)
+    left_salt, right_salt = _one_salt(left, keys, hot_left), _one_salt(right, keys, hot_right)
+    salts = []
+    if hot_left:
+        salts.append(name := unused_name("_left_salt", left, right))
+        left = left.withColumn(name, left_salt)
+        right = right.withColumn(name, _every_salt(keys, hot_left))
+    if hot_right:
+        salts.append(name := unused_name("_right_salt", left, right))
+        left = left.withColumn(name, _every_salt(keys, hot_right))
+        right = right.withColumn(name, right_salt)
+    return left.join(right, [*keys, *salts], how).drop(*salts)
 
 
 def lookup(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import tempfile
+import os
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -19,6 +19,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 12
+SCRATCH_VARIABLE = "SALESMART_SCRATCH"
 
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -46,17 +47,23 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
     return SparkSession.builder.appName(name).config(map=merged).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a session on a single machine may do without the setting and get a temporary folder.
+    Only a session on a single machine may do without the setting. It then uses the folder in the
+    environment variable ``SALESMART_SCRATCH``, or else one inside Spark's own warehouse folder.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="salesmart-")
+        in_warehouse = f"{spark.conf.get('spark.sql.warehouse.dir')}/salesmart-scratch"
+        folder = os.environ.get(SCRATCH_VARIABLE) or in_warehouse
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -73,6 +80,17 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def stored(frame: DataFrame, label: str) -> DataFrame:
+    """Compute a frame once into a Parquet table in the shared folder.
+
+    Unlike a checkpoint, the table can be read by columns and tells the planner its true size.
+    """
+    spark = frame.sparkSession
+    path = scratch_path(spark, label)
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame on the executors while several outputs are written from it.

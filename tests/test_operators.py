@@ -53,6 +53,40 @@ def test_a_key_hot_on_both_sides_pairs_each_row_once(spark):
         assert_rows(balanced, left.join(right, "k"))
 
 
+def test_a_key_hot_on_both_sides_is_split_on_both(spark):
+    profile = skewed(spark, "'7'", "a")
+    left, right = (spark.range(300).selectExpr("'7' AS k", f"id AS {name}") for name in "ab")
+    with settings(spark, {**UNCOALESCED, "spark.sql.shuffle.partitions": "64"}):
+        joined = joins.balanced_join(left, right, ["k"], left_like=profile, right_like=profile)
+        by_task = joined.withColumn("task", F.spark_partition_id()).groupBy("task")
+        seen = by_task.agg(F.count_distinct("a"), F.count_distinct("b"), F.count("*")).collect()
+    assert sum(row[3] for row in seen) == 300 * 300
+    assert max(max(row[1], row[2]) for row in seen) < 220
+
+
+def test_salts_follow_the_rows_of_a_key(spark):
+    key = "CASE WHEN id % 2 = 0 THEN -1 WHEN id % 11 = 1 THEN -2 ELSE id END AS k"
+    with settings(spark, {**NO_BROADCAST, "spark.sql.shuffle.partitions": "20"}):
+        salts = joins.hot_keys(spark.range(200_000).selectExpr(key), ["k"])
+    assert sorted(salts.values()) == [8, 128]
+
+
+def test_every_hot_key_is_found_however_many_there_are(spark):
+    rows = spark.range(12_000_000).selectExpr("id % 1500 AS k")
+    with settings(spark, {**NO_BROADCAST, "spark.sql.shuffle.partitions": "3000"}):
+        assert len(joins.hot_keys(rows, ["k"])) == 1500
+
+
+def test_salting_leaves_awkward_columns_alone(spark):
+    awkward = ("1 AS _left_salt", "2 AS `dotted.name`", "map(1, 2) AS tags")
+    rows = skewed(spark, "'7'", "a").selectExpr("*", *awkward)
+    table = spark.range(50_000).selectExpr("string(id) AS k", "id AS b")
+    with settings(spark, NO_BROADCAST):
+        joined = joins.lookup(rows, table, "k")
+        assert joined.columns == [*rows.columns, "b"]
+        assert joined.where("b = 7 AND _left_salt = 1").count() == 20_001
+
+
 def test_the_right_side_of_a_left_join_is_never_spread(spark):
     rows = spark.range(1)
     with pytest.raises(ValueError, match="left side"):

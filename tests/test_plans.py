@@ -98,6 +98,17 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_a_single_machine_uses_the_folder_that_its_caller_supplies(monkeypatch):
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None
+    )
+    session = SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "/tables"})
+    monkeypatch.delenv("SALESMART_SCRATCH", raising=False)
+    assert shared_folder(session) == "/tables/salesmart-scratch"
+    monkeypatch.setenv("SALESMART_SCRATCH", "/supplied")
+    assert shared_folder(session) == "/supplied"
+
+
 def test_parallel_work_ends_before_a_failure_is_raised(spark):
     finished = []
 
