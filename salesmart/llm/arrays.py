@@ -13,10 +13,13 @@ import pyarrow as pa
 
 def scrambled(values: np.ndarray) -> np.ndarray:
     """Well spread 64-bit hashes of integers. The constants are those of SplitMix64."""
-    values = values.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15)
-    values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> 31)
+    values = values.astype(np.uint64)
+    values += np.uint64(0x9E3779B97F4A7C15)
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        values ^= values >> shift
+        values *= np.uint64(factor)
+    values ^= values >> 31
+    return values
 
 
 def multipliers(count: int) -> np.ndarray:

@@ -1,7 +1,7 @@
 """Language identification for texts that may mix languages.
 
 A word is a run of letters of one script, and only languages seen in that script are candidates for
-it. Among these, a naive Bayes model over the word and its letter n-grams gives scores. Viterbi then
+it. Among these, a naive Bayes model over the word and its byte trigrams gives scores. Viterbi then
 picks the labelling with the best total after a penalty for every switch, so a stray word stays with
 its neighbours while a quoted passage becomes a span of its own.
 """
@@ -28,7 +28,7 @@ from salesmart.llm.arrays import (
     owners,
     struct_array,
 )
-from salesmart.llm.text import Texts, is_mark, lower_case, slices, text_function, word_hashes
+from salesmart.llm.text import Texts, Words, is_mark, lower_case, slices, text_function, word_hashes
 from salesmart.llm.viterbi import best_spans
 
 UNDETERMINED = "und"
@@ -111,40 +111,43 @@ def _script(character: str) -> int:
     return SCRIPTS.index(SCRIPT_RANGES[stretch][1])
 
 
+def _letter(character: str) -> str:
+    return lower_case(character) if character.isalpha() or is_mark(character) else " "
+
+
 class _Spelling:
     """The words of some texts, with the script and the hashed features of each."""
 
     def __init__(self, texts: Texts) -> None:
-        scripts = texts.kinds(_script)
+        scripts = texts.spelled(lambda character: chr(_script(character)))
         if (marks := scripts == _MARK).any():
             scripts = scripts[np.maximum.accumulate(np.where(marks, 0, np.arange(len(marks))))]
-        self.words = texts.words(scripts)
-        self.scripts = scripts[self.words.starts]
-        self.lengths = self.words.ends - self.words.starts
-        in_word = scripts != 0
-        letters = texts.letter_hashes(lower_case)
-        letters *= in_word
-        self.whole_words = self._bucket(word_hashes(letters, self.words.starts))
-
-        # Each letter alone, with the one before it, and with both neighbours; a word's edge is 0.
-        short = (letters >> 32).astype(np.uint32)
-        factors = multipliers(3).astype(np.uint32)
-        single = short[1:-1]
-        pair = single * factors[0] + short[:-2]
-        triple = pair * factors[1] + short[2:] * factors[2]
-        self.grams = [self._bucket(gram[in_word[1:-1]]) for gram in (single, pair, triple)]
+        edges = np.flatnonzero(scripts[1:] != scripts[:-1]) + 1
+        opening = np.flatnonzero(scripts[edges])
+        starts = edges[opening]
+        self.words = Words(starts, edges[opening + 1], starts.searchsorted(texts.starts))
+        self.scripts = scripts[starts].astype(np.intp)
+        self.lengths = self.words.ends - starts
+        letters = texts.spelled(_letter)
+        self.whole_words = self._bucket(word_hashes(letters, self.words))
+
+        # Each byte of a word with its two neighbours, which are spaces at the word's edges.
+        from_each_byte = np.ndarray(len(letters) - 3, "<u4", letters, strides=1)
+        trigrams = (from_each_byte << 8)[scripts[1:-2] != 0]
+        self.trigrams = self._bucket(trigrams * multipliers(1).astype(np.uint32))
+        self.first_trigrams = bounds_of(self.lengths)[:-1]
 
     @staticmethod
     def _bucket(hashes: np.ndarray) -> np.ndarray:
         return (hashes >> (8 * hashes.itemsize - FEATURE_BITS)).astype(np.intp)
 
-    def counts(self) -> np.ndarray:
-        counted = [*self.grams, self.whole_words, self.scripts.astype(np.intp) + _FEATURES]
-        return np.bincount(np.concatenate(counted), minlength=_COUNTERS)
+    def add_to(self, counts: np.ndarray) -> None:
+        for counters in (self.trigrams, self.whole_words, self.scripts + _FEATURES):
+            np.add.at(counts, counters, 1)
 
     def log_likelihoods(self, log_shares: np.ndarray) -> np.ndarray:
-        by_letter = sum(log_shares.take(gram) for gram in self.grams)
-        return list_sums(by_letter, bounds_of(self.lengths)) + log_shares.take(self.whole_words)
+        by_trigrams = np.add.reduceat(log_shares.take(self.trigrams), self.first_trigrams)
+        return by_trigrams + log_shares.take(self.whole_words)
 
 
 @dataclass(frozen=True, eq=False)
@@ -190,10 +193,10 @@ class LanguageModel:
         coverage = letters.max(axis=1) / np.maximum(letters.sum(axis=1), 1)
 
         names = pa.array([*self.languages, UNDETERMINED])
-        origins = texts.starts[text_of]
+        origins = texts.characters_before(texts.starts[text_of])
         spans = struct_array(
-            start=words.starts[span_bounds[:-1]] - origins,
-            end=words.ends[span_bounds[1:] - 1] - origins,
+            start=texts.characters_before(words.starts[span_bounds[:-1]]) - origins,
+            end=texts.characters_before(words.ends[span_bounds[1:] - 1]) - origins,
             lang=names.take(labels),
         )
         predicted = names.take(np.where(coverage > 0, main, len(self.languages)))
@@ -211,7 +214,7 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         for lang in batch["lang"].unique().to_pylist():
             column = batch["text"].filter(pc.equal(batch["lang"], lang))
             for rows in slices(column):
-                totals[lang] += _Spelling(Texts(column[rows])).counts()
+                _Spelling(Texts(column[rows])).add_to(totals[lang])
     for lang, counts in totals.items():
         seen = np.flatnonzero(counts)
         yield pa.record_batch(

@@ -28,7 +28,8 @@ MAX_REPEATS = 3.0
 
 def _count_words(column: pa.Array) -> pa.Array:
     texts = Texts(column)
-    return pa.array(np.diff(texts.words(texts.kinds(lambda char: char not in BLANKS)).bounds))
+    spelled = texts.spelled(lambda character: " " if character in BLANKS else character)
+    return pa.array(np.diff(texts.words(spelled).bounds))
 
 
 def word_count() -> Column:

@@ -46,13 +46,14 @@ FEATURES = (
     "repeated_triples",
 )
 
-_BLANK, _LINE_BREAK, _SMALL, _CAPITAL, _DIGIT, _PUNCTUATION, _SYMBOL = range(7)
+# Each kind of character is spelled as one example of it.
+_BLANK, _LINE_BREAK, _SMALL, _CAPITAL, _DIGIT, _PUNCTUATION, _SYMBOL = " \naA0.#"
 
 # The marks of ordinary sentences; any other sign counts as a symbol.
 _SENTENCE_MARKS = ".,;:?'\"()-‘’“”«»¿¡–—、。，"
 
 
-def _kind(character: str) -> int:
+def _kind(character: str) -> str:
     if character.isspace():
         return _LINE_BREAK if character == "\n" else _BLANK
     if character.isalpha() or is_mark(character):
@@ -70,20 +71,20 @@ def _repeats(hashes: np.ndarray, text_of: np.ndarray, text_count: int) -> np.nda
 
 def _measure(column: pa.Array) -> pa.StructArray:
     texts = Texts(column)
-    kinds = texts.kinds(_kind)
-    hashes, words = texts.hashed_words(lambda char: None if char.isspace() else lower_case(char))
+    kinds = texts.spelled(_kind)
+    hashes, words = texts.hashed_words(lambda char: " " if char.isspace() else lower_case(char))
     counts, lengths = np.diff(words.bounds), words.ends - words.starts
     text_of = owners(counts)
     per_word = 1 / np.maximum(counts, 1)
     characters = list_sums(lengths, words.bounds)
 
-    def count_of(kind: int) -> np.ndarray:
-        return np.diff(np.flatnonzero(kinds == kind).searchsorted(texts.starts))
+    def count_of(kind: str) -> np.ndarray:
+        return np.diff(np.flatnonzero(kinds == ord(kind)).searchsorted(texts.starts))
 
     def share_of_words(chosen: np.ndarray) -> np.ndarray:
         return np.bincount(text_of[: len(chosen)][chosen], minlength=len(texts)) * per_word
 
-    is_letter = (kinds == _SMALL) | (kinds == _CAPITAL)
+    is_letter = (kinds == ord(_SMALL)) | (kinds == ord(_CAPITAL))
     lettered = is_letter[words.starts] | is_letter[words.starts + lengths // 2]
     whole_triple = text_of[:-2] == text_of[2:]
     triples = scrambled(hashes[:-2] * 3 + hashes[1:-1] * 5 + hashes[2:] * 7)[whole_triple]

@@ -13,13 +13,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from salesmart.llm.arrays import bounds_of, multipliers, ranges, scrambled
+from salesmart.llm.arrays import bounds_of, multipliers, owners, ranges, scrambled
 
 # The arrays made from this much text fit a processor's cache.
 SLICE_BYTES = 256 * 1024
 
 # Space, and tab to carriage return.
 BLANKS = " \t\n\v\f\r"
+SPACE = ord(" ")
 
 
 def slices(texts: pa.Array) -> Iterator[slice]:
@@ -41,6 +42,15 @@ def text_function(compute: Callable[[pa.Array], pa.Array], ddl: str) -> Callable
     return F.arrow_udf(over_slices, ddl).asNondeterministic()
 
 
+def _encoded(texts: pa.Array) -> list[bytes]:
+    return texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
+
+
+def decoded(texts: pa.Array) -> list[str]:
+    """The texts as strings. Null is read as empty, and invalid UTF-8 as U+FFFD."""
+    return [text.decode(errors="replace") for text in _encoded(texts)]
+
+
 def lower_case(character: str) -> str:
     return character.casefold()[0] if character.isupper() else character.replace("ς", "σ")
 
@@ -51,64 +61,82 @@ def is_mark(character: str) -> bool:
 
 
 class Words(NamedTuple):
-    """Where words start and end in ``Texts.codes``, and the bounds of each text's words."""
+    """Where words start and end among the bytes of ``Texts``, and the bounds of each text's."""
 
     starts: np.ndarray
     ends: np.ndarray
     bounds: np.ndarray
 
 
+def _same_width(character: str, spelled: str) -> str:
+    width = len(character.encode(errors="surrogateescape"))
+    if spelled.isascii():
+        return spelled * width
+    return spelled if len(spelled.encode(errors="surrogateescape")) == width else character
+
+
 class Texts:
-    """Texts as one array of code points, with a line break before, between and after them.
+    """The UTF-8 bytes of some texts, with a line break before, between and after them.
 
-    Text ``i`` starts at ``codes[starts[i]]``. Null is read as empty, and invalid UTF-8 as U+FFFD.
+    Text ``i`` starts at byte ``starts[i]``. Null is read as empty.
     """
 
     def __init__(self, texts: pa.Array) -> None:
-        encoded = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
-        self.strings = [text.decode(errors="replace") for text in encoded]
-        joined = "\n".join(["", *self.strings, ""])
-        self.codes = np.frombuffer(joined.encode("utf-32-le"), np.uint32).astype(np.intp)
-        self.starts = bounds_of([len(text) + 1 for text in self.strings]) + 1
-        self._alphabet = np.union1d(np.arange(128), self.codes[self.codes > 127])
+        encoded = _encoded(texts)
+        # The padding lets eight bytes be read from any place in a text.
+        self.data = b"\n".join([b"", *encoded, b" " * 8])
+        self.starts = bounds_of([len(text) + 1 for text in encoded]) + 1
+        codes = np.frombuffer(self.data, np.uint8)
+        self._wide = np.flatnonzero(codes > 127)
+        self._wide_bytes = codes[self._wide]
 
     def __len__(self) -> int:
-        return len(self.strings)
-
-    def _spread(self, values: np.ndarray) -> np.ndarray:
-        table = np.zeros(self._alphabet[-1] + 1, values.dtype)
-        table[self._alphabet] = values
-        return table.take(self.codes)
-
-    def kinds(self, kind_of: Callable[[str], int]) -> np.ndarray:
-        """A number up to 255 for every character, asking once per distinct character."""
-        return self._spread(np.array([kind_of(chr(code)) for code in self._alphabet], np.uint8))
-
-    def letter_hashes(self, spelling: Callable[[str], str | None]) -> np.ndarray:
-        """The hash of the character that each character is spelled as; 0 if it is left out."""
-        spelled = [spelling(chr(code)) for code in self._alphabet]
-        codes = np.array([-1 if letter is None else ord(letter) for letter in spelled])
-        return self._spread(scrambled(codes) * (codes >= 0))
-
-    def words(self, kinds: np.ndarray) -> Words:
-        """The longest runs of one kind other than 0, which must be the kind of a line break."""
-        edges = np.flatnonzero(kinds[1:] != kinds[:-1]) + 1
-        opening = np.flatnonzero(kinds[edges])
-        starts = edges[opening]
-        return Words(starts, edges[opening + 1], starts.searchsorted(self.starts))
-
-    def hashed_words(self, spelling: Callable[[str], str | None]) -> tuple[np.ndarray, Words]:
-        """The runs of characters that ``spelling`` doesn't leave out, after their hashes."""
-        letters = self.letter_hashes(spelling)
-        words = self.words(letters != 0)
-        return word_hashes(letters, words.starts), words
-
-
-def word_hashes(letters: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each word, from letter hashes that are 0 between the words."""
-    if not len(starts):
-        return np.zeros(0, np.uint64)
-    strides = np.diff(starts, append=len(letters))
-    terms = multipliers(strides.max()).take(ranges(0, strides))
-    terms *= letters[starts[0] :]
-    return scrambled(np.add.reduceat(terms, starts - starts[0]))
+        return len(self.starts) - 1
+
+    def spelled(self, spelling: Callable[[str], str]) -> np.ndarray:
+        """The bytes with every character replaced, asking once for each distinct character.
+
+        Nothing moves: an ASCII replacement is repeated over all the bytes of a wider character,
+        and any other one of another width is not made.
+        """
+        table = "".join(spelling(chr(code)) for code in range(128)).encode() + bytes(128)
+        spelled = np.frombuffer(bytearray(self.data.translate(table)), np.uint8)
+        wide = self._wide_bytes.tobytes().decode(errors="surrogateescape")
+        replaced = wide.translate({ord(c): _same_width(c, spelling(c)) for c in set(wide)})
+        spelled[self._wide] = np.frombuffer(replaced.encode(errors="surrogateescape"), np.uint8)
+        return spelled
+
+    def words(self, spelled: np.ndarray) -> Words:
+        """The longest runs of bytes other than spaces."""
+        inside = spelled != SPACE
+        edges = np.flatnonzero(inside[1:] != inside[:-1])
+        starts = edges[::2] + 1
+        return Words(starts, edges[1::2] + 1, starts.searchsorted(self.starts))
+
+    def hashed_words(self, spelling: Callable[[str], str]) -> tuple[np.ndarray, Words]:
+        """The runs of characters that aren't spelled as a space, after their hashes."""
+        spelled = self.spelled(spelling)
+        words = self.words(spelled)
+        return word_hashes(spelled, words), words
+
+    def characters_before(self, places: np.ndarray) -> np.ndarray:
+        """Places among the bytes, as places among the code points."""
+        return places - self._wide[self._wide_bytes < 0xC0].searchsorted(places)
+
+
+def word_hashes(spelled: np.ndarray, words: Words) -> np.ndarray:
+    """A 64-bit hash of each word: the sum of the hashes of its pieces of eight bytes."""
+    from_each_byte = np.ndarray(len(spelled) - 7, "<u8", spelled, strides=1)
+
+    def piece_hashes(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        left = (ends - starts).view(np.uint64)
+        own_bytes = from_each_byte[starts] << (64 - 8 * np.minimum(left, 8))
+        return scrambled(own_bytes + left * multipliers(1))
+
+    hashes = piece_hashes(words.starts, words.ends)
+    long = np.flatnonzero(words.ends - words.starts > 8)
+    starts, ends = words.starts[long], words.ends[long]
+    further = (ends - starts - 1) >> 3
+    word = owners(further)
+    np.add.at(hashes, long[word], piece_hashes(starts[word] + 8 * ranges(1, further), ends[word]))
+    return hashes
