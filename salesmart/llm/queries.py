@@ -5,7 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import language, mixing, quality, sharding, url_filter
+from salesmart.llm import (
+    decontamination,
+    embedding_dedup,
+    jaccard,
+    language,
+    line_dedup,
+    mixing,
+    quality,
+    sharding,
+    url_filter,
+)
+from salesmart.llm.pii import detection
+from salesmart.llm.pii.patterns import PATTERN_KINDS
 from salesmart.session import scratch_path, small_frame
 from salesmart.sources.history import table_path
 
@@ -31,6 +43,12 @@ def _in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document leaks a benchmark item, with the strongest evidence."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.contamination_report(docs, benchmark)
+
+
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's shard, of 24 with nearly equal bytes, and its place (``slot``) there."""
     docs = read_table(spark, data_dir, "documents").select(
@@ -69,6 +87,41 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= quality.PASS_MARK).cast("int"))
 
 
+def deduplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text without later copies of runs of lines, and what was removed."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    cleaned = line_dedup.remove_repeated_runs(docs)
+    return cleaned.select("doc_id", "n_removed", "removed_runs", "text")
+
+
+def _listed(spans: Column) -> Column:
+    each = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+    return F.array_join(each, ",")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's spans of personal data, with counts and a digest of the patterns' own."""
+    docs = read_table(spark, data_dir, "documents")
+    found = detection.find_personal_data(docs, detection.train_tagger(docs))
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    return found.select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERN_KINDS),
+        F.sha2(_listed(of_kinds(*PATTERN_KINDS)), 256).alias("base_sha256"),
+        _listed(F.col("spans")).alias("spans"),
+        F.size("spans").cast("long").alias("n_spans"),
+    )
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's links and group, among those of its label with a cosine of 0.98 or more."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return embedding_dedup.near_duplicate_vectors(vectors, threshold=0.98, within="label")
+
+
 def cyclic_mix_plan(docs: DataFrame) -> DataFrame:
     """The plan that keeps the corpus's size and weighs its sources by ``SOURCE_WEIGHTS``."""
     sizes = mixing.source_sizes(docs)
@@ -91,6 +144,11 @@ def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group and links, at a similarity of 0.85 in four-word shingles."""
+    return jaccard.jaccard_groups(read_table(spark, data_dir, "documents"), words=4, threshold=0.85)
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether ``URL_RULES`` allow each page, with the rule that decides; without one they do."""
     rules = small_frame(spark, URL_RULES, "host string, path string, verdict string")
