@@ -2,6 +2,7 @@
 
 import inspect
 import math
+import re
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -87,11 +88,10 @@ def queries_of(*modules):
 def run_sql(sql, data_dir):
     """The column names and rows of a DuckDB statement over a data folder."""
     with duckdb.connect() as connection:
-        for name in TABLE_NAMES:
-            path = Path(data_dir, f"{name}.parquet")
+        for path in Path(data_dir).glob("*.parquet"):
             pattern = path / "*.parquet" if path.is_dir() else path
-            if path.exists():
-                connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{pattern}')")
+            if re.search(rf"\b{path.stem}\b", sql):
+                connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{pattern}')")
         result = connection.sql(sql)
         return result.columns, result.fetchall()
 
