@@ -71,7 +71,7 @@ class Search:
     rank: int = 256
     fit_passages: int = 16_000
     context_terms: int = 2048
-    block_bytes: int = 1 << 20
+    block_bytes: int = 512 * 1024
 
 
 def common_subsequence_lengths(matches: np.ndarray) -> np.ndarray:

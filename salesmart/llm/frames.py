@@ -51,7 +51,10 @@ def by_row_keys(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
 
 
 def summed(
-    rows: DataFrame, parts: Callable[[pa.RecordBatch], Iterable[np.ndarray]], shape: tuple[int, ...]
+    rows: DataFrame,
+    parts: Callable[[pa.RecordBatch], Iterable[np.ndarray]],
+    shape: tuple[int, ...],
+    dtype: type[np.floating] = np.float64,
 ) -> np.ndarray:
     """The sum of all arrays of one fixed shape that ``parts`` makes from batches of the rows.
 
@@ -62,7 +65,7 @@ def summed(
     piece_count = -(-size // PIECE)
 
     def task_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((piece_count, PIECE))
+        total = np.zeros((piece_count, PIECE), dtype)
         for batch in batches:
             for part in parts(batch):
                 total.reshape(-1)[:size] += part.reshape(-1)
@@ -73,14 +76,14 @@ def summed(
         return pa.record_batch({"piece": filled, "values": matrix_rows(total[filled])})
 
     def add_pieces(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
-        total = np.zeros((piece_count, PIECE))
+        total = np.zeros((piece_count, PIECE), dtype)
         for batch in batches:
             values = batch["values"].flatten().to_numpy().reshape(-1, PIECE)
             for piece, addend in zip(batch["piece"].to_numpy(), values, strict=True):
                 total[piece] += addend
         return total
 
-    ddl = "piece long, values array<double>"
+    ddl = f"piece long, values array<{'float' if dtype is np.float32 else 'double'}>"
     pieces = (
         rows.mapInArrow(task_sum, ddl)
         .repartition("piece")
