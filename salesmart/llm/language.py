@@ -170,6 +170,8 @@ class LanguageModel:
         for language in np.flatnonzero(allowed.any(axis=1)):
             likelihoods = spelling.log_likelihoods(self.log_shares[language])
             nats[language] = np.where(allowed[language], likelihoods, -np.inf)
+        is_unknown = ~allowed.any(axis=0)
+        nats[:, is_unknown], allowed[:, is_unknown] = 0, True
         behind = np.maximum(nats - nats.max(axis=0), -MAX_WORD_EVIDENCE)
         return np.where(allowed, np.rint(behind * _POINTS_PER_NAT), _RULED_OUT).astype(np.int32).T
 
@@ -225,7 +227,7 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def train_language_model(docs: DataFrame) -> LanguageModel:
     """Count the features of every whole ``text`` that has a ``lang``.
 
-    Tasks send only their counts. A script that no language uses rules out none. Without labelled
+    Tasks send only their counts. A script that no language uses favours none. Without labelled
     rows the model knows only ``und``.
     """
     labelled = docs.select(F.col("lang").cast("string"), "text").where(F.isnotnull("lang"))
@@ -247,7 +249,6 @@ def train_language_model(docs: DataFrame) -> LanguageModel:
     sizes = np.maximum(features.sum(axis=1, keepdims=True), 1)
     log_shares = np.log(features / sizes + SMOOTHING / np.median(sizes)).astype(np.float32)
     candidates = (by_script > MIN_SCRIPT_SHARE * by_script.sum(axis=1, keepdims=True)).T
-    candidates |= ~candidates.any(axis=1, keepdims=True)
     return LanguageModel(tuple(languages), log_shares, candidates)
 
 
