@@ -1,23 +1,24 @@
 """K-means for several cluster counts and many starts, sharing every pass over the points.
 
 MLlib fits one start of one k at a time, so four values of k with ten starts each would read the
-points over a thousand times. Here every start first settles on the bounded grid summary. One pass
-over all points then compares the starts by their exact inertia, and the best of each k take exact
-Lloyd steps together, which they need only a few of.
+points over a thousand times. Here the starts are seeded together, by k-means||, and then take their
+Lloyd steps together: one pass over all points moves every start that hasn't settled. Only when all
+have settled is the one with the lowest inertia chosen for each k.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.ml.anchors import DRAWS_PER_ROUND, draw_anchors, in_pieces, squared_distances
 from salesmart.ml.arrays import as_matrix
-from salesmart.ml.cells import finest_width, summarize
 from salesmart.ml.store import SEED
 from salesmart.session import cached
 
@@ -27,6 +28,9 @@ MAX_STEPS = 300
 # A start has settled once the squared moves of its centres add up to no more than this.
 SETTLED = 1e-4
 
+# Inertias that differ by a smaller share differ only by the order in which they were summed.
+_ROUNDING = 1e-12
+
 
 @dataclass(frozen=True)
 class Clustering:
@@ -65,67 +69,56 @@ def nearest_centre(columns: Sequence[str], centres: Sequence[Sequence[float]]) -
 def fit_kmeans(
     points: DataFrame, columns: Sequence[str], cluster_counts: Sequence[int], seed: int = SEED
 ) -> dict[int, Clustering]:
-    """The best clustering found for each k that doesn't exceed the number of distinct points.
-
-    The points must be standardized.
-    """
+    """The best of ``STARTS`` clusterings for each k up to the number of distinct points."""
     with cached(points.selectExpr(*columns)) as coordinates:
         return refine(coordinates, _starting_centres(coordinates, cluster_counts, seed))
 
 
-def refine(points: DataFrame, starts: list[np.ndarray]) -> dict[int, Clustering]:
-    """Keep each k's start with the lowest exact inertia, and step it until it has settled."""
+def settle(points: DataFrame, starts: list[np.ndarray]) -> list[Clustering]:
+    """Take Lloyd steps over all points until each start has settled or used up its steps."""
     settled: dict[int, Clustering] = {}
+    moving = dict(enumerate(starts))
     for step in range(1, MAX_STEPS + 1):
-        if not starts:
+        if not moving:
             break
-        worst_first = sorted(_lloyd_step(points, starts), key=lambda pair: -pair[0].inertia)
-        leaders = {len(moved): (clustering, moved) for clustering, moved in worst_first}
-        starts = []
-        for k, (clustering, moved) in leaders.items():
+        outcomes = zip(list(moving), _lloyd_step(points, list(moving.values())), strict=True)
+        for number, (clustering, moved) in outcomes:
             shift = ((moved - clustering.centres) ** 2).sum()
             if step == MAX_STEPS or (shift <= SETTLED and clustering.sizes.all()):
-                settled[k] = clustering
+                settled[number] = clustering
+                del moving[number]
             else:
-                starts.append(moved)
-    return dict(sorted(settled.items()))
+                moving[number] = moved
+    return [settled[number] for number in range(len(starts))]
+
+
+def refine(points: DataFrame, starts: list[np.ndarray]) -> dict[int, Clustering]:
+    """Let every start settle, and keep for each k the first with the lowest inertia."""
+    best: dict[int, Clustering] = {}
+    for clustering in settle(points, starts):
+        k = len(clustering.centres)
+        if k not in best or clustering.inertia < best[k].inertia * (1 - _ROUNDING):
+            best[k] = clustering
+    return dict(sorted(best.items()))
 
 
 def _starting_centres(
     points: DataFrame, cluster_counts: Sequence[int], seed: int
 ) -> list[np.ndarray]:
-    """The distinct sets of centres on which the starts settle when they see only the summary."""
-    columns, runs = points.columns, len(cluster_counts) * STARTS
-
-    def run_start(key: tuple[pa.Scalar, ...], cells: pa.Table) -> pa.Table:
-        k, start = (part.as_py() for part in key)
-        values = as_matrix(cells.select([*columns, "weight"]).columns)
-        # The draws depend on the cells' order, which noise in the last digits must not change.
-        values = values[np.lexsort(values.round(6).T)]
-        means, weights = values[:, :-1], values[:, -1]
-        found = []
-        if len(means) >= k:
-            centres = _spread_centres(means, weights, k, np.random.default_rng([seed, k, start]))
-            found.append(sorted(_settle(means, weights, centres).tolist()))
-        return pa.table({"centres": pa.array(found, pa.list_(pa.list_(pa.float64())))})
-
-    starts = (
-        summarize(points, columns, finest_width(points, columns))
-        .withColumn("k", F.explode(F.lit(list(cluster_counts))))
-        .withColumn("start", F.explode(F.lit(list(range(STARTS)))))
-        .repartition(min(runs, points.sparkSession.sparkContext.defaultParallelism), "k", "start")
-        .groupBy("k", "start")
-        .applyInArrow(run_start, "centres array<array<double>>")
-    )
-    distinct = {tuple(map(tuple, row.centres)) for row in starts.collect()}
+    """The distinct seedings of all starts: clusterings of anchors, weighted by their points."""
+    anchors = draw_anchors(points, points.columns, max(DRAWS_PER_ROUND, *cluster_counts), seed)
+    if not len(anchors):
+        return []
+    ((nearest, means),) = _lloyd_step(points, [anchors])
+    distinct = set()
+    for k, start in product(cluster_counts, range(STARTS)):
+        if k <= len(anchors):
+            random = np.random.default_rng([seed, k, start])
+            centres = _weighted_lloyd(means, nearest.sizes, _spread_centres(means, nearest.sizes, k, random))
+            distinct.add(tuple(sorted(map(tuple, centres.tolist()))))
     return [np.array(centres) for centres in sorted(distinct)]
 
 
-def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """One row per centre and one column per point."""
-    return sum((axis - at[:, None]) ** 2 for axis, at in zip(points.T, centres.T, strict=True))
-
-
 def _totals(labels: np.ndarray, columns: Sequence[np.ndarray], k: int) -> np.ndarray:
     """One row per cluster, summing each of the columns over the cluster's points."""
     return np.column_stack([np.bincount(labels, column, k) for column in columns])
@@ -136,22 +129,22 @@ def _spread_centres(
 ) -> np.ndarray:
     """Greedy k-means++ (Arthur and Vassilvitskii, 2007): draw far points, keep the most useful."""
     centres = [points[random.choice(len(points), p=weights / weights.sum())]]
-    gaps = _squared_distances(points, np.array(centres))[0]
+    gaps = squared_distances(points, np.array(centres))[0]
     while len(centres) < k:
         odds = weights * gaps
         drawn = points[random.choice(len(points), 2 + int(np.log(k)), p=odds / odds.sum())]
-        gaps_with = np.minimum(gaps, _squared_distances(points, drawn))
+        gaps_with = np.minimum(gaps, squared_distances(points, drawn))
         chosen = (gaps_with * weights).sum(axis=1).argmin()
         centres.append(drawn[chosen])
         gaps = gaps_with[chosen]
     return np.array(centres)
 
 
-def _settle(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
+def _weighted_lloyd(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """Lloyd steps over weighted points until no centre moves."""
     weighted = [weights, *(points.T * weights)]
     for _ in range(MAX_STEPS):
-        labels = _squared_distances(points, centres).argmin(axis=0)
+        labels = squared_distances(points, centres).argmin(axis=0)
         sizes, sums = np.hsplit(_totals(labels, weighted, len(centres)), [1])
         moved = np.divide(sums, sizes, out=centres.copy(), where=sizes > 0)
         if np.array_equal(moved, centres):
@@ -165,10 +158,10 @@ def _lloyd_step(points: DataFrame, starts: list[np.ndarray]) -> list[tuple[Clust
 
     def task_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = [np.zeros((len(centres), centres.shape[1] + 2)) for centres in starts]
-        for batch in batches:
+        for batch in in_pieces(batches, max(map(len, starts))):
             values = np.asfortranarray(as_matrix(batch.columns))
             for centres, total in zip(starts, totals, strict=True):
-                gaps = _squared_distances(values, centres)
+                gaps = squared_distances(values, centres)
                 summed = [np.ones(len(values)), gaps.min(axis=0), *values.T]
                 total += _totals(gaps.argmin(axis=0), summed, len(centres))
         flat = np.concatenate(totals).ravel()

@@ -1,81 +1,160 @@
-"""The mean Euclidean silhouette of a labelling, without comparing all pairs of points.
+"""The mean Euclidean silhouette of a labelling, within a proven tolerance and without all pairs.
 
 MLlib's evaluator uses squared distances, a different measure that can prefer another k. Here the
-points are reduced to grid cells, and a cell's points share the silhouette of the cell. The error
-shrinks with the square of the cell width, and is nil for up to a few thousand distinct points.
+points are gathered into cells around anchors, and every point is scored against the cells. Its mean
+distance to a cell's points is at least its distance to their mean, and at most the root of its mean
+squared distance to them. That puts each silhouette, and so their mean, between two bounds. Anchors
+are added until the bounds are close enough, so their number follows from the tolerance and the
+shape of the data, not from the number of points.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from salesmart.ml.anchors import (
+    DRAWS_PER_ROUND,
+    draw_anchors,
+    draw_points,
+    in_pieces,
+    squared_distances,
+    with_further_anchors,
+)
 from salesmart.ml.arrays import as_matrix
-from salesmart.ml.cells import finest_width, summarize
-from salesmart.session import small_frame
+from salesmart.ml.store import SEED
+from salesmart.session import cached, small_frame
 
 UNDEFINED = -1.0
+TOLERANCE = 0.01
 
-_BLOCK_CELLS = 64
 _SCORE_DDL = "labelling string, people bigint, clusters int, silhouette_score double"
 
 
+class _Cells:
+    """The points that share their nearest anchor and their cluster in every labelling."""
+
+    def __init__(self, table: pa.Table, anchors: np.ndarray, columns: list[str], labels: list[str]):
+        self.columns, self.labels = columns, labels
+        self.means = anchors[table["anchor"].to_numpy()] + as_matrix(table.select(columns).columns)
+        self.spreads = table["spread"].to_numpy()
+        self.clusters = [np.unique(table[label].to_numpy()) for label in labels]
+        # For each labelling, how many points each cluster has in each cell.
+        self.members = [
+            (clusters[:, None] == table[label].to_numpy()) * table["weight"].to_numpy() * 1.0
+            for label, clusters in zip(labels, self.clusters, strict=True)
+        ]
+
+    def bounds(self, batch: pa.RecordBatch) -> np.ndarray:
+        """The least and the greatest possible silhouette, by labelling and point."""
+        return np.concatenate([self._bounds(p) for p in in_pieces(iter([batch]), len(self.means))], 2)
+
+    def _bounds(self, batch: pa.RecordBatch) -> np.ndarray:
+        squares = squared_distances(as_matrix(batch.select(self.columns).columns), self.means)
+        least, most = np.sqrt(squares), np.sqrt(squares + self.spreads[:, None])
+        bounds = np.zeros((2, len(self.labels), len(batch)))
+        for number, (label, members) in enumerate(zip(self.labels, self.members, strict=True)):
+            if len(members) > 1:
+                is_own = self.clusters[number][:, None] == batch[label].to_numpy()
+                low, high, sizes = members @ least, members @ most, members.sum(axis=1)[:, None]
+                bounds[0, number] = _silhouettes(high, low, sizes, is_own)
+                bounds[1, number] = _silhouettes(low, high, sizes, is_own)
+        return bounds
+
+
+def _silhouettes(
+    own_sums: np.ndarray, other_sums: np.ndarray, sizes: np.ndarray, is_own: np.ndarray
+) -> np.ndarray:
+    """Each point's silhouette, from its summed distances by cluster (rows) and point (columns)."""
+    fellows = (sizes * is_own).sum(axis=0) - 1
+    within = (own_sums * is_own).sum(axis=0) / np.maximum(fellows, 1)
+    nearest_other = np.where(is_own, np.inf, other_sums / sizes).min(axis=0)
+    larger = np.maximum(within, nearest_other)
+    is_defined = (fellows > 0) & (larger > 0)
+    return np.divide(nearest_other - within, larger, out=np.zeros_like(larger), where=is_defined)
+
+
+def _cells(points: DataFrame, columns: list[str], labels: list[str], anchors: np.ndarray) -> _Cells:
+    def from_anchor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pieces = in_pieces(iter([batch.select(columns)]), len(anchors))
+            distances = (squared_distances(as_matrix(piece.columns), anchors) for piece in pieces)
+            nearest = np.hstack([squares.argmin(axis=0) for squares in distances])
+            offsets = (as_matrix(batch.select(columns).columns) - anchors[nearest]).T.copy()
+            arrays = [*offsets, *batch.select(labels).columns, nearest]
+            yield pa.record_batch(arrays, [*columns, *labels, "anchor"])
+
+    table = (
+        points.mapInArrow(from_anchor, f"{points.schema.toDDL()}, anchor bigint")
+        .groupBy("anchor", *labels)
+        .agg(
+            F.count("*").alias("weight"),
+            sum(map(F.var_pop, columns)).alias("spread"),
+            *(F.avg(name).alias(name) for name in columns),
+        )
+        .toArrow()
+    )
+    ordered = table.sort_by([(name, "ascending") for name in ("anchor", *labels)])
+    return _Cells(ordered, anchors, columns, labels)
+
+
+def _summed_bounds(points: DataFrame, cells: _Cells) -> np.ndarray:
+    def task_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sums = cells.bounds(batch).sum(axis=2).ravel()
+            yield pa.record_batch({"slot": np.arange(len(sums)), "total": sums})
+
+    slots = points.mapInArrow(task_sums, "slot bigint, total double").groupBy("slot").sum("total")
+    return np.reshape([total for _, total in sorted(slots.collect())], (2, -1))
+
+
+def _refined(points: DataFrame, anchors: np.ndarray, cells: _Cells) -> np.ndarray:
+    """Twice the anchors: some where the bounds are widest, some far from all others."""
+
+    def uncertainty(batch: pa.RecordBatch) -> np.ndarray:
+        return np.ptp(cells.bounds(batch), axis=0).max(axis=0)
+
+    count = len(anchors) // 2 + 1
+    uncertain = draw_points(points, cells.columns, uncertainty, count, SEED - len(anchors))
+    anchors = np.unique(np.vstack([anchors, uncertain]), axis=0)
+    return with_further_anchors(points, cells.columns, anchors, count, SEED)
+
+
 def silhouette_scores(
-    points: DataFrame, columns: Sequence[str], labellings: Mapping[str, Column]
+    points: DataFrame,
+    columns: Sequence[str],
+    labellings: Mapping[str, Column],
+    tolerance: float = TOLERANCE,
 ) -> DataFrame:
-    """One row per named labelling of the standardized points: people, clusters and the score.
+    """One row per named labelling of the points: people, clusters and the score.
 
     The score is ``UNDEFINED`` with fewer than two clusters.
-    """
-
-    def score(key: tuple[pa.Scalar, ...], cells: pa.Table) -> pa.Table:
-        cells = cells.sort_by([(name, "ascending") for name in ("cluster", *columns)])
-        names, clusters = np.unique(cells["cluster"].to_numpy(), return_inverse=True)
-        weights, spreads = as_matrix(cells.select(["weight", "spread"]).columns).T
-        means = as_matrix(cells.select(columns).columns)
-        value = _mean_silhouette(means, weights, spreads, clusters) if len(names) > 1 else UNDEFINED
-        return pa.table(
-            {
-                "labelling": [key[0]],
-                "people": [int(weights.sum())],
-                "clusters": pa.array([len(names)], pa.int32()),
-                "silhouette_score": [value],
-            }
-        )
 
-    labels = [label.alias(name) for name, label in labellings.items()]
-    labelled = points.unpivot(list(columns), labels, "labelling", "cluster")
-    cells = summarize(labelled, columns, finest_width(points, columns), "labelling", "cluster")
-    # The cells are few bytes but much work, so Spark must not merge them into one partition.
-    spread = cells.repartition(2 * len(labels), "labelling")
-    scores = spread.groupBy("labelling").applyInArrow(score, _SCORE_DDL)
-    names = small_frame(points.sparkSession, [(name,) for name in labellings], "labelling string")
-    without_points = {"people": 0, "clusters": 0, "silhouette_score": UNDEFINED}
-    return names.join(scores, "labelling", "left").fillna(without_points)
-
-
-def _mean_silhouette(
-    means: np.ndarray, weights: np.ndarray, spreads: np.ndarray, clusters: np.ndarray
-) -> float:
-    """The weighted mean over cells, which must be sorted by their cluster numbers from 0."""
-    firsts = np.unique(clusters, return_index=True)[1]
-    sizes = np.add.reduceat(weights, firsts)
-    distance_sums = np.empty((len(means), len(sizes)))
-    for start in range(0, len(means), _BLOCK_CELLS):
-        block = slice(start, start + _BLOCK_CELLS)
-        squares = sum((axis[block, None] - axis) ** 2 for axis in means.T.copy())
-        # The mean distance between two cells' points is at least that between their means, and at
-        # most the root of its square plus both spreads. Half the spreads strike the middle.
-        distances = np.sqrt(squares + (spreads[block, None] + spreads) / 2)
-        distance_sums[block] = np.add.reduceat(distances * weights, firsts, axis=1)
-    is_own = clusters[:, None] == np.arange(len(sizes))
-    fellows = sizes[clusters] - 1
-    within = distance_sums[is_own] / np.maximum(fellows, 1)
-    nearest_other = np.where(is_own, np.inf, distance_sums / sizes).min(axis=1)
-    larger = np.maximum(within, nearest_other)
-    defined = (fellows > 0) & (larger > 0)
-    silhouettes = (nearest_other - within)[defined] / larger[defined]
-    return float((silhouettes * weights[defined]).sum() / weights.sum())
+    Args:
+        tolerance: The most by which a score may differ from the exact mean over all points.
+    """
+    if tolerance <= 0:
+        raise ValueError("The tolerance must be positive")
+    spark, columns = points.sparkSession, list(columns)
+    labels = [f"cluster_{number}" for number in range(len(labellings))]
+    named = (label.alias(name) for label, name in zip(labellings.values(), labels, strict=True))
+    with cached(points.select(*columns, *named)) as labelled:
+        anchors = draw_anchors(labelled, columns, DRAWS_PER_ROUND, SEED)
+        if not len(anchors):
+            return small_frame(spark, [(name, 0, 0, UNDEFINED) for name in labellings], _SCORE_DDL)
+        while True:
+            cells = _cells(labelled, columns, labels, anchors)
+            people = int(cells.members[0].sum())
+            low, high = _summed_bounds(labelled, cells) / people
+            if (high - low).max() <= 2 * tolerance:
+                break
+            anchors = _refined(labelled, anchors, cells)
+    rows = [
+        (name, people, len(clusters), score if len(clusters) > 1 else UNDEFINED)
+        for name, clusters, score in zip(labellings, cells.clusters, (low + high) / 2, strict=True)
+    ]
+    return small_frame(spark, rows, _SCORE_DDL)

@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from salesmart.ml import cells, kmeans, queries, segmentation
+from salesmart.ml import kmeans, queries, segmentation
 from salesmart.ml.rfm import FEATURES, PERSON, SCALED, Scaler
 from salesmart.ml.silhouette import silhouette_scores
 from salesmart.session import small_frame
@@ -76,16 +76,44 @@ def test_scaling_uses_the_population_deviation_and_zeroes_a_constant(spark):
     assert_rows(scaled, [(-1.0, 0.0, -1.0, 0.0), (1.0, 0.0, 1.0, 0.0)])
 
 
-def test_the_summary_is_bounded_and_leaves_nobody_out(spark):
-    values = standardized(np.random.default_rng(0).standard_t(3, (30_000, 3)))
-    points = points_frame(spark, values)
-    width = cells.finest_width(points, points.columns, max_cells=500)
-    summary = cells.summarize(points, points.columns, width)
-    rows = np.array(summary.select("weight", "spread", *points.columns).collect())
-    weights, spreads, means = rows[:, 0], rows[:, 1], rows[:, 2:]
-    assert 50 < len(rows) < 600
-    assert weights.sum() == len(values)
-    assert weights @ (spreads + (means**2).sum(axis=1)) == pytest.approx((values**2).sum())
+def widely_spread(count):
+    """Distinct points in clusters of very different sizes and widths, with heavy tails."""
+    random = np.random.default_rng(0)
+    cluster = random.choice(5, count, p=[0.6, 0.25, 0.1, 0.045, 0.005])
+    widths = np.array([0.01, 0.3, 1, 3, 10])[cluster, None]
+    values = random.normal(0, 4, (5, 4))[cluster] + random.standard_t(4, (count, 4)) * widths
+    return standardized(values), cluster
+
+
+def test_every_start_settles_on_all_points_just_as_plain_lloyd_does(spark):
+    points, _ = widely_spread(20_000)
+    starts = [points[first : first + k] for first in (0, 50) for k in (2, 3)]
+    settled = kmeans.settle(points_frame(spark, points).coalesce(2), starts)
+    for centres, found in zip(starts, settled, strict=True):
+        while True:
+            labels = squared_gaps(points, centres).argmin(axis=1)
+            moved = np.array([points[labels == c].mean(axis=0) for c in range(len(centres))])
+            if ((moved - centres) ** 2).sum() <= kmeans.SETTLED:
+                break
+            centres = moved
+        assert found.centres == pytest.approx(centres)
+
+
+def test_widely_spread_points_cluster_as_well_as_with_plain_kmeans(spark):
+    points, _ = widely_spread(20_000)
+    table = points_frame(spark, points).coalesce(2)
+    (found,) = kmeans.fit_kmeans(table, table.columns, [5]).values()
+    assert found.inertia == pytest.approx(squared_gaps(points, found.centres).min(axis=1).sum())
+    assert found.inertia <= 1.02 * best_of_ten(points, 5)
+
+
+@pytest.mark.parametrize("tolerance", [0.02, 0.002])
+def test_the_silhouette_keeps_its_tolerance_inside_a_tiny_crowd(spark, tolerance):
+    points, cluster = widely_spread(9000)
+    labels = np.where(cluster == 0, points[:, 0] > np.median(points[cluster == 0, 0]), cluster + 1)
+    table = points_frame(spark, np.column_stack([points, labels]))
+    scores = silhouette_scores(table, table.columns[:4], {"split": F.col("x4")}, tolerance)
+    assert scores.first()[3] == pytest.approx(exact_silhouette(points, labels), abs=tolerance)
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.1"])
