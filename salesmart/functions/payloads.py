@@ -28,23 +28,33 @@ def encode_payload(dataset: Dataset) -> Column:
     return F.to_json(F.struct(*map(as_text, dataset.fields)))
 
 
-def decode_payload(payload: Column, fields: Sequence[Field]) -> Column:
-    """The wanted fields as a struct of text, or null if the payload isn't one JSON object.
+def _sole_object(payload: Column, kind: str, field_name: str) -> Column:
+    """The payload as a struct or map that has the named field, or null if it isn't one JSON object.
 
     A bare ``NaN`` is read as null. Spark's parser stops after the first value and would overlook
-    text that follows it, so the payload is read as the first of exactly two array elements.
+    text that follows it. So the payload is read as the first of two array elements, and the second
+    must be the one put there: an object with the payload's own hash, which no payload can hold.
     """
     without_nan = F.when(
         payload.contains("NaN"), F.regexp_replace(payload, _UP_TO_BARE_NAN, "$1null")
     ).otherwise(payload)
-    pair = F.from_json(
-        F.concat(F.lit("["), without_nan, F.lit(",null]")),
-        f"array<struct<{text_ddl(fields)}>>",
-        _STRICT_JSON,
-    )
+    seal = F.xxhash64(payload).cast("string")
+    wrapped = F.concat(F.lit("["), without_nan, F.lit(f',{{"{field_name}":"'), seal, F.lit('"}]'))
 
-    def sole_object(values: Column) -> Column:
-        return F.when((F.size(values) == 2) & F.get(values, 1).isNull(), F.get(values, 0))
+    def unwrapped(values: Column) -> Column:
+        is_sealed = (F.size(values) == 2) & (F.get(values, 1)[field_name] == seal)
+        return F.when(is_sealed, F.get(values, 0))
 
     # Passing the pair through a lambda parses it once, however often it is looked at.
-    return F.get(F.transform(F.array(pair), sole_object), 0)
+    pair = F.from_json(wrapped, f"array<{kind}>", _STRICT_JSON)
+    return F.get(F.transform(F.array(pair), unwrapped), 0)
+
+
+def decode_payload(payload: Column, fields: Sequence[Field]) -> Column:
+    """The wanted fields as a struct of text, or null if the payload isn't one JSON object."""
+    return _sole_object(payload, f"struct<{text_ddl(fields)}>", fields[0].name)
+
+
+def payload_entries(payload: Column) -> Column:
+    """Every top-level ``key`` and its ``value`` as text, in order and with repeats, or else null."""
+    return F.map_entries(_sole_object(payload, "map<string, string>", "seal"))

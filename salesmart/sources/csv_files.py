@@ -6,8 +6,10 @@ and doubled quotes, and a backslash is an ordinary character.
 
 from __future__ import annotations
 
+import csv
 import logging
-from collections.abc import Collection, Mapping
+from collections import defaultdict
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Protocol
 
@@ -15,10 +17,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from salesmart.datasets import Dataset, text_ddl
+from salesmart.datasets import Dataset
 from salesmart.functions.parsing import evaluated_once
 from salesmart.operators.constraints import REASON
+from salesmart.operators.sets import union_all
 from salesmart.sources import files
+from salesmart.sources.csv_lines import FIELD, RECORD_DDL, records_of_blocks
 
 log = logging.getLogger(__name__)
 
@@ -40,17 +44,16 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
+_MAX_HEADER_CHARS = 65_536
 
 # Spark reads "" as null unless some other text is declared to mean null. Unicode reserves this
 # code point for such internal use.
 _UNUSED_TEXT = chr(0xFDD0)
 
 
-def is_csv_record(text: Column, field_count: int | None = None) -> Column:
-    """Whether the text is one well-formed record, with so many fields if a count is given."""
-    repeats = "*+" if field_count is None else f"{{{field_count - 1}}}"
-    return text.rlike(rf"\A{_FIELD}(?:,{_FIELD}){repeats}\z")
+def is_csv_record(text: Column, field_count: int) -> Column:
+    """Whether the text is one well-formed record with so many fields."""
+    return text.rlike(rf"\A{FIELD}(?:,{FIELD}){{{field_count - 1}}}\z")
 
 
 class Delivery(Protocol):
@@ -64,15 +67,45 @@ class Delivery(Protocol):
         """
 
 
-def _file_columns(spark: SparkSession, path: str, dataset: Dataset) -> list[str]:
-    """The files' columns by their first header, or the declared ones if it lacks any."""
-    header = spark.read.options(header=True, multiLine=True, **_DIALECT).csv(path).columns
-    names = (name.removeprefix("\N{BYTE ORDER MARK}") for name in header)
-    columns = [MISSPELLINGS.get(name, name) for name in names]
+def _with_fields(records: DataFrame, columns: Sequence[str], dataset: Dataset) -> DataFrame:
+    """Check and split records whose fields are in this order: the one rule for all deliveries."""
+    text = F.col("record_text")
+    fields = F.from_csv(text, ", ".join(f"_{at} string" for at in range(len(columns))), _DIALECT)
+    return (
+        records.withColumn("fields", evaluated_once(fields))
+        .withColumn(REASON, F.when(~is_csv_record(text, len(columns)), MALFORMED))
+        .selectExpr(
+            *(f"fields._{columns.index(name)} AS {name}" for name in dataset.columns),
+            "file_name",
+            "arrival",
+            "record_text",
+            REASON,
+        )
+    )
+
+
+def _file_columns(header: str, dataset: Dataset) -> tuple[str, ...]:
+    """A file's columns by its header, or the declared ones if that lacks any."""
+    (names,) = csv.reader([header.removeprefix("\N{BYTE ORDER MARK}").replace("\r", "")])
+    columns = tuple(MISSPELLINGS.get(name, name) for name in names)
     if set(dataset.columns) <= set(columns):
         return columns
-    log.warning("Unexpected header %s in %s; taking its fields by position", header, path)
-    return dataset.columns
+    log.warning("Unexpected header %.200r for %s; taking fields by position", header, dataset.name)
+    return tuple(dataset.columns)
+
+
+def _records_in(lines: DataFrame, with_line_breaks: list[str]) -> DataFrame:
+    """The records of all files. The lines of the named ones are first brought together in order."""
+    is_gathered = F.col("file_name").isin(with_line_breaks)
+    gathered = (
+        lines.where(is_gathered)
+        .repartition("file_name")
+        .sortWithinPartitions("file_name", "block_start", "line_no")
+        .withColumn("block_start", F.lit(0).cast("long"))
+    )
+    parts = [lines.where(~is_gathered), gathered] if with_line_breaks else [lines]
+    records = union_all(part.drop("line_no").mapInArrow(records_of_blocks, RECORD_DDL) for part in parts)
+    return records.withColumn("arrival", F.struct("file_name", "block_start", "record_no"))
 
 
 def read_csv_records(
@@ -80,32 +113,38 @@ def read_csv_records(
 ) -> DataFrame:
     """The records of a headed file, or of a folder of them, as ``Delivery.records`` gives them.
 
+    Each file is read by its own header. Every line after that is in exactly one record, accepted or
+    rejected. A first pass finds the files in which a quote is open at some line's end. Each of
+    those goes to one task, so deliver such datasets in many files; the others are split freely.
+
     Args:
-        splittable: A promise that no field holds a line break, which lets many tasks share a large
-            file. Without it a task must read whole files, so deliver a large dataset in many.
+        splittable: A promise that no field holds a line break, so that even a stray quote doesn't
+            bring a large file into one task.
 
     Raises:
         FileNotFoundError: If the path doesn't exist.
     """
     files.require(spark, path, f"CSV input for {dataset.name}")
-    columns = [*_file_columns(spark, path, dataset), "_malformed"]
-    raw = (
-        spark.read.schema(StructType([StructField(name, StringType()) for name in columns]))
-        .options(header=True, multiLine=not splittable, **_DIALECT)
-        .options(columnNameOfCorruptRecord="_malformed", columnPruning=False)
-        .csv(path)
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+        F.monotonically_increasing_id().alias("line_no"),
+        F.col("value").alias("line"),
     )
-    # Spark refuses to read the corrupt-record column alone, as a count would, so a field joins in.
-    malformed = F.concat("_malformed", F.coalesce(dataset.columns[0], F.lit(""))).isNotNull()
-    rewritten = F.to_csv(F.struct(*dataset.columns), _DIALECT)
-    file_name = F.col("_metadata.file_path")
-    number = F.monotonically_increasing_id().alias("number")
-    return raw.select(
-        *dataset.columns,
-        file_name.alias("file_name"),
-        F.struct(file_name, "_metadata.file_block_start", number).alias("arrival"),
-        F.coalesce("_malformed", rewritten).alias("record_text"),
-        F.when(malformed, MALFORMED).alias(REASON),
+    quotes = F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"')))
+    first_line = F.min_by(F.left("line", F.lit(_MAX_HEADER_CHARS)), F.struct("block_start", "line_no"))
+    surveyed = lines.groupBy("file_name").agg(first_line, F.max(quotes % 2)).collect()
+    records = _records_in(lines, [name for name, _, is_open in surveyed if is_open and not splittable])
+
+    layouts = {header: _file_columns(header, dataset) for header in {row[1] for row in surveyed}}
+    files_by_layout = defaultdict(list)
+    for name, header, _ in surveyed:
+        files_by_layout[layouts[header]].append(name)
+    if len(files_by_layout) <= 1:
+        return _with_fields(records, next(iter(files_by_layout), dataset.columns), dataset)
+    return union_all(
+        _with_fields(records.where(F.col("file_name").isin(names)), columns, dataset)
+        for columns, names in files_by_layout.items()
     )
 
 
@@ -149,16 +188,8 @@ class TableDelivery:
         return table.where(F.col("dataset") == dataset.name)
 
     def records(self, dataset: Dataset) -> DataFrame:
-        text = F.col("record_text")
-        well_formed = is_csv_record(text, len(dataset.fields))
-        fields = F.from_csv(text, text_ddl(dataset.fields), _DIALECT)
-        return (
-            self.lines(dataset)
-            .where("NOT is_header")
-            .withColumn("fields", evaluated_once(fields))
-            .withColumn(REASON, F.when(~well_formed, MALFORMED))
-            .selectExpr("fields.*", "file_name", "record_id AS arrival", "record_text", REASON)
-        )
+        records = self.lines(dataset).where("NOT is_header").withColumn("arrival", F.col("record_id"))
+        return _with_fields(records, dataset.columns, dataset)
 
 
 def export_csv(rows: DataFrame, path: str, mode: str = "overwrite") -> None:

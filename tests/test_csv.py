@@ -4,6 +4,8 @@ import random
 from datetime import datetime
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from salesmart.datasets import CUSTOMERS, ORDERS, PRODUCTS, REVIEWS, SELLERS, TRANSLATION
 from salesmart.operators.constraints import accepted, rejected
@@ -11,6 +13,7 @@ from salesmart.plans import bronze
 from salesmart.session import small_frame
 from salesmart.sources import csv_files
 from salesmart.sources.csv_files import FolderDelivery
+from salesmart.sources.csv_lines import join_lines
 from tests.support import assert_rows, folder_delivery, settings, table_delivery
 
 DELIVERIES = pytest.mark.parametrize("deliver", [folder_delivery, table_delivery])
@@ -46,10 +49,43 @@ def test_records_with_a_wrong_field_count_are_kept_as_rejects(spark, tmp_path, w
     assert accepted(delivery.records(TRANSLATION)).count() == 2
 
 
-def test_stray_quotes_are_malformed(spark, tmp_path):
-    faulty = ['"open,b', '"a"x,b', 'a"b,c', "a\nb,c", ""]
-    records = table_delivery(spark, tmp_path, {TRANSLATION: faulty}).records(TRANSLATION)
+@DELIVERIES
+def test_stray_quotes_are_malformed(spark, tmp_path, deliver):
+    faulty = ['"open,b', '"a"x,b', 'a"b,c', "", 'a,"x"y', "a\rb,c"]
+    records = deliver(spark, tmp_path, {TRANSLATION: [*faulty, '"two\nlines",b']}).records(TRANSLATION)
     assert_rows(rejected(records).select("record_text"), [(text,) for text in faulty])
+    assert_rows(accepted(records).select(TRANSLATION.columns), [("two\nlines", "b")])
+
+
+def test_a_record_with_a_bare_line_break_is_malformed(spark, tmp_path):
+    records = table_delivery(spark, tmp_path, {TRANSLATION: ["a\nb,c"]}).records(TRANSLATION)
+    assert rejected(records).count() == 1
+
+
+@DELIVERIES
+@pytest.mark.parametrize("broken", ['s,1,town,"AA', 's,1,"town,AA'])
+@pytest.mark.parametrize("last", ["end,1,town,AA", 'end,1,"old\n\ntown",AA'])
+def test_an_unclosed_quote_costs_only_its_own_record(spark, tmp_path, deliver, broken, last):
+    good = [f"{number},1,town,AA" for number in range(1000)] + [last]
+    records = deliver(spark, tmp_path, {SELLERS: [broken, *good]}).records(SELLERS)
+    found = records.orderBy("arrival").select("record_text", "reject_reason").collect()
+    assert found == [(broken, "malformed_csv"), *((text, None) for text in good)]
+
+
+@given(st.lists(st.text('a,"', max_size=5), max_size=8))
+def test_every_line_is_in_exactly_one_record(lines):
+    assert "\n".join(join_lines(lines)) == "\n".join(lines)
+
+
+def test_each_file_is_read_by_its_own_header(spark, tmp_path):
+    (folder := tmp_path / "sellers").mkdir()
+    (folder / "a.csv").write_text(f"{','.join(SELLERS.columns)}\ns1,01,town,AA\n")
+    (folder / "b.csv").write_text(f"{','.join(SELLERS.columns[::-1])},x\nBB,city,02,s2,\nBB,a,b,c\n")
+    (folder / "empty.csv").touch()
+    records = FolderDelivery(spark, str(tmp_path)).records(SELLERS)
+    expected = [("s1", "01", "town", "AA"), ("s2", "02", "city", "BB")]
+    assert_rows(bronze.typed_rows(records, SELLERS), expected)
+    assert_rows(rejected(records).select("record_text"), [("BB,a,b,c",)])
 
 
 @DELIVERIES

@@ -106,6 +106,7 @@ def test_money_sums_keep_odd_amounts(spark, amounts):
 def test_only_one_whole_json_object_is_a_payload(spark):
     broken = [None, "", "[]", "null", '"text"', "timed out", '{"order_id": "a"', "{'a': 'b'}"]
     broken += ['[{"order_id": "a"}]', '{"order_id": "a"} x', "{} {}", "{},{}", "{}]", "{},null"]
+    broken += ['{"order_id":"a"},null] junk', '{},{"order_id":"0"}] junk']
     decoded = decode_payload(F.col("x"), PAYMENTS.fields).isNotNull()
     expected = dict.fromkeys(broken, False) | {"{}": True, ' {"other": [1, {"a": NaN}]}\n': True}
     assert applied(spark, "string", decoded, expected) == expected
