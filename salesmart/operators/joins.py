@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from functools import reduce
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +23,7 @@ from salesmart.session import shuffle_partitions
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 20
 SALTS_PER_PARTITION = 8
+FILTER_WORDS = 1 << 22
 
 Salts = Mapping[int, int]
 """Into how many parts the rows of each hot key are split, by the key's hash."""
@@ -29,7 +31,7 @@ Salts = Mapping[int, int]
 _sampled_frames: WeakKeyDictionary[DataFrame, dict[tuple, Salts]] = WeakKeyDictionary()
 
 
-def _fits_broadcast(frame: DataFrame) -> bool:
+def fits_broadcast(frame: DataFrame) -> bool:
     """Whether Spark estimates the frame to be within the session's broadcast threshold."""
     limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
@@ -46,7 +48,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Salts:
     """
     known = _sampled_frames.setdefault(rows, {})
     if tuple(keys) not in known:
-        known[tuple(keys)] = {} if _fits_broadcast(rows) else _sample_hot_keys(rows, keys)
+        known[tuple(keys)] = {} if fits_broadcast(rows) else _sample_hot_keys(rows, keys)
     return known[tuple(keys)]
 
 
@@ -132,7 +134,7 @@ def balanced_join(
     if how not in ("inner", "left") or (how == "left" and right_like is not None):
         raise ValueError("Only inner joins, and the left side of left joins, can be balanced")
     keys = list(keys)
-    if _fits_broadcast(right) or (how == "inner" and _fits_broadcast(left)):
+    if fits_broadcast(right) or (how == "inner" and fits_broadcast(left)):
         return left.join(right, keys, how)
     hot_left = {} if left_like is None else hot_keys(left_like, keys)
     hot_right = {} if right_like is None else hot_keys(right_like, keys)
@@ -181,12 +183,27 @@ def matching(rows: DataFrame, others: DataFrame, *keys: str) -> DataFrame:
 
 
 def narrowed(table: DataFrame, batch: DataFrame, *keys: str) -> DataFrame:
-    """At least those rows of a stored table that a batch can match.
+    """At least those rows of a stored table that a batch can match, and few others.
 
     A left join can't broadcast its left side, so it would shuffle a large table for the smallest
-    batch. Filtered first by the keys of a batch that fits a broadcast, the table is only scanned.
+    batch. Here the table is only scanned, through a Bloom filter of the batch's keys. Each key sets
+    three bits in one of ``FILTER_WORDS`` words, and just the words in use are broadcast. So the
+    broadcast is small for a small batch and bounded for any; ten million keys still stop over 99%
+    of the other rows.
     """
-    wanted = batch.select(*keys)
-    if _fits_broadcast(table) or not _fits_broadcast(wanted):
+    if fits_broadcast(table):
         return table
-    return table.join(wanted, list(keys), "left_semi")
+    key_hash = _key_hash(keys)
+    word = F.pmod(key_hash, F.lit(FILTER_WORDS))
+    places = (F.shiftrightunsigned(key_hash, shift).bitwiseAND(63) for shift in (46, 52, 58))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), at.cast("int")) for at in places)
+    own_bits = reduce(lambda some, more: some.bitwiseOR(more), bits)
+    word_no, set_bits = (unused_name(name, table) for name in ("_word_no", "_set_bits"))
+    words = batch.groupBy(word.alias(word_no)).agg(F.bit_or(own_bits).alias(set_bits))
+    may_match = (word == F.col(word_no)) & (F.col(set_bits).bitwiseOR(own_bits) == F.col(set_bits))
+    return table.join(F.broadcast(words), may_match, "left_semi")
+
+
+def matching_batch(table: DataFrame, batch: DataFrame, *keys: str) -> DataFrame:
+    """Exactly the rows of a stored table whose keys occur in a batch, shuffling few others."""
+    return matching(narrowed(table, batch, *keys), batch, *keys)

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from salesmart.datasets import ORDER_CHILDREN, ORDERS
-from salesmart.operators.joins import matching, narrowed
+from salesmart.operators.joins import matching_batch, narrowed
 from salesmart.operators.sets import union_all
 from salesmart.plans.gold import fact_order_items
 from salesmart.plans.refresh import PLACEHOLDER_IDS, refresh_warehouse
@@ -43,7 +43,7 @@ class FactConsumer(BronzeConsumer):
         super().write_batch(batch, batch_id)
         warehouse, load = self.warehouse, self.load_name(batch_id)
         arrived = union_all(warehouse.read(BRONZE[dataset], load) for dataset in self.datasets)
-        orders = matching(warehouse.bronze(ORDERS), arrived, "order_id")
+        orders = matching_batch(warehouse.bronze(ORDERS), arrived, "order_id")
         tables = {ORDERS: warehouse.stored(TOUCHED_ORDERS, orders, load)}
         for child in ORDER_CHILDREN:
             tables[child] = narrowed(warehouse.bronze(child), tables[ORDERS], "order_id")

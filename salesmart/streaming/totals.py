@@ -13,7 +13,7 @@ from salesmart.datasets import CUSTOMERS, ORDERS, PAYMENTS, PURCHASE_TIME
 from salesmart.functions.dates import interval_start
 from salesmart.functions.measures import money_sum
 from salesmart.ml.rfm import PERSON, features_from_totals
-from salesmart.operators.joins import flag_matches, lookup, matching, narrowed
+from salesmart.operators.joins import flag_matches, lookup, matching_batch, narrowed
 from salesmart.operators.sets import stack, union_all
 from salesmart.plans.sales import delivered_orders, delivered_sales
 from salesmart.session import cached
@@ -26,6 +26,9 @@ HOURLY_ORDERS = Table(
     "hourly_orders",
     "hour_start timestamp_ntz, row_count bigint, order_count bigint, delivered_orders bigint",
 )
+HOURLY_LEDGER = Table(
+    "hourly_orders_ledger", "hour_start timestamp_ntz, order_id string, is_delivered boolean"
+)
 
 DAILY_REVENUE = Table("daily_revenue", "date date, sale_count bigint, revenue double")
 
@@ -42,8 +45,6 @@ PEOPLE_ORDERS = Table(
     f"{PERSON} string, order_id string, last_purchase timestamp_ntz, monetary double",
 )
 
-COPY_SPREAD = 64
-
 
 def _merge_totals(
     warehouse: Warehouse, table: Table, changes: DataFrame, load: str, *merged: Column
@@ -56,7 +57,7 @@ def _merge_totals(
     changes = warehouse.stored(Table(f"{table.name}_changes", table.ddl), changes, load)
     earlier = warehouse.read_with_load(table).where(F.col(LOAD) != load)
     previous = (
-        matching(earlier, changes, key)
+        matching_batch(earlier, changes, key)
         .groupBy(key)
         .agg(*(F.max_by(name, LOAD).alias(name) for name in table.columns[1:]))
     )
@@ -66,38 +67,36 @@ def _merge_totals(
 class HourlyOrdersConsumer(Consumer):
     """Counts order rows, distinct orders and distinct delivered orders per purchase hour.
 
-    Spark's state store remembers which orders an hour has seen.
+    A ledger with one row per hour and order, and another when it is first seen delivered, tells a
+    batch which of its orders have been counted.
     """
 
     name = "hourly_orders"
-    batch_table = HOURLY_ORDERS
+    batch_table = HOURLY_LEDGER
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        rows = stream.where(F.isnotnull(PURCHASE_TIME)).withColumn(
-            "hour_start", interval_start(PURCHASE_TIME, 3600)
-        )
-        kinds = "if(order_status = 'delivered', array('order', 'delivered'), array('order'))"
-        # Deduplication has no partial step, so a first one by source task spreads heavy repeats.
-        first_sightings = (
-            rows.selectExpr("hour_start", "order_id", f"explode({kinds}) AS kind")
-            .withColumn("spread", F.spark_partition_id() % COPY_SPREAD)
-            .dropDuplicates()
-            .drop("spread")
-            .dropDuplicates()
-        )
-        return (
-            rows.selectExpr("hour_start", "'row' AS kind")
-            .unionByName(first_sightings.drop("order_id"))
-            .groupBy("hour_start")
-            .agg(
-                F.expr("count_if(kind = 'row') AS row_count"),
-                F.expr("count_if(kind = 'order') AS order_count"),
-                F.expr("count_if(kind = 'delivered') AS delivered_orders"),
-            )
+        return stream.where(F.isnotnull(PURCHASE_TIME)).select(
+            interval_start(PURCHASE_TIME, 3600).alias("hour_start"),
+            "order_id",
+            F.expr("order_status <=> 'delivered' AS is_delivered"),
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.warehouse.append(HOURLY_ORDERS, batch, self.load_name(batch_id))
+        warehouse, load, keys = self.warehouse, self.load_name(batch_id), ("hour_start", "order_id")
+        arrived = batch.groupBy(*keys).agg(
+            F.count("*").alias("row_count"), F.max("is_delivered").alias("is_delivered")
+        )
+        counted = narrowed(warehouse.read_except(HOURLY_LEDGER, load), batch, *keys)
+        earlier = counted.groupBy(*keys).agg(F.max("is_delivered").alias("was_delivered"))
+        gains = {
+            "order_count": F.expr("bigint(was_delivered IS NULL)"),
+            "delivered_orders": F.expr("bigint(is_delivered AND was_delivered IS NOT TRUE)"),
+        }
+        sums = [F.sum(name).alias(name) for name in HOURLY_ORDERS.columns[1:]]
+        with cached(arrived.join(earlier, list(keys), "left").withColumns(gains)) as orders:
+            warehouse.append(HOURLY_LEDGER, orders.where("order_count + delivered_orders > 0"), load)
+            changes = orders.groupBy("hour_start").agg(*sums)
+            _merge_totals(warehouse, HOURLY_ORDERS, changes, load, *sums)
 
     def current(self) -> DataFrame:
         return self.warehouse.read_latest(HOURLY_ORDERS, "hour_start")
@@ -125,7 +124,7 @@ class DailyRevenueConsumer(Consumer):
             F.count("*").alias("row_count"), money_sum("payment_value").alias("paid")
         )
         new = warehouse.stored(ORDER_LEDGER, arrivals, load)
-        old = matching(warehouse.read_except(ORDER_LEDGER, load), new, "order_id")
+        old = matching_batch(warehouse.read_except(ORDER_LEDGER, load), new, "order_id")
         _merge_totals(
             warehouse,
             DAILY_REVENUE,
