@@ -4,12 +4,15 @@ The first valid message of a key whose parents exist is ``stored`` and never cha
 ``duplicate``. A child that comes before its order is tried again at fixed delays, and is ``dead``
 if the order is still missing at the last attempt. Delays run on the log's own clock, so a retry is
 a comparison of two log times and the outcomes don't depend on batch sizes, speed or restarts.
+
+Nor do they depend on which partitions are read first: a message waits until the log is complete up
+to it, by the rules in ``clocks``. One that comes after the log was taken to be complete is still
+decided, against what is stored by then, and is listed in ``late_messages``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,10 +23,12 @@ from salesmart.operators.constraints import REASON, first_reason, flag_orphans,
 from salesmart.operators.joins import lookup, narrowed
 from salesmart.operators.sets import union_all
 from salesmart.session import cached, checkpointed, in_parallel
+from salesmart.sources import files
 from salesmart.sources.history import Reader
 from salesmart.sources.messages import MESSAGE_DDL
 from salesmart.sources.warehouse import Warehouse
-from salesmart.streaming.consumer import TopicConsumer
+from salesmart.streaming.clocks import Clocks, LogOrder, Place, partition_spans
+from salesmart.streaming.consumer import END_SUFFIX, TopicConsumer, progress_folder
 from salesmart.streaming.decoding import check_messages, parse_messages
 from salesmart.tables import CONSTRAINED, Table
 
@@ -45,12 +50,16 @@ DEAD_LETTERS = Table(
     sparse=True,
 )
 INVALID_MESSAGES = Table("invalid_messages", f"{MESSAGE_DDL}, {REASON} string", sparse=True)
+LATE_MESSAGES = Table(
+    "late_messages",
+    "message_id bigint, topic string, partition_no int, logged_at timestamp_ntz",
+    sparse=True,
+)
 
 # Each load holds all messages that were still undecided when its batch ended.
 WAITING_MESSAGES = Table("waiting_messages", MESSAGE_DDL, sparse=True)
 
 _PAUSE = f"INTERVAL {RETRY_SECONDS} SECONDS"
-_END_SUFFIX = "-end"
 
 
 class ConstrainedConsumer(TopicConsumer):
@@ -58,28 +67,47 @@ class ConstrainedConsumer(TopicConsumer):
 
     Args:
         master_data: Where customers, products and sellers are; the constrained store by default.
-        lateness: How far out of log order messages may arrive, as they do across Kafka partitions.
-            A message is held back until the log's clock has passed it by this much.
+        order: What is known about the log's partitions and the order of its messages.
     """
 
     store = "constrained"
-    batch_table = OUTCOMES
+    batch_table = WAITING_MESSAGES
 
     def __init__(
         self,
         warehouse: Warehouse,
         master_data: Reader | None = None,
         datasets: Sequence[Dataset] = ORDER_DATASETS,
-        lateness: timedelta = timedelta(0),
+        order: LogOrder = LogOrder(),
     ) -> None:
         super().__init__(warehouse, datasets)
         self.master_data = master_data or warehouse.constrained
-        self.lateness = lateness
+        self.order = order
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        load, before = self.load_name(batch_id), self._clocks_after(batch_id - 1)
+        spans = partition_spans(batch)
+        read = {partition: last for partition, (_, last) in spans.items()}
+        clocks = before.after(read, [dataset.topic for dataset in self.datasets], self.order)
+        files.write_json(self.warehouse.spark, self._clocks_path(batch_id), clocks.as_document())
+        if before.horizon and any(first <= before.horizon for first, _ in spans.values()):
+            self.warehouse.append(LATE_MESSAGES, batch.where(~_is_beyond(before.horizon)), load)
         waiting = self._waiting_after(self.load_name(batch_id - 1))
         messages = batch if waiting is None else batch.unionByName(waiting)
-        self._settle(messages, self.load_name(batch_id), stream_ended=False)
+        if clocks.horizon:
+            self._settle(messages, load, clocks.horizon)
+        else:
+            self.warehouse.append(WAITING_MESSAGES, messages, load)
+
+    def _clocks_path(self, batch_id: int) -> str:
+        """Only the last batch can be repeated, so two files in turn hold all that is ever needed."""
+        return f"{progress_folder(self.warehouse, self.name)}/clocks-{batch_id % 2}.json"
+
+    def _clocks_after(self, batch_id: int) -> Clocks:
+        spark, path = self.warehouse.spark, self._clocks_path(batch_id)
+        if not files.exists(spark, path):
+            return Clocks()
+        return Clocks.from_document(files.read_json(spark, path))
 
     def end_stream(self) -> None:
         """Let the waiting messages use up their attempts, because no more messages will come.
@@ -88,18 +116,20 @@ class ConstrainedConsumer(TopicConsumer):
         """
         last = max(self.own_loads(WAITING_MESSAGES), default=None)
         if last and (waiting := self._waiting_after(last)) is not None:
-            self._settle(waiting, last + _END_SUFFIX, stream_ended=True)
+            self._settle(waiting, last + END_SUFFIX, horizon=None)
 
     def _waiting_after(self, load: str) -> DataFrame | None:
         """The messages that a load left undecided, if there still are any."""
         if not self.warehouse.exists(WAITING_MESSAGES, load):
             return None
-        if self.warehouse.exists(WAITING_MESSAGES, load + _END_SUFFIX):
+        if self.warehouse.exists(WAITING_MESSAGES, load + END_SUFFIX):
             return None
         waiting = self.warehouse.read(WAITING_MESSAGES, load)
         return None if waiting.isEmpty() else waiting
 
-    def _settle(self, messages: DataFrame, load: str, stream_ended: bool) -> None:
+    def _settle(self, messages: DataFrame, load: str, horizon: Place | None) -> None:
+        """Decide the messages up to the horizon, or all of them if there is none."""
+
         def check(dataset: Dataset) -> DataFrame:
             parsed = parse_messages(messages, [dataset])
             return checkpointed(check_messages(parsed, dataset).drop("null_fields"))
@@ -111,30 +141,29 @@ class ConstrainedConsumer(TopicConsumer):
 
         spark = self.warehouse.spark
         with cached(messages):
-            clocks = dict(messages.groupBy("topic").agg(F.max("logged_at")).collect())
-            present = [dataset for dataset in self.datasets if dataset.topic in clocks]
+            topics = {topic for (topic,) in messages.select("topic").distinct().collect()}
+            present = [dataset for dataset in self.datasets if dataset.topic in topics]
             checked = dict(zip(present, in_parallel(spark, check, present), strict=True))
         if not present:
             return
-        horizon = None if stream_ended else max(clocks.values()) - self.lateness
         orders = [insert(ORDERS)] if ORDERS in present else []
         children = in_parallel(spark, insert, [child for child in present if child is not ORDERS])
         self._record(union_all([*orders, *children]), load)
 
     def _decide(
-        self, messages: DataFrame, dataset: Dataset, load: str, horizon: datetime | None
+        self, messages: DataFrame, dataset: Dataset, load: str, horizon: Place | None
     ) -> DataFrame:
         """One topic's checked messages with their outcomes.
 
         Args:
-            horizon: The log time up to which all messages have come, or None if all have.
+            horizon: The place up to which all messages have come, or None if all have.
         """
         rows = self._with_parents(messages, dataset)
-        known_until = time_literal(horizon)
+        known_until = time_literal(horizon and horizon[0])
         may_find_order = F.isnull("attempts") & (_time_of_attempt(MAX_ATTEMPTS) >= known_until)
         outcome = (
             F.when(F.isnotnull(REASON), INVALID)
-            .when(F.col("logged_at") > known_until, WAITING)
+            .when(_is_beyond(horizon) if horizon else F.lit(False), WAITING)
             .when(F.expr(f"holder = {_claim(is_new=True)}"), STORED)
             .when(F.expr(f"holder < {_claim(is_new=True)}"), DUPLICATE)
             .when(may_find_order, WAITING)
@@ -206,6 +235,12 @@ class ConstrainedConsumer(TopicConsumer):
         self.warehouse.append(WAITING_MESSAGES, _with_outcome(decided, WAITING), load)
 
 
+def _is_beyond(horizon: Place) -> Column:
+    time, message_id = time_literal(horizon[0]), F.lit(horizon[1]).cast("long")
+    place = F.struct(time.alias("logged_at"), message_id.alias("message_id"))
+    return F.struct("logged_at", "message_id") > place
+
+
 def _claim(is_new: bool) -> str:
     """A row's claim to its key. The least one wins: stored rows first, then by arrival."""
     return f"struct({is_new} AS is_new, logged_at, message_id)"

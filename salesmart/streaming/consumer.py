@@ -7,6 +7,7 @@ without that load, so a repeat has the same effect as the first attempt would ha
 
 from __future__ import annotations
 
+import re
 import signal
 import threading
 import time
@@ -25,7 +26,27 @@ from salesmart.tables import Table
 
 FLUSH_SECONDS = 10
 
+# A load with this after a batch's name holds what was settled when the stream ended after it.
+END_SUFFIX = "-end"
+
 _POLL_SECONDS = 0.2
+_BATCH_LOAD = re.compile(rf"(?P<consumer>.+)-(?P<batch>[0-9]{{12}})(?P<end>{END_SUFFIX})?")
+
+
+def progress_folder(warehouse: Warehouse, consumer: str) -> str:
+    return f"{warehouse.root}/progress/{consumer}"
+
+
+def repeatable_loads(warehouse: Warehouse, loads: Sequence[str]) -> set[str]:
+    """Those of the loads that their consumer may write again, as they aren't recorded as done."""
+
+    def last_done(consumer: str) -> int:
+        commits = files.names_in(warehouse.spark, f"{progress_folder(warehouse, consumer)}/commits")
+        return max((int(name) for name in commits if name.isdigit()), default=-1)
+
+    batches = [match for load in loads if (match := _BATCH_LOAD.fullmatch(load))]
+    done = {consumer: last_done(consumer) for consumer in {match["consumer"] for match in batches}}
+    return {m[0] for m in batches if int(m["batch"]) + bool(m["end"]) > done[m["consumer"]]}
 
 
 class Consumer(ABC):
@@ -80,7 +101,7 @@ class Consumer(ABC):
         return [load for load in self.warehouse.loads(table) if load.startswith(f"{self.name}-")]
 
     def _progress_folder(self) -> str:
-        folder = f"{self.warehouse.root}/progress/{self.name}"
+        folder = progress_folder(self.warehouse, self.name)
         has_begun = files.exists(self.warehouse.spark, f"{folder}/offsets")
         if not has_begun and self.own_loads(self.batch_table):
             raise FileNotFoundError(
