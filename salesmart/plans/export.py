@@ -1,12 +1,14 @@
 """Sending orders out in purchase order, as messages or as extracts, from a saved mark on.
 
-A run writes its rows under its own number and saves its mark last. One that dies in between has
-left no mark, so the next takes the same number and replaces what was written.
+Rows are written under the number of the next save, and the mark that covers them is saved last. A
+run that dies in between has left no such mark, so the next takes the same number and replaces what
+was written.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import astuple, dataclass, replace
 from datetime import datetime
 
@@ -16,25 +18,36 @@ from pyspark.sql import functions as F
 from salesmart.datasets import ORDER_CHILDREN, ORDER_DATASETS, ORDERS, PURCHASE_TIME, Dataset
 from salesmart.functions.dates import time_literal
 from salesmart.functions.payloads import encode_payload
-from salesmart.operators.joins import lookup, matching
+from salesmart.operators.joins import lookup, matching, narrowed
 from salesmart.operators.ordering import range_sorted, with_position
 from salesmart.operators.sets import row_counts, stack
-from salesmart.session import small_frame
+from salesmart.session import in_parallel, small_frame, stored
 from salesmart.sources.history import Reader
 from salesmart.sources.warehouse import LOAD, Warehouse
 from salesmart.tables import Table
 
 BATCH_SIZE = 100
+SAVES_PER_RUN = 10
+
+Forward = Callable[[DataFrame], None]
 
 TOPICS = {
-    dataset: Table(dataset.topic, "order_id string, child_key string, payload string")
+    dataset: Table(
+        dataset.topic,
+        "order_id string, child_key string, payload string, batch_no bigint",
+        optional=("batch_no",),
+    )
     for dataset in ORDER_DATASETS
 }
-PUBLISHED_ORDERS = Table("published_orders", "order_id string, order_time timestamp_ntz")
+PUBLISHED_ORDERS = Table(
+    "published_orders",
+    "order_id string, order_time timestamp_ntz, batch_no bigint",
+    optional=("batch_no",),
+)
 PUBLISH_MARKS = Table(
     "publish_marks",
     """run_no int, order_count bigint, mark_time timestamp_ntz, mark_order_id string,
-    undated_order_id string""",
+    undated_order_id string, save_no int, batch_count bigint""",
 )
 
 EXTRACTS = {dataset: Table(f"extract_{dataset.stem}", dataset.ddl) for dataset in ORDER_DATASETS}
@@ -43,7 +56,7 @@ EXTRACT_MARKS = Table("extract_marks", "run_no int, mark_time timestamp_ntz")
 
 @dataclass(frozen=True)
 class PublishMark:
-    """How far publishing had come when a run ended.
+    """How far publishing had come when it was last saved.
 
     Attributes:
         order_count: The orders that this run published.
@@ -52,6 +65,8 @@ class PublishMark:
             share a time would lose or repeat some.
         undated_order_id: The greatest id published among orders without a time. These go last but
             have their own mark, so that they don't shut out dated orders that come later.
+        save_no: How many marks have been saved, this one included.
+        batch_count: How many numbered batches have been published.
     """
 
     run_no: int = 0
@@ -59,6 +74,8 @@ class PublishMark:
     mark_time: datetime | None = None
     mark_order_id: str | None = None
     undated_order_id: str | None = None
+    save_no: int = 0
+    batch_count: int = 0
 
 
 @dataclass(frozen=True)
@@ -68,6 +85,10 @@ class ExtractMark:
     run_no: int = 0
     mark_time: datetime | None = None
 
+    @property
+    def save_no(self) -> int:
+        return self.run_no
+
 
 def run_load(run_no: int) -> str:
     return f"run-{run_no:09d}"
@@ -75,21 +96,30 @@ def run_load(run_no: int) -> str:
 
 def save_mark(outbox: Warehouse, table: Table, mark: PublishMark | ExtractMark) -> None:
     row = small_frame(outbox.spark, [astuple(mark)], table.ddl)
-    outbox.append(table, row, run_load(mark.run_no))
+    outbox.append(table, row, run_load(mark.save_no))
 
 
 def _last_mark(outbox: Warehouse, table: Table) -> Row | tuple[()]:
-    return outbox.read(table).orderBy(F.desc("run_no")).first() or ()
+    return outbox.read_with_load(table).orderBy(F.desc(LOAD)).drop(LOAD).first() or ()
 
 
 def _place(time: datetime, order_id: str) -> Column:
     return F.struct(time_literal(time).alias("order_time"), F.lit(order_id).alias("order_id"))
 
 
-def _due_orders(
-    orders: DataFrame, mark: PublishMark, stop_before: tuple[datetime, str] | None
+def due_orders(
+    orders: DataFrame, mark: PublishMark, stop_before: tuple[datetime, str] | None = None
 ) -> DataFrame:
-    """The ids past the mark, each with its ``order_time``: the earliest of its purchase times."""
+    """The ids past the mark, each with its ``order_time``: the earliest of its purchase times.
+
+    The mark reaches the scan, so only rows from there on are grouped. The earlier ones are merely
+    searched for those few ids, in case an order that was published long ago has been sent again.
+    """
+    orders = orders.select("order_id", PURCHASE_TIME)
+    if mark.mark_time is not None:
+        is_earlier = F.col(PURCHASE_TIME) < time_literal(mark.mark_time)
+        recent = orders.where(~is_earlier | F.isnull(PURCHASE_TIME))
+        orders = recent.union(narrowed(orders.where(is_earlier), recent, "order_id"))
     place = F.struct("order_time", "order_id")
     dated_due, undated_due = F.lit(True), F.lit(stop_before is None)
     if mark.mark_time is not None:
@@ -111,7 +141,7 @@ def _advanced(mark: PublishMark, due: DataFrame) -> PublishMark:
         "max(struct(order_time, order_id)) FILTER (WHERE order_time IS NOT NULL)",
         "max(order_id) FILTER (WHERE order_time IS NULL)",
     ).first()
-    mark = replace(mark, run_no=mark.run_no + 1, order_count=count)
+    mark = replace(mark, save_no=mark.save_no + 1, order_count=mark.order_count + count)
     if last_dated is not None:
         mark = replace(mark, mark_time=last_dated.order_time, mark_order_id=last_dated.order_id)
     if last_undated is not None:
@@ -126,14 +156,29 @@ def _messages(rows: DataFrame, dataset: Dataset, due: DataFrame) -> DataFrame:
         "order_id",
         F.expr(f"string({dataset.child_key or 'NULL'})").alias("child_key"),
         encode_payload(dataset).alias("payload"),
+        *(name for name in due.columns if name == "batch_no"),
     )
 
 
+def _start_run(outbox: Warehouse) -> PublishMark:
+    previous = PublishMark(*_last_mark(outbox, PUBLISH_MARKS))
+    return replace(previous, run_no=previous.run_no + 1, order_count=0)
+
+
+def _send(
+    outbox: Warehouse, messages: Mapping[Table, DataFrame], load: str, forward: Forward | None
+) -> None:
+    outbox.append_all(messages, load)
+    if forward:
+        for table in messages:
+            forward(outbox.read(table, load).withColumn("topic", F.lit(table.name)))
+
+
 def publish_events(
     outbox: Warehouse,
     read: Reader,
     stop_before: tuple[datetime, str] | None = None,
-    forward: Callable[[DataFrame], None] | None = None,
+    forward: Forward | None = None,
 ) -> PublishMark:
     """Publish the orders past the saved mark, each with all its rows and children, on four topics.
 
@@ -141,41 +186,93 @@ def publish_events(
         stop_before: End the run before this order time and id, leaving the rest to later runs.
         forward: Also hands each topic's new messages on, orders first, for instance to Kafka.
     """
-    previous = PublishMark(*_last_mark(outbox, PUBLISH_MARKS))
-    load = run_load(previous.run_no + 1)
-    due = outbox.stored(PUBLISHED_ORDERS, _due_orders(read(ORDERS), previous, stop_before), load)
-    mark = _advanced(previous, due)
+    mark = _start_run(outbox)
+    load = run_load(mark.save_no + 1)
+    due = outbox.stored(PUBLISHED_ORDERS, due_orders(read(ORDERS), mark, stop_before), load)
+    mark = _advanced(mark, due)
     if mark.order_count:
         messages = {TOPICS[dataset]: _messages(read(dataset), dataset, due) for dataset in TOPICS}
-        outbox.append_all(messages, load)
-        if forward:
-            for table in messages:
-                forward(outbox.read(table, load).withColumn("topic", F.lit(table.name)))
+        _send(outbox, messages, load, forward)
     save_mark(outbox, PUBLISH_MARKS, mark)
     return mark
 
 
+def publish_in_batches(
+    outbox: Warehouse,
+    read: Reader,
+    batch_size: int = BATCH_SIZE,
+    saves: int = SAVES_PER_RUN,
+    forward: Forward | None = None,
+) -> Iterator[PublishMark]:
+    """Publish as ``publish_events`` does, in numbered batches, yielding each mark once it is saved.
+
+    The source is read and sorted once, into the shared folder. Each step then takes its own range
+    of batches from there, so a failure repeats only the step that it interrupted.
+
+    Args:
+        batch_size: The orders in a batch; only a run's last may have fewer.
+        saves: Into at most how many steps the backlog is divided.
+    """
+    mark = _start_run(outbox)
+    in_order = [F.asc_nulls_last("order_time"), "order_id"]
+    numbered = with_position(due_orders(read(ORDERS), mark), in_order, "batch_no")
+    batch_no = F.expr(f"batch_no div {batch_size} + {mark.batch_count}")
+    due = stored(numbered.withColumn("batch_no", batch_no), "due-orders")
+    batches = range(mark.batch_count, mark.batch_count + math.ceil(due.count() / batch_size))
+    if not batches:
+        return
+
+    def staged(dataset: Dataset) -> tuple[Table, DataFrame]:
+        return TOPICS[dataset], stored(_messages(read(dataset), dataset, due), dataset.topic)
+
+    backlog = dict(in_parallel(outbox.spark, staged, TOPICS))
+    step = math.ceil(len(batches) / saves)
+    for first in batches[::step]:
+        end, load = min(first + step, batches.stop), run_load(mark.save_no + 1)
+        in_step = F.col("batch_no").between(first, end - 1)
+        orders = outbox.stored(PUBLISHED_ORDERS, due.where(in_step), load)
+        _send(outbox, {table: rows.where(in_step) for table, rows in backlog.items()}, load, forward)
+        mark = replace(_advanced(mark, orders), batch_count=end)
+        save_mark(outbox, PUBLISH_MARKS, mark)
+        yield mark
+
+
+def _topic_rows(outbox: Warehouse) -> DataFrame:
+    return stack({table.name: outbox.read_with_load(table) for table in TOPICS.values()}, "topic")
+
+
 def published_messages(outbox: Warehouse) -> DataFrame:
     """All messages on the four topics."""
-    return stack({table.name: outbox.read(table) for table in TOPICS.values()}, "topic")
+    return _topic_rows(outbox).drop("batch_no", LOAD)
 
 
 def publish_report(outbox: Warehouse) -> DataFrame:
     """For each run and topic, the messages and orders written and the mark that the run left."""
-    messages = {table.name: outbox.read_with_load(table) for table in TOPICS.values()}
-    written = (
-        stack(messages, "topic")
-        .groupBy(LOAD, "topic")
-        .agg(F.count("*").alias("message_count"), _order_count())
-    )
-    runs = outbox.read_with_load(PUBLISH_MARKS).select(
-        LOAD, "run_no", "mark_time", F.explode(F.lit(list(messages))).alias("topic")
-    )
+    written = _topic_rows(outbox).groupBy(LOAD, "topic")
+    written = written.agg(F.count("*").alias("message_count"), _order_count())
+    topics = F.explode(F.lit([table.name for table in TOPICS.values()])).alias("topic")
+    saves = outbox.read_with_load(PUBLISH_MARKS).select(LOAD, "run_no", "mark_time", topics)
+    counts = (F.zeroifnull(F.sum(name)).alias(name) for name in ("message_count", "order_count"))
     return (
-        runs.join(written, [LOAD, "topic"], "left")
-        .fillna(0, ["message_count", "order_count"])
-        .selectExpr("run_no", "topic", "message_count", "order_count", "mark_time")
+        saves.join(written, [LOAD, "topic"], "left")
+        .groupBy("run_no", "topic")
+        .agg(*counts, F.max("mark_time").alias("mark_time"))
+    )
+
+
+def batch_report(outbox: Warehouse) -> DataFrame:
+    """For each numbered batch, what the topics hold of it, its last order and the run that sent it."""
+    names = ("order_rows", "item_rows", "payment_rows", "review_rows")
+    by_topic = (
+        F.count_if(F.col("topic") == dataset.topic).alias(name)
+        for dataset, name in zip(ORDER_DATASETS, names, strict=True)
     )
+    written = _topic_rows(outbox).groupBy(LOAD, "batch_no").agg(_order_count(), *by_topic)
+    last = F.max(F.struct(F.isnull("order_time"), "order_time", "order_id"))
+    ends = outbox.read_with_load(PUBLISHED_ORDERS).groupBy(LOAD, "batch_no")
+    ends = ends.agg(last["order_time"].alias("mark_time"), last["order_id"].alias("mark_order_id"))
+    runs = outbox.read_with_load(PUBLISH_MARKS).select(LOAD, "run_no")
+    return written.join(ends, [LOAD, "batch_no"]).join(runs, LOAD).drop(LOAD)
 
 
 def _order_count() -> Column:

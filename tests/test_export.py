@@ -8,7 +8,7 @@ import pytest
 from salesmart.datasets import DOUBLE, INT, ITEMS, ORDERS, PURCHASE_TIME, TEXT, TIME
 from salesmart.plans import export
 from salesmart.sources.history import history_reader
-from tests.support import assert_rows, frame, reader, settings
+from tests.support import NO_BROADCAST, assert_rows, frame, reader, settings
 
 NOON, LATER = datetime(2024, 7, 1, 12), datetime(2024, 7, 2)
 ORDER_ROWS = [
@@ -87,6 +87,44 @@ def test_a_run_that_dies_before_its_mark_is_done_again(shop, warehouse):
     assert export.published_messages(warehouse).count() == 8
 
 
+def test_an_old_order_sent_again_is_not_published_again(spark, shop, warehouse):
+    export.publish_events(warehouse, shop)
+    rows = [*ORDER_ROWS, {"order_id": "new", PURCHASE_TIME: LATER}]
+    export.publish_events(warehouse, reader(spark, shop_orders=rows))
+    rows += [{"order_id": "b", PURCHASE_TIME: datetime(2024, 8, 1)}]
+    with settings(spark, NO_BROADCAST):
+        assert export.publish_events(warehouse, reader(spark, shop_orders=rows)).order_count == 0
+
+
+def test_a_batched_export_repeats_only_the_step_that_failed(shop, warehouse):
+    forwarded = []
+
+    def failing_in_the_second_step(messages):
+        if len(forwarded) == 5:
+            raise ConnectionError
+        forwarded.append(messages)
+
+    with pytest.raises(ConnectionError):
+        list(export.publish_in_batches(warehouse, shop, 1, 4, failing_in_the_second_step))
+    marks = list(export.publish_in_batches(warehouse, shop, batch_size=2))
+    assert [(mark.mark_order_id, mark.undated_order_id) for mark in marks] == [
+        ("c", None),
+        ("c", "undated"),
+    ]
+    assert list(export.publish_in_batches(warehouse, shop)) == []
+    assert published(warehouse, ORDERS) == ["a", "a", "b", "c", "undated"]
+    assert_rows(
+        export.batch_report(warehouse),
+        [
+            (0, 1, 2, 2, 0, 0, NOON, "a", 1),
+            (1, 2, 2, 1, 0, 0, NOON, "c", 2),
+            (2, 1, 1, 0, 0, 0, None, "undated", 2),
+        ],
+    )
+    runs = export.publish_report(warehouse).where(f"topic = '{ORDERS.topic}'").drop("topic")
+    assert_rows(runs, [(1, 2, 1, NOON), (2, 3, 3, NOON)])
+
+
 def test_extracts_start_with_everything_and_then_follow_the_mark(spark, shop, warehouse):
     def extracted(read):
         report = export.extract_report(warehouse, export.incremental_extract(warehouse, read))
