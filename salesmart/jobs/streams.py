@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from argparse import Namespace
 from datetime import timedelta
+from itertools import product
 
 from pyspark.sql import DataFrame
 
@@ -12,6 +13,7 @@ from salesmart.dashboards.star import StoredStar
 from salesmart.datasets import ORDERS, PAYMENTS, Dataset
 from salesmart.jobs.options import KAFKA, MESSAGE_LOG, job, option, switch
 from salesmart.sources.messages import (
+    ORDER_TOPICS,
     read_kafka_topics,
     read_message_log,
     read_parquet_stream,
@@ -21,8 +23,10 @@ from salesmart.sources.warehouse import Warehouse
 from salesmart.streaming import monitoring, repair, totals
 from salesmart.streaming.alerts import PaymentAlertConsumer
 from salesmart.streaming.bronze import BronzeConsumer
+from salesmart.streaming.clocks import IDLE_BATCHES, LogOrder
 from salesmart.streaming.constrained import OUTCOMES, ConstrainedConsumer
 from salesmart.streaming.consumer import FLUSH_SECONDS, Consumer, run_consumers
+from salesmart.streaming.drift import SchemaDriftConsumer
 from salesmart.streaming.gold import REFRESH_SECONDS, FactConsumer, RefreshingConsumer
 
 PACE = (
@@ -38,7 +42,14 @@ PACE = (
 )
 MESSAGES = (option("--messages", "Parquet file or folder holding the message log"), KAFKA, *PACE)
 CONSTRAINTS = (
-    option("--lateness", "seconds by which messages may be out of order", type=float, default=0),
+    option("--partitions", "how many each topic has; unknown ones delay the first rows", type=int),
+    option(
+        "--idle-batches",
+        "batches after which a silent partition is no longer waited for; 0 for a log in order",
+        type=int,
+        default=IDLE_BATCHES,
+    ),
+    option("--lateness", "seconds of disorder within a partition", type=float, default=0),
     switch("--end-of-log", "no more messages will come: give up on those still waiting"),
 )
 ORDER_FILES = option("--orders", "Parquet file or folder of arriving orders", required=True)
@@ -57,8 +68,9 @@ def _rows(warehouse: Warehouse, args: Namespace, path: str, dataset: Dataset) ->
 
 
 def _run_constrained(warehouse: Warehouse, args: Namespace, *alongside: Consumer) -> None:
-    lateness = timedelta(seconds=args.lateness)
-    consumer = ConstrainedConsumer(warehouse, warehouse.history, lateness=lateness)
+    partitions = frozenset(product(ORDER_TOPICS, range(args.partitions or 0))) or None
+    order = LogOrder(partitions, args.idle_batches, timedelta(seconds=args.lateness))
+    consumer = ConstrainedConsumer(warehouse, warehouse.history, order=order)
     run_consumers([consumer, *alongside], _messages(warehouse, args), args.follow)
     if args.end_of_log:
         consumer.end_stream()
@@ -92,6 +104,14 @@ def replay_dead_letters(warehouse: Warehouse, args: Namespace) -> DataFrame:
     return standings.groupBy("topic", "outcome", "missing_parent").count()
 
 
+@job(*MESSAGES)
+def schema_drift(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Keep count of the fields that are new, absent, missing or unreadable on the order topics."""
+    consumer = SchemaDriftConsumer(warehouse)
+    run_consumers([consumer], _messages(warehouse, args), args.follow)
+    return consumer.current()
+
+
 @job(MESSAGE_LOG)
 def consumer_lag(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Show how far bronze is behind the message log in each topic partition."""

@@ -18,6 +18,7 @@ from salesmart.sources.messages import read_message_log, read_parquet_stream, re
 from salesmart.sources.warehouse import Warehouse
 from salesmart.streaming import bronze, constrained, monitoring, repair, totals, validation
 from salesmart.streaming.alerts import PaymentAlertConsumer
+from salesmart.streaming.drift import SchemaDriftConsumer
 from salesmart.streaming.gold import FactConsumer
 from salesmart.tables import BRONZE
 
@@ -85,6 +86,13 @@ def ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.ingest_audit(_into_bronze(spark, data_dir))
 
 
+def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each field of the order topics was absent, missing, unreadable or undeclared."""
+    consumer = SchemaDriftConsumer(Warehouse.scratch(spark))
+    consumer.catch_up(_messages(spark, data_dir))
+    return consumer.current()
+
+
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order message's null fields and the key, length or type rule that it breaks."""
     messages = read_stored_log(spark, table_path(data_dir, MESSAGE_LOG))
