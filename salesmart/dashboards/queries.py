@@ -1,14 +1,15 @@
-"""The dashboards as one-call queries over a data folder, with no warehouse built first."""
+"""The dashboards as one-call queries over a data folder, from its raw tables or stored gold."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.dashboards import estimates, reconciliation, reports
+from salesmart.dashboards import board, estimates, reconciliation, reports
 from salesmart.dashboards.star import LiveStar
-from salesmart.dashboards.summaries import SALES_SUMMARY
+from salesmart.dashboards.summaries import SALES_SUMMARY, SummarizedStar, store_summaries
 from salesmart.datasets import CUSTOMERS, ITEMS, ORDER_DATASETS, ORDERS
 from salesmart.operators.sets import row_counts_wide
+from salesmart.plans.refresh import refresh_warehouse
 from salesmart.plans.sales import delivered_sales
 from salesmart.sources.history import history_reader
 from salesmart.sources.warehouse import Warehouse
@@ -18,6 +19,26 @@ def _star(spark: SparkSession, data_dir: str) -> LiveStar:
     return LiveStar(history_reader(spark, data_dir))
 
 
+def _refreshed_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+    """A new warehouse built from the folder, which it no longer reads afterwards."""
+    building = Warehouse.scratch(spark, history_reader(spark, data_dir))
+    refresh_warehouse(building, placeholder_ids=())
+    return Warehouse(spark, building.root)
+
+
+def stored_gold_dashboards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and check the star and its summaries, then answer all nine dashboards from those."""
+    warehouse = _refreshed_warehouse(spark, data_dir)
+    reconciliation.check_stored_gold(warehouse)
+    store_summaries(warehouse)
+    return board.all_figures(SummarizedStar(warehouse))
+
+
+def reconcile_stored_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store silver and gold, and check the stored fact's rows and date keys against them."""
+    return reconciliation.check_stored_gold(_refreshed_warehouse(spark, data_dir))
+
+
 def sales_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, orders, average order value and mean review score."""
     return reports.sales_kpis(_star(spark, data_dir))

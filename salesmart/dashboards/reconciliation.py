@@ -2,20 +2,32 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.dashboards.reports import date_lookup
-from salesmart.dashboards.star import Star
+from salesmart.dashboards.star import Star, StoredStar
 from salesmart.datasets import ITEMS, ORDER_DATASETS, ORDERS
 from salesmart.functions.dates import NO_DATE_KEY
 from salesmart.functions.measures import money_sum
 from salesmart.operators.sets import row_counts, stack, union_all
 from salesmart.plans.gold import DATE_KEYS
 from salesmart.sources.history import Reader
+from salesmart.sources.warehouse import Warehouse
+from salesmart.tables import SILVER_RELEASE, Table
+
+log = logging.getLogger(__name__)
 
 HALF_A_CENT = 0.005
 
+GOLD_CHECKS = Table(
+    "gold_checks",
+    "check_name string, expected bigint, actual bigint, passed boolean",
+    release="gold_checks",
+)
+
 
 def table_counts(read: Reader) -> DataFrame:
     """The rows and distinct orders in each of the four order tables."""
@@ -59,6 +71,16 @@ def reconcile_gold(star: Star, silver: Reader) -> DataFrame:
     )
 
 
+def check_stored_gold(warehouse: Warehouse) -> DataFrame:
+    """Reconcile the stored star with stored silver, keep the checks and log those that fail."""
+    silver = warehouse.pinned(SILVER_RELEASE).silver
+    warehouse.replace(GOLD_CHECKS, reconcile_gold(StoredStar(warehouse), silver))
+    checks = warehouse.read(GOLD_CHECKS)
+    for name, expected, actual, _ in checks.where("NOT passed").collect():
+        log.info("The stored fact fails the check %s: %d instead of %d", name, actual, expected)
+    return checks
+
+
 def reconcile_revenue_measures(star: Star) -> DataFrame:
     """Monthly revenue by prices, with freight, and by payments.
 

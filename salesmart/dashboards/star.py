@@ -21,11 +21,11 @@ from pyspark.sql import functions as F
 from salesmart.datasets import ITEMS, ORDERS, PAYMENTS, PRODUCTS, REVIEWS, SELLERS, Dataset
 from salesmart.functions.dates import NO_DATE_KEY, day_key, day_of_week, key_date, month_start
 from salesmart.functions.measures import money_sum
-from salesmart.operators.joins import balanced_join
+from salesmart.operators.joins import balanced_join, fits_broadcast, lookup
 from salesmart.plans import dimensions, gold
 from salesmart.sources.history import Reader
 from salesmart.sources.warehouse import Warehouse
-from salesmart.tables import DIM_DATE, DIMENSIONS
+from salesmart.tables import DIM_DATE, DIMENSIONS, GOLD_RELEASE
 
 _DERIVED: dict[str, Callable[[], Column]] = {
     "month_date": lambda: month_start(key_date("purchase_date_key")),
@@ -38,6 +38,7 @@ _DERIVED: dict[str, Callable[[], Column]] = {
 }
 _DESCRIPTIONS = {dataset: table.columns[1:] for dataset, table in DIMENSIONS.items()}
 _AMOUNTS = ("price", "freight_value")
+_TOTALS = ("line_count", "price_total", "revenue")
 _OF_ITEMS = {*ITEMS.columns, *_DESCRIPTIONS[SELLERS], *_DESCRIPTIONS[PRODUCTS]}
 
 # Grouped by these alone, even the largest order has few rows left and needs no salting.
@@ -88,6 +89,12 @@ def _line_totals(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def added_totals() -> list[Column]:
+    """Aggregates that add up rows which each total some lines already."""
+    amounts = (money_sum(name).alias(name) for name in _TOTALS[1:])
+    return [F.expr("sum(line_count) AS line_count"), *amounts]
+
+
 class Star(ABC):
     """The fact's lines with their dimensions."""
 
@@ -142,7 +149,9 @@ class Star(ABC):
 
 
 class StoredStar(Star):
-    """The star schema in a warehouse's gold tables.
+    """The star schema in a warehouse's gold tables, as last published when this was made.
+
+    Fact and dimensions always belong together, whatever refreshes run meanwhile.
 
     Args:
         since: Count only the lines purchased on this day or later. The fact is stored in purchase
@@ -153,7 +162,7 @@ class StoredStar(Star):
     def __init__(
         self, warehouse: Warehouse, since: date | None = None, until: date | None = None
     ) -> None:
-        self.warehouse = warehouse
+        self.warehouse = warehouse.pinned(GOLD_RELEASE)
         self.since = since
         self.until = until
 
@@ -166,15 +175,25 @@ class StoredStar(Star):
     def lines(self, *attributes: str) -> DataFrame:
         return self._described(self._fact(), ["order_id", *attributes])
 
+    def orders(self, *attributes: str) -> DataFrame:
+        """Where a lookup takes a shuffle, reduce the lines to their orders and members before it."""
+        dimensions_used = _by_dimension(attributes).items()
+        if all(fits_broadcast(self.dimension(used, *names)) for used, names in dimensions_used):
+            return super().orders(*attributes)
+        keys = ["order_id", *attributes]
+        return _grouped(self._totals_by_member(keys), keys, *added_totals())
+
     def subtotals(self, *attributes: str) -> DataFrame:
         """Total the lines by member before any lookup, so that neither lines nor orders move."""
+        return _labelled(self._totals_by_member(attributes), attributes).drop("price_total")
+
+    def _totals_by_member(self, attributes: Sequence[str]) -> DataFrame:
         fact = self._fact()
         lines = _before_lookup(fact, [*attributes, *_AMOUNTS])
         keys = [name for name in lines.columns if name not in _AMOUNTS]
         # Totals by a single key have one row for each of its values, so none can be hot.
         like = fact if len(keys) > 1 else None
-        wanted = [*attributes, "line_count", "revenue"]
-        return _labelled(self._looked_up(_line_totals(lines, keys), wanted, like), attributes)
+        return self._looked_up(_line_totals(lines, keys), [*attributes, *_TOTALS], like)
 
     def _fact(self) -> DataFrame:
         fact = gold.read_fact(self.warehouse)
@@ -224,11 +243,29 @@ class LiveStar(Star):
             left_like=items_like,
             right_like=orders_like,
         )
-        totals = ("line_count", "price_total", "revenue")
         return joined.selectExpr(
-            "order_id", *attributes, *(f"{total} * copies AS {total}" for total in totals)
+            "order_id", *attributes, *(f"{total} * copies AS {total}" for total in _TOTALS)
         )
 
+    def subtotals(self, *attributes: str) -> DataFrame:
+        """Shuffle the items once, to learn how often their order was sent, and total by member."""
+        if not _OF_ITEMS.issuperset(attributes):
+            return super().subtotals(*attributes)
+        items = _before_lookup(self._items, ["order_id", *attributes, *_AMOUNTS])
+        keys = _before_lookup(self._items, attributes).columns
+        copies = self._orders.groupBy("order_id").agg(F.count("*").alias("copies"))
+        totals = (
+            lookup(items, copies, "order_id", how="inner", like=self._items)
+            .groupBy(*keys)
+            .agg(
+                F.sum("copies").alias("line_count"),
+                money_sum(*_AMOUNTS, times="copies").alias("revenue"),
+            )
+        )
+        like = self._items if len(keys) > 1 else None
+        wanted = [*attributes, "line_count", "revenue"]
+        return _labelled(self._looked_up(totals, wanted, like), attributes)
+
     @staticmethod
     def _by_side(attributes: Sequence[str]) -> tuple[list[str], list[str]]:
         """The attributes that come with an item row, and those that come with an order row."""

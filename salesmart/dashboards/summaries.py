@@ -6,15 +6,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.dashboards.reports import CATEGORY, sales_summary
-from salesmart.dashboards.star import StoredStar
+from salesmart.dashboards.star import StoredStar, added_totals
 from salesmart.functions.measures import money_sum
 from salesmart.sources.warehouse import Warehouse
 from salesmart.tables import Table, column_names
 
+SUMMARY_RELEASE = "summaries"
+
 SALES_SUMMARY = Table(
     "sales_summary",
     """month_date date, customer_state string, category string, line_count bigint, revenue double,
     order_count bigint""",
+    SUMMARY_RELEASE,
 )
 
 # The attributes by which the sales summary divides a month, and its names for them.
@@ -30,6 +33,7 @@ ORDER_TOTALS = Table(
     "order_totals",
     f"""order_id string, {_ORDER_ATTRIBUTES_DDL}, line_count bigint, price_total double,
     revenue double, is_only_row boolean""",
+    SUMMARY_RELEASE,
     partition_by=("is_only_row",),
 )
 
@@ -50,20 +54,13 @@ class SummarizedStar(StoredStar):
     """
 
     def __init__(self, warehouse: Warehouse) -> None:
-        super().__init__(warehouse)
+        super().__init__(warehouse.pinned(SUMMARY_RELEASE))
 
     def orders(self, *attributes: str) -> DataFrame:
         if not set(attributes).issubset(_ORDER_ATTRIBUTES):
             return super().orders(*attributes)
         rows = self.warehouse.read_built(ORDER_TOTALS)
-        merged = (
-            rows.where("NOT is_only_row")
-            .groupBy("order_id", *attributes)
-            .agg(
-                F.expr("sum(line_count) AS line_count"),
-                *(money_sum(name).alias(name) for name in ("price_total", "revenue")),
-            )
-        )
+        merged = rows.where("NOT is_only_row").groupBy("order_id", *attributes).agg(*added_totals())
         return rows.where("is_only_row").selectExpr(*merged.columns).union(merged)
 
     def months(self, *attributes: str) -> DataFrame:

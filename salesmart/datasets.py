@@ -65,6 +65,11 @@ class Dataset:
     def topic(self) -> str:
         return f"topic_{self.stem}"
 
+    @property
+    def sort_key(self) -> tuple[str, ...]:
+        """What bronze and silver are laid out by. Orders are looked for by time, the rest by key."""
+        return (PURCHASE_TIME,) if PURCHASE_TIME in self.columns else self.key or (self.columns[0],)
+
     @property
     def id_column(self) -> str:
         """The single key column by which other datasets point to this one."""

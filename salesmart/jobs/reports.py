@@ -8,16 +8,17 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from salesmart.dashboards import estimates, reconciliation, reports, summaries
+from salesmart.dashboards import board, estimates, reconciliation, reports, summaries
 from salesmart.dashboards.star import Star, StoredStar
 from salesmart.datasets import CUSTOMERS, ITEMS, ORDERS, PAYMENTS
 from salesmart.jobs.options import job, option, switch
 from salesmart.ml import anomalies, backtest, forecasting, publishing, segmentation
 from salesmart.ml.retraining import FORECASTING, SEGMENTATION
 from salesmart.ml.store import ModelStore
-from salesmart.plans import export, quality, refresh, setup, silver
+from salesmart.plans import compaction, export, quality, refresh, setup, silver
 from salesmart.plans.bronze import REJECTED_RECORDS
 from salesmart.plans.sales import daily_revenue, delivered_sales, monthly_revenue, revenue_stats
+from salesmart.session import small_frame
 from salesmart.sources.warehouse import Warehouse
 from salesmart.streaming import constrained, monitoring
 from salesmart.streaming.alerts import PAYMENT_ALERTS
@@ -30,9 +31,11 @@ OPERATIONAL_TABLES = (
     REJECTED_MESSAGES,
     constrained.OUTCOMES,
     constrained.INVALID_MESSAGES,
+    constrained.LATE_MESSAGES,
     constrained.DEAD_LETTERS,
     PAYMENT_ALERTS,
     quality.QUALITY_REPORT,
+    reconciliation.GOLD_CHECKS,
     summaries.SALES_SUMMARY,
     summaries.ORDER_TOTALS,
 )
@@ -53,6 +56,7 @@ def _named_segments(warehouse: Warehouse) -> DataFrame:
 
 
 DASHBOARDS: dict[str, Callable[[Star], DataFrame]] = {
+    "all-dashboards": board.all_figures,
     "sales-kpis": reports.sales_kpis,
     "monthly-trend": reports.monthly_trend,
     "mom-growth": reports.mom_growth,
@@ -70,7 +74,7 @@ DASHBOARDS: dict[str, Callable[[Star], DataFrame]] = {
 }
 
 OTHER_REPORTS: dict[str, Callable[[Warehouse], DataFrame]] = {
-    "reconcile-gold": lambda wh: reconciliation.reconcile_gold(StoredStar(wh), wh.silver),
+    "reconcile-gold": reconciliation.check_stored_gold,
     "buyers": lambda wh: estimates.approx_buyers(wh.silver(ORDERS), wh.silver(CUSTOMERS)),
     "order-values": lambda wh: estimates.approx_order_value_quantiles(delivered_sales(wh.silver)),
     "top-sellers": lambda wh: estimates.approx_top_sellers(wh.silver(ITEMS)),
@@ -93,6 +97,8 @@ OTHER_REPORTS: dict[str, Callable[[Warehouse], DataFrame]] = {
     "publish-runs": export.publish_report,
     "silver-summary": silver.silver_summary,
     "fact-summary": refresh.refresh_report,
+    "layer-contents": compaction.layer_contents,
+    "superseded-paths": lambda wh: small_frame(wh.spark, zip(wh.superseded_paths()), "path string"),
 }
 
 REPORTS = [*DASHBOARDS, *OTHER_REPORTS]

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.datasets import ITEMS, ORDERS, PAYMENTS, PRODUCTS, REVIEWS
+from salesmart.datasets import ITEMS, ORDERS, PAYMENTS, PRODUCTS, REVIEWS, Dataset
 from salesmart.functions.dates import date_key
 from salesmart.functions.measures import money_sum, round_score
 from salesmart.operators.joins import balanced_join, flag_matches, lookup
@@ -17,7 +17,15 @@ from salesmart.plans.dimensions import dimension, store_calendar
 from salesmart.session import in_parallel
 from salesmart.sources.history import Reader
 from salesmart.sources.warehouse import Warehouse
-from salesmart.tables import DIMENSIONS, FACT, FACT_REVISIONS
+from salesmart.tables import (
+    DIMENSIONS,
+    FACT,
+    FACT_REVISIONS,
+    GOLD_RELEASE,
+    PRODUCT_CATEGORIES,
+    SILVER_RELEASE,
+    Table,
+)
 
 # The roles that the calendar plays for an order, and the time behind each.
 DATE_ROLES = {
@@ -124,15 +132,17 @@ def _fact_columns(rows: DataFrame) -> DataFrame:
     return rows.selectExpr(*(name for name in FACT.columns if name in rows.columns))
 
 
-def store_fact(warehouse: Warehouse, fact: DataFrame) -> None:
-    """Replace the stored fact. The revisions that a stream made to the old one lapse with it."""
-    warehouse.replace(FACT, fact)
-    if warehouse.exists(FACT_REVISIONS):
-        warehouse.replace(FACT_REVISIONS, fact.limit(0))
+def store_fact(
+    warehouse: Warehouse, fact: DataFrame, dimensions: Mapping[Table, DataFrame] | None = None
+) -> None:
+    """Replace the fact and any dimensions at once. A stream's revisions lapse in the same step."""
+    drafts = warehouse.draft({FACT: fact, **(dimensions or {})})
+    warehouse.publish({**drafts, FACT_REVISIONS: drafts[FACT]})
 
 
 def read_fact(warehouse: Warehouse) -> DataFrame:
     """The current stored fact: the last full build, with the orders revised since swapped in."""
+    warehouse = warehouse.pinned(GOLD_RELEASE)
     built = warehouse.read_built(FACT)
     if not warehouse.loads(FACT_REVISIONS):
         return built
@@ -141,22 +151,28 @@ def read_fact(warehouse: Warehouse) -> DataFrame:
     return untouched.unionByName(warehouse.read_latest(FACT_REVISIONS, "order_id"))
 
 
+def dimensions_from_silver(
+    warehouse: Warehouse, placeholder_ids: Sequence[str] = ()
+) -> dict[Table, DataFrame]:
+    """The customer, seller and product dimensions. A placeholder for a missing id is no member."""
+    warehouse = warehouse.pinned(SILVER_RELEASE)
+
+    def members(dataset: Dataset) -> DataFrame:
+        if dataset is PRODUCTS:
+            return warehouse.read_built(PRODUCT_CATEGORIES)
+        return dimension(warehouse.silver, dataset)
+
+    return {
+        table: members(dataset).where(~F.col(dataset.id_column).isin(list(placeholder_ids)))
+        for dataset, table in DIMENSIONS.items()
+    }
+
+
 def rebuild_gold(
-    warehouse: Warehouse,
-    placeholder_ids: Sequence[str] = (),
-    first_load: bool = False,
-    source: Reader | None = None,
+    warehouse: Warehouse, placeholder_ids: Sequence[str] = (), first_load: bool = False
 ) -> None:
-    """Replace the fact and its dimensions from stored silver.
-
-    Args:
-        source: What silver was built from, if not bronze. The product dimension reads it, because
-            it chooses among a product's versions by the original category, which silver drops.
-    """
-    origin = source or warehouse.bronze
-    fact = fact_order_items(warehouse.silver, placeholder_ids, first_load)
-    writes = [partial(store_fact, warehouse, fact), partial(store_calendar, warehouse)]
-    for dataset, table in DIMENSIONS.items():
-        members = dimension(origin if dataset is PRODUCTS else warehouse.silver, dataset)
-        writes.append(partial(warehouse.replace, table, members))
-    in_parallel(warehouse.spark, operator.call, writes)
+    """Replace the fact and its dimensions at once, all from the same version of stored silver."""
+    source = warehouse.pinned(SILVER_RELEASE)
+    fact = fact_order_items(source.silver, placeholder_ids, first_load)
+    store_star = partial(store_fact, warehouse, fact, dimensions_from_silver(source, placeholder_ids))
+    in_parallel(warehouse.spark, operator.call, [store_star, partial(store_calendar, warehouse)])

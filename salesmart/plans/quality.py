@@ -39,6 +39,7 @@ QUALITY_REPORT = Table(
     "quality_report",
     """table_name string, row_count bigint, repeated_rows bigint, conflicting_keys bigint,
     missing_required bigint, too_long bigint""",
+    release="gated",
 )
 
 GATED = {

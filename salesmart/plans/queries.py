@@ -9,7 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.datasets import CUSTOMERS, GEOLOCATION, ORDERS, PRODUCTS, SELLERS, TRANSLATION
+from salesmart.datasets import (
+    CUSTOMERS,
+    GEOLOCATION,
+    ORDER_DATASETS,
+    ORDERS,
+    PRODUCTS,
+    SELLERS,
+    TRANSLATION,
+)
+from salesmart.operators.cleaning import CSV_PLACEHOLDER
 from salesmart.plans import bronze, export, gold, quality, refresh, seed, setup, silver
 from salesmart.session import checkpointed, small_frame
 from salesmart.sources.csv_files import TableDelivery
@@ -151,6 +160,16 @@ def fact_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.read_fact(warehouse)
 
 
+def refresh_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build a star with the delivered orders, then bring the delivered master data into it."""
+    warehouse = Warehouse.scratch(spark, history_reader(spark, data_dir))
+    delivery = csv_delivery(spark, data_dir)
+    bronze.load_bronze(warehouse, delivery, ORDER_DATASETS)
+    refresh.refresh_warehouse(warehouse, [CSV_PLACEHOLDER])
+    bronze.load_bronze(warehouse, delivery, [CUSTOMERS, SELLERS, PRODUCTS])
+    return refresh.refresh_dimensions(warehouse, [CSV_PLACEHOLDER])
+
+
 def publish_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish all orders and their children as JSON messages and return those."""
     outbox = Warehouse.scratch(spark)

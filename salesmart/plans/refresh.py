@@ -11,16 +11,35 @@ from pyspark.sql import functions as F
 from salesmart.functions.measures import money_sum
 from salesmart.operators.cleaning import CSV_PLACEHOLDER, MESSAGE_PLACEHOLDER
 from salesmart.operators.joins import flag_matches
+from salesmart.operators.sets import stack
 from salesmart.plans.bronze import load_bronze
-from salesmart.plans.gold import read_fact, rebuild_gold
+from salesmart.plans.gold import dimensions_from_silver, read_fact, rebuild_gold
 from salesmart.plans.quality import passed_rows, run_quality_gate
-from salesmart.plans.silver import rebuild_silver
+from salesmart.plans.silver import rebuild_silver, replace_master_data
 from salesmart.sources.csv_files import Delivery
+from salesmart.sources.history import Reader
 from salesmart.sources.warehouse import Warehouse
-from salesmart.tables import DIMENSIONS
+from salesmart.tables import DIMENSIONS, GOLD_RELEASE, Table
 
 PLACEHOLDER_IDS = (CSV_PLACEHOLDER, MESSAGE_PLACEHOLDER)
 
+# What the report on all three dimensions calls their attributes.
+_ATTRIBUTE_NAMES = {
+    "customer_unique_id": "customer_unique_id",
+    "customer_city": "city",
+    "customer_state": "state",
+    "seller_city": "city",
+    "seller_state": "state",
+    "product_category_name_english": "category",
+}
+
+
+def _source(warehouse: Warehouse, gated: bool) -> Reader:
+    if not gated:
+        return warehouse.bronze
+    run_quality_gate(warehouse)
+    return partial(passed_rows, warehouse)
+
 
 def refresh_warehouse(
     warehouse: Warehouse,
@@ -30,19 +49,60 @@ def refresh_warehouse(
 ) -> None:
     """Rebuild silver from bronze and, once that has succeeded, gold from silver.
 
-    Both stages replace their tables, so a run that stopped anywhere is simply started again.
+    Each layer changes in one step, so dashboards keep answering from the last complete star, and
+    a run that stopped anywhere is simply started again.
 
     Args:
         placeholder_ids: The order ids that bronze's loaders wrote in place of a missing one.
         gated: Run the quality gate first and build from the rows that pass it.
         deduplicated: Keep one row per primary key in the silver order tables.
     """
-    source = None
-    if gated:
-        run_quality_gate(warehouse)
-        source = partial(passed_rows, warehouse)
-    rebuild_silver(warehouse, source, deduplicated)
-    rebuild_gold(warehouse, placeholder_ids, source=source)
+    rebuild_silver(warehouse, _source(warehouse, gated), deduplicated)
+    rebuild_gold(warehouse, placeholder_ids)
+
+
+def refresh_dimensions(
+    warehouse: Warehouse, placeholder_ids: Sequence[str] = PLACEHOLDER_IDS, gated: bool = False
+) -> DataFrame:
+    """Bring bronze's customers, sellers and products into silver, and from there into the star.
+
+    The fact and its revisions stay as they are, so this can run while a stream keeps them current.
+    The arguments are those of ``refresh_warehouse``.
+
+    Returns:
+        Every member with its attributes, its fact rows as ``line_count``, and as ``change`` whether
+        it was ``added``, has ``changed`` or is the ``same``.
+    """
+    before = warehouse.pinned(GOLD_RELEASE)
+    replace_master_data(warehouse, _source(warehouse, gated))
+    warehouse.replace_all(dimensions_from_silver(warehouse, placeholder_ids))
+    after = warehouse.pinned(GOLD_RELEASE)
+    changes = {
+        table.name.removeprefix("dim_"): _member_changes(before, after, table)
+        for table in DIMENSIONS.values()
+    }
+    return stack(changes, "dimension").select(
+        "dimension", "member_id", *dict.fromkeys(_ATTRIBUTE_NAMES.values()), "change", "line_count"
+    )
+
+
+def _member_changes(before: Warehouse, after: Warehouse, table: Table) -> DataFrame:
+    key, *attributes = table.columns
+    earlier = before.read(table).select(key, F.struct(*attributes).alias("earlier"))
+    lines = read_fact(after).groupBy(key).count()
+    change = (
+        F.when(F.isnull("earlier"), "added")
+        .when(F.col("earlier") == F.struct(*attributes), "same")
+        .otherwise("changed")
+    )
+    return (
+        after.read(table)
+        .join(earlier, key, "left")
+        .join(lines, key, "left")
+        .withColumns({"change": change, "line_count": F.zeroifnull("count")})
+        .withColumnsRenamed({key: "member_id", **_ATTRIBUTE_NAMES})
+        .drop("earlier", "count")
+    )
 
 
 def bootstrap_warehouse(warehouse: Warehouse, delivery: Delivery) -> None:

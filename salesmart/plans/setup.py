@@ -10,9 +10,8 @@ from salesmart.functions.dates import date_key
 from salesmart.plans.dimensions import store_calendar
 from salesmart.plans.gold import read_fact
 from salesmart.session import in_parallel
-from salesmart.sources import files
 from salesmart.sources.warehouse import Warehouse
-from salesmart.tables import ALL_TABLES, BRONZE, FACT, Table
+from salesmart.tables import ALL_TABLES, BRONZE, FACT, GOLD_RELEASE, SILVER_RELEASE, Table
 
 
 def init_warehouse(warehouse: Warehouse) -> None:
@@ -21,24 +20,6 @@ def init_warehouse(warehouse: Warehouse) -> None:
     in_parallel(warehouse.spark, warehouse.create, ALL_TABLES)
 
 
-def register_tables(warehouse: Warehouse, database: str) -> None:
-    """List the tables in the session's catalog, where dashboard tools and notebooks find them.
-
-    They are external, so dropping one leaves its rows, and entries that exist are left alone. They
-    show the stored files only: neither a history behind bronze nor a stream's fact revisions.
-    Spark remembers a table's files, so a session that stays open needs ``REFRESH TABLE``.
-    """
-    spark = warehouse.spark
-    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database)", {"database": database})
-    for table in ALL_TABLES:
-        path = files.qualified(spark, warehouse.path(table))
-        spark.sql(
-            f"""CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({table.ddl}) USING parquet
-            OPTIONS (recursiveFileLookup true) LOCATION :path""",
-            {"name": f"{database}.{table.name}", "path": path},
-        )
-
-
 def calendar_coverage(calendar: DataFrame, orders: DataFrame) -> DataFrame:
     """The calendar with each day's number of order rows as ``purchases``."""
     purchases = orders.groupBy(date_key(PURCHASE_TIME).alias("date_key")).agg(
@@ -49,6 +30,7 @@ def calendar_coverage(calendar: DataFrame, orders: DataFrame) -> DataFrame:
 
 def register_views(warehouse: Warehouse, *further_tables: Table) -> None:
     """Offer each table's current rows to Spark SQL as a temporary view of its name."""
+    warehouse = warehouse.pinned(SILVER_RELEASE).pinned(GOLD_RELEASE)
     views = {table: warehouse.read(table) for table in (*ALL_TABLES, *further_tables)}
     views |= {table: warehouse.bronze(dataset) for dataset, table in BRONZE.items()}
     views[FACT] = read_fact(warehouse)

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -23,15 +24,16 @@ from salesmart.datasets import (
 from salesmart.operators.joins import lookup
 from salesmart.operators.keys import deduplicate, first_per_key
 from salesmart.operators.sets import stack
+from salesmart.plans.dimensions import dimension, with_english_category
 from salesmart.session import in_parallel
 from salesmart.sources.history import Reader
-from salesmart.sources.warehouse import Warehouse
-from salesmart.tables import SILVER, Table
+from salesmart.sources.warehouse import Drafts, Warehouse
+from salesmart.tables import PRODUCT_CATEGORIES, SILVER, Table
 
 # Silver's orders as deduplication stores them, saying how often each was sent and changed.
-DEDUPLICATED_ORDERS = Table(SILVER[ORDERS].name, f"{ORDERS.ddl}, copies bigint, versions bigint")
+DEDUPLICATED_ORDERS = replace(SILVER[ORDERS], ddl=f"{ORDERS.ddl}, copies bigint, versions bigint")
 
-ZIP_POINTS = Table("zip_points", "zip string, lat double, lng double")
+ZIP_POINTS = Table("zip_points", "zip string, lat double, lng double", release="zip_points")
 
 
 def geo_by_zip(geolocation: DataFrame) -> DataFrame:
@@ -59,15 +61,6 @@ def silver_sellers(sellers: DataFrame, geolocation: DataFrame) -> DataFrame:
     return _with_coordinates(sellers, geo_by_zip(geolocation), "seller")
 
 
-def with_english_category(
-    products: DataFrame, translation: DataFrame, like: DataFrame | None = None
-) -> DataFrame:
-    """Add each product's English category name, which is the original one if it has no other."""
-    original, english = TRANSLATION.columns
-    translated = lookup(products, first_per_key(translation, [original]), original, like=like)
-    return translated.withColumn(english, F.coalesce(english, original))
-
-
 def silver_products(products: DataFrame, translation: DataFrame) -> DataFrame:
     """Every product row with its English category, weight and sizes."""
     return with_english_category(products, translation).selectExpr(*SILVER[PRODUCTS].columns)
@@ -82,15 +75,15 @@ def deduplicated_order_tables(bronze: Reader) -> dict[Table, DataFrame]:
     return {DEDUPLICATED_ORDERS: deduplicate(bronze(ORDERS), ORDERS.key), **children}
 
 
-def _replace_address_tables(warehouse: Warehouse, bronze: Reader) -> None:
-    """Replace silver's customers and sellers.
+def _draft_address_tables(warehouse: Warehouse, bronze: Reader) -> Drafts:
+    """Write silver's next customers and sellers.
 
     The zips' points are stored first. That reads geolocation once for both, and shows Spark how few
     they are: it would otherwise take them to grow with geolocation, and shuffle addresses by zip.
     """
     warehouse.replace(ZIP_POINTS, geo_by_zip(bronze(GEOLOCATION)))
     points = warehouse.read(ZIP_POINTS)
-    warehouse.replace_all(
+    return warehouse.draft(
         {
             SILVER[CUSTOMERS]: _with_coordinates(bronze(CUSTOMERS), points, "customer"),
             SILVER[SELLERS]: _with_coordinates(bronze(SELLERS), points, "seller"),
@@ -98,10 +91,24 @@ def _replace_address_tables(warehouse: Warehouse, bronze: Reader) -> None:
     )
 
 
+def replace_master_data(
+    warehouse: Warehouse, bronze: Reader, alongside: Mapping[Table, DataFrame] | None = None
+) -> None:
+    """Replace silver's customers, sellers and products, and any other tables, in one release."""
+    tables = {
+        SILVER[PRODUCTS]: silver_products(bronze(PRODUCTS), bronze(TRANSLATION)),
+        PRODUCT_CATEGORIES: dimension(bronze, PRODUCTS),
+        **(alongside or {}),
+    }
+    writes = [partial(_draft_address_tables, warehouse, bronze), partial(warehouse.draft, tables)]
+    addresses, others = in_parallel(warehouse.spark, operator.call, writes)
+    warehouse.publish(addresses | others)
+
+
 def rebuild_silver(
     warehouse: Warehouse, source: Reader | None = None, deduplicated: bool = False
 ) -> None:
-    """Replace all seven silver tables.
+    """Replace all seven silver tables at once, each stored in the order of its sort key.
 
     Args:
         source: Where to read from instead of bronze, such as the rows that passed the quality gate.
@@ -109,13 +116,10 @@ def rebuild_silver(
     """
     bronze = source or warehouse.bronze
     if deduplicated:
-        tables = deduplicated_order_tables(bronze)
+        order_tables = deduplicated_order_tables(bronze)
     else:
-        tables = {SILVER[dataset]: bronze(dataset) for dataset in ORDER_DATASETS}
-    tables[SILVER[PRODUCTS]] = silver_products(bronze(PRODUCTS), bronze(TRANSLATION))
-    writes = [partial(_replace_address_tables, warehouse, bronze)]
-    writes += [partial(warehouse.replace, table, rows) for table, rows in tables.items()]
-    in_parallel(warehouse.spark, operator.call, writes)
+        order_tables = {SILVER[dataset]: bronze(dataset) for dataset in ORDER_DATASETS}
+    replace_master_data(warehouse, bronze, alongside=order_tables)
 
 
 def silver_summary(warehouse: Warehouse, datasets: Sequence[Dataset] = tuple(SILVER)) -> DataFrame:

@@ -54,6 +54,19 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return bool(entries) and "_temporary" not in entries
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files under a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file a name that must be free."""
+    system, location = _locate(spark, path)
+    if exists(spark, new_path) or not system.rename(location, _locate(spark, new_path)[1]):
+        raise FileExistsError(f"Couldn't rename {path} to {new_path}")
+
+
 def write_json(spark: SparkSession, path: str, document: dict[str, Any]) -> None:
     system, location = _locate(spark, path)
     content = json.dumps(document, indent=2).encode()

@@ -1,34 +1,56 @@
 """A warehouse: one folder of Parquet tables.
 
-A table is either replaced as a whole or grows by loads. A load is one Parquet partition, named by
-whoever writes it. Writing the same name again replaces that load alone, which is what lets a stream
-repeat a batch after a crash without doubling rows.
+A table is either replaced as a whole or grows by loads.
+
+A replacement is written as a new version beside the old, and a release record then makes it
+current, together with all other tables of that release. So readers never see half of a refresh.
+
+A load is one Parquet partition, named by whoever writes it. Writing the same name again replaces
+that load alone, which is what lets a stream repeat a batch after a crash without doubling rows.
+Small loads can be merged into a large one, which a release record puts in their place.
+
+Nothing that has been superseded is deleted here, as a reader may still be using it.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.datasets import Dataset
-from salesmart.operators.joins import lookup
+from salesmart.operators.joins import fits_broadcast, lookup
 from salesmart.operators.ordering import range_sorted
 from salesmart.session import in_parallel, scratch_path, small_frame
-from salesmart.sources import files
+from salesmart.sources import catalog, files, releases
 from salesmart.sources.history import Reader
-from salesmart.tables import BRONZE, CONSTRAINED, SILVER, Table
+from salesmart.tables import ALL_TABLES, BRONZE, CONSTRAINED, SILVER, Table
 
 LOAD = "load"
+MERGED = "merged"
+
+Drafts = dict[Table, str]
+"""Versions that are written but not yet published."""
 
 
 def new_load(origin: str) -> str:
-    """A load name that no other run uses, starting with where its rows came from."""
-    return f"{origin}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    """A name that no other run uses, starting with where its rows came from, then with when."""
+    return f"{origin}-{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+
+
+def _laid_out(rows: DataFrame, table: Table) -> DataFrame:
+    """The table's columns in the order of its sort key, so that filters on it skip files."""
+    rows = rows.selectExpr(*table.columns)
+    if not table.sort_by:
+        return rows
+    if fits_broadcast(rows):
+        return rows.coalesce(1).sortWithinPartitions(*table.sort_by)
+    return range_sorted(rows, table.sort_by)
 
 
 @dataclass(frozen=True)
@@ -38,54 +60,92 @@ class Warehouse:
     Attributes:
         history: Tables kept elsewhere that count as bronze's first rows, so that a large history
             is read in place instead of being copied.
+        pins: Release records that stand in for the latest ones; see ``pinned``.
     """
 
     spark: SparkSession
     root: str
     history: Reader | None = None
+    pins: Mapping[str, Mapping[str, Any]] = field(default_factory=dict, compare=False)
 
     @classmethod
     def scratch(cls, spark: SparkSession, history: Reader | None = None) -> Warehouse:
         """A new, empty warehouse in the session's shared folder."""
         return cls(spark, scratch_path(spark, "warehouse"), history)
 
+    def pinned(self, release: str) -> Warehouse:
+        """This warehouse with a release's tables as they are now, whatever is published later."""
+        return replace(self, pins={**self.pins, release: self._record(release)})
+
+    def _release_folder(self, release: str) -> str:
+        return f"{self.root}/releases/{release}"
+
+    def _record(self, release: str) -> Mapping[str, Any]:
+        if release in self.pins:
+            return self.pins[release]
+        return releases.latest(self.spark, self._release_folder(release))
+
+    def _merges(self, table: Table) -> Mapping[str, list[str]]:
+        """The table's current ``merged`` loads, and the loads that these have ``absorbed``."""
+        record = self._record(table.name) if table.is_mergeable else {}
+        return {"merged": [], "absorbed": [], **record}
+
     def path(self, table: Table, load: str | None = None) -> str:
         folder = f"{self.root}/{table.name}"
+        if table.release:
+            folder = f"{folder}/{self._record(table.release).get(table.name, 'unpublished')}"
         return f"{folder}/{LOAD}={load}" if load else folder
 
     def exists(self, table: Table, load: str | None = None) -> bool:
         return files.exists(self.spark, self.path(table, load))
 
-    def loads(self, table: Table) -> list[str]:
-        """The names of a table's loads, sorted."""
+    def _stored_loads(self, folder: str) -> list[str]:
         prefix = f"{LOAD}="
-        entries = files.names_in(self.spark, self.path(table))
+        entries = files.names_in(self.spark, folder)
         return [entry.removeprefix(prefix) for entry in entries if entry.startswith(prefix)]
 
+    def loads(self, table: Table) -> list[str]:
+        """The names of a table's current loads, sorted."""
+        merges = self._merges(table)
+        stored = self._stored_loads(self.path(table))
+        appended = {load for load in stored if not load.startswith(f"{MERGED}-")}
+        return sorted(appended.difference(merges["absorbed"]).union(merges["merged"]))
+
     def _scan(self, path: str, ddl: str) -> DataFrame:
         if not files.exists(self.spark, path):
             return small_frame(self.spark, [], ddl)
         return self.spark.read.schema(ddl).parquet(path)
 
+    def _scan_loads(self, table: Table, loads: Sequence[str], ddl: str) -> DataFrame:
+        reader = self.spark.read.schema(ddl).option("basePath", self.path(table))
+        return reader.parquet(*(self.path(table, load) for load in loads))
+
+    def _scan_current(self, table: Table, ddl: str) -> DataFrame:
+        if table.is_mergeable and (loads := self.loads(table)):
+            return self._scan_loads(table, loads, ddl)
+        return self._scan(self.path(table), ddl)
+
     def read(self, table: Table, load: str | None = None) -> DataFrame:
         """The rows of a table, or of one of its loads. What doesn't exist has no rows."""
-        return self._scan(self.path(table, load), table.ddl).drop(LOAD)
+        if load:
+            return self._scan(self.path(table, load), table.ddl)
+        return self._scan_current(table, table.ddl).drop(LOAD)
 
     def read_built(self, table: Table) -> DataFrame:
-        """A table that an earlier job must have written as a whole.
+        """The current version of a table that an earlier job must have published.
 
         Raises:
-            FileNotFoundError: If the table is absent, or its replacement is under way or has died.
-                It would otherwise pass for an empty table.
+            FileNotFoundError: If none has. It would otherwise pass for an empty table.
         """
-        path = self.path(table)
-        if not files.is_complete(self.spark, path):
-            raise FileNotFoundError(f"No table {table.name} at {path}, or only an unfinished one")
+        if not files.exists(self.spark, path := self.path(table)):
+            raise FileNotFoundError(
+                f"No table {table.name} in {self.root}, or only an unfinished one"
+            )
         return self.spark.read.schema(table.ddl).parquet(path)
 
     def read_with_load(self, table: Table) -> DataFrame:
         """The rows of a table, each with the name of its load."""
-        return self._scan(self.path(table), f"{table.ddl}, {LOAD} string")
+        return self._scan_current(table, f"{table.ddl}, {LOAD} string")
 
     def read_except(self, table: Table, load: str) -> DataFrame:
         """The table as the writer of a load must see it: without its own earlier attempt."""
@@ -114,18 +174,46 @@ class Warehouse:
 
     def create(self, table: Table) -> None:
         """Store the table's schema with no rows, unless the table exists."""
-        small_frame(self.spark, [], table.ddl).write.parquet(self.path(table), mode="ignore")
+        nothing = small_frame(self.spark, [], table.ddl)
+        if not table.release:
+            nothing.write.parquet(self.path(table), mode="ignore")
+        elif not self.exists(table):
+            self.replace(table, nothing)
+
+    def draft(self, tables: Mapping[Table, DataFrame]) -> Drafts:
+        """Write a new version of each table, side by side. Nobody sees them before ``publish``."""
+        version = new_load("version")
+
+        def write(table: Table) -> None:
+            writer = _laid_out(tables[table], table).write.partitionBy(*table.partition_by)
+            writer.parquet(f"{self.root}/{table.name}/{version}")
+
+        if growing := [table.name for table in tables if not table.release]:
+            raise ValueError(f"Tables that grow by loads can't be replaced: {growing}")
+        in_parallel(self.spark, write, tables)
+        return dict.fromkeys(tables, version)
+
+    def publish(self, drafts: Drafts) -> None:
+        """Make drafted versions current, those of one release all at once."""
+        for release in {table.release for table in drafts}:
+            versions = {table.name: drafts[table] for table in drafts if table.release == release}
+            releases.publish(self.spark, self._release_folder(release), versions)
+        self._update_catalog(drafts)
+
+    def replace_all(self, tables: Mapping[Table, DataFrame]) -> None:
+        self.publish(self.draft(tables))
 
     def replace(self, table: Table, rows: DataFrame) -> None:
-        """Replace all rows, laid out by the table's sort key so that filters on it skip files."""
-        rows = rows.selectExpr(*table.columns)
-        if table.sort_by:
-            rows = range_sorted(rows, table.sort_by)
-        writer = rows.write.option("partitionOverwriteMode", "static")
-        writer.parquet(self.path(table), "overwrite", list(table.partition_by) or None)
+        self.replace_all({table: rows})
 
     def append(self, table: Table, rows: DataFrame, load: str) -> None:
-        """Add the rows as the named load, in place of any earlier load of that name."""
+        """Add the rows as the named load, in place of any earlier load of that name.
+
+        Raises:
+            ValueError: If that load has been merged with others, so that it can't be replaced.
+        """
+        if load.startswith(f"{MERGED}-") or load in self._merges(table)["absorbed"]:
+            raise ValueError(f"The load name {load} of {table.name} is taken by a compaction")
         absent = set(table.optional).difference(rows.columns)
         rows = rows.selectExpr(*(name for name in table.columns if name not in absent))
         if table.sparse:
@@ -137,8 +225,53 @@ class Warehouse:
         self.append(table, rows, load)
         return self.read(table, load)
 
-    def replace_all(self, tables: Mapping[Table, DataFrame]) -> None:
-        in_parallel(self.spark, lambda table: self.replace(table, tables[table]), tables)
-
     def append_all(self, tables: Mapping[Table, DataFrame], load: str) -> None:
         in_parallel(self.spark, lambda table: self.append(table, tables[table], load), tables)
+
+    def merge(self, table: Table, loads: Sequence[str]) -> None:
+        """Put one sorted load in the place of these. Others may be appended meanwhile."""
+        merged, before = new_load(MERGED), self._merges(table)
+        self._update_catalog([table], also_hidden=[merged])
+        rows = _laid_out(self._scan_loads(table, loads, table.ddl), table)
+        rows.write.parquet(self.path(table, merged))
+        record = {
+            "merged": sorted({*before["merged"], merged}.difference(loads)),
+            "absorbed": sorted({*before["absorbed"], *loads}),
+        }
+        releases.publish(self.spark, self._release_folder(table.name), record)
+        self._update_catalog([table])
+
+    def superseded_paths(self) -> list[str]:
+        """The versions, loads and records that no reader who starts now will ever open."""
+        paths = []
+        for release in files.names_in(self.spark, f"{self.root}/releases"):
+            paths += releases.records(self.spark, self._release_folder(release))[:-1]
+            record = self._record(release)
+            if "absorbed" in record:
+                left = set(self._stored_loads(folder := f"{self.root}/{release}"))
+                paths += [f"{folder}/{LOAD}={load}" for load in record["absorbed"] if load in left]
+            elif "database" not in record:
+                for name, current in record.items():
+                    versions = files.names_in(self.spark, folder := f"{self.root}/{name}")
+                    paths += [f"{folder}/{version}" for version in versions if version < current]
+        return paths
+
+    def list_in_catalog(self, database: str) -> None:
+        """List the declared tables in a database of the catalog, and keep them current there."""
+        self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
+        releases.publish(self.spark, self._release_folder("catalog"), {"database": database})
+        self._update_catalog(ALL_TABLES)
+
+    def _update_catalog(self, changed: Iterable[Table], also_hidden: Sequence[str] = ()) -> None:
+        database = self._record("catalog").get("database")
+        if not database or not self.spark.catalog.databaseExists(database):
+            return
+        names = {table.name for table in changed}
+        for table in (table for table in ALL_TABLES if table.name in names):
+            path = self.path(table)
+            if table.is_mergeable:
+                hidden = {*self._stored_loads(path), *also_hidden}.difference(self.loads(table))
+                folders = [f"{LOAD}={load}" for load in sorted(hidden)]
+                catalog.point_view(self.spark, database, table, path, folders)
+            else:
+                catalog.point_table(self.spark, database, table.name, table.ddl, path)

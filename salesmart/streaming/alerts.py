@@ -16,7 +16,9 @@ from salesmart.tables import Table
 
 ALERT_DEVIATIONS = 3.0
 
-PAYMENT_NORMS = Table("payment_norms", "payment_type string, mean double, deviation double")
+PAYMENT_NORMS = Table(
+    "payment_norms", "payment_type string, mean double, deviation double", release="payment_norms"
+)
 PAYMENT_ALERTS = Table(
     "payment_alerts",
     "message_id bigint, order_id string, payment_type string, payment_value double, z_score double",

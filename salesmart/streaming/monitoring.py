@@ -15,7 +15,9 @@ from salesmart.sources.warehouse import Warehouse
 from salesmart.streaming.bronze import INGEST_AUDIT, REJECTED_MESSAGES, bronze_table_name
 from salesmart.tables import BRONZE, Table
 
-BRONZE_OFFSETS = Table("bronze_offsets", "topic string, partition_no int, next_offset bigint")
+BRONZE_OFFSETS = Table(
+    "bronze_offsets", "topic string, partition_no int, next_offset bigint", release="offsets"
+)
 
 _COUNT_COLUMNS = {
     "order_rows": ORDERS,

@@ -17,6 +17,9 @@ from salesmart.datasets import (
     Dataset,
 )
 
+SILVER_RELEASE = "silver"
+GOLD_RELEASE = "gold"
+
 
 @dataclass(frozen=True)
 class Table:
@@ -24,7 +27,9 @@ class Table:
 
     Attributes:
         ddl: Its columns as ``name type`` pairs, separated by commas.
-        sort_by: The columns by which a full replacement is laid out across files.
+        release: For a table that is replaced as a whole, the group of tables whose new versions
+            become current together. None for a table that grows by loads.
+        sort_by: The columns by which a replacement or a merged load is laid out across files.
         partition_by: The columns by which a full replacement is split into folders.
         optional: The columns that a load may lack. They read back as null.
         sparse: Whether a load picks a few rows out of many. They are gathered into full files, as
@@ -33,6 +38,7 @@ class Table:
 
     name: str
     ddl: str
+    release: str | None = None
     sort_by: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
     optional: tuple[str, ...] = ()
@@ -42,6 +48,11 @@ class Table:
     def columns(self) -> list[str]:
         return column_names(self.ddl)
 
+    @property
+    def is_mergeable(self) -> bool:
+        """Whether the table's loads may be merged, which takes a key to sort them by."""
+        return bool(self.sort_by) and not self.release
+
 
 def column_names(ddl: str) -> list[str]:
     return [pair.split()[0] for pair in ddl.split(",")]
@@ -53,15 +64,16 @@ def verdict_table(prefix: str, dataset: Dataset, finding_ddl: str) -> Table:
     Passed and quarantined rows are two folders of one write, so each row lands in just one.
     """
     ddl = f"{dataset.ddl}, {finding_ddl}, verdict string"
-    return Table(f"{prefix}_{dataset.stem}", ddl, partition_by=("verdict",))
+    return Table(f"{prefix}_{dataset.stem}", ddl, release=prefix, partition_by=("verdict",))
 
 
 def _landing_table(layer: str, dataset: Dataset, origin_ddl: str) -> Table:
     """Order rows also record the message they came in; rows from files leave that null."""
     name = f"{layer}_{dataset.stem}"
     if dataset not in ORDER_DATASETS:
-        return Table(name, dataset.ddl)
-    return Table(name, f"{dataset.ddl}, {origin_ddl}", optional=tuple(column_names(origin_ddl)))
+        return Table(name, dataset.ddl, sort_by=dataset.sort_key)
+    origin = tuple(column_names(origin_ddl))
+    return Table(name, f"{dataset.ddl}, {origin_ddl}", sort_by=dataset.sort_key, optional=origin)
 
 
 BRONZE = {
@@ -76,26 +88,27 @@ CONSTRAINED = {
     for dataset in ALL_DATASETS
 }
 
-SILVER = {
-    CUSTOMERS: Table(
-        "silver_customers", f"{CUSTOMERS.ddl}, customer_lat double, customer_lng double"
-    ),
-    SELLERS: Table("silver_sellers", f"{SELLERS.ddl}, seller_lat double, seller_lng double"),
-    PRODUCTS: Table(
-        "silver_products",
-        """product_id string, product_category_name_english string, product_weight_g double,
+_SILVER_DDL = {
+    CUSTOMERS: f"{CUSTOMERS.ddl}, customer_lat double, customer_lng double",
+    SELLERS: f"{SELLERS.ddl}, seller_lat double, seller_lng double",
+    PRODUCTS: """product_id string, product_category_name_english string, product_weight_g double,
         product_length_cm double, product_height_cm double, product_width_cm double""",
-    ),
-    ORDERS: Table("silver_orders", ORDERS.ddl),
-    ITEMS: Table("silver_order_items", ITEMS.ddl),
-    PAYMENTS: Table("silver_order_payments", PAYMENTS.ddl),
-    REVIEWS: Table(
-        "silver_order_reviews",
-        """review_id string, order_id string, review_score int,
+    ORDERS: ORDERS.ddl,
+    ITEMS: ITEMS.ddl,
+    PAYMENTS: PAYMENTS.ddl,
+    REVIEWS: """review_id string, order_id string, review_score int,
         review_creation_date timestamp_ntz, review_answer_timestamp timestamp_ntz""",
-    ),
+}
+SILVER = {
+    dataset: Table(f"silver_{dataset.stem}", ddl, SILVER_RELEASE, dataset.sort_key)
+    for dataset, ddl in _SILVER_DDL.items()
 }
 
+_PRODUCT_CATEGORY_DDL = "product_id string, product_category_name_english string"
+
+# Each product's one category. It is chosen by the original name, which silver's products lack.
+PRODUCT_CATEGORIES = Table("product_categories", _PRODUCT_CATEGORY_DDL, SILVER_RELEASE)
+
 FACT = Table(
     "fact_order_items",
     """order_id string, order_item_id int, customer_id string, product_id string, seller_id string,
@@ -103,25 +116,29 @@ FACT = Table(
     delivered_customer_date_key int, estimated_delivery_date_key int, order_status string,
     price double, freight_value double, payment_value_total double, payment_installments_max int,
     payment_type_main string, review_score int""",
+    GOLD_RELEASE,
     sort_by=("purchase_date_key", "order_id", "order_item_id"),
 )
 
-FACT_REVISIONS = Table("fact_order_items_revisions", FACT.ddl)
+# Its loads lie in a version folder that changes along with the fact's.
+FACT_REVISIONS = Table("fact_order_items_revisions", FACT.ddl, GOLD_RELEASE)
 
-DIMENSIONS = {
-    CUSTOMERS: Table(
-        "dim_customer",
-        """customer_id string, customer_unique_id string, customer_city string,
+_DIMENSION_DDL = {
+    CUSTOMERS: """customer_id string, customer_unique_id string, customer_city string,
         customer_state string""",
-    ),
-    SELLERS: Table("dim_seller", "seller_id string, seller_city string, seller_state string"),
-    PRODUCTS: Table("dim_product", "product_id string, product_category_name_english string"),
+    SELLERS: "seller_id string, seller_city string, seller_state string",
+    PRODUCTS: _PRODUCT_CATEGORY_DDL,
+}
+DIMENSIONS = {
+    dataset: Table(f"dim_{dataset.id_column.removesuffix('_id')}", ddl, GOLD_RELEASE)
+    for dataset, ddl in _DIMENSION_DDL.items()
 }
 
 DIM_DATE = Table(
     "dim_date",
     """date_key int, full_date date, year int, quarter int, month int, month_name string,
     week_of_year int, day_of_month int, day_of_week int, day_name string, is_weekend int""",
+    release="calendar",
 )
 
 SALES_FORECAST = Table(

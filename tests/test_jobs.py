@@ -21,9 +21,11 @@ load-bronze --delivery {data}/csv_records.parquet --load bootstrap
 insert-if-absent --delivery {data}/csv_records.parquet --dataset sellers
 write-relational-store --url {database} --user APP --constrained
 stream-to-bronze --messages {data}/order_messages.parquet --batch-size 1
-stream-to-constrained --messages {data}/order_messages.parquet
+stream-to-constrained --messages {data}/order_messages.parquet --partitions 3
 dual-sink --messages {data}/order_messages.parquet --end-of-log
+compact-warehouse
 replay-dead-letters
+schema-drift --messages {data}/order_messages.parquet
 consumer-lag --messages {data}/order_messages.parquet
 check-messages --messages {data}/order_messages.parquet
 quality-gate
@@ -32,12 +34,14 @@ bronze-to-silver --deduplicate
 silver-to-gold
 refresh-warehouse --gate
 stream-to-fact --messages {data}/order_messages.parquet
+refresh-dimensions
 events-to-dashboard --messages {data}/order_messages.parquet
 stream-payment-alerts --messages {data}/order_messages.parquet --renew-norms
 stream-hourly-orders --orders {data}/shop_orders.parquet
 stream-daily-revenue --orders {data}/shop_orders.parquet --payments {data}/order_payments.parquet
 stream-rfm-features --orders {data}/shop_orders.parquet
 publish-events --before 2024-07-01
+export-in-batches --orders 20 --saves 2
 incremental-extract
 summarize-sales
 train-forecaster

@@ -1,20 +1,25 @@
 """The shapes of the plans that decide how the jobs behave on large tables."""
 
 import re
+from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from salesmart.dashboards import queries as dashboards
+from salesmart.dashboards import reports
+from salesmart.dashboards.star import StoredStar
 from salesmart.datasets import CUSTOMERS, ORDER_DATASETS, ORDERS
 from salesmart.ml import queries as ml
 from salesmart.operators.joins import lookup, narrowed
-from salesmart.plans import gold, seed
+from salesmart.plans import export, gold, seed
 from salesmart.plans import queries as plans
+from salesmart.plans.refresh import refresh_warehouse
 from salesmart.session import checkpointed, in_parallel, shared_folder
 from salesmart.sources.history import history_reader
 from salesmart.sources.messages import read_stored_log
+from salesmart.sources.warehouse import Warehouse
 from salesmart.streaming.decoding import check_messages, parse_messages, type_for_bronze
 from tests.support import NO_BROADCAST, queries_of, settings
 
@@ -67,6 +72,43 @@ def test_a_small_batch_filters_a_large_table_before_any_shuffle(spark, plan_of):
     assert "BroadcastHashJoin" in above_scan
 
 
+def test_a_batch_of_any_size_leaves_the_history_unshuffled(spark, plan_of):
+    batch = spark.range(300_000).selectExpr("string(id * 3) AS k")
+    history = spark.range(1_000_000).selectExpr("string(id) AS k", "id AS v")
+    with settings(spark, NO_BROADCAST):
+        kept = narrowed(history, batch, "k")
+        assert "Exchange" not in plan_of(kept).split("1000000")[0]
+        matching, others = kept.selectExpr("count_if(v % 3 = 0 AND v < 900000)", "count(*)").first()
+    assert matching == 300_000 and others - matching < 700
+
+
+def test_top_categories_shuffle_the_items_once(spark, small_data_dir, plan_of):
+    with settings(spark, NO_BROADCAST):
+        lines = plan_of(dashboards.top_categories(spark, small_data_dir)).splitlines()
+    scan = next(at for at, line in enumerate(lines) if re.search("FileScan.*freight_value", line))
+    steps = re.findall(r"Exchange \w+\(\w+|partial_sum", "\n".join(lines[:scan]))
+    assert steps[-2:] == ["partial_sum", "Exchange hashpartitioning(order_id"]
+
+
+def test_stored_lines_are_reduced_to_orders_before_they_meet_customers(
+    spark, small_data_dir, plan_of
+):
+    warehouse = Warehouse.scratch(spark, history_reader(spark, small_data_dir))
+    refresh_warehouse(warehouse)
+    with settings(spark, NO_BROADCAST):
+        plan = plan_of(reports.revenue_by_state(StoredStar(warehouse)))
+    below_join = plan.partition("Join [customer_id")[2]
+    assert re.search(r"HashAggregate\(keys=\[order_id#\d+, customer_id#\d+\]", below_join)
+
+
+def test_the_export_mark_reaches_the_scan(spark, small_data_dir, plan_of):
+    mark = export.PublishMark(mark_time=datetime(2024, 7, 1), mark_order_id="8")
+    with settings(spark, NO_BROADCAST):
+        due = export.due_orders(history_reader(spark, small_data_dir)(ORDERS), mark)
+        pushed = re.findall("PushedFilters: .*", plan_of(due, "formatted"))
+    assert pushed and all("(order_purchase_timestamp,2024-07-01T00:00)" in each for each in pushed)
+
+
 def test_filters_do_not_multiply_the_parsing_of_a_record(spark, small_data_dir, plan_of):
     records = plans.csv_delivery(spark, small_data_dir).records(CUSTOMERS)
     passing = seed.checked_records(records, CUSTOMERS).where("reject_reason IS NULL")

@@ -24,7 +24,7 @@ from salesmart.datasets import (
     SELLERS,
 )
 from salesmart.plans import gold
-from salesmart.plans.refresh import PLACEHOLDER_IDS, refresh_warehouse
+from salesmart.plans.refresh import PLACEHOLDER_IDS, refresh_dimensions, refresh_warehouse
 from salesmart.session import small_frame
 from salesmart.sources.history import history_reader
 from salesmart.sources.messages import (
@@ -37,9 +37,11 @@ from salesmart.sql_checks import sql_for
 from salesmart.streaming import constrained, monitoring, queries, repair, totals, validation
 from salesmart.streaming.alerts import PaymentAlertConsumer
 from salesmart.streaming.bronze import INGEST_AUDIT, REJECTED_MESSAGES, BronzeConsumer
+from salesmart.streaming.clocks import IN_ORDER, LogOrder
 from salesmart.streaming.consumer import FLUSH_SECONDS, run_consumers
+from salesmart.streaming.drift import SchemaDriftConsumer
 from salesmart.streaming.gold import FactConsumer, RefreshingConsumer
-from salesmart.tables import FACT, FACT_REVISIONS
+from salesmart.tables import BRONZE, FACT, FACT_REVISIONS
 from tests.support import assert_rows, frame, reader, run_sql
 
 START = datetime(2025, 8, 4, 21)
@@ -189,8 +191,40 @@ def test_a_crowded_log_gives_the_same_outcomes_in_any_cut(spark, tmp_path, wareh
     assert_rows(warehouse.read(constrained.DEAD_LETTERS), expected(queries.dead_letters, tmp_path))
 
 
+LAGGARDS = {
+    "odd partitions": lambda message: message.partition_no % 2 == 1,
+    "all but the first partition": lambda message: message.partition_no > 0,
+    "the orders": lambda message: message.topic == ORDERS.topic,
+}
+
+
+@pytest.mark.parametrize("laggards", LAGGARDS)
+def test_partitions_read_out_of_step_change_no_outcome(
+    warehouse, inbox, log, history, data_dir, laggards
+):
+    behind = list(filter(LAGGARDS[laggards], log))
+    ahead = [message for message in log if not LAGGARDS[laggards](message)]
+    consumer, middle = constrained.ConstrainedConsumer(warehouse, history), len(behind) // 2
+    run_roughly(consumer, map(inbox.receive, [ahead, behind[:middle], behind[middle:]]))
+    outcomes = expected(queries.parent_first_load, data_dir)
+    assert 0.8 * len(outcomes) < warehouse.read(constrained.OUTCOMES).count() < len(outcomes)
+    consumer.end_stream()
+    assert_rows(warehouse.read(constrained.OUTCOMES)["message_id", "topic", "outcome"], outcomes)
+    assert_rows(constrained.released_orphans(warehouse), expected(queries.retry_orphans, data_dir))
+    assert_rows(warehouse.read(constrained.DEAD_LETTERS), expected(queries.dead_letters, data_dir))
+    assert warehouse.read(constrained.LATE_MESSAGES).isEmpty()
+
+
+def test_a_message_behind_the_horizon_is_listed_as_late(warehouse, inbox):
+    consumer = constrained.ConstrainedConsumer(warehouse, datasets=[ORDERS], order=IN_ORDER)
+    consumer.catch_up(inbox.receive([message(2, 5, ORDERS, order_id="o")]))
+    consumer.catch_up(inbox.receive([message(n, 5, ORDERS, order_id="o") for n in (1, 3)]))
+    assert_rows(warehouse.read(constrained.LATE_MESSAGES).select("message_id"), [(1,)])
+    assert_rows(warehouse.constrained(ORDERS).select("message_id"), [(2,)])
+
+
 def test_lateness_makes_up_for_messages_out_of_order(warehouse, inbox, log, history, data_dir):
-    consumer = constrained.ConstrainedConsumer(warehouse, history, lateness=timedelta(days=1))
+    consumer = constrained.ConstrainedConsumer(warehouse, history, order=LogOrder(lateness=timedelta(1)))
     for part in (log[1::2], log[::2]):
         consumer.catch_up(inbox.receive(part))
     consumer.end_stream()
@@ -220,7 +254,7 @@ def test_children_wait_for_ten_attempts_and_no_longer(spark, warehouse, inbox):
         ],
     ]
     master_data = reader(spark, customers=[{"customer_id": "c"}])
-    consumer = constrained.ConstrainedConsumer(warehouse, master_data)
+    consumer = constrained.ConstrainedConsumer(warehouse, master_data, order=IN_ORDER)
     for batch in batches:
         consumer.catch_up(inbox.receive(batch))
     assert warehouse.read(constrained.OUTCOMES).count() == 10
@@ -314,6 +348,49 @@ def test_the_fact_follows_the_stream_without_a_rebuild(warehouse, inbox, log, hi
     assert_rows(gold.read_fact(warehouse), rebuilt)
 
 
+def test_a_customer_delivered_while_the_fact_streams_gets_a_state(spark, warehouse, inbox):
+    def sale(number):
+        times = dict.fromkeys([PURCHASE_TIME, "shipping_limit_date"], "2025-1-1")
+        fields = {"order_id": str(number), "customer_id": "c", "price": "5", **times}
+        return [message(2 * number + at, 0, kind, **fields) for at, kind in enumerate((ORDERS, ITEMS))]
+
+    def by_state():
+        return reports.revenue_by_state(StoredStar(warehouse))["customer_state", "revenue"]
+
+    refresh_warehouse(warehouse)
+    FactConsumer(warehouse).catch_up(inbox.receive(sale(1)))
+    assert_rows(by_state(), [("Unknown", 5.0)])
+    fact_folder, customer = warehouse.path(FACT), {"customer_id": "c", "customer_state": "AA"}
+    warehouse.append(BRONZE[CUSTOMERS], frame(spark, CUSTOMERS, [customer]), "delivery")
+    assert_rows(refresh_dimensions(warehouse)["member_id", "change", "line_count"], [("c", "added", 1)])
+    FactConsumer(warehouse).catch_up(inbox.receive(sale(2)))
+    assert_rows(by_state(), [("AA", 10.0)])
+    assert warehouse.path(FACT) == fact_folder
+
+
+def test_the_drift_report_does_not_depend_on_cuts_or_crashes(warehouse, inbox, log, data_dir):
+    consumer = SchemaDriftConsumer(warehouse)
+    run_roughly(consumer, (inbox.receive(log[part::3]) for part in range(3)))
+    assert_rows(consumer.current(), expected(queries.schema_drift, data_dir))
+
+
+def test_drift_takes_the_last_of_a_repeated_name_and_unescapes_it(warehouse, inbox):
+    payloads = [
+        '{"payment_value": "1", "payment_value": "x", "\\u006eew": {"a": [1]}, "": NaN}',
+        '{"payment_value": 1e999, "payment_sequential": "3e9", "New": null}',
+        '{"payment_value": 2.5} junk',
+    ]
+    rows = [(*message(at, at, PAYMENTS)[:-1], payload) for at, payload in enumerate(payloads)]
+    consumer = SchemaDriftConsumer(warehouse)
+    consumer.catch_up(inbox.receive(rows))
+    report = {row.field_name: row[2:7] for row in consumer.current().collect()}
+    assert report["payment_value"] == (True, 0, 0, 2, 0)
+    assert report["payment_sequential"] == (True, 1, 0, 1, 0)
+    assert report["order_id"] == (True, 2, 0, 0, 0)
+    assert report["new"] == (False, 1, 0, 0, 1)
+    assert report["New"] == report[""] == (False, 1, 1, 0, 0)
+
+
 def test_dashboards_are_refreshed_while_messages_arrive(warehouse, inbox, log):
     consumer = RefreshingConsumer(warehouse, refresh_seconds=0)
     for part in thirds(log)[:2]:
@@ -389,12 +466,13 @@ def test_a_failing_consumer_does_not_hold_up_the_other(warehouse, inbox):
         raise ConnectionError("master data is down")
 
     stream = inbox.receive([message(1, 0, ORDERS, order_id="o", **{PURCHASE_TIME: "2025-1-1"})])
-    failing = constrained.ConstrainedConsumer(warehouse, unreachable)
+    failing = constrained.ConstrainedConsumer(warehouse, unreachable, order=IN_ORDER)
     with pytest.raises(StreamingQueryException, match="master data is down"):
         run_consumers([failing, BronzeConsumer(warehouse)], stream)
     counts = [("bronze", 1, 0, 0, 0), ("constrained", 0, 0, 0, 0)]
     assert_rows(monitoring.store_counts(warehouse), counts)
-    run_consumers([constrained.ConstrainedConsumer(warehouse), BronzeConsumer(warehouse)], stream)
+    mended = constrained.ConstrainedConsumer(warehouse, order=IN_ORDER)
+    run_consumers([mended, BronzeConsumer(warehouse)], stream)
     assert_rows(monitoring.store_counts(warehouse), [counts[0], ("constrained", 1, 0, 0, 0)])
 
 

@@ -1,12 +1,16 @@
+import shutil
 from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from salesmart.dashboards import reports
+from salesmart.dashboards.star import StoredStar
 from salesmart.datasets import (
     CUSTOMERS,
     GEOLOCATION,
@@ -18,9 +22,11 @@ from salesmart.datasets import (
 )
 from salesmart.operators.keys import deduplicate
 from salesmart.plans import dimensions, gold, quality, refresh, setup, silver
+from salesmart.sources import files
 from salesmart.sources.history import history_reader
+from salesmart.sources.warehouse import Warehouse
 from salesmart.tables import ALL_TABLES, BRONZE, DIM_DATE, DIMENSIONS, FACT, SILVER
-from tests.support import assert_rows, folder_delivery, frame, reader, settings
+from tests.support import NO_BROADCAST, assert_rows, folder_delivery, frame, reader, settings
 
 SUMMARY = ("payment_value_total", "payment_installments_max", "payment_type_main", "review_score")
 
@@ -44,24 +50,80 @@ def test_building_on_a_missing_layer_fails_clearly(warehouse):
         gold.read_fact(warehouse)
 
 
-def test_a_table_whose_replacement_died_does_not_pass_for_empty(spark, warehouse):
-    order = frame(spark, ORDERS, [{"order_id": "o"}])
-    warehouse.replace(SILVER[ORDERS], order)
-    failing = order.repartition(2).withColumn("order_id", F.raise_error("lost").cast("string"))
-    with pytest.raises(SparkRuntimeException, match="lost"):
-        warehouse.replace(SILVER[ORDERS], failing)
+def test_a_replacement_that_dies_leaves_the_last_version_or_none(spark, warehouse):
+    def die():
+        failing = order.withColumn("order_status", F.raise_error(F.col("order_id")).cast("string"))
+        with pytest.raises(SparkRuntimeException, match="lost"):
+            warehouse.replace(SILVER[ORDERS], failing)
+
+    order = frame(spark, ORDERS, [{"order_id": "lost"}]).repartition(2)
+    die()
     with pytest.raises(FileNotFoundError, match="unfinished"):
         warehouse.silver(ORDERS)
+    warehouse.replace(SILVER[ORDERS], order)
+    die()
+    assert warehouse.silver(ORDERS).count() == 1
 
 
-def test_a_table_needs_no_success_marker_but_must_not_be_in_the_making(spark, warehouse):
-    warehouse.replace(SILVER[ORDERS], frame(spark, ORDERS, [{"order_id": "o"}]))
-    folder = Path(warehouse.path(SILVER[ORDERS]))
-    (folder / "_SUCCESS").unlink()
-    assert warehouse.silver(ORDERS).count() == 1
-    (folder / "_temporary").mkdir()
-    with pytest.raises(FileNotFoundError, match="unfinished"):
-        warehouse.silver(ORDERS)
+def test_a_folder_needs_no_success_marker_but_must_not_be_in_the_making(spark, tmp_path):
+    spark.range(1).write.parquet(folder := str(tmp_path / "table"))
+    Path(folder, "_SUCCESS").unlink()
+    assert files.is_complete(spark, folder)
+    Path(folder, "_temporary").mkdir()
+    assert not files.is_complete(spark, folder)
+
+
+def test_dashboards_see_one_whole_star_before_during_and_after_a_refresh(
+    spark, warehouse, monkeypatch
+):
+    def selling_to(state, price):
+        rows = [{"order_id": "o", "customer_id": state, "customer_state": state, "price": price}]
+        history = reader(spark, shop_orders=rows, order_items=rows, customers=rows)
+        return replace(warehouse, history=history)
+
+    def by_state(star):
+        return reports.revenue_by_state(star)["customer_state", "revenue"].collect()
+
+    def stop_before_gold_is_published(self, drafts):
+        if FACT in drafts:
+            raise InterruptedError
+        publish(self, drafts)
+
+    refresh.refresh_warehouse(selling_to("AA", 1.0))
+    opened_early, publish = StoredStar(warehouse), Warehouse.publish
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Warehouse, "publish", stop_before_gold_is_published)
+        refresh.refresh_warehouse(selling_to("BB", 2.0))
+    assert by_state(StoredStar(warehouse)) == [("AA", 1.0)]
+    gold.rebuild_gold(warehouse)
+    assert by_state(opened_early) == [("AA", 1.0)]
+    for path in map(Path, warehouse.superseded_paths()):
+        shutil.rmtree(path) if path.is_dir() else path.unlink()
+    assert len(list(Path(warehouse.root, FACT.name).iterdir())) == 1
+    assert by_state(StoredStar(warehouse)) == [("BB", 2.0)]
+
+
+def test_gold_is_built_from_silver_alone(spark, warehouse):
+    def deliver(load, category):
+        row = {"product_id": "p", "product_category_name": category}
+        warehouse.append(BRONZE[PRODUCTS], frame(spark, PRODUCTS, [row]), load)
+
+    deliver("first", "tools")
+    silver.rebuild_silver(warehouse)
+    deliver("second", "art")
+    gold.rebuild_gold(warehouse)
+    assert_rows(warehouse.read(DIMENSIONS[PRODUCTS]), [("p", "tools")])
+
+
+def test_silver_is_stored_in_the_order_of_its_sort_keys(spark, small_data_dir, warehouse):
+    with settings(spark, {**NO_BROADCAST, "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        silver.rebuild_silver(warehouse, history_reader(spark, small_data_dir))
+    assert SILVER[ORDERS].sort_by == ("order_purchase_timestamp",)
+    for table in SILVER.values():
+        parts = sorted(Path(warehouse.path(table)).glob("*.parquet"))
+        keys = pa.concat_tables(pq.read_table(part, columns=list(table.sort_by)) for part in parts)
+        order = [(name, "ascending") for name in table.sort_by]
+        assert len(parts) > 1 and keys == keys.sort_by(order, null_placement="at_start")
 
 
 def test_calendar_weeks_are_iso_weeks(spark):
