@@ -1,4 +1,4 @@
-"""All nine sales dashboards as one long table of figures, for a front end that fetches them once."""
+"""All nine sales dashboards as one long table of figures, for a front end to fetch at once."""
 
 from __future__ import annotations
 

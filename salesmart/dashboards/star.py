@@ -176,7 +176,7 @@ class StoredStar(Star):
         return self._described(self._fact(), ["order_id", *attributes])
 
     def orders(self, *attributes: str) -> DataFrame:
-        """Where a lookup takes a shuffle, reduce the lines to their orders and members before it."""
+        """Where a lookup takes a shuffle, first reduce the lines to their orders and members."""
         dimensions_used = _by_dimension(attributes).items()
         if all(fits_broadcast(self.dimension(used, *names)) for used, names in dimensions_used):
             return super().orders(*attributes)

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from salesmart.dashboards.reports import CATEGORY, sales_summary
 from salesmart.dashboards.star import StoredStar, added_totals
-from salesmart.functions.measures import money_sum
 from salesmart.sources.warehouse import Warehouse
 from salesmart.tables import Table, column_names
 

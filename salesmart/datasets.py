@@ -67,7 +67,7 @@ class Dataset:
 
     @property
     def sort_key(self) -> tuple[str, ...]:
-        """What bronze and silver are laid out by. Orders are looked for by time, the rest by key."""
+        """What bronze and silver are laid out by. Orders are sought by time, the rest by key."""
         return (PURCHASE_TIME,) if PURCHASE_TIME in self.columns else self.key or (self.columns[0],)
 
     @property

@@ -56,5 +56,5 @@ def decode_payload(payload: Column, fields: Sequence[Field]) -> Column:
 
 
 def payload_entries(payload: Column) -> Column:
-    """Every top-level ``key`` and its ``value`` as text, in order and with repeats, or else null."""
+    """Each top-level ``key`` and its ``value`` as text, in order and with repeats, or else null."""
     return F.map_entries(_sole_object(payload, "map<string, string>", "seal"))

@@ -7,7 +7,7 @@ among them.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -30,10 +30,10 @@ def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return total
 
 
-def in_pieces(batches: Iterator[pa.RecordBatch], centres: int) -> Iterator[pa.RecordBatch]:
+def in_pieces(batches: Iterable[pa.RecordBatch], centres: int) -> Iterator[pa.RecordBatch]:
     """The rows in pieces whose distances to so many centres fit a processor's cache."""
     step = max(16, _DISTANCES_AT_ONCE // centres)
-    return (batch[start : start + step] for batch in batches for start in range(0, len(batch), step))
+    return (batch[at : at + step] for batch in batches for at in range(0, len(batch), step))
 
 
 def draw_points(
@@ -77,7 +77,7 @@ def with_further_anchors(
     def odds_of(batch: pa.RecordBatch) -> np.ndarray:
         if not len(anchors):
             return np.ones(len(batch))
-        pieces = in_pieces(iter([batch.select(columns)]), len(anchors))
+        pieces = in_pieces([batch.select(columns)], len(anchors))
         return np.hstack([squared_distances(as_matrix(p.columns), anchors).min(0) for p in pieces])
 
     return np.vstack([anchors, draw_points(points, columns, odds_of, count, seed + len(anchors))])

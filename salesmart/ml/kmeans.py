@@ -114,7 +114,8 @@ def _starting_centres(
     for k, start in product(cluster_counts, range(STARTS)):
         if k <= len(anchors):
             random = np.random.default_rng([seed, k, start])
-            centres = _weighted_lloyd(means, nearest.sizes, _spread_centres(means, nearest.sizes, k, random))
+            spread = _spread_centres(means, nearest.sizes, k, random)
+            centres = _weighted_lloyd(means, nearest.sizes, spread)
             distinct.add(tuple(sorted(map(tuple, centres.tolist()))))
     return [np.array(centres) for centres in sorted(distinct)]
 

@@ -51,7 +51,8 @@ class _Cells:
 
     def bounds(self, batch: pa.RecordBatch) -> np.ndarray:
         """The least and the greatest possible silhouette, by labelling and point."""
-        return np.concatenate([self._bounds(p) for p in in_pieces(iter([batch]), len(self.means))], 2)
+        pieces = in_pieces([batch], len(self.means))
+        return np.concatenate([self._bounds(piece) for piece in pieces], axis=2)
 
     def _bounds(self, batch: pa.RecordBatch) -> np.ndarray:
         squares = squared_distances(as_matrix(batch.select(self.columns).columns), self.means)
@@ -81,7 +82,7 @@ def _silhouettes(
 def _cells(points: DataFrame, columns: list[str], labels: list[str], anchors: np.ndarray) -> _Cells:
     def from_anchor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pieces = in_pieces(iter([batch.select(columns)]), len(anchors))
+            pieces = in_pieces([batch.select(columns)], len(anchors))
             distances = (squared_distances(as_matrix(piece.columns), anchors) for piece in pieces)
             nearest = np.hstack([squares.argmin(axis=0) for squares in distances])
             offsets = (as_matrix(batch.select(columns).columns) - anchors[nearest]).T.copy()

@@ -24,7 +24,7 @@ SMALL_BYTES = 256 << 20
 def _loads_to_merge(warehouse: Warehouse, table: Table, small_bytes: float) -> list[str]:
     """All new, finished loads, and with them the merged ones that are no larger than all those.
 
-    So a row is rewritten only when its load at least doubles, and a run's cost follows the new rows.
+    So a row is rewritten only when its load at least doubles, and the cost follows the new rows.
     """
     spark, loads = warehouse.spark, warehouse.loads(table)
     open_loads = repeatable_loads(warehouse, loads)

@@ -231,7 +231,8 @@ def publish_in_batches(
         end, load = min(first + step, batches.stop), run_load(mark.save_no + 1)
         in_step = F.col("batch_no").between(first, end - 1)
         orders = outbox.stored(PUBLISHED_ORDERS, due.where(in_step), load)
-        _send(outbox, {table: rows.where(in_step) for table, rows in backlog.items()}, load, forward)
+        messages = {table: rows.where(in_step) for table, rows in backlog.items()}
+        _send(outbox, messages, load, forward)
         mark = replace(_advanced(mark, orders), batch_count=end)
         save_mark(outbox, PUBLISH_MARKS, mark)
         yield mark
@@ -261,7 +262,7 @@ def publish_report(outbox: Warehouse) -> DataFrame:
 
 
 def batch_report(outbox: Warehouse) -> DataFrame:
-    """For each numbered batch, what the topics hold of it, its last order and the run that sent it."""
+    """For each numbered batch, what the topics hold of it, its last order and its run."""
     names = ("order_rows", "item_rows", "payment_rows", "review_rows")
     by_topic = (
         F.count_if(F.col("topic") == dataset.topic).alias(name)

@@ -174,5 +174,6 @@ def rebuild_gold(
     """Replace the fact and its dimensions at once, all from the same version of stored silver."""
     source = warehouse.pinned(SILVER_RELEASE)
     fact = fact_order_items(source.silver, placeholder_ids, first_load)
-    store_star = partial(store_fact, warehouse, fact, dimensions_from_silver(source, placeholder_ids))
+    members = dimensions_from_silver(source, placeholder_ids)
+    store_star = partial(store_fact, warehouse, fact, members)
     in_parallel(warehouse.spark, operator.call, [store_star, partial(store_calendar, warehouse)])

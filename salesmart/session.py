@@ -27,11 +27,6 @@ SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # A join skips its sorts once the shuffle has shown every partition of one side to be small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # Stream state never expires, so it must live on disk and not in the executors' heaps.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Frames are cached only for moments, and compressing a batch costs nearly as much as parsing.
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
     # A consumer runs the same dozens of plans in every batch, more than the default cache holds.

@@ -33,7 +33,8 @@ def point_view(
     """Make a view show the files under a folder, apart from those in some of its subfolders."""
     point_table(spark, database, f"{table.name}_files", table.ddl, path)
     entry = f"{quoted(database)}.{table.name}"
+    listed = ", ".join(map(_literal, ["", *hidden]))
     spark.sql(
         f"""CREATE OR REPLACE VIEW {entry} AS SELECT * FROM {entry}_files
-        WHERE split_part(_metadata.file_path, '/', -2) NOT IN ({", ".join(map(_literal, ["", *hidden]))})"""
+        WHERE split_part(_metadata.file_path, '/', -2) NOT IN ({listed})"""
     )

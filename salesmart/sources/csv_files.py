@@ -104,7 +104,9 @@ def _records_in(lines: DataFrame, with_line_breaks: list[str]) -> DataFrame:
         .withColumn("block_start", F.lit(0).cast("long"))
     )
     parts = [lines.where(~is_gathered), gathered] if with_line_breaks else [lines]
-    records = union_all(part.drop("line_no").mapInArrow(records_of_blocks, RECORD_DDL) for part in parts)
+    records = union_all(
+        part.drop("line_no").mapInArrow(records_of_blocks, RECORD_DDL) for part in parts
+    )
     return records.withColumn("arrival", F.struct("file_name", "block_start", "record_no"))
 
 
@@ -132,9 +134,11 @@ def read_csv_records(
         F.col("value").alias("line"),
     )
     quotes = F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"')))
-    first_line = F.min_by(F.left("line", F.lit(_MAX_HEADER_CHARS)), F.struct("block_start", "line_no"))
+    place = F.struct("block_start", "line_no")
+    first_line = F.min_by(F.left("line", F.lit(_MAX_HEADER_CHARS)), place)
     surveyed = lines.groupBy("file_name").agg(first_line, F.max(quotes % 2)).collect()
-    records = _records_in(lines, [name for name, _, is_open in surveyed if is_open and not splittable])
+    with_open_quotes = [name for name, _, is_open in surveyed if is_open]
+    records = _records_in(lines, [] if splittable else with_open_quotes)
 
     layouts = {header: _file_columns(header, dataset) for header in {row[1] for row in surveyed}}
     files_by_layout = defaultdict(list)
@@ -188,7 +192,7 @@ class TableDelivery:
         return table.where(F.col("dataset") == dataset.name)
 
     def records(self, dataset: Dataset) -> DataFrame:
-        records = self.lines(dataset).where("NOT is_header").withColumn("arrival", F.col("record_id"))
+        records = self.lines(dataset).where("NOT is_header").selectExpr("*", "record_id AS arrival")
         return _with_fields(records, dataset.columns, dataset)
 
 

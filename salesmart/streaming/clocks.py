@@ -68,11 +68,14 @@ class Clocks:
     silent_for: Mapping[Partition, int] = field(default_factory=dict)
     horizon: Place | None = None
 
-    def after(self, read: Mapping[Partition, Place], topics: Sequence[str], order: LogOrder) -> Clocks:
+    def after(
+        self, read: Mapping[Partition, Place], topics: Sequence[str], order: LogOrder
+    ) -> Clocks:
         """The clocks once a batch has been read up to these places."""
         if not read:
             return self
-        reached = {**self.reached, **{p: max(at, self.reached.get(p, at)) for p, at in read.items()}}
+        advanced = {p: max(place, self.reached.get(p, place)) for p, place in read.items()}
+        reached = {**self.reached, **advanced}
         if order.partitions is None:
             numbers = range(max(number for _, number in reached) + 1)
             expected = {(topic, number) for topic in topics for number in numbers}
@@ -80,8 +83,8 @@ class Clocks:
             expected = {partition for partition in order.partitions if partition[0] in topics}
         is_discovering = order.partitions is None and len(reached) > len(self.reached)
         silent_for = {
-            partition: 0 if partition in read else self.silent_for.get(partition, 0) + (not is_discovering)
-            for partition in expected.union(reached)
+            p: 0 if p in read else self.silent_for.get(p, 0) + (not is_discovering)
+            for p in expected.union(reached)
         }
         awaited = [p for p, batches in silent_for.items() if batches < order.idle_batches]
         if awaited and (is_discovering or not all(partition in reached for partition in awaited)):

@@ -100,7 +100,7 @@ class ConstrainedConsumer(TopicConsumer):
             self.warehouse.append(WAITING_MESSAGES, messages, load)
 
     def _clocks_path(self, batch_id: int) -> str:
-        """Only the last batch can be repeated, so two files in turn hold all that is ever needed."""
+        """Only the last batch can be repeated, so two files in turn hold all that is needed."""
         return f"{progress_folder(self.warehouse, self.name)}/clocks-{batch_id % 2}.json"
 
     def _clocks_after(self, batch_id: int) -> Clocks:

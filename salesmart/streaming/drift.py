@@ -55,7 +55,7 @@ def field_sightings(messages: DataFrame, datasets: Sequence[Dataset]) -> DataFra
         .where(F.isnotnull("entries"))
         .withColumn("kinds", _declared_kinds(datasets))
         .withColumn("field_name", F.explode(F.array_union(F.map_keys("kinds"), "entries.key")))
-        .withColumn("last", F.try_element_at(F.filter("entries", lambda e: e.key == name), F.lit(-1)))
+        .withColumn("last", F.get(F.reverse(F.filter("entries", lambda e: e.key == name)), 0))
         .withColumns({"value": F.col("last.value"), "kind": F.try_element_at("kinds", name)})
     )
     is_unreadable = F.coalesce(

@@ -94,7 +94,8 @@ class HourlyOrdersConsumer(Consumer):
         }
         sums = [F.sum(name).alias(name) for name in HOURLY_ORDERS.columns[1:]]
         with cached(arrived.join(earlier, list(keys), "left").withColumns(gains)) as orders:
-            warehouse.append(HOURLY_LEDGER, orders.where("order_count + delivered_orders > 0"), load)
+            news = orders.where("order_count + delivered_orders > 0")
+            warehouse.append(HOURLY_LEDGER, news, load)
             changes = orders.groupBy("hour_start").agg(*sums)
             _merge_totals(warehouse, HOURLY_ORDERS, changes, load, *sums)
 

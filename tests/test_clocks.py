@@ -14,7 +14,8 @@ def horizons(batches, order=LogOrder()):
     """The horizon after each batch, with the clocks saved and read back in between."""
     clocks, found = Clocks(), []
     for batch in batches:
-        clocks = clocks.after({partition: at(m) for partition, m in batch.items()}, ["a", "b"], order)
+        read = {partition: at(minute) for partition, minute in batch.items()}
+        clocks = clocks.after(read, ["a", "b"], order)
         clocks = Clocks.from_document(json.loads(json.dumps(clocks.as_document())))
         found.append(clocks.horizon)
     return found

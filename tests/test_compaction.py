@@ -10,7 +10,7 @@ from salesmart.plans import compaction
 from salesmart.sources import releases
 from salesmart.streaming.bronze import BronzeConsumer
 from salesmart.tables import BRONZE
-from tests.support import NO_BROADCAST, assert_rows, frame, settings
+from tests.support import UNCOALESCED, assert_rows, frame, settings
 from tests.test_streaming import Inbox, crash_after_writing, message
 
 TABLE = BRONZE[ITEMS]
@@ -26,7 +26,7 @@ def test_loads_become_one_that_is_sorted_across_its_files(spark, warehouse):
         append(warehouse, f"part{number}", range(200 * number, 200 * number + 300))
     open_reader = warehouse.bronze(ITEMS)
     before = open_reader.collect()
-    with settings(spark, {**NO_BROADCAST, "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with settings(spark, UNCOALESCED):
         compaction.compact(warehouse)
     (merged,) = warehouse.loads(TABLE)
     parts = sorted(Path(warehouse.path(TABLE, merged)).glob("*.parquet"))
@@ -82,4 +82,5 @@ def test_a_batch_that_will_be_repeated_is_left_out(spark, tmp_path, warehouse):
     consumer.catch_up(inbox.receive([]))
     compaction.compact(warehouse)
     assert len(warehouse.loads(BRONZE[PAYMENTS])) == 1
-    assert_rows(warehouse.bronze(PAYMENTS).select("order_id"), [("done",), ("crashed",), ("later",)])
+    stored_ids = warehouse.bronze(PAYMENTS).select("order_id")
+    assert_rows(stored_ids, [("done",), ("crashed",), ("later",)])

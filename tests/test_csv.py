@@ -52,7 +52,8 @@ def test_records_with_a_wrong_field_count_are_kept_as_rejects(spark, tmp_path, w
 @DELIVERIES
 def test_stray_quotes_are_malformed(spark, tmp_path, deliver):
     faulty = ['"open,b', '"a"x,b', 'a"b,c', "", 'a,"x"y', "a\rb,c"]
-    records = deliver(spark, tmp_path, {TRANSLATION: [*faulty, '"two\nlines",b']}).records(TRANSLATION)
+    delivery = deliver(spark, tmp_path, {TRANSLATION: [*faulty, '"two\nlines",b']})
+    records = delivery.records(TRANSLATION)
     assert_rows(rejected(records).select("record_text"), [(text,) for text in faulty])
     assert_rows(accepted(records).select(TRANSLATION.columns), [("two\nlines", "b")])
 
@@ -80,7 +81,8 @@ def test_every_line_is_in_exactly_one_record(lines):
 def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     (folder := tmp_path / "sellers").mkdir()
     (folder / "a.csv").write_text(f"{','.join(SELLERS.columns)}\ns1,01,town,AA\n")
-    (folder / "b.csv").write_text(f"{','.join(SELLERS.columns[::-1])},x\nBB,city,02,s2,\nBB,a,b,c\n")
+    backwards = ",".join(SELLERS.columns[::-1])
+    (folder / "b.csv").write_text(f"{backwards},x\nBB,city,02,s2,\nBB,a,b,c\n")
     (folder / "empty.csv").touch()
     records = FolderDelivery(spark, str(tmp_path)).records(SELLERS)
     expected = [("s1", "01", "town", "AA"), ("s2", "02", "city", "BB")]

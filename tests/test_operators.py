@@ -8,9 +8,7 @@ from pyspark.sql import functions as F
 
 from salesmart.operators import joins, keys, ordering, sets, statistics
 from salesmart.session import small_frame
-from tests.support import NO_BROADCAST, assert_rows, settings
-
-UNCOALESCED = {**NO_BROADCAST, "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+from tests.support import NO_BROADCAST, UNCOALESCED, assert_rows, settings
 
 
 def skewed(spark, hot, name, rows=60_000):

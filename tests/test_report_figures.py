@@ -73,7 +73,7 @@ def shop(spark):
             ("c2", "p2", "midtown", "BB"),
         ),
         sellers=named(
-            "seller_id seller_city seller_state", *((name, "mill", "SS") for name in ("s1", "s2", "s3"))
+            "seller_id seller_city seller_state", *((f"s{n}", "mill", "SS") for n in (1, 2, 3))
         ),
         products=named(
             "product_id product_category_name",
@@ -102,7 +102,11 @@ def built(spark, shop):
 @pytest.fixture(params=["live", "stored", "summarized"])
 def star(request, spark, shop, built):
     with settings(spark, NO_BROADCAST if request.param == "stored" else {}):
-        stars = {"live": LiveStar(shop), "stored": StoredStar(built), "summarized": SummarizedStar(built)}
+        stars = {
+            "live": LiveStar(shop),
+            "stored": StoredStar(built),
+            "summarized": SummarizedStar(built),
+        }
         yield stars[request.param]
 
 

@@ -224,7 +224,8 @@ def test_a_message_behind_the_horizon_is_listed_as_late(warehouse, inbox):
 
 
 def test_lateness_makes_up_for_messages_out_of_order(warehouse, inbox, log, history, data_dir):
-    consumer = constrained.ConstrainedConsumer(warehouse, history, order=LogOrder(lateness=timedelta(1)))
+    shuffled = LogOrder(lateness=timedelta(days=1))
+    consumer = constrained.ConstrainedConsumer(warehouse, history, order=shuffled)
     for part in (log[1::2], log[::2]):
         consumer.catch_up(inbox.receive(part))
     consumer.end_stream()
@@ -352,7 +353,7 @@ def test_a_customer_delivered_while_the_fact_streams_gets_a_state(spark, warehou
     def sale(number):
         times = dict.fromkeys([PURCHASE_TIME, "shipping_limit_date"], "2025-1-1")
         fields = {"order_id": str(number), "customer_id": "c", "price": "5", **times}
-        return [message(2 * number + at, 0, kind, **fields) for at, kind in enumerate((ORDERS, ITEMS))]
+        return [message(number, 0, ORDERS, **fields), message(-number, 0, ITEMS, **fields)]
 
     def by_state():
         return reports.revenue_by_state(StoredStar(warehouse))["customer_state", "revenue"]
@@ -362,7 +363,8 @@ def test_a_customer_delivered_while_the_fact_streams_gets_a_state(spark, warehou
     assert_rows(by_state(), [("Unknown", 5.0)])
     fact_folder, customer = warehouse.path(FACT), {"customer_id": "c", "customer_state": "AA"}
     warehouse.append(BRONZE[CUSTOMERS], frame(spark, CUSTOMERS, [customer]), "delivery")
-    assert_rows(refresh_dimensions(warehouse)["member_id", "change", "line_count"], [("c", "added", 1)])
+    members = refresh_dimensions(warehouse)
+    assert_rows(members["member_id", "change", "line_count"], [("c", "added", 1)])
     FactConsumer(warehouse).catch_up(inbox.receive(sale(2)))
     assert_rows(by_state(), [("AA", 10.0)])
     assert warehouse.path(FACT) == fact_folder

@@ -26,7 +26,7 @@ from salesmart.sources import files
 from salesmart.sources.history import history_reader
 from salesmart.sources.warehouse import Warehouse
 from salesmart.tables import ALL_TABLES, BRONZE, DIM_DATE, DIMENSIONS, FACT, SILVER
-from tests.support import NO_BROADCAST, assert_rows, folder_delivery, frame, reader, settings
+from tests.support import UNCOALESCED, assert_rows, folder_delivery, frame, reader, settings
 
 SUMMARY = ("payment_value_total", "payment_installments_max", "payment_type_main", "review_score")
 
@@ -116,7 +116,7 @@ def test_gold_is_built_from_silver_alone(spark, warehouse):
 
 
 def test_silver_is_stored_in_the_order_of_its_sort_keys(spark, small_data_dir, warehouse):
-    with settings(spark, {**NO_BROADCAST, "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with settings(spark, UNCOALESCED):
         silver.rebuild_silver(warehouse, history_reader(spark, small_data_dir))
     assert SILVER[ORDERS].sort_by == ("order_purchase_timestamp",)
     for table in SILVER.values():
