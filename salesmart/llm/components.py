@@ -62,7 +62,8 @@ def summarize_links(
     """Rows of ``LINK_SUMMARY_DDL`` for pairs of blocks, each with its boolean matrix of links."""
     summaries = (_summary(*compared) for compared in comparisons if compared[2].any())
     for some in batched(summaries, 256):
-        yield pa.record_batch(list(np.ascontiguousarray(np.hstack(some))), ["node", "root", "links"])
+        columns = list(np.ascontiguousarray(np.hstack(some)))
+        yield pa.record_batch(columns, ["node", "root", "links"])
 
 
 def _to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -88,7 +88,9 @@ def common_subsequence_lengths(matches: np.ndarray) -> np.ndarray:
     return np.bitwise_count(~flat).astype(np.int64)
 
 
-def _word_windows(passages: Passages, text: np.ndarray, first: np.ndarray, width: int) -> np.ndarray:
+def _word_windows(
+    passages: Passages, text: np.ndarray, first: np.ndarray, width: int
+) -> np.ndarray:
     """For each text, ``width`` word hashes from its word ``first`` on; 0 outside the text."""
     starts, ends = passages.bounds[text, None], passages.bounds[text + 1, None]
     places = starts + first[:, None] + np.arange(width)
@@ -103,13 +105,16 @@ def _spelled(passages: Passages, text: int, words: slice) -> bytes:
 class BenchmarkIndex:
     """One block of benchmark items, ready to be searched for inside a task."""
 
-    def __init__(self, items: pa.Table, wanted: Passages, space: LatentSpace, search: Search) -> None:
+    def __init__(
+        self, items: pa.Table, wanted: Passages, space: LatentSpace, search: Search
+    ) -> None:
         self.space, self.search = space, search
         self.item_ids = items["item_id"].combine_chunks()
         self.item_of, self.item_words = wanted.text, np.diff(wanted.bounds)
         given = Passages(items["answer"].combine_chunks())
         self.answers = [
-            _spelled(given, item, slice(None)) or _spelled(wanted, item, slice(-CLOSING_WORDS, None))
+            _spelled(given, item, slice(None))
+            or _spelled(wanted, item, slice(-CLOSING_WORDS, None))
             for item in range(len(items))
         ]
 
@@ -117,7 +122,9 @@ class BenchmarkIndex:
         coordinates = space.project(wanted)
         retained = np.maximum(np.linalg.norm(coordinates, axis=1), 1e-6)
         self.directions = np.ascontiguousarray((coordinates / retained[:, None]).T)
-        of_exact_copy = retained * np.sqrt(np.minimum(words - wanted.offset, PASSAGE_WORDS) / PASSAGE_WORDS)
+        # A short passage shares its window with other words, which lowers even a copy's cosine.
+        filled = np.minimum(words - wanted.offset, PASSAGE_WORDS) / PASSAGE_WORDS
+        of_exact_copy = retained * np.sqrt(filled)
         needed = np.where(words >= MIN_ITEM_WORDS, search.min_cosine * of_exact_copy, np.inf)
         self.min_cosines = needed.astype(np.float32)
 
@@ -136,7 +143,7 @@ class BenchmarkIndex:
             cosines = coordinates[start : start + step] @ self.directions
             hits = np.flatnonzero(cosines >= self.min_cosines)
             for first in range(0, len(hits), _CANDIDATES_AT_ONCE):
-                rows, wanted = np.divmod(hits[first : first + _CANDIDATES_AT_ONCE], cosines.shape[1])
+                rows, wanted = divmod(hits[first : first + _CANDIDATES_AT_ONCE], cosines.shape[1])
                 yield start + rows, wanted, cosines[rows, wanted]
 
     def overlaps(self, passages: Passages, found: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -153,7 +160,8 @@ class BenchmarkIndex:
 
     def _answer_is_near(self, passages: Passages, passage: int, item: int) -> bool:
         offset, reach = passages.offset[passage], self.item_words[item] + REGION_WORDS
-        near = _spelled(passages, passages.text[passage], slice(max(0, offset - reach), offset + reach))
+        around = slice(max(0, offset - reach), offset + reach)
+        near = _spelled(passages, passages.text[passage], around)
         return self.answers[item] in near
 
     def leaks_in(self, texts: pa.Array) -> pa.ListArray:

@@ -93,7 +93,8 @@ def _blocks(nodes: DataFrame, axes: np.ndarray, epsilon: float, block_vectors: i
     located = nodes.select("space", "node", "copies", "vector", point).withColumn("cell", cell)
     ordered = with_position(located, ["space", "cell", "node"], "position")
     members = F.collect_list(F.struct("position", "node", "copies", "vector", "point"))
-    blocks = ordered.groupBy("space", F.floor(F.col("position") / block_vectors).alias("number")).agg(
+    number = F.floor(F.col("position") / block_vectors).alias("number")
+    blocks = ordered.groupBy("space", number).agg(
         *_box("point", "point", axes.shape[1]), F.sort_array(members).alias("members")
     )
     return stored(blocks, "vector-blocks")
@@ -101,7 +102,9 @@ def _blocks(nodes: DataFrame, axes: np.ndarray, epsilon: float, block_vectors: i
 
 def _within(first: Column, second: Column, axes: int, epsilon: float) -> Column:
     gaps = (
-        F.greatest(first.low[axis] - second.high[axis], second.low[axis] - first.high[axis], F.lit(0))
+        F.greatest(
+            first.low[axis] - second.high[axis], second.low[axis] - first.high[axis], F.lit(0)
+        )
         for axis in range(axes)
     )
     return sum(gap * gap for gap in gaps) <= epsilon**2

@@ -66,7 +66,12 @@ _LOOK_ALIKES = (
 )
 
 _ENDINGS = ("", "", "", "", ".", ",", ";", ")", "!!", "?", "***", " |", "%", "#", "$", "&")
-_SYMBOLS = {"#": string.digits, "~": "123456789", "%": "0123456789abcdef", "^": string.ascii_uppercase}
+_SYMBOLS = {
+    "#": string.digits,
+    "~": "123456789",
+    "%": "0123456789abcdef",
+    "^": string.ascii_uppercase,
+}
 _PLAIN_WORDS = "we went over the plan again and then it was sent to all of them for review"
 
 

@@ -1,4 +1,4 @@
-"""Personal data with a fixed form: e-mail and IP addresses, card and international phone numbers."""
+"""Personal data of fixed form: e-mail and IP addresses, card and international phone numbers."""
 
 from __future__ import annotations
 

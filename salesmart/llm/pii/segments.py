@@ -24,7 +24,8 @@ CUE_WORDS = {
     "dot": "dot",
     "at": "at",
     "street": "street st road rd avenue ave lane drive boulevard court",
-    "month": "january february march april may june july august september october november december",
+    "month": """january february march april may june
+        july august september october november december""",
     "birth": "born birth birthday dob",
     "phone": "phone tel telephone call mobile fax",
     "identity": "ssn passport",

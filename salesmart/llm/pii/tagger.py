@@ -87,12 +87,14 @@ def fit_tagger(examples: Sequence[Example]) -> Tagger:
     lessons = [_Lesson(some, kinds) for some in batched(examples, LINES_PER_STEP)]
     lessons = [lesson for lesson in lessons if lesson.truth.size]
     lattices = [Lattice(lesson.segments.first, lesson.segments.stop) for lesson in lessons]
-    weight_squares, transition_squares = np.ones_like(tagger.weights), np.ones_like(tagger.transitions)
+    weight_squares, transition_squares = map(np.ones_like, (tagger.weights, tagger.transitions))
     for lesson, lattice in list(zip(lessons, lattices, strict=True)) * EPOCHS:
         features = lesson.segments.features
-        expected, adjoining = lattice.expectations(tagger.scores(lesson.segments), tagger.transitions)
+        scores = tagger.scores(lesson.segments)
+        expected, adjoining = lattice.expectations(scores, tagger.transitions)
         for kind, surprise in enumerate((lesson.truth - expected).T):
-            gradient = np.bincount(features.ravel(), surprise.repeat(features.shape[1]), FEATURE_BUCKETS)
+            by_feature = surprise.repeat(features.shape[1])
+            gradient = np.bincount(features.ravel(), by_feature, FEATURE_BUCKETS)
             _ascend(tagger.weights[:, kind], weight_squares[:, kind], gradient)
         _ascend(tagger.transitions, transition_squares, lesson.transition_counts - adjoining)
     return tagger

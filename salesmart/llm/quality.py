@@ -112,7 +112,7 @@ def text_features() -> Column:
 
 
 def measure_documents(docs: DataFrame) -> DataFrame:
-    """A stored table of each row's ``doc_id`` and ``features``, which is all that training reads."""
+    """A stored table of each row's ``doc_id`` and ``features``: all that training reads."""
     return stored(docs.select("doc_id", text_features().alias("features")), "text-features")
 
 

@@ -95,7 +95,7 @@ def _url_entries(urls: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def _range_starts(entries: DataFrame) -> list[str]:
-    """Keys that cut the entries into ranges of about equal size, through a large host if need be."""
+    """Keys that cut the entries into ranges of about equal size, even through a large host."""
     wanted = shuffle_partitions(entries.sparkSession) * SAMPLED_KEYS_PER_RANGE
     sample = entries.orderBy(F.xxhash64("key", "host")).limit(wanted)
     keys = sorted(key for (key,) in sample.select(F.left("key", F.lit(256))).collect())

@@ -37,7 +37,8 @@ def edited(original, edits, seed):
     chance, result = random.Random(seed), list(original)
     for _ in range(edits):
         place = chance.randrange(len(result))
-        result[place : place + chance.randint(0, 1)] = [f"x{chance.randrange(5)}"][: chance.randint(0, 3)]
+        inserted = [f"x{chance.randrange(5)}"][: chance.randint(0, 3)]
+        result[place : place + chance.randint(0, 1)] = inserted
     return result
 
 

@@ -45,7 +45,8 @@ def brute_force(rows, threshold, by_label):
         if ours @ theirs >= threshold
     ]
     ids = [row[0] for row in rows]
-    degrees, roots = Counter(end for link in links for end in link), corpus.smallest_reachable(ids, links)
+    degrees = Counter(end for link in links for end in link)
+    roots = corpus.smallest_reachable(ids, links)
     return [(ids[at], degrees[at], root, root == ids[at]) for at, root in enumerate(roots)]
 
 
@@ -74,6 +75,7 @@ def test_no_vectors_give_no_rows(runs):
 
 def test_distant_blocks_are_never_paired(spark):
     boxes = [(0, number, [number * 0.25], [number * 0.25 + 0.24]) for number in range(40)]
-    blocks = small_frame(spark, boxes, "space long, number long, low array<double>, high array<double>")
+    ddl = "space long, number long, low array<double>, high array<double>"
+    blocks = small_frame(spark, boxes, ddl)
     pairs = embedding_dedup._close_blocks(blocks, len(boxes), 1, 0.2).select("left", "right")
     assert_rows(pairs, [(a, b) for a in range(40) for b in (a, a + 1) if b < 40])

@@ -38,14 +38,16 @@ def identified(spark, model, texts):
 
 def test_held_out_accuracy(spark, model):
     truth = [lang for lang in SYLLABLES for _ in range(100)]
-    rows = identified(spark, model, [prose(lang, 6, 1000 + n).upper() for n, lang in enumerate(truth)])
+    texts = [prose(lang, 6, 1000 + n).upper() for n, lang in enumerate(truth)]
+    rows = identified(spark, model, texts)
     assert np.mean([row.lang_pred == lang for row, lang in zip(rows, truth, strict=True)]) >= 0.99
     assert all(0 < row.score <= 1 for row in rows)
 
 
 def test_passages_become_spans_while_a_stray_word_does_not(spark, model):
     parts = [("aa", f"{prose('aa', 40, 1)} scheinung {prose('aa', 40, 2)} lolatu")]
-    parts += [("bb", f"zuterung {prose('bb', 20, 3)}"), ("cc", prose("cc", 10, 4)), ("aa", "malolatu")]
+    parts += [("bb", f"zuterung {prose('bb', 20, 3)}")]
+    parts += [("cc", prose("cc", 10, 4)), ("aa", "malolatu")]
     text = "😀 " + " — 12 ".join(part for _, part in parts)
     (row,) = identified(spark, model, [text])
     assert [(span.lang, text[span.start : span.end]) for span in row.spans] == parts
@@ -85,4 +87,5 @@ def test_lanes_find_a_path_as_good_as_sequential_viterbi(spread, penalty):
         for row in scores[start:end]:
             best = np.maximum(best, best.max() - penalty) + row
         switches = np.count_nonzero(np.diff(path[start:end]))
-        assert scores[np.arange(start, end), path[start:end]].sum() - penalty * switches == best.max()
+        gained = scores[np.arange(start, end), path[start:end]].sum()
+        assert gained - penalty * switches == best.max()

@@ -30,7 +30,7 @@ def hard_rows():
 
 
 ROWS = hard_rows()
-SEQUENCES = [*(random.Random(seed).choices("ab", k=seed % 15 + 1) for seed in range(40)), ["a"] * 15]
+SEQUENCES = [random.Random(n).choices("ab", k=n % 15 + 1) for n in range(40)] + [["a"] * 15]
 
 
 def brute_force(rows, min_chars):
@@ -89,7 +89,7 @@ def test_the_suffix_array_and_its_common_prefixes_equal_a_plain_sort(runs):
 
 def test_deleted_runs_equal_brute_force(runs):
     cleaned = runs["cleaned"].result()
-    found = [(r.doc_id, r.text, [tuple(run) for run in r.removed_runs], r.n_removed) for r in cleaned]
+    found = [(r.doc_id, r.text, list(map(tuple, r.removed_runs)), r.n_removed) for r in cleaned]
     assert_rows(found, brute_force(ROWS, MIN_CHARS))
     corpus.assert_clashing_columns_kept(cleaned)
 

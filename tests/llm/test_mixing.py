@@ -41,7 +41,8 @@ def test_a_total_out_of_reach_fills_every_weighted_source(spark):
 
 
 def test_documents_are_emitted_at_their_rate(spark):
-    docs = corpus.with_clashing_columns(corpus.documents(spark, ROWS)).selectExpr("*", "'own' AS rate")
+    docs = corpus.with_clashing_columns(corpus.documents(spark, ROWS))
+    docs = docs.selectExpr("*", "'own' AS rate")
     rates = {"big": 0.3, None: 2.5, "Long": 1.0, "tiny": 3.0}
     plan = small_frame(spark, rates.items(), "source string, rate double")
     with settings(spark, NO_BROADCAST):
@@ -50,13 +51,14 @@ def test_documents_are_emitted_at_their_rate(spark):
     assert mixed.columns == docs.columns and {row.rate for row in rows} == {"own"}
     corpus.assert_clashing_columns_kept(rows)
     copies, by_source = Counter(row.doc_id for row in rows), Counter(row.source for row in rows)
-    assert {copies[n] for n in range(4000)} == {0, 1} and {copies[n] for n in range(4000, 6000)} == {2, 3}
+    assert {copies[n] for n in range(4000)} == {0, 1}
+    assert {copies[n] for n in range(4000, 6000)} == {2, 3}
     assert by_source["big"] == pytest.approx(1200, abs=4 * math.sqrt(4000 * 0.21))
     assert by_source[None] == pytest.approx(5000, abs=4 * math.sqrt(2000 * 0.25))
     assert (by_source["Long"], by_source["tiny"], by_source["void"]) == (1, 9, 0)
 
     def drawn(table, seed):
-        return Counter(doc_id for (doc_id,) in mixing.mix(table, plan, seed).select("doc_id").collect())
+        return Counter(row[0] for row in mixing.mix(table, plan, seed).select("doc_id").collect())
 
     assert drawn(docs.repartition(5), 0) == copies != drawn(docs, 1)
 
@@ -64,4 +66,5 @@ def test_documents_are_emitted_at_their_rate(spark):
 def test_no_documents_give_an_empty_mix(spark):
     docs = corpus.documents(spark, [])
     sizes = mixing.source_sizes(docs)
-    assert mixing.mix(docs, mixing.plan_mix(sizes, mixing.cyclic_weights(sizes, [1]))).collect() == []
+    plan = mixing.plan_mix(sizes, mixing.cyclic_weights(sizes, [1]))
+    assert mixing.mix(docs, plan).collect() == []

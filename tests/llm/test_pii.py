@@ -29,7 +29,7 @@ PLAIN_FORMS = {
     "card": (r"[0-9]([ -]?[0-9])+", lambda text, digits: 13 <= len(digits) <= 19 and luhn(digits)),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda text, digits: 9 <= len(digits) <= 15),
 }
-PIECES = ["a", "b.c", "@", "_", ".", "-", " ", "+1", "(", "0", "00255.", "256.", "9.", "4111111", "٣"]
+PIECES = [" ", *"a b.c @ _ . - +1 ( 0 00255. 256. 9. 4111111 ٣".split()]
 
 
 @settings(deadline=None, database=None, max_examples=400)
@@ -58,7 +58,7 @@ def test_the_lattice_equals_trying_every_labelling(seed):
     scores, transitions = random.normal(size=(7, 2)), random.normal(size=(2, 2))
     paths = {}
     for labels in product(range(3), repeat=7):
-        taken = sorted((first[at], stop[at], at, label - 1) for at, label in enumerate(labels) if label)
+        taken = sorted((first[at], stop[at], at, n - 1) for at, n in enumerate(labels) if n)
         if all(a[1] <= b[0] for a, b in combinations(taken, 2)):
             touching = np.zeros((2, 2))
             for a, b in combinations(taken, 2):
@@ -68,9 +68,9 @@ def test_the_lattice_equals_trying_every_labelling(seed):
     lattice, norm = Lattice(first, stop), sum(weight for weight, _ in paths.values())
     assert tuple(lattice.best_labels(scores, transitions)) == max(paths, key=lambda p: paths[p][0])
     by_segment, by_transition = lattice.expectations(scores, transitions)
-    chosen = (weight * (np.array(labels)[:, None] == [1, 2]) for labels, (weight, _) in paths.items())
+    chosen = (weight * (np.array(path)[:, None] == [1, 2]) for path, (weight, _) in paths.items())
     assert by_segment == pytest.approx(sum(chosen) / norm)
-    assert by_transition == pytest.approx(sum(w * touching for w, touching in paths.values()) / norm)
+    assert by_transition == pytest.approx(sum(w * counts for w, counts in paths.values()) / norm)
 
 
 @pytest.fixture(scope="module")
@@ -128,4 +128,5 @@ def test_spans_count_code_points_across_lines(spark, tagger):
 
 def test_no_documents(spark):
     nothing = corpus.documents(spark, [])
-    assert detection.redact(nothing, detection.train_tagger(nothing, made_up_lines=20)).collect() == []
+    trained = detection.train_tagger(nothing, made_up_lines=20)
+    assert detection.redact(nothing, trained).collect() == []

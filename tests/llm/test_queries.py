@@ -34,7 +34,8 @@ def table(data_dir, name):
 
 def leaking_ids(docs, data_dir):
     items = [item.lower() for item in table(data_dir, "benchmark")["text"].to_pylist()]
-    return {doc["doc_id"] for doc in docs if any(item in (doc["text"] or "").lower() for item in items)}
+    texts = ((doc["doc_id"], (doc["text"] or "").lower()) for doc in docs)
+    return {doc_id for doc_id, text in texts if any(item in text for item in items)}
 
 
 @pytest.fixture(scope="module")
@@ -90,7 +91,8 @@ def test_held_out_quality(runs, small_data_dir):
 
 def test_the_digest_covers_the_spans_of_the_patterns(runs, docs):
     for row in runs["personal_data"].result():
-        listed = ",".join("{}:{}:{}".format(*span) for span in pattern_spans(docs[row.doc_id]["text"]))
+        spans = pattern_spans(docs[row.doc_id]["text"])
+        listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
         assert row.spans.startswith(listed) and row.n_email == listed.count("email")
 
@@ -127,10 +129,12 @@ def pipelines(spark, small_data_dir, tmp_path_factory):
 
 def test_each_stage_of_the_pipeline_takes_effect(pipelines, small_data_dir):
     results = pipelines["odd"].result()
-    good, distinct, clean, mixed, sharded = (Counter(r.doc_id for r in rows) for rows in results.values())
+    ids = (Counter(row.doc_id for row in rows) for rows in results.values())
+    good, distinct, clean, mixed, sharded = ids
     labels = table(small_data_dir, "labels").to_pylist()
     assert sum((row["doc_id"] in good) == row["quality"] for row in labels) >= 0.95 * len(labels)
-    assert distinct < good and max(Counter(r.text for r in results["near_duplicates"]).values()) == 1
+    assert distinct < good
+    assert max(Counter(row.text for row in results["near_duplicates"]).values()) == 1
     assert set(distinct - clean) == leaking_ids(results["near_duplicates"], small_data_dir) != set()
     assert set(mixed) < set(clean) and 1 < max(mixed.values()) <= 3
     assert sharded == mixed

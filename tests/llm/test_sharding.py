@@ -8,7 +8,7 @@ from salesmart.llm.sharding import SlotMapStore, assign_shards, balanced_owners
 from tests.llm import corpus
 from tests.support import assert_rows
 
-ROWS = [(n, "copy " * 20 if n % 3 == 0 else "é" * random.Random(n).randrange(200)) for n in range(3000)]
+ROWS = [(n, "é" * random.Random(n).randrange(200) if n % 3 else "copy " * 20) for n in range(3000)]
 ROWS += [(None, None), (None, "no id"), (1, ""), ROWS[5], ROWS[5]]
 
 
@@ -25,10 +25,12 @@ def shard_bytes(slot_bytes, owners):
 
 
 def test_shards_have_even_bytes_and_gapless_positions(spark, maps):
-    docs = corpus.with_clashing_columns(corpus.documents(spark, ROWS)).selectExpr("*", "'x' AS shard")
+    docs = corpus.with_clashing_columns(corpus.documents(spark, ROWS))
+    docs = docs.selectExpr("*", "'x' AS shard")
     assigned = assign_shards(docs, maps, 7)
     rows = assigned.collect()
-    assert_rows([(r.doc_id, r.text, r.size) for r in rows], [(i, t, len((t or "").encode()) + 8) for i, t in ROWS])
+    expected = [(doc_id, text, len((text or "").encode()) + 8) for doc_id, text in ROWS]
+    assert_rows([(row.doc_id, row.text, row.size) for row in rows], expected)
     totals = shard_bytes([row.size for row in rows], [row.shard for row in rows])
     assert sorted(totals) == list(range(7)) and max(totals.values()) < 1.01 * min(totals.values())
     positions = defaultdict(list)
@@ -47,7 +49,8 @@ def test_the_map_gets_a_new_version_only_when_it_must_change(spark, maps):
     assign_shards(docs.union(docs.limit(1)), maps, 4)
     assert maps.versions() == [1]
     assert assign_shards(docs, maps, 5).first().map_version == 2
-    moves = [new for old, new in zip(maps.read(1).owners, maps.read(2).owners, strict=True) if old != new]
+    versions = zip(maps.read(1).owners, maps.read(2).owners, strict=True)
+    moves = [new for old, new in versions if old != new]
     assert set(moves) == {4} and len(moves) < 512 / 4
 
 

@@ -30,8 +30,9 @@ def test_hashed_shingles_overlap_like_the_words_themselves(texts, width):
 
 
 def test_long_words_differ_wherever_their_letters_do():
-    variants = ["a" * at + "b" + "a" * (39 - at) for at in range(40)] + ["a" * n for n in range(1, 41)]
-    hashes, _ = text.Texts(pa.array(variants)).hashed_words(lambda character: character.strip() or " ")
+    variants = ["a" * at + "b" + "a" * (39 - at) for at in range(40)]
+    variants += ["a" * length for length in range(1, 41)]
+    hashes, _ = text.Texts(pa.array(variants)).hashed_words(lambda letter: letter.strip() or " ")
     assert len(set(hashes.tolist())) == len(variants)
 
 

@@ -50,7 +50,8 @@ def test_nested_rules_across_many_ranges_equal_brute_force(spark):
 
 
 def test_a_user_name_port_or_final_dot_slips_past_no_rule(spark):
-    rules = small_frame(spark, [("Bad.test", None, "block"), ("ok.bad.test", "", "allow")], RULE_DDL)
+    listed = [("Bad.test", None, "block"), ("ok.bad.test", "", "allow")]
+    rules = small_frame(spark, listed, RULE_DDL)
     blocked = ["http://bad.test", "http://me@BAD.test:8080/", "http://www.bad.test./a"]
     allowed = ["http://notbad.test/", "http://bad.test@good.test/", "http://ok.bad.test:1/", None]
     table = pages(spark, blocked + allowed).selectExpr("*", "1 AS verdict", "2 AS host")
