@@ -26,7 +26,7 @@ MAX_CHANGES = 1 << 18
 _CHANGES_PER_PRODUCT = 2048
 
 FAMILY_DDL = (
-    "family long, nodes array<long>, copies array<long>, pivot array<long>,"
+    "family long, spare long, nodes array<long>, copies array<long>, pivot array<long>,"
     " changes array<long>, change_counts array<long>"
 )
 INDEX_ENTRY_DDL = "shingle long, family long, size long, reach long"
@@ -40,6 +40,8 @@ class _GrowingFamily:
     copies: list[int] = field(default_factory=list)
     changes: list[np.ndarray] = field(default_factory=list)
     change_total: int = 0
+    shared: list[int] = field(default_factory=list)
+    sizes: list[int] = field(default_factory=list)
 
     def admit(self, node: int, copies: int, shingles: np.ndarray) -> bool:
         """Take a set in if there is room and it has more in common with the pivot than not."""
@@ -54,35 +56,47 @@ class _GrowingFamily:
         self.copies.append(copies)
         self.changes.append(np.concatenate([shingles[~is_shared], missing]))
         self.change_total += differing
+        self.shared.append(shared)
+        self.sizes.append(len(shingles))
         return True
 
+    def spare(self, similarity: Similarity) -> int:
+        """How many of the pivot's shingles may be in no other family while a member links outside."""
+        sizes, lacking = np.array(self.sizes), len(self.pivot) - np.array(self.shared)
+        return int((sizes - similarity.least_overlap(sizes) + lacking).max())
+
     def lists(self) -> tuple:
         counts = [len(changes) for changes in self.changes]
         return self.nodes, self.copies, self.pivot, np.concatenate(self.changes), counts
 
 
-def _family_rows(families: list[_GrowingFamily]) -> Iterator[pa.RecordBatch]:
+def _family_rows(
+    families: list[_GrowingFamily], similarity: Similarity
+) -> Iterator[pa.RecordBatch]:
     if families:
         columns = zip(*(family.lists() for family in families), strict=True)
         arrays = [pa.array(column, pa.list_(pa.int64())) for column in columns]
         names = pa.array([family.nodes[0] for family in families], pa.int64())
-        yield pa.record_batch([names, *arrays], ["family", *LIST_FIELDS])
+        spares = pa.array([family.spare(similarity) for family in families], pa.int64())
+        yield pa.record_batch([names, spares, *arrays], ["family", "spare", *LIST_FIELDS])
 
 
-def form_families(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
+def form_families(
+    batches: Iterator[pa.RecordBatch], similarity: Similarity
+) -> Iterator[pa.RecordBatch]:
     """Gather consecutive similar texts, which come with their ``copies``, into family rows."""
     families: list[_GrowingFamily] = []
     for batch in batches:
         for rows in slices(batch["text"]):
-            sets = ShingleSets(batch["text"][rows], words)
+            sets = ShingleSets(batch["text"][rows], similarity.words)
             copies = batch["copies"][rows].to_pylist()
             for text, node in enumerate(sets.fingerprints.tolist()):
                 if not (families and families[-1].admit(node, copies[text], sets[text])):
-                    unchanged = sets[text][:0]
-                    families.append(_GrowingFamily(sets[text], [node], [copies[text]], [unchanged]))
-            yield from _family_rows(families[:-1])
+                    families.append(_GrowingFamily(sets[text]))
+                    families[-1].admit(node, copies[text], sets[text])
+            yield from _family_rows(families[:-1], similarity)
             del families[:-1]
-    yield from _family_rows(families)
+    yield from _family_rows(families, similarity)
 
 
 class Family:

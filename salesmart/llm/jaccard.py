@@ -2,7 +2,8 @@
 
 1. Documents with equal sets become one node.
 2. A prefix filter sets aside the nodes that provably have no partner, which is most of a corpus.
-3. The rest are sorted so that similar ones lie together, and gathered into ``families``.
+3. The rest are sorted so that similar ones lie together, and gathered into ``families``. A like
+   filter sets aside the families that have no partner outside.
 4. An inverted index over the rarest shingles of the families' members proposes pairs of families.
    Its lists are cut into blocks by set size and position, and a probe skips every block whose
    position leaves too few shingles for a link.
@@ -17,6 +18,7 @@ that work is spread over tasks and no pair of documents is ever listed.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
@@ -43,6 +45,9 @@ THRESHOLD = 0.8
 SKETCH_SHINGLES = 8
 BLOCK_ENTRIES = 256
 
+# Families are tested on this many times the share of shingles in which linked sets may differ.
+LOOKED_AT_PER_SLACK = Fraction(5, 2)
+
 
 def _prefixes(sizes: np.ndarray, similarity: Similarity) -> tuple[np.ndarray, np.ndarray]:
     """Each set's prefix length, and how many of its prefix's shingles may be in no other prefix.
@@ -123,20 +128,46 @@ def _in_order_of_similarity(nodes: DataFrame) -> DataFrame:
     return with_position(keyed, ["sketch", "row_key"], "position").drop("sketch")
 
 
-def _families(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
+def _families(
+    docs: DataFrame, nodes: DataFrame, similarity: Similarity, rows_repeat: bool
+) -> DataFrame:
     """Each ``family`` with its ``members``. Only the texts of these nodes are shuffled."""
     order = broadcast_if_few(_in_order_of_similarity(nodes))
+    texts = docs.select(row_key().alias("row_key"), "text").join(order, "row_key")
     formed = (
-        docs.select(row_key().alias("row_key"), "text")
-        .join(order, "row_key")
-        .dropDuplicates(["position"])
+        (texts.dropDuplicates(["position"]) if rows_repeat else texts)
         .repartition(F.floor(F.col("position") / families.MAX_MEMBERS))
         .sortWithinPartitions("position")
         .select("text", "copies")
-        .mapInArrow(partial(families.form_families, words=similarity.words), families.FAMILY_DDL)
+        .mapInArrow(partial(families.form_families, similarity=similarity), families.FAMILY_DDL)
     )
     members = F.struct(*families.LIST_FIELDS).alias("members")
-    return stored(formed, "families").select("family", members)
+    return stored(formed, "families").select("family", "spare", members)
+
+
+def _maybe_related(formed: DataFrame, similarity: Similarity) -> DataFrame:
+    """The families that may link with another; most hold all near copies of their text already.
+
+    Enough unshared shingles prove a family to be alone, and the lowest hashes usually suffice.
+    """
+    share = min(1, LOOKED_AT_PER_SLACK * (1 - similarity.threshold))
+    highest = math.floor((2**64 - 1) * share) - 2**63
+    added = F.array_except("members.changes", "members.pivot")
+    numbered = F.posexplode(F.concat("members.pivot", added)).alias("place", "shingle")
+    unshared = (
+        formed.select("family", F.size("members.pivot").alias("in_pivot"), "members")
+        .select("family", "in_pivot", numbered)
+        .where(F.col("shingle") <= highest)
+        .groupBy("shingle")
+        .agg(F.count("*").alias("n"), F.expr("min(if(place < in_pivot, family, NULL)) AS family"))
+        .where(F.col("n") == 1)
+        .groupBy("family")
+        .agg(F.count("*").alias("unshared"))
+    )
+    counted = formed.select("family", "spare").join(unshared, "family", "left")
+    names = stored(counted.where(F.zeroifnull("unshared") <= F.col("spare")), "related-families")
+    related = formed.join(broadcast_if_few(names.select("family")), "family", "semi")
+    return stored(related.select("family", "members"), "related-families")
 
 
 def _index(formed: DataFrame, similarity: Similarity) -> DataFrame:
@@ -184,9 +215,10 @@ def _candidate_pairs(entries: DataFrame) -> DataFrame:
 
 
 def _link_summaries(formed: DataFrame, similarity: Similarity) -> DataFrame:
-    pairs = stored(_candidate_pairs(_index(formed, similarity)), "family-pairs")
-    with_members = lookup(pairs, formed, "family", how="inner")
-    partners = formed.toDF("partner", "others")
+    related = _maybe_related(formed, similarity)
+    pairs = stored(_candidate_pairs(_index(related, similarity)), "family-pairs")
+    with_members = lookup(pairs, related, "family", how="inner")
+    partners = related.toDF("partner", "others")
     with_both = lookup(with_members, partners, "partner", how="inner", like=pairs)
     compare = partial(families.compare_families, similarity=similarity)
     within = formed.where(F.size("members.nodes") > 1).select("members")
@@ -210,7 +242,8 @@ def _grouped_profiles(docs: DataFrame, words: int, threshold: float) -> DataFram
         ),
         "shingle-sets",
     )
-    formed = _families(docs, _maybe_linked(docs, nodes, similarity), similarity)
+    rows_repeat = profiles.groupBy("row_key").count().where(F.col("count") > 1).count() > 0
+    formed = _families(docs, _maybe_linked(docs, nodes, similarity), similarity, rows_repeat)
     groups = group_nodes(nodes, _link_summaries(formed, similarity))
     return with_looked_up(profiles.drop("spare", "sketch"), F.col("node"), groups)
 

@@ -94,10 +94,10 @@ def test_a_group_too_large_for_one_family_is_split_and_keeps_its_links(monkeypat
     base = corpus.words(150, 5)
     texts = sorted({" ".join(corpus.edited(base, 1 + seed % 5, seed)) for seed in range(70)})
     batch = pa.record_batch({"text": texts, "copies": [1] * len(texts)})
-    formed = pa.Table.from_batches(families.form_families(iter([batch]), 4)).to_pylist()
+    similarity = Similarity(4, Fraction(85, 100))
+    formed = pa.Table.from_batches(families.form_families(iter([batch]), similarity)).to_pylist()
     parts = [families.Family(*(np.array(row[name]) for name in families.LIST_FIELDS)) for row in formed]
     assert len(parts) > 3 and max(len(part.nodes) for part in parts) == 16
-    similarity = Similarity(4, Fraction(85, 100))
     linked = np.block([[left.links_with(right, similarity) for right in parts] for left in parts])
     found = [tuple(pair) for pair in np.argwhere(np.triu(linked)).tolist()]
     assert found == brute_force_links(texts, 4, similarity.threshold)[1]
