@@ -65,7 +65,8 @@ def draw_points(
     luck = F.xxhash64(F.lit(seed), *(F.rint(F.col(name) * 1e6) for name in columns))
     racing = points.withColumn("wait", -F.log((F.shiftrightunsigned(luck, 12) + 0.5) / 2.0**52))
     ddl = ", ".join(f"{name} double" for name in ("wait", *columns))
-    winners = racing.mapInArrow(best_of_task, ddl).orderBy("wait", *columns).take(count)
+    finalists = racing.mapInArrow(best_of_task, ddl).distinct()
+    winners = finalists.orderBy("wait", *columns).take(count)
     return np.unique(np.reshape(winners, (-1, len(columns) + 1))[:, 1:], axis=0)
 
 

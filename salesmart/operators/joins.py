@@ -57,25 +57,15 @@ def _power_of_two(least: float) -> int:
 
 
 def _sample_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Salts:
-    partitions = shuffle_partitions(rows.sparkSession)
-    # No more than two keys per partition can each fill half of one, so this misses none.
-    commonest = (
-        rows.select(*keys)
-        .sample(SAMPLE_FRACTION, seed=0)
-        .select(_key_hash(keys).alias("key_hash"))
-        .rollup("key_hash")
-        .count()
-        .orderBy(F.desc("count"), "key_hash")
-        .take(2 * partitions + 1)
+    """No more than two keys per partition can each fill half of one, which bounds the result."""
+    sample = rows.select(*keys).sample(SAMPLE_FRACTION, seed=0)
+    counts = sample.groupBy(_key_hash(keys).alias("key_hash")).count()
+    per_partition = counts.agg(F.sum("count") / shuffle_partitions(rows.sparkSession)).scalar()
+    sized = counts.where(F.col("count") >= MIN_SAMPLED_ROWS).select(
+        "key_hash", (F.col("count") / per_partition).alias("partitions_filled")
     )
-    # The rollup's total row, which has no hash, gives the sample's size.
-    sampled = {row["key_hash"]: row["count"] for row in commonest}
-    per_partition = sampled.pop(None, 0) / partitions
-    return {
-        key_hash: _power_of_two(SALTS_PER_PARTITION * count / per_partition)
-        for key_hash, count in sampled.items()
-        if count >= max(MIN_SAMPLED_ROWS, per_partition / 2)
-    }
+    hot = sized.where(F.col("partitions_filled") >= 0.5).collect()
+    return {key_hash: _power_of_two(SALTS_PER_PARTITION * filled) for key_hash, filled in hot}
 
 
 def _sharing_a_grid(own: Salts, other: Salts) -> Salts:

@@ -136,13 +136,13 @@ def read_csv_records(
     quotes = F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"')))
     place = F.struct("block_start", "line_no")
     first_line = F.min_by(F.left("line", F.lit(_MAX_HEADER_CHARS)), place)
-    surveyed = lines.groupBy("file_name").agg(first_line, F.max(quotes % 2)).collect()
-    with_open_quotes = [name for name, _, is_open in surveyed if is_open]
+    by_file = lines.groupBy("file_name").agg(first_line, F.max(quotes % 2)).collect()
+    with_open_quotes = [name for name, _, is_open in by_file if is_open]
     records = _records_in(lines, [] if splittable else with_open_quotes)
 
-    layouts = {header: _file_columns(header, dataset) for header in {row[1] for row in surveyed}}
+    layouts = {header: _file_columns(header, dataset) for header in {row[1] for row in by_file}}
     files_by_layout = defaultdict(list)
-    for name, header, _ in surveyed:
+    for name, header, _ in by_file:
         files_by_layout[layouts[header]].append(name)
     if len(files_by_layout) <= 1:
         return _with_fields(records, next(iter(files_by_layout), dataset.columns), dataset)
