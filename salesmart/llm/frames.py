@@ -50,6 +50,19 @@ def by_row_keys(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     return docs.join(wanted, row_key() == F.col(name), how)
 
 
+def hash_sample(rows: DataFrame, count: int, total: int | None = None) -> DataFrame:
+    """At most ``count`` distinct rows, the same ones in every run.
+
+    They are thinned before they are ranked, or every task would send ``count`` rows to one place.
+
+    Args:
+        total: About how many rows there are, if that is cheaper to know than to count.
+    """
+    luck = F.xxhash64(*rows.columns)
+    one_in = max(1, (rows.count() if total is None else total) // max(2 * count, 1))
+    return rows.where(luck % one_in == 0).distinct().orderBy(luck).limit(count)
+
+
 def summed(
     rows: DataFrame,
     parts: Callable[[pa.RecordBatch], Iterable[np.ndarray]],

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm.arrays import list_sums, owners, scrambled, struct_array
+from salesmart.llm.frames import hash_sample
 from salesmart.llm.text import Texts, is_mark, lower_case, text_function
 from salesmart.operators.statistics import exact_quantile
 from salesmart.session import stored
@@ -204,7 +205,7 @@ def fit_ranker(measured: DataFrame, pairs: DataFrame, max_pairs: int = MAX_PAIRS
         max_pairs: The fit uses at most this many pairs, chosen by hash.
     """
     by_id = measured.groupBy("doc_id").agg(F.max("features").alias("features"))
-    sample = pairs.select("winner", "loser").orderBy(F.xxhash64("winner", "loser")).limit(max_pairs)
+    sample = hash_sample(pairs.select("winner", "loser"), max_pairs)
     for side in ("winner", "loser"):
         values = F.array(*(f"features.{name}" for name in FEATURES)).alias(f"{side}_features")
         sample = sample.join(by_id.select(F.col("doc_id").alias(side), values), side)

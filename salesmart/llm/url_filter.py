@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.names import unused_name
-from salesmart.llm.frames import with_looked_up
+from salesmart.llm.frames import hash_sample, with_looked_up
 from salesmart.session import shuffle_partitions, stored
 
 VERDICTS = ("allow", "block")
@@ -97,7 +97,7 @@ def _url_entries(urls: DataFrame, rules: DataFrame) -> DataFrame:
 def _range_starts(entries: DataFrame) -> list[str]:
     """Keys that cut the entries into ranges of about equal size, even through a large host."""
     wanted = shuffle_partitions(entries.sparkSession) * SAMPLED_KEYS_PER_RANGE
-    sample = entries.orderBy(F.xxhash64("key", "host")).limit(wanted)
+    sample = hash_sample(entries.select("key", "host"), wanted)
     keys = sorted(key for (key,) in sample.select(F.left("key", F.lit(256))).collect())
     return sorted(set(keys[SAMPLED_KEYS_PER_RANGE::SAMPLED_KEYS_PER_RANGE]))
 
