@@ -14,6 +14,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -165,12 +166,13 @@ class StoredStar(Star):
         self.warehouse = warehouse.pinned(GOLD_RELEASE)
         self.since = since
         self.until = until
+        self._built = cache(self.warehouse.read_built)
 
     def dimension(self, dataset: Dataset, *attributes: str) -> DataFrame:
-        return self.warehouse.read_built(DIMENSIONS[dataset]).selectExpr(*dataset.key, *attributes)
+        return self._built(DIMENSIONS[dataset]).selectExpr(*dataset.key, *attributes)
 
     def calendar(self) -> DataFrame:
-        return self.warehouse.read_built(DIM_DATE)
+        return self._built(DIM_DATE)
 
     def lines(self, *attributes: str) -> DataFrame:
         return self._described(self._fact(), ["order_id", *attributes])

@@ -8,9 +8,9 @@ have settled is the one with the lowest inertia chosen for each k.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import product
+from itertools import islice, product
 
 import numpy as np
 import pyarrow as pa
@@ -18,13 +18,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.ml.anchors import DRAWS_PER_ROUND, draw_anchors, in_pieces, squared_distances
-from salesmart.ml.arrays import as_matrix
+from salesmart.ml.arrays import as_matrix, summed_over_tasks
 from salesmart.ml.store import SEED
 from salesmart.session import cached
 
 STARTS = 10
 MAX_STEPS = 300
 
+# Centres often creep one way for dozens of steps. Trying longer strides too halves the passes.
+STRIDES = (1, 3, 9)
+
 # A start has settled once the squared moves of its centres add up to no more than this.
 SETTLED = 1e-4
 
@@ -74,21 +77,28 @@ def fit_kmeans(
         return refine(coordinates, _starting_centres(coordinates, cluster_counts, seed))
 
 
-def settle(points: DataFrame, starts: list[np.ndarray]) -> list[Clustering]:
-    """Take Lloyd steps over all points until each start has settled or used up its steps."""
+def settle(
+    points: DataFrame, starts: list[np.ndarray], strides: Sequence[float] = STRIDES
+) -> list[Clustering]:
+    """Take Lloyd steps over all points until each start has settled or used up its steps.
+
+    Args:
+        strides: The multiples of a Lloyd step that each pass tries, going on from the best.
+    """
     settled: dict[int, Clustering] = {}
-    moving = dict(enumerate(starts))
+    trials = {number: [centres] for number, centres in enumerate(starts)}
     for step in range(1, MAX_STEPS + 1):
-        if not moving:
+        if not trials:
             break
-        outcomes = zip(list(moving), _lloyd_step(points, list(moving.values())), strict=True)
-        for number, (clustering, moved) in outcomes:
-            shift = ((moved - clustering.centres) ** 2).sum()
-            if step == MAX_STEPS or (shift <= SETTLED and clustering.sizes.all()):
+        outcomes = iter(_lloyd_step(points, [each for tried in trials.values() for each in tried]))
+        for number, tried in list(trials.items()):
+            clustering, moved = min(islice(outcomes, len(tried)), key=lambda pair: pair[0].inertia)
+            move, is_whole = moved - clustering.centres, clustering.sizes.all()
+            if step == MAX_STEPS or ((move**2).sum() <= SETTLED and is_whole):
                 settled[number] = clustering
-                del moving[number]
+                del trials[number]
             else:
-                moving[number] = moved
+                trials[number] = [moved + (n - 1) * move for n in (strides if is_whole else [1])]
     return [settled[number] for number in range(len(starts))]
 
 
@@ -157,20 +167,20 @@ def _weighted_lloyd(points: np.ndarray, weights: np.ndarray, centres: np.ndarray
 def _lloyd_step(points: DataFrame, starts: list[np.ndarray]) -> list[tuple[Clustering, np.ndarray]]:
     """One pass over all points: each start's exact clustering, and where its centres move next."""
 
-    def task_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def totals_of(batch: pa.RecordBatch) -> np.ndarray:
         totals = [np.zeros((len(centres), centres.shape[1] + 2)) for centres in starts]
-        for batch in in_pieces(batches, max(map(len, starts))):
-            values = np.asfortranarray(as_matrix(batch.columns))
+        for piece in in_pieces([batch], max(map(len, starts))):
+            summed = np.vstack([np.ones((2, len(piece))), as_matrix(piece.columns).T])
             for centres, total in zip(starts, totals, strict=True):
-                gaps = squared_distances(values, centres)
-                summed = [np.ones(len(values)), gaps.min(axis=0), *values.T]
-                total += _totals(gaps.argmin(axis=0), summed, len(centres))
-        flat = np.concatenate(totals).ravel()
-        yield pa.record_batch({"slot": np.arange(len(flat)), "total": flat})
+                gaps = squared_distances(summed[2:].T, centres)
+                is_nearest = gaps == gaps.min(axis=0, out=summed[1])
+                if np.count_nonzero(is_nearest) > len(piece):
+                    is_nearest = gaps.argmin(axis=0) == np.arange(len(centres))[:, None]
+                total += is_nearest.astype(float) @ summed.T
+        return np.concatenate(totals)
 
-    slots = points.mapInArrow(task_totals, "slot bigint, total double").groupBy("slot").sum("total")
     ends = np.cumsum([len(centres) for centres in starts])
-    table = np.reshape([total for _, total in sorted(slots.collect())], (ends[-1], -1))
+    table = summed_over_tasks(points, totals_of).reshape(ends[-1], -1)
     outcomes = []
     for centres, totals in zip(starts, np.vsplit(table, ends[:-1]), strict=True):
         sizes, inertias, sums = np.hsplit(totals, [1, 2])

@@ -25,7 +25,7 @@ from salesmart.ml.anchors import (
     squared_distances,
     with_further_anchors,
 )
-from salesmart.ml.arrays import as_matrix
+from salesmart.ml.arrays import as_matrix, summed_over_tasks
 from salesmart.ml.store import SEED
 from salesmart.session import cached, small_frame
 
@@ -104,13 +104,7 @@ def _cells(points: DataFrame, columns: list[str], labels: list[str], anchors: np
 
 
 def _summed_bounds(points: DataFrame, cells: _Cells) -> np.ndarray:
-    def task_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sums = cells.bounds(batch).sum(axis=2).ravel()
-            yield pa.record_batch({"slot": np.arange(len(sums)), "total": sums})
-
-    slots = points.mapInArrow(task_sums, "slot bigint, total double").groupBy("slot").sum("total")
-    return np.reshape([total for _, total in sorted(slots.collect())], (2, -1))
+    return summed_over_tasks(points, lambda batch: cells.bounds(batch).sum(axis=2)).reshape(2, -1)
 
 
 def _refined(points: DataFrame, anchors: np.ndarray, cells: _Cells) -> np.ndarray:

@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from salesmart.ml import kmeans, queries, segmentation
+from salesmart.ml import arrays, kmeans, queries, segmentation
 from salesmart.ml.rfm import FEATURES, PERSON, SCALED, Scaler
 from salesmart.ml.silhouette import silhouette_scores
 from salesmart.session import small_frame
@@ -88,7 +88,7 @@ def widely_spread(count):
 def test_every_start_settles_on_all_points_just_as_plain_lloyd_does(spark):
     points, _ = widely_spread(20_000)
     starts = [points[first : first + k] for first in (0, 50) for k in (2, 3)]
-    settled = kmeans.settle(points_frame(spark, points).coalesce(2), starts)
+    settled = kmeans.settle(points_frame(spark, points).coalesce(2), starts, strides=[1])
     for centres, found in zip(starts, settled, strict=True):
         while True:
             labels = squared_gaps(points, centres).argmin(axis=1)
@@ -99,6 +99,16 @@ def test_every_start_settles_on_all_points_just_as_plain_lloyd_does(spark):
         assert found.centres == pytest.approx(centres)
 
 
+def test_longer_strides_end_every_start_at_the_means_of_its_clusters(spark, monkeypatch):
+    monkeypatch.setattr(arrays, "FEW_TASKS", 1)
+    points, _ = widely_spread(5000)
+    starts = [points[first : first + 4] for first in (0, 50, 100)]
+    for found in kmeans.settle(points_frame(spark, points).coalesce(2), starts):
+        labels = squared_gaps(points, found.centres).argmin(axis=1)
+        means = np.array([points[labels == cluster].mean(axis=0) for cluster in range(4)])
+        assert ((means - found.centres) ** 2).sum() <= kmeans.SETTLED
+
+
 def test_widely_spread_points_cluster_as_well_as_with_plain_kmeans(spark):
     points, _ = widely_spread(20_000)
     table = points_frame(spark, points).coalesce(2)
