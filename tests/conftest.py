@@ -16,7 +16,11 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
+            "spark.driver.memory": "4g",
             "spark.ui.enabled": "false",
+            # Nobody looks at the plans of the tests' many thousand queries afterwards.
+            "spark.sql.ui.explainMode": "simple",
+            "spark.sql.ui.retainedExecutions": "20",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             # A zone with daylight saving shows up any result that depends on the session's zone.
@@ -29,6 +33,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
