@@ -80,7 +80,8 @@ def _later_copies(stretches: DataFrame) -> DataFrame:
     """The ``position`` of each suffix that repeats an original, and for how many ``lines``."""
     length = stretches.count()
     rank, original = F.col("rank"), F.col("original")
-    suffixes = suffix_array(stretches, length).join(stretches.select("position", "needed"), "position")
+    needs = stretches.select("position", "needed")
+    suffixes = suffix_array(stretches, length).join(needs, "position")
     opens_interval = F.isnull("needed") | (F.col("lcp") < F.col("needed"))
     members = running(suffixes, "max", F.when(opens_interval, rank), [], "rank", length)
     members = stored(members.withColumnRenamed("running", "interval"), "lcp-intervals")
@@ -139,7 +140,7 @@ def remove_repeated_runs(docs: DataFrame, min_chars: int = MIN_RUN_CHARS) -> Dat
     itself. Texts that share an id are ordered by hash; rows equal in id and text are one document.
 
     No row is dropped: a whole copy becomes empty, and a null text stays null. ``removed_runs``
-    lists each gap's ``first_line``, from 0, and its number of ``lines``; ``n_removed`` is their sum.
+    lists each gap's ``first_line``, from 0, and its ``lines``; ``n_removed`` is their sum.
 
     Args:
         min_chars: The least size of a run, counting one character for each line's end. Shorter
@@ -149,7 +150,9 @@ def remove_repeated_runs(docs: DataFrame, min_chars: int = MIN_RUN_CHARS) -> Dat
         raise ValueError("A run must have at least one character")
     runs = F.col("removed_runs")
     listed = F.coalesce(runs, F.array().cast(_RUNS_TYPE))
-    return with_looked_up(docs, row_key(), _removed_runs(docs, min_chars)).withColumns(
+    # The runs grow with the corpus, so they aren't broadcast. A hash join spares sorting the texts.
+    removed = _removed_runs(docs, min_chars).hint("shuffle_hash")
+    return with_looked_up(docs, row_key(), removed).withColumns(
         {
             "text": F.when(runs.isNull(), F.col("text")).otherwise(_without(runs)),
             "removed_runs": listed,

@@ -14,8 +14,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.operators.joins import lookup
-from salesmart.session import stored
+from salesmart.operators.joins import balanced_join
+from salesmart.session import shuffle_partitions, stored
 
 _SCANS = {
     "sum": (F.sum, lambda earlier, here: F.zeroifnull(earlier) + here),
@@ -30,13 +30,13 @@ def running(
     """Add ``running``: the ``sum``, ``min`` or ``max`` of a value up to each row of its group.
 
     A group may hold most rows, so it is scanned in bands of its index, and the bands' totals are
-    scanned in turn. No window holds many more rows than the square root of ``extent``.
+    scanned in turn. No window holds more rows than a few times the square root of ``extent``.
 
     Args:
         index: An integer column that orders the rows, unique in a group and within ±``extent``.
     """
     aggregate, combine = _SCANS[kind]
-    banded = rows.withColumn("band", F.floor(F.col(index) / (math.isqrt(extent) + 1)))
+    banded = rows.withColumn("band", F.floor(F.col(index) / (4 * math.isqrt(extent) + 1)))
     up_to = Window.partitionBy(*groups, "band").orderBy(index)
     before = Window.partitionBy(*groups).orderBy("band").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
@@ -51,8 +51,10 @@ def running(
     )
 
 
-def _with_new_ranks(suffixes: DataFrame, by: str, order: str, length: int) -> DataFrame:
-    """Split each bucket of equal ``rank`` by another column, adding ``new_rank`` and ``tied``.
+def _with_new_ranks(
+    suffixes: DataFrame, by: str, order: str, length: int, may_be_hot: bool = True
+) -> DataFrame:
+    """Split each bucket of equal ``rank`` by another column, adding ``new_rank`` and its ``ties``.
 
     A rank is the number of suffixes known to be smaller, so a bucket divides its own range and
     settled ranks never change. Only distinct pairs are ranked, however many suffixes share one.
@@ -62,9 +64,9 @@ def _with_new_ranks(suffixes: DataFrame, by: str, order: str, length: int) -> Da
         "rank",
         by,
         (F.col("rank") + F.col("running") - F.col("n")).alias("new_rank"),
-        (F.col("n") > 1).alias("tied"),
+        (F.col("n") - 1).alias("ties"),
     )
-    return lookup(suffixes, ranked, "rank", by, how="inner")
+    return balanced_join(suffixes, ranked, ["rank", by], left_like=suffixes if may_be_hot else None)
 
 
 def _end_mark(length: int) -> Column:
@@ -84,27 +86,28 @@ def _sorted_by_first_symbol(symbols: DataFrame, length: int) -> DataFrame:
         F.lit(1).cast("long").alias("split_depth"),
         F.col("new_rank").alias("rank"),
         F.coalesce(F.lead("new_rank").over(along), _end_mark(length)).alias("ahead"),
-        "tied",
+        "ties",
     )
 
 
-def _doubled(tied: DataFrame, length: int) -> DataFrame:
+def _doubled(tied: DataFrame, length: int, may_be_hot: bool) -> DataFrame:
     """Sort the tied suffixes by twice as many symbols.
 
     A row has its ``rank`` by the first ``depth`` symbols, and as ``ahead`` that of the suffix
     ``depth`` further on. Its next ``ahead`` is either ranked in this very round, or was settled
-    earlier and is then the ``ahead`` of the suffix halfway there. So settled rows aren't read again.
+    earlier and is then the ``ahead`` of the suffix halfway there. So no settled row is read again.
     """
     position, depth = F.col("position"), F.col("depth")
     in_strides = Window.partitionBy("stop").orderBy(position % depth, position)
     target = position + 2 * depth
+    is_ranked_now = F.lead(position, 2).over(in_strides) == target
     ahead = (
         F.when(target == F.col("stop"), _end_mark(length))
-        .when(F.lead(position, 2).over(in_strides) == target, F.lead("new_rank", 2).over(in_strides))
+        .when(is_ranked_now, F.lead("new_rank", 2).over(in_strides))
         .otherwise(F.lead("ahead").over(in_strides))
     )
     has_moved = F.col("new_rank") != F.col("rank")
-    return _with_new_ranks(tied.drop("tied"), "ahead", "ahead", length).select(
+    return _with_new_ranks(tied.drop("ties"), "ahead", "ahead", length, may_be_hot).select(
         "position",
         "stop",
         "symbol_before",
@@ -112,15 +115,19 @@ def _doubled(tied: DataFrame, length: int) -> DataFrame:
         F.when(has_moved, 2 * depth).otherwise(F.col("split_depth")).alias("split_depth"),
         F.col("new_rank").alias("rank"),
         ahead.alias("ahead"),
-        "tied",
+        "ties",
     )
 
 
 def _sorted_suffixes(symbols: DataFrame, length: int) -> DataFrame:
     rounds = [stored(_sorted_by_first_symbol(symbols, length), "suffix-ranks")]
-    while (tied := rounds[-1].where("tied")).count():
-        rounds.append(stored(_doubled(tied, length), "suffix-ranks"))
-    return reduce(DataFrame.union, rounds).where(~F.col("tied"))
+    while True:
+        tied = rounds[-1].where(F.col("ties") > 0)
+        count, most_ties = tied.agg(F.count("*"), F.max("ties")).first()
+        if not count:
+            return reduce(DataFrame.union, rounds).where(F.col("ties") == 0)
+        may_be_hot = most_ties > count / shuffle_partitions(symbols.sparkSession) / 2
+        rounds.append(stored(_doubled(tied, length, may_be_hot), "suffix-ranks"))
 
 
 def _measured_prefixes(neighbours: DataFrame, symbols: DataFrame) -> DataFrame:
@@ -164,9 +171,10 @@ def suffix_array(symbols: DataFrame, length: int) -> DataFrame:
         "rank", "neighbour", "neighbour_stop", "neighbour_before"
     )
     neighbours = stored(
-        suffixes.drop("depth", "ahead", "tied").join(below, "rank", "left"), "suffix-neighbours"
+        suffixes.drop("depth", "ahead", "ties").join(below, "rank", "left"), "suffix-neighbours"
     )
     furthest_match = F.max("match_end").over(Window.partitionBy("stop").orderBy("position"))
     lcp = F.greatest(furthest_match - F.col("position"), F.lit(0))
     measured = neighbours.join(_measured_prefixes(neighbours, symbols), "position", "left")
-    return stored(measured.select("position", "rank", "neighbour", lcp.alias("lcp")), "suffix-array")
+    entries = measured.select("position", "rank", "neighbour", lcp.alias("lcp"))
+    return stored(entries, "suffix-array")
