@@ -8,7 +8,7 @@ of nodes then reports one row per linked node, not one per link: how many rows i
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import batched
+from itertools import batched, starmap
 from typing import Protocol
 
 import numpy as np
@@ -42,26 +42,32 @@ def _local_roots(first: np.ndarray, second: np.ndarray, count: int) -> np.ndarra
     return roots
 
 
-def _summary(left: Block, right: Block, linked: np.ndarray) -> np.ndarray:
-    height = len(left.nodes)
+Tile = tuple[slice, slice, np.ndarray]
+"""Some nodes of one block, some of another, and the boolean matrix of the links between them."""
+
+
+def _summary(left: Block, right: Block, tiles: Iterable[Tile]) -> np.ndarray:
     nodes = np.concatenate([left.nodes, right.nodes])
-    links = np.concatenate([linked @ (right.copies * 1.0), (left.copies * 1.0) @ linked])
-    roots, crossing = np.arange(len(nodes)), linked
-    while crossing.any():
-        rows, columns = np.flatnonzero(crossing.any(axis=1)), np.flatnonzero(crossing.any(axis=0))
-        first = np.concatenate([rows, crossing.argmax(axis=0)[columns]])
-        second = np.concatenate([crossing.argmax(axis=1)[rows], columns]) + height
-        roots = _local_roots(roots[first], roots[second], len(nodes))[roots]
-        crossing = linked & (roots[:height, None] != roots[height:])
+    roots, links = np.arange(len(nodes)), np.zeros(len(nodes))
+    left_numbers, right_numbers = np.split(roots, [len(left.nodes)])
+    for rows, columns, linked in (tile for tile in tiles if tile[2].any()):
+        ours, theirs = left_numbers[rows], right_numbers[columns]
+        links[ours] += linked @ (right.copies[columns] * 1.0)
+        links[theirs] += (left.copies[rows] * 1.0) @ linked
+        # One link out of every node's group at least halves the groups, so few links are followed.
+        while (crossing := linked & (roots[ours, None] != roots[theirs])).any():
+            across, down = crossing.any(axis=1), crossing.any(axis=0)
+            first = np.concatenate([ours[across], ours[crossing.argmax(axis=0)[down]]])
+            second = np.concatenate([theirs[crossing.argmax(axis=1)[across]], theirs[down]])
+            roots = _local_roots(roots[first], roots[second], len(nodes))[roots]
     return np.stack([nodes, nodes[roots], links.astype(np.int64)])[:, links > 0]
 
 
 def summarize_links(
-    comparisons: Iterable[tuple[Block, Block, np.ndarray]],
+    comparisons: Iterable[tuple[Block, Block, Iterable[Tile]]],
 ) -> Iterator[pa.RecordBatch]:
-    """Rows of ``LINK_SUMMARY_DDL`` for pairs of blocks, each with its boolean matrix of links."""
-    summaries = (_summary(*compared) for compared in comparisons if compared[2].any())
-    for some in batched(summaries, 256):
+    """Rows of ``LINK_SUMMARY_DDL`` for pairs of blocks, each with the tiles that hold its links."""
+    for some in batched(starmap(_summary, comparisons), 64):
         columns = list(np.ascontiguousarray(np.hstack(some)))
         yield pa.record_batch(columns, ["node", "root", "links"])
 

@@ -8,13 +8,15 @@ epsilon apart. Spark runs the upper levels on the boxes alone, down to pairs of
 the recursion and compute the cosines that remain, in double precision. No link is missed.
 
 How much is skipped depends on the data. If vectors spread less than epsilon along every axis, all
-blocks of a group meet, and the work, though spread over tasks, grows with the group's square.
+blocks of a group meet, and the work, though spread over tasks, grows with the group's square. For
+such data ``max_axis_gap`` trades a little recall for a finer grid.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -23,26 +25,48 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm.arrays import list_sums, matrix_rows, owners, ranges, unpacked
-from salesmart.llm.components import LINK_SUMMARY_DDL, group_nodes, rank_of_row, summarize_links
+from salesmart.llm.components import (
+    LINK_SUMMARY_DDL,
+    Tile,
+    group_nodes,
+    rank_of_row,
+    summarize_links,
+)
 from salesmart.llm.frames import summed, with_looked_up
 from salesmart.operators.joins import lookup
 from salesmart.operators.ordering import with_position
-from salesmart.session import stored
+from salesmart.session import shuffle_partitions, stored
 
 THRESHOLD = 0.98
 GRID_AXES = 16
-BLOCK_VECTORS = 1024
+
+# Larger blocks are copied to fewer tasks. They grow with the table until they hold so many numbers.
+MIN_BLOCK_VECTORS = 1024
+MAX_BLOCK_NUMBERS = 1 << 20
 
 # The axes are drawn through at most so many first coordinates; distances only shrink by that.
 MAX_AXIS_WIDTH = 1024
 
 _BRANCHING = 16
-_LEAF_VECTORS = 128
+_LEAF_VECTORS = 256
 
 # Rounding in the projections must never separate a pair that is exactly at the threshold.
 _ROUNDING_ALLOWANCE = 1e-6
 
 
+@dataclass(frozen=True, eq=False)
+class _Grid:
+    """The principal axes as columns, and how far linked vectors lie apart, in all and on one."""
+
+    axes: np.ndarray
+    epsilon: float
+    cell_width: float
+
+    @property
+    def dimensions(self) -> int:
+        return self.axes.shape[1]
+
+
 def _is_usable(vector: Column) -> Column:
     """Whether a vector has a direction. Spark ranks NaN above infinity."""
     low, high = F.array_min(vector), F.array_max(vector)
@@ -74,43 +98,43 @@ def _principal_axes(nodes: DataFrame, width: int, count: int) -> np.ndarray:
     return np.linalg.eigh(covariance).eigenvectors[:, ::-1][:, :count].copy()
 
 
-def _box(low: str, high: str, axes: int) -> tuple[Column, Column]:
+def _box(low: str, high: str, grid: _Grid) -> tuple[Column, Column]:
     """Aggregates for the corners of the box around other boxes."""
     return (
-        F.array(*(F.min(F.col(low)[axis]) for axis in range(axes))).alias("low"),
-        F.array(*(F.max(F.col(high)[axis]) for axis in range(axes))).alias("high"),
+        F.array(*(F.min(F.col(low)[axis]) for axis in range(grid.dimensions))).alias("low"),
+        F.array(*(F.max(F.col(high)[axis]) for axis in range(grid.dimensions))).alias("high"),
     )
 
 
-def _blocks(nodes: DataFrame, axes: np.ndarray, epsilon: float, block_vectors: int) -> DataFrame:
+def _blocks(nodes: DataFrame, grid: _Grid, block_vectors: int) -> DataFrame:
     """The grid order of each ``space``, cut into numbered blocks with their members and boxes."""
 
     def project(vectors: pa.Array) -> pa.Array:
-        return matrix_rows(_unit_rows(vectors, len(axes)) @ axes)
+        return matrix_rows(_unit_rows(vectors, len(grid.axes)) @ grid.axes)
 
     point = F.arrow_udf(project, "array<double>")("vector").alias("point")
-    cell = F.transform("point", lambda coordinate: F.floor(coordinate / epsilon))
-    located = nodes.select("space", "node", "copies", "vector", point).withColumn("cell", cell)
-    ordered = with_position(located, ["space", "cell", "node"], "position")
-    members = F.collect_list(F.struct("position", "node", "copies", "vector", "point"))
-    number = F.floor(F.col("position") / block_vectors).alias("number")
-    blocks = ordered.groupBy("space", number).agg(
-        *_box("point", "point", axes.shape[1]), F.sort_array(members).alias("members")
+    cell = F.transform("point", lambda coordinate: F.floor(coordinate / grid.cell_width))
+    member = F.struct("node", "copies", "vector").alias("member")
+    located = nodes.select("space", "node", member, point).withColumn("cell", cell)
+    in_order = F.sort_array(F.collect_list(F.struct("position", "member")))["member"]
+    blocks = (
+        with_position(located, ["space", "cell", "node"], "position")
+        .groupBy("space", F.floor(F.col("position") / block_vectors).alias("number"))
+        .agg(*_box("point", "point", grid), in_order.alias("members"))
     )
     return stored(blocks, "vector-blocks")
 
 
-def _within(first: Column, second: Column, axes: int, epsilon: float) -> Column:
-    gaps = (
-        F.greatest(
-            first.low[axis] - second.high[axis], second.low[axis] - first.high[axis], F.lit(0)
-        )
-        for axis in range(axes)
-    )
-    return sum(gap * gap for gap in gaps) <= epsilon**2
+def _are_close(first: Column, second: Column, grid: _Grid) -> Column:
+    def beyond(upper: Column, lower: Column) -> Column:
+        return F.zip_with(upper.low, lower.high, lambda low, high: F.greatest(low - high, F.lit(0)))
+
+    gaps = F.concat(beyond(first, second), beyond(second, first))
+    squared = F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap)
+    return (F.array_max(gaps) <= grid.cell_width) & (squared <= grid.epsilon**2)
 
 
-def _close_blocks(blocks: DataFrame, block_count: int, axes: int, epsilon: float) -> DataFrame:
+def _close_blocks(blocks: DataFrame, block_count: int, grid: _Grid) -> DataFrame:
     """The pairs of block numbers, ``left`` up to ``right``, that the recursion can't rule out.
 
     It starts from each space's whole sequence against itself. At every level, an interval is the
@@ -122,7 +146,7 @@ def _close_blocks(blocks: DataFrame, block_count: int, axes: int, epsilon: float
         span *= _BRANCHING
     while span := span // _BRANCHING:
         intervals = blocks.groupBy("space", F.floor(F.col("number") / span).alias("number")).agg(
-            *_box("low", "high", axes)
+            *_box("low", "high", grid)
         )
         split = intervals.groupBy("space", F.floor(F.col("number") / _BRANCHING)).agg(
             F.collect_list(F.struct("number", "low", "high"))
@@ -133,7 +157,7 @@ def _close_blocks(blocks: DataFrame, block_count: int, axes: int, epsilon: float
             .join(split.toDF("space", "right", "seconds"), ["space", "right"])
             .select("space", F.explode("firsts").alias("first"), "seconds")
             .select("space", "first", F.explode("seconds").alias("second"))
-            .where((first.number <= second.number) & _within(first, second, axes, epsilon))
+            .where((first.number <= second.number) & _are_close(first, second, grid))
             .select("space", first.number.alias("left"), second.number.alias("right"))
         )
     return stored(pairs, "close-blocks")
@@ -142,14 +166,15 @@ def _close_blocks(blocks: DataFrame, block_count: int, axes: int, epsilon: float
 class _Block:
     """The members of one block, in grid order."""
 
-    def __init__(self, members: pa.StructArray) -> None:
+    def __init__(self, members: pa.StructArray, grid: _Grid) -> None:
         self.nodes = members.field("node").to_numpy()
         self.copies = members.field("copies").to_numpy()
-        self.points = unpacked(members.field("point"))[0].reshape(len(members), -1)
         vectors = unpacked(members.field("vector"))[0].reshape(len(members), -1).astype(np.float64)
         # Scaling by a power of two changes no digit, and keeps the squares from overflowing.
         self.vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
         self.norms = np.linalg.norm(self.vectors, axis=1)
+        axes = grid.axes[: vectors.shape[1]]
+        self.points = axes.T @ self.vectors[:, : len(axes)].T / self.norms
 
 
 def _halves(interval: slice) -> tuple[slice, ...]:
@@ -159,55 +184,59 @@ def _halves(interval: slice) -> tuple[slice, ...]:
     return slice(interval.start, middle), slice(middle, interval.stop)
 
 
-def _links(left: _Block, right: _Block, threshold: float, epsilon: float) -> np.ndarray:
+def _links(left: _Block, right: _Block, grid: _Grid, threshold: float) -> Iterator[Tile]:
     """Which vectors of two blocks link; within one block, each pair once."""
-    linked = np.zeros((len(left.nodes), len(right.nodes)), bool)
     is_same = left.nodes[0] == right.nodes[0]
 
-    def join(rows: slice, columns: slice) -> None:
-        ours, theirs = left.points[rows], right.points[columns]
-        gaps = np.maximum(ours.min(0) - theirs.max(0), theirs.min(0) - ours.max(0)).clip(min=0)
-        if gaps @ gaps > epsilon**2:
+    def join(rows: slice, columns: slice) -> Iterator[Tile]:
+        ours, theirs = left.points[:, rows], right.points[:, columns]
+        gaps = np.maximum(ours.min(1) - theirs.max(1), theirs.min(1) - ours.max(1)).clip(min=0)
+        if gaps.max() > grid.cell_width or gaps @ gaps > grid.epsilon**2:
             return
         parts = [(upper, lower) for upper in _halves(rows) for lower in _halves(columns)]
         if len(parts) == 1:
             products = left.vectors[rows] @ right.vectors[columns].T
-            cosines = products / np.outer(left.norms[rows], right.norms[columns])
-            linked[rows, columns] = cosines >= threshold
+            linked = products / np.outer(left.norms[rows], right.norms[columns]) >= threshold
+            yield rows, columns, np.triu(linked, 1) if is_same and rows == columns else linked
             return
         for upper, lower in parts:
             if not is_same or upper.start < lower.stop:
-                join(upper, lower)
+                yield from join(upper, lower)
 
-    join(slice(0, len(left.nodes)), slice(0, len(right.nodes)))
-    return np.triu(linked, 1) if is_same else linked
+    return join(slice(0, len(left.nodes)), slice(0, len(right.nodes)))
 
 
 def _compare_blocks(
-    batches: Iterator[pa.RecordBatch], threshold: float, epsilon: float
+    batches: Iterator[pa.RecordBatch], grid: _Grid, threshold: float
 ) -> Iterator[pa.RecordBatch]:
-    def comparisons() -> Iterator[tuple[_Block, _Block, np.ndarray]]:
+    def comparisons() -> Iterator[tuple[_Block, _Block, Iterator[Tile]]]:
         for batch in batches:
             for sides in zip(*batch.columns, strict=True):
-                left, right = (_Block(side.values) for side in sides)
-                yield left, right, _links(left, right, threshold, epsilon)
+                left, right = (_Block(side.values, grid) for side in sides)
+                yield left, right, _links(left, right, grid, threshold)
 
     return summarize_links(comparisons())
 
 
 def _link_summaries(
-    nodes: DataFrame, threshold: float, grid_axes: int, block_vectors: int
+    nodes: DataFrame,
+    threshold: float,
+    grid_axes: int,
+    block_vectors: int | None,
+    max_axis_gap: float | None,
 ) -> DataFrame:
     epsilon = math.sqrt(2 - 2 * threshold) + _ROUNDING_ALLOWANCE
-    count, width = nodes.agg(F.count("*"), F.max(F.size("vector"))).first()
-    axes = _principal_axes(nodes, min(width or 1, MAX_AXIS_WIDTH), grid_axes)
-    blocks = _blocks(nodes, axes, epsilon, block_vectors)
-    pairs = _close_blocks(blocks, math.ceil(count / block_vectors), axes.shape[1], epsilon)
-    filled = pairs
+    count, width = nodes.agg(F.count("*"), F.greatest(F.max(F.size("vector")), F.lit(1))).first()
+    axes = _principal_axes(nodes, min(width, MAX_AXIS_WIDTH), grid_axes)
+    grid = _Grid(axes, epsilon, max_axis_gap or epsilon)
+    one_per_task = max(MIN_BLOCK_VECTORS, count // shuffle_partitions(nodes.sparkSession))
+    block_vectors = block_vectors or min(one_per_task, MAX_BLOCK_NUMBERS // width + 1)
+    blocks = _blocks(nodes, grid, block_vectors)
+    filled = pairs = _close_blocks(blocks, math.ceil(count / block_vectors), grid)
     for side in ("left", "right"):
         members = blocks.select("space", "number", "members").toDF("space", side, f"{side}_members")
         filled = lookup(filled, members, "space", side, how="inner", like=pairs)
-    compare = partial(_compare_blocks, threshold=threshold, epsilon=epsilon)
+    compare = partial(_compare_blocks, grid=grid, threshold=threshold)
     return filled.select("left_members", "right_members").mapInArrow(compare, LINK_SUMMARY_DDL)
 
 
@@ -216,7 +245,8 @@ def near_duplicate_vectors(
     threshold: float = THRESHOLD,
     within: str | None = None,
     grid_axes: int = GRID_AXES,
-    block_vectors: int = BLOCK_VECTORS,
+    block_vectors: int | None = None,
+    max_axis_gap: float | None = None,
 ) -> DataFrame:
     """One row per ``vec_id`` and ``embedding``, with ``n_links``, ``component_id`` and ``kept``.
 
@@ -230,6 +260,9 @@ def near_duplicate_vectors(
         within: A column whose values must be equal and not null for two rows to be compared.
         grid_axes: How many principal axes span the grid. This changes only the cost.
         block_vectors: How many vectors a task compares with as many others. So does this.
+        max_axis_gap: Also skip what lies further apart than this along any one axis, and take it
+            as the width of a cell. Links can then be missed, though hardly any if it is three
+            times epsilon over the root of the vectors' length. By default the join is exact.
     """
     if not -1 <= threshold <= 1:
         raise ValueError("A cosine threshold must lie between -1 and 1")
@@ -251,7 +284,8 @@ def near_duplicate_vectors(
         ),
         "distinct-vectors",
     )
-    groups = group_nodes(nodes, _link_summaries(nodes, threshold, grid_axes, block_vectors))
+    summaries = _link_summaries(nodes, threshold, grid_axes, block_vectors, max_axis_gap)
+    groups = group_nodes(nodes, summaries)
     component = F.coalesce("first.id", "vec_id")
     return with_looked_up(rows.select("vec_id", "node"), F.col("node"), groups).select(
         "vec_id",

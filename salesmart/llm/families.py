@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 from salesmart.llm.arrays import bounds_of, is_member, list_sums, owners, unpacked
-from salesmart.llm.components import summarize_links
+from salesmart.llm.components import Tile, summarize_links
 from salesmart.llm.shingles import ShingleSets, Similarity
 from salesmart.llm.text import slices
 
@@ -61,7 +61,7 @@ class _GrowingFamily:
         return True
 
     def spare(self, similarity: Similarity) -> int:
-        """How many of the pivot's shingles may be in no other family while a member links outside."""
+        """How many of the pivot's shingles may be in no other family if a member links outside."""
         sizes, lacking = np.array(self.sizes), len(self.pivot) - np.array(self.shared)
         return int((sizes - similarity.least_overlap(sizes) + lacking).max())
 
@@ -120,7 +120,7 @@ class Family:
         return matrix
 
     def links_with(self, other: Family, similarity: Similarity) -> np.ndarray:
-        """Which members link with which of the other family's; within one family, each pair once."""
+        """Which members link with which of the other's; within one family, each pair once."""
         between_pivots = np.count_nonzero(is_member(self.pivot, other.pivot))
         pivot_answers = between_pivots + other._gains_on(self.pivot)
         overlaps = pivot_answers + self._gains_on(other.pivot)[:, None]
@@ -165,7 +165,8 @@ class Family:
             size, rest = self.sizes[member], held[member] - np.arange(len(prefix))
             sizes[prefix] = np.minimum(sizes[prefix], size)
             reaches[prefix] = np.maximum(reaches[prefix], similarity.largest_partner(size, rest))
-        return np.stack([common, np.full_like(common, self.nodes[0]), sizes, reaches])[:, reaches > 0]
+        names = np.full_like(common, self.nodes[0])
+        return np.stack([common, names, sizes, reaches])[:, reaches > 0]
 
 
 def _lists_in(column: pa.ListArray) -> list[np.ndarray]:
@@ -193,9 +194,10 @@ def compare_families(
 ) -> Iterator[pa.RecordBatch]:
     """Summarize the links for rows of two families, or of one to be compared with itself."""
 
-    def comparisons() -> Iterator[tuple[Family, Family, np.ndarray]]:
+    def comparisons() -> Iterator[tuple[Family, Family, list[Tile]]]:
         for batch in batches:
             for sides in zip(*map(_families_in, batch.columns), strict=True):
-                yield sides[0], sides[-1], sides[0].links_with(sides[-1], similarity)
+                left, right, everyone = sides[0], sides[-1], slice(None)
+                yield left, right, [(everyone, everyone, left.links_with(right, similarity))]
 
     return summarize_links(comparisons())

@@ -204,7 +204,8 @@ def _candidate_pairs(entries: DataFrame) -> DataFrame:
     )
     family, size, reach = F.col("family"), F.col("size"), F.col("reach")
     partners = F.filter(
-        "block", lambda entry: (entry.family > family) & (entry.size <= reach) & (entry.reach >= size)
+        "block",
+        lambda entry: (entry.family > family) & (entry.size <= reach) & (entry.reach >= size),
     )
     return (
         balanced_join(entries, blocks, ["shingle"], left_like=entries)

@@ -57,6 +57,7 @@ def runs(spark):
         return corpus.side_by_side(
             small_blocks=lambda: near_duplicate_vectors(vectors, 0.98, "label", 3, 9).collect(),
             unlabelled=lambda: near_duplicate_vectors(vectors, 0.95).collect(),
+            finer=lambda: near_duplicate_vectors(vectors, 0.98, "label", 3, 9, 0.12).collect(),
             empty=lambda: near_duplicate_vectors(vectors.limit(0), within="label").collect(),
         )
 
@@ -69,6 +70,13 @@ def test_recursion_inside_a_block_equals_brute_force(runs):
     assert_rows(runs["unlabelled"].result(), brute_force(ROWS, 0.95, by_label=False))
 
 
+def test_a_finer_grid_keeps_nearly_all_links_and_adds_none(runs):
+    exact = {row[0]: row[1] for row in brute_force(ROWS, 0.98, by_label=True) if row[0]}
+    found = {row.vec_id: row.n_links for row in runs["finer"].result() if row.vec_id}
+    assert all(found[vec_id] <= links for vec_id, links in exact.items())
+    assert sum(found.values()) >= 0.95 * sum(exact.values())
+
+
 def test_no_vectors_give_no_rows(runs):
     assert runs["empty"].result() == []
 
@@ -77,5 +85,6 @@ def test_distant_blocks_are_never_paired(spark):
     boxes = [(0, number, [number * 0.25], [number * 0.25 + 0.24]) for number in range(40)]
     ddl = "space long, number long, low array<double>, high array<double>"
     blocks = small_frame(spark, boxes, ddl)
-    pairs = embedding_dedup._close_blocks(blocks, len(boxes), 1, 0.2).select("left", "right")
+    grid = embedding_dedup._Grid(np.ones((1, 1)), epsilon=0.2, cell_width=0.2)
+    pairs = embedding_dedup._close_blocks(blocks, len(boxes), grid).select("left", "right")
     assert_rows(pairs, [(a, b) for a in range(40) for b in (a, a + 1) if b < 40])

@@ -39,14 +39,16 @@ def brute_force_links(texts, width, threshold):
     return sets, [
         (first, second)
         for (first, ours), (second, theirs) in combinations(enumerate(sets), 2)
-        if (shared := len(ours & theirs)) and shared >= threshold * (len(ours) + len(theirs) - shared)
+        if (shared := len(ours & theirs))
+        if shared >= threshold * (len(ours) + len(theirs) - shared)
     ]
 
 
 def brute_force(rows, width, threshold):
     ids, texts = zip(*rows, strict=True)
     sets, links = brute_force_links(texts, width, threshold)
-    degrees, roots = Counter(end for link in links for end in link), corpus.smallest_reachable(ids, links)
+    degrees = Counter(end for link in links for end in link)
+    roots = corpus.smallest_reachable(ids, links)
     return [(ids[at], len(sets[at]), roots[at], degrees[at]) for at in range(len(rows))]
 
 
@@ -96,7 +98,9 @@ def test_a_group_too_large_for_one_family_is_split_and_keeps_its_links(monkeypat
     batch = pa.record_batch({"text": texts, "copies": [1] * len(texts)})
     similarity = Similarity(4, Fraction(85, 100))
     formed = pa.Table.from_batches(families.form_families(iter([batch]), similarity)).to_pylist()
-    parts = [families.Family(*(np.array(row[name]) for name in families.LIST_FIELDS)) for row in formed]
+    parts = [
+        families.Family(*(np.array(row[name]) for name in families.LIST_FIELDS)) for row in formed
+    ]
     assert len(parts) > 3 and max(len(part.nodes) for part in parts) == 16
     linked = np.block([[left.links_with(right, similarity) for right in parts] for left in parts])
     found = [tuple(pair) for pair in np.argwhere(np.triu(linked)).tolist()]
