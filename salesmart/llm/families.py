@@ -29,7 +29,7 @@ FAMILY_DDL = (
     "family long, spare long, nodes array<long>, copies array<long>, pivot array<long>,"
     " changes array<long>, change_counts array<long>"
 )
-INDEX_ENTRY_DDL = "shingle long, family long, size long, reach long"
+INDEX_ENTRY_DDL = "shingle long, family long, size long, reach long, hub long"
 LIST_FIELDS = ("nodes", "copies", "pivot", "changes", "change_counts")
 
 
@@ -139,8 +139,18 @@ class Family:
         linked = other.sizes <= similarity.largest_partner(self.sizes[:, None], overlaps)
         return np.triu(linked, 1) if is_same else linked
 
-    def index_entries(self, common: np.ndarray, similarity: Similarity) -> np.ndarray:
-        """The members' prefix shingles, as rows of ``INDEX_ENTRY_DDL``.
+    def joined_to(self, hub: Family, similarity: Similarity) -> np.ndarray:
+        """Which members are at most two links from the hub's best linked member."""
+        within = hub.links_with(hub, similarity)
+        within = within | within.T | np.eye(len(within), dtype=bool)
+        core = within[within.sum(axis=1).argmax()]
+        linked = within if self.nodes[0] == hub.nodes[0] else self.links_with(hub, similarity)
+        return linked[:, core].any(axis=1)
+
+    def index_entries(
+        self, common: np.ndarray, similarity: Similarity, chosen: np.ndarray | bool = True
+    ) -> np.ndarray:
+        """The prefix shingles of all or the chosen members, each with family, size and reach.
 
         If two sets first meet in a shingle, they share at most what follows it. So its position
         limits the partner's size; that limit is the entry's ``reach``. An entry has the smallest
@@ -157,7 +167,7 @@ class Family:
         held = np.count_nonzero(in_pivot) + list_sums(self.signs * is_common, self.bounds)
         prefixes = held - similarity.least_overlap(self.sizes) + 1
         sizes, reaches = np.full(len(common), self.sizes.max()), np.zeros(len(common), np.int64)
-        for member in np.flatnonzero(prefixes > 0):
+        for member in np.flatnonzero((prefixes > 0) & chosen):
             own = slice(*self.bounds[member : member + 2])
             has = in_pivot.copy()
             has[places[own][is_common[own]]] ^= True
@@ -178,15 +188,31 @@ def _families_in(column: pa.StructArray) -> Iterator[Family]:
     return map(Family, *(_lists_in(column.field(name)) for name in LIST_FIELDS))
 
 
+def _entry_rows(entries: np.ndarray, hub: int | None = None) -> pa.RecordBatch:
+    hubs = pa.repeat(pa.scalar(hub, pa.int64()), entries.shape[1])
+    names = ["shingle", "family", "size", "reach", "hub"]
+    return pa.record_batch([*np.ascontiguousarray(entries), hubs], names)
+
+
 def index_families(
     batches: Iterator[pa.RecordBatch], similarity: Similarity
 ) -> Iterator[pa.RecordBatch]:
     """The index entries for rows of a family's ``members`` and its ``common`` shingles."""
     for batch in batches:
         rows = zip(_families_in(batch["members"]), _lists_in(batch["common"]), strict=True)
-        entries = np.hstack([family.index_entries(common, similarity) for family, common in rows])
-        names = ["shingle", "family", "size", "reach"]
-        yield pa.record_batch(list(np.ascontiguousarray(entries)), names)
+        yield _entry_rows(np.hstack([each.index_entries(own, similarity) for each, own in rows]))
+
+
+def index_around_hubs(
+    batches: Iterator[pa.RecordBatch], similarity: Similarity
+) -> Iterator[pa.RecordBatch]:
+    """Likewise for rows with ``hub_members``; the entries of those joined to it name the hub."""
+    for batch in batches:
+        sides = _families_in(batch["members"]), _families_in(batch["hub_members"])
+        for family, hub, common in zip(*sides, _lists_in(batch["common"]), strict=True):
+            is_joined = family.joined_to(hub, similarity)
+            yield _entry_rows(family.index_entries(common, similarity, is_joined), hub.nodes[0])
+            yield _entry_rows(family.index_entries(common, similarity, ~is_joined))
 
 
 def compare_families(

@@ -10,10 +10,12 @@
 5. Each family is compared with itself and those partners, deriving its members' answers from its
    pivot's.
 
-No step samples or caps, so no link is lost. Shingles and sets are known by 64-bit hashes; it takes
-some four billion distinct texts before two can be expected to be mistaken for each other. Counting
-links exactly takes time that grows with the square of the distinct near copies of one text, but
-that work is spread over tasks and no pair of documents is ever listed.
+A huge group of near copies fills many families. Unless links are to be counted, each of these is
+first compared with one hub, and members that prove to be in the hub's group are not compared with
+one another. So the work grows with the group; only exact link counts take its square.
+
+No step samples or caps, and no pair of documents is ever listed. Shingles and sets are known by
+64-bit hashes; it takes some four billion distinct texts before two are likely to be confused.
 """
 
 from __future__ import annotations
@@ -44,6 +46,7 @@ THRESHOLD = 0.8
 
 SKETCH_SHINGLES = 8
 BLOCK_ENTRIES = 256
+CROWDED_LIST = 32
 
 # Families are tested on this many times the share of shingles in which linked sets may differ.
 LOOKED_AT_PER_SLACK = Fraction(5, 2)
@@ -170,10 +173,10 @@ def _maybe_related(formed: DataFrame, similarity: Similarity) -> DataFrame:
     return stored(related.select("family", "members"), "related-families")
 
 
-def _index(formed: DataFrame, similarity: Similarity) -> DataFrame:
-    """The index entries of all families, with shingles ordered by how many families have them."""
+def _with_common_shingles(related: DataFrame) -> DataFrame:
+    """Add as ``common`` a family's shingles that others have too, those of the fewest first."""
     all_shingles = F.array_union("members.pivot", "members.changes")
-    held = formed.select("family", F.explode(all_shingles).alias("shingle"))
+    held = related.select("family", F.explode(all_shingles).alias("shingle"))
     frequencies = held.groupBy("shingle").agg(F.count("*").alias("n")).where(F.col("n") > 1)
     rarest_first = F.sort_array(F.collect_list(F.struct("n", "shingle")))["shingle"]
     common = (
@@ -181,43 +184,84 @@ def _index(formed: DataFrame, similarity: Similarity) -> DataFrame:
         .groupBy("family")
         .agg(rarest_first.alias("common"))
     )
-    entries = formed.join(common, "family").mapInArrow(
-        partial(families.index_families, similarity=similarity), families.INDEX_ENTRY_DDL
+    return stored(related.join(common, "family"), "indexed-families")
+
+
+def _hubs(entries: DataFrame) -> DataFrame:
+    """For each family in a crowded list, the ``hub``: its longest list's furthest-reaching one."""
+    crowded = (
+        entries.groupBy("shingle")
+        .agg(F.count("*").alias("n"), F.max(F.struct("reach", "family"))["family"].alias("hub"))
+        .where(F.col("n") > CROWDED_LIST)
+    )
+    in_crowds = lookup(entries.select("shingle", "family"), crowded, "shingle", how="inner")
+    hubs = in_crowds.groupBy("family").agg(F.max(F.struct("n", "hub"))["hub"].alias("hub"))
+    return stored(hubs, "family-hubs")
+
+
+def _around_hubs(
+    entries: DataFrame, indexed: DataFrame, hubs: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """The index, with the entries of members that are known to be in a hub's group naming it."""
+    hub_members = indexed.select("family", "members").toDF("hub", "hub_members")
+    marked = lookup(indexed.join(hubs, "family"), hub_members, "hub", like=hubs).mapInArrow(
+        partial(families.index_around_hubs, similarity=similarity), families.INDEX_ENTRY_DDL
     )
-    return stored(entries, "shingle-index")
+    return stored(marked.unionByName(entries.join(hubs, "family", "anti")), "shingle-index")
 
 
 def _candidate_pairs(entries: DataFrame) -> DataFrame:
-    """The pairs of families with entries for one shingle that lie within each other's reach."""
-    lengths = entries.groupBy("shingle").agg(F.ceil(F.count("*") / BLOCK_ENTRIES).alias("parts"))
+    """The pairs of families with entries for one shingle that lie within each other's reach.
+
+    The entries that name a list's commonest hub have nothing to gain from one another. They don't
+    probe, and are only found by the others.
+    """
+    lists = entries.groupBy("shingle").agg(
+        F.ceil(F.count("*") / BLOCK_ENTRIES).alias("parts"),
+        F.mode("hub", deterministic=True).alias("commonest_hub"),
+    )
+    is_passive = F.coalesce(F.col("hub") == F.col("commonest_hub"), F.lit(False))
+    listed = lookup(entries, lists, "shingle").withColumn("is_passive", is_passive)
     size_band = F.floor(F.log(1.1, "size"))
     position_band = F.floor(F.col("reach") / F.col("size") * 20)
     blocks = (
-        lookup(entries, lengths, "shingle")
-        .groupBy("shingle", size_band, position_band, F.pmod("family", "parts"))
+        listed.groupBy("shingle", size_band, position_band, F.pmod("family", "parts"))
         .agg(
             F.min("size").alias("least_size"),
             F.max("reach").alias("most_reach"),
-            F.collect_list(F.struct("family", "size", "reach")).alias("block"),
+            F.collect_list(F.struct("family", "size", "reach", "is_passive")).alias("block"),
         )
         .select("shingle", "least_size", "most_reach", "block")
     )
     family, size, reach = F.col("family"), F.col("size"), F.col("reach")
-    partners = F.filter(
-        "block",
-        lambda entry: (entry.family > family) & (entry.size <= reach) & (entry.reach >= size),
-    )
+
+    def is_partner(entry: Column) -> Column:
+        is_ours_to_find = entry.is_passive | (entry.family > family)
+        return is_ours_to_find & (entry.size <= reach) & (entry.reach >= size)
+
     return (
-        balanced_join(entries, blocks, ["shingle"], left_like=entries)
+        balanced_join(listed.where(~F.col("is_passive")), blocks, ["shingle"], left_like=entries)
         .where((F.col("least_size") <= reach) & (F.col("most_reach") >= size))
-        .select("family", F.explode(partners["family"]).alias("partner"))
-        .distinct()
+        .select("family", F.explode(F.filter("block", is_partner)["family"]).alias("partner"))
     )
 
 
-def _link_summaries(formed: DataFrame, similarity: Similarity) -> DataFrame:
+def _family_pairs(indexed: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
+    """Each ``family`` and ``partner`` that must be compared, once."""
+    index = partial(families.index_families, similarity=similarity)
+    entries = stored(indexed.mapInArrow(index, families.INDEX_ENTRY_DDL), "shingle-index")
+    if count_links or (hubs := _hubs(entries)).isEmpty():
+        pairs = _candidate_pairs(entries)
+    else:
+        pairs = _candidate_pairs(_around_hubs(entries, indexed, hubs, similarity)).union(hubs)
+    ends = pairs.columns
+    ordered = pairs.select(F.least(*ends), F.greatest(*ends)).toDF(*ends)
+    return stored(ordered.where(F.col("family") != F.col("partner")).distinct(), "family-pairs")
+
+
+def _link_summaries(formed: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
     related = _maybe_related(formed, similarity)
-    pairs = stored(_candidate_pairs(_index(related, similarity)), "family-pairs")
+    pairs = _family_pairs(_with_common_shingles(related), similarity, count_links)
     with_members = lookup(pairs, related, "family", how="inner")
     partners = related.toDF("partner", "others")
     with_both = lookup(with_members, partners, "partner", how="inner", like=pairs)
@@ -228,8 +272,13 @@ def _link_summaries(formed: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _grouped_profiles(docs: DataFrame, words: int, threshold: float) -> DataFrame:
-    """Each document's profile, with its ``n_links`` and its group's ``first`` if it has words."""
+def _grouped_profiles(
+    docs: DataFrame, words: int, threshold: float, count_links: bool
+) -> DataFrame:
+    """Each document's profile, with its group's ``first`` and its ``n_links`` if it has words.
+
+    Unless links are counted, that number only tells whether there are any.
+    """
     similarity = Similarity(words, Fraction(threshold).limit_denominator(1_000_000))
     profiles = _profiles(docs, similarity)
     nodes = stored(
@@ -245,12 +294,15 @@ def _grouped_profiles(docs: DataFrame, words: int, threshold: float) -> DataFram
     )
     rows_repeat = profiles.groupBy("row_key").count().where(F.col("count") > 1).count() > 0
     formed = _families(docs, _maybe_linked(docs, nodes, similarity), similarity, rows_repeat)
-    groups = group_nodes(nodes, _link_summaries(formed, similarity))
+    groups = group_nodes(nodes, _link_summaries(formed, similarity, count_links))
     return with_looked_up(profiles.drop("spare", "sketch"), F.col("node"), groups)
 
 
 def jaccard_groups(
-    docs: DataFrame, words: int = SHINGLE_WORDS, threshold: float = THRESHOLD
+    docs: DataFrame,
+    words: int = SHINGLE_WORDS,
+    threshold: float = THRESHOLD,
+    count_links: bool = True,
 ) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
 
@@ -261,13 +313,16 @@ def jaccard_groups(
 
     Args:
         words: The words in a shingle. A shorter text is one shingle.
+        count_links: Whether to give ``n_links``. The groups are the same without, and much cheaper
+            to find where one text has tens of thousands of distinct near copies.
     """
-    return _grouped_profiles(docs, words, threshold).select(
+    groups = _grouped_profiles(docs, words, threshold, count_links).select(
         "doc_id",
         "n_shingles",
         F.coalesce("first.id", "doc_id").alias("component_id"),
         F.zeroifnull("n_links").alias("n_links"),
     )
+    return groups if count_links else groups.drop("n_links")
 
 
 def drop_near_duplicates(
@@ -279,7 +334,7 @@ def drop_near_duplicates(
     """
     is_first = F.col("row_key") == F.col("first.row_key")
     surplus = stored(
-        _grouped_profiles(docs, words, threshold)
+        _grouped_profiles(docs, words, threshold, count_links=False)
         .where(F.col("n_links") > 0)
         .groupBy("row_key", is_first.alias("is_first"))
         .count()

@@ -145,8 +145,9 @@ def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's group and links, at a similarity of 0.85 in four-word shingles."""
-    return jaccard.jaccard_groups(read_table(spark, data_dir, "documents"), words=4, threshold=0.85)
+    """Every document's group of near copies, at a similarity of 0.85 in four-word shingles."""
+    docs = read_table(spark, data_dir, "documents")
+    return jaccard.jaccard_groups(docs, words=4, threshold=0.85, count_links=False)
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

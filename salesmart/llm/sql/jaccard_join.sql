@@ -28,6 +28,5 @@ reach (doc_id, other) AS (
 SELECT
     doc_id,
     len(shingles) AS n_shingles,
-    (SELECT min(other) FROM reach WHERE reach.doc_id = sets.doc_id) AS component_id,
-    (SELECT count(*) FROM links WHERE links.doc_id = sets.doc_id) AS n_links
+    (SELECT min(other) FROM reach WHERE reach.doc_id = sets.doc_id) AS component_id
 FROM sets

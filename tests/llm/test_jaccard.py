@@ -81,6 +81,24 @@ def test_exactly_one_row_of_each_group_stays(runs):
     corpus.assert_clashing_columns_kept(kept)
 
 
+def test_a_huge_group_needs_few_comparisons_and_loses_no_straggler(spark, monkeypatch):
+    def counting_pairs(indexed, *arguments):
+        pairs = family_pairs(indexed, *arguments)
+        sizes.extend([indexed.count(), pairs.count()])
+        return pairs
+
+    family_pairs, sizes, base = jaccard._family_pairs, [], corpus.words(150, 9)
+    monkeypatch.setattr(jaccard, "_family_pairs", counting_pairs)
+    monkeypatch.setattr(jaccard, "CROWDED_LIST", 3)
+    monkeypatch.setattr(families, "MAX_MEMBERS", 4)
+    crowd = [corpus.edited(base, 1 + seed % 2 + 3 * (seed % 40 == 0), seed) for seed in range(700)]
+    rows = [(2000 + at, " ".join(words)) for at, words in enumerate([*crowd, base])] + ROWS[:299]
+    found = jaccard.jaccard_groups(corpus.documents(spark, rows), 4, 0.85, count_links=False)
+    assert_rows(found, [row[:3] for row in brute_force(rows, 4, Fraction(85, 100))])
+    family_count, pair_count = sizes
+    assert family_count > 150 and pair_count < 4 * family_count
+
+
 def test_no_documents_give_no_rows(runs):
     assert runs["empty"].result() == []
 
