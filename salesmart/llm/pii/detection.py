@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm.arrays import bounds_of
+from salesmart.llm.frames import hash_sample
 from salesmart.llm.pii.examples import made_up_examples
 from salesmart.llm.pii.patterns import PATTERN_KINDS, Span, pattern_spans
 from salesmart.llm.pii.segments import WORTH_READING
@@ -47,11 +48,11 @@ def train_tagger(
         max_annotated_lines: The fit uses at most this many of them, chosen by hash.
     """
     snippet = F.substring("text", (F.length("text") / 2).cast("int"), F.lit(SNIPPET_CHARS))
-    snippets = docs.select(snippet.alias("snippet")).dropna().orderBy(F.xxhash64("snippet"))
-    examples = made_up_examples([text for (text,) in snippets.take(SNIPPETS)], made_up_lines)
+    snippets = hash_sample(docs.select(snippet.alias("snippet")), SNIPPETS, docs.count()).collect()
+    examples = made_up_examples([text or "" for (text,) in snippets], made_up_lines)
     if annotated is not None:
-        rows = annotated.select("line", "spans").dropna().orderBy(F.xxhash64("line", "spans"))
-        for line, spans in rows.take(max_annotated_lines):
+        rows = hash_sample(annotated.select("line", "spans").dropna(), max_annotated_lines)
+        for line, spans in rows.collect():
             examples.append(Example(line, [Span(at.kind, at.start, at.end) for at in spans]))
     order = np.random.default_rng(0).permutation(len(examples))
     return fit_tagger([examples[number] for number in order])
