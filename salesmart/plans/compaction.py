@@ -12,17 +12,33 @@ from salesmart.operators.sets import stack
 from salesmart.session import in_parallel
 from salesmart.sources import files
 from salesmart.sources.warehouse import MERGED, Warehouse
+from salesmart.streaming.alerts import PAYMENT_ALERTS
+from salesmart.streaming.bronze import INGEST_AUDIT, REJECTED_MESSAGES
+from salesmart.streaming.constrained import DEAD_LETTERS, INVALID_MESSAGES, LATE_MESSAGES, OUTCOMES
 from salesmart.streaming.consumer import repeatable_loads
-from salesmart.tables import BRONZE, CONSTRAINED, SILVER, Table
-
-LANDING_TABLES = (*BRONZE.values(), *CONSTRAINED.values())
+from salesmart.streaming.totals import RUNNING_TABLES
+from salesmart.tables import BRONZE, CONSTRAINED, FACT_REVISIONS, GOLD_RELEASE, SILVER, Table
+
+STREAMED_TABLES = (
+    *BRONZE.values(),
+    *CONSTRAINED.values(),
+    *RUNNING_TABLES,
+    FACT_REVISIONS,
+    INGEST_AUDIT,
+    REJECTED_MESSAGES,
+    OUTCOMES,
+    DEAD_LETTERS,
+    INVALID_MESSAGES,
+    LATE_MESSAGES,
+    PAYMENT_ALERTS,
+)
 
 # A merged load of up to this size is always merged again.
 SMALL_BYTES = 256 << 20
 
 
 def _loads_to_merge(warehouse: Warehouse, table: Table, small_bytes: float) -> list[str]:
-    """All new, finished loads, and with them the merged ones that are no larger than all those.
+    """All new, finished loads, and the newest merged ones while they are no larger than all those.
 
     So a row is rewritten only when its load at least doubles, and the cost follows the new rows.
     """
@@ -34,25 +50,30 @@ def _loads_to_merge(warehouse: Warehouse, table: Table, small_bytes: float) -> l
         for load, path in paths.items()
         if files.is_complete(spark, path)
     }
-    merged = sorted((load for load in sizes if load.startswith(f"{MERGED}-")), key=sizes.get)
+    merged = sorted((load for load in sizes if load.startswith(f"{MERGED}-")), reverse=True)
     chosen = [load for load in sizes if load not in merged]
     for load in merged:
-        if sizes[load] <= max(small_bytes, sum(map(sizes.get, chosen))):
-            chosen.append(load)
+        if sizes[load] > max(small_bytes, sum(map(sizes.get, chosen))):
+            break
+        chosen.append(load)
     return [] if chosen == merged[:1] else chosen
 
 
 def compact(
-    warehouse: Warehouse, tables: Sequence[Table] = LANDING_TABLES, small_bytes: float = SMALL_BYTES
+    warehouse: Warehouse,
+    tables: Sequence[Table] = STREAMED_TABLES,
+    small_bytes: float = SMALL_BYTES,
 ) -> None:
     """Merge each table's small loads, changing no row. Consumers and readers may run meanwhile.
 
-    A batch that its consumer might still write again is left alone. If the job stops midway, each
-    table is either as it was or fully compacted.
+    Of running totals and fact revisions, only each key's current rows are kept. A batch that its
+    consumer might still write again is left alone. If the job stops midway, each table is either
+    as it was or fully compacted.
 
     Args:
         small_bytes: With infinity, each table ends as one load that is sorted throughout.
     """
+    warehouse = warehouse.pinned(GOLD_RELEASE)
 
     def compact_one(table: Table) -> None:
         if loads := _loads_to_merge(warehouse, table, small_bytes):

@@ -148,7 +148,7 @@ def read_fact(warehouse: Warehouse) -> DataFrame:
         return built
     flagged = flag_matches(built, warehouse.read(FACT_REVISIONS), "order_id", flag="is_revised")
     untouched = _fact_columns(flagged.where("NOT is_revised"))
-    return untouched.unionByName(warehouse.read_latest(FACT_REVISIONS, "order_id"))
+    return untouched.unionByName(warehouse.read_latest(FACT_REVISIONS))
 
 
 def dimensions_from_silver(

@@ -20,7 +20,7 @@ from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.datasets import Dataset
@@ -43,6 +43,18 @@ def new_load(origin: str) -> str:
     return f"{origin}-{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
 
 
+def load_recency() -> Column:
+    """Orders rows by their load: merged ones as they were made, and then those still unmerged."""
+    return F.struct((~F.col(LOAD).startswith(f"{MERGED}-")).alias("is_unmerged"), LOAD)
+
+
+def _unreplaced(rows: DataFrame, table: Table) -> DataFrame:
+    """Of rows with their load, those of each key's most recent load."""
+    latest = rows.groupBy(*table.sort_by).agg(F.max(load_recency())[LOAD].alias("_latest"))
+    marked = lookup(rows, latest, *table.sort_by)
+    return marked.where(f"_latest IS NULL OR _latest = {LOAD}").select(*table.columns)
+
+
 def _laid_out(rows: DataFrame, table: Table) -> DataFrame:
     """The table's columns in the order of its sort key, so that filters on it skip files."""
     rows = rows.selectExpr(*table.columns)
@@ -85,9 +97,13 @@ class Warehouse:
             return self.pins[release]
         return releases.latest(self.spark, self._release_folder(release))
 
+    def _merge_release(self, table: Table) -> str:
+        """The release that records a table's merges: its folder, with a dot before any version."""
+        return self.path(table).removeprefix(f"{self.root}/").replace("/", ".")
+
     def _merges(self, table: Table) -> Mapping[str, list[str]]:
         """The table's current ``merged`` loads, and the loads that these have ``absorbed``."""
-        record = self._record(table.name) if table.is_mergeable else {}
+        record = self._record(self._merge_release(table)) if table.is_mergeable else {}
         return {"merged": [], "absorbed": [], **record}
 
     def path(self, table: Table, load: str | None = None) -> str:
@@ -111,6 +127,10 @@ class Warehouse:
         appended = {load for load in stored if not load.startswith(f"{MERGED}-")}
         return sorted(appended.difference(merges["absorbed"]).union(merges["merged"]))
 
+    def absorbed_loads(self, table: Table) -> list[str]:
+        """The names of the loads whose rows have gone into merged ones."""
+        return self._merges(table)["absorbed"]
+
     def _scan(self, path: str, ddl: str) -> DataFrame:
         if not files.exists(self.spark, path):
             return small_frame(self.spark, [], ddl)
@@ -151,13 +171,16 @@ class Warehouse:
         """The table as the writer of a load must see it: without its own earlier attempt."""
         return self.read_with_load(table).where(F.col(LOAD) != load).drop(LOAD)
 
-    def read_latest(self, table: Table, key: str) -> DataFrame:
-        """For each key, all its rows in the last load that has any."""
-        if len(self.loads(table)) <= 1:
-            return self.read(table)
-        rows = self.read_with_load(table)
-        last_loads = rows.groupBy(key).agg(F.max(LOAD).alias("_last_load"))
-        return lookup(rows, last_loads, key).where(f"{LOAD} = _last_load").select(*table.columns)
+    def read_latest(self, table: Table) -> DataFrame:
+        """The current rows of a table whose loads revise one another."""
+        return self._current_rows(table, self.loads(table))
+
+    def _current_rows(self, table: Table, loads: Sequence[str]) -> DataFrame:
+        """The rows of some loads, without those that a later one among them replaces."""
+        if not loads:
+            return small_frame(self.spark, [], table.ddl)
+        rows = self._scan_loads(table, loads, f"{table.ddl}, {LOAD} string")
+        return _unreplaced(rows, table) if table.revises and len(loads) > 1 else rows.drop(LOAD)
 
     def row_count(self, table: Table) -> int:
         return self.read(table).count() if self.exists(table) else 0
@@ -212,7 +235,7 @@ class Warehouse:
         Raises:
             ValueError: If that load has been merged with others, so that it can't be replaced.
         """
-        if load.startswith(f"{MERGED}-") or load in self._merges(table)["absorbed"]:
+        if load.startswith(f"{MERGED}-") or load in self.absorbed_loads(table):
             raise ValueError(f"The load name {load} of {table.name} is taken by a compaction")
         absent = set(table.optional).difference(rows.columns)
         rows = rows.selectExpr(*(name for name in table.columns if name not in absent))
@@ -229,16 +252,19 @@ class Warehouse:
         in_parallel(self.spark, lambda table: self.append(table, tables[table], load), tables)
 
     def merge(self, table: Table, loads: Sequence[str]) -> None:
-        """Put one sorted load in the place of these. Others may be appended meanwhile."""
+        """Put one sorted load in the place of these. Others may be appended meanwhile.
+
+        Where loads revise one another, only their current rows are kept. They must then be the
+        newest of the merged loads and the oldest of the others.
+        """
         merged, before = new_load(MERGED), self._merges(table)
         self._update_catalog([table], also_hidden=[merged])
-        rows = _laid_out(self._scan_loads(table, loads, table.ddl), table)
-        rows.write.parquet(self.path(table, merged))
+        _laid_out(self._current_rows(table, loads), table).write.parquet(self.path(table, merged))
         record = {
             "merged": sorted({*before["merged"], merged}.difference(loads)),
             "absorbed": sorted({*before["absorbed"], *loads}),
         }
-        releases.publish(self.spark, self._release_folder(table.name), record)
+        releases.publish(self.spark, self._release_folder(self._merge_release(table)), record)
         self._update_catalog([table])
 
     def superseded_paths(self) -> list[str]:
@@ -248,7 +274,8 @@ class Warehouse:
             paths += releases.records(self.spark, self._release_folder(release))[:-1]
             record = self._record(release)
             if "absorbed" in record:
-                left = set(self._stored_loads(folder := f"{self.root}/{release}"))
+                folder = "/".join([self.root, *release.split(".")])
+                left = set(self._stored_loads(folder))
                 paths += [f"{folder}/{LOAD}={load}" for load in record["absorbed"] if load in left]
             elif "database" not in record:
                 for name, current in record.items():

@@ -22,6 +22,7 @@ PAYMENT_NORMS = Table(
 PAYMENT_ALERTS = Table(
     "payment_alerts",
     "message_id bigint, order_id string, payment_type string, payment_value double, z_score double",
+    sort_by=("order_id",),
     sparse=True,
 )
 

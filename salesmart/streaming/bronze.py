@@ -24,10 +24,13 @@ log = logging.getLogger(__name__)
 
 AUDIT_INTERVAL_SECONDS = 10
 
-REJECTED_MESSAGES = Table("rejected_messages", f"{MESSAGE_DDL}, {REASON} string", sparse=True)
+REJECTED_MESSAGES = Table(
+    "rejected_messages", f"{MESSAGE_DDL}, {REASON} string", sort_by=("logged_at",), sparse=True
+)
 INGEST_AUDIT = Table(
     "ingest_audit",
     "table_name string, interval_start timestamp_ntz, rows_written bigint, rows_rejected bigint",
+    sort_by=("interval_start",),
 )
 
 

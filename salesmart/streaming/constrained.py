@@ -42,17 +42,22 @@ OUTCOMES = Table(
     "message_outcomes",
     """message_id bigint, topic string, order_id string, outcome string, attempts int,
     settled_at timestamp_ntz""",
+    sort_by=("settled_at",),
 )
 DEAD_LETTERS = Table(
     "dead_letters",
     """message_id bigint, topic string, order_id string, missing_parent string, attempts int,
     given_up_at timestamp_ntz, payload string""",
+    sort_by=("given_up_at",),
     sparse=True,
 )
-INVALID_MESSAGES = Table("invalid_messages", f"{MESSAGE_DDL}, {REASON} string", sparse=True)
+INVALID_MESSAGES = Table(
+    "invalid_messages", f"{MESSAGE_DDL}, {REASON} string", sort_by=("logged_at",), sparse=True
+)
 LATE_MESSAGES = Table(
     "late_messages",
     "message_id bigint, topic string, partition_no int, logged_at timestamp_ntz",
+    sort_by=("logged_at",),
     sparse=True,
 )
 

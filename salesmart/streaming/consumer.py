@@ -103,7 +103,8 @@ class Consumer(ABC):
     def _progress_folder(self) -> str:
         folder = progress_folder(self.warehouse, self.name)
         has_begun = files.exists(self.warehouse.spark, f"{folder}/offsets")
-        if not has_begun and self.own_loads(self.batch_table):
+        written = self.own_loads(self.batch_table) + self.warehouse.absorbed_loads(self.batch_table)
+        if not has_begun and any(load.startswith(f"{self.name}-") for load in written):
             raise FileNotFoundError(
                 f"No progress at {folder}; starting over would replace the stored batches"
             )

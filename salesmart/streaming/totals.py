@@ -1,7 +1,8 @@
 """Running totals over streams of typed orders and payments.
 
 No row is ever too late to count, so nothing here has a watermark. Each batch stores the new totals
-of the keys that it changed, and a key's last load holds its current row.
+of the keys that it changed, and a key's last load holds its current row. A compaction drops the
+rows that have been replaced, so neither batches nor readers slow down with the number of batches.
 """
 
 from __future__ import annotations
@@ -18,33 +19,47 @@ from salesmart.operators.sets import stack, union_all
 from salesmart.plans.sales import delivered_orders, delivered_sales
 from salesmart.session import cached
 from salesmart.sources.history import Reader
-from salesmart.sources.warehouse import LOAD, Warehouse
+from salesmart.sources.warehouse import LOAD, Warehouse, load_recency
 from salesmart.streaming.consumer import Consumer
 from salesmart.tables import Table
 
 HOURLY_ORDERS = Table(
     "hourly_orders",
     "hour_start timestamp_ntz, row_count bigint, order_count bigint, delivered_orders bigint",
+    sort_by=("hour_start",),
+    revises=True,
 )
 HOURLY_LEDGER = Table(
-    "hourly_orders_ledger", "hour_start timestamp_ntz, order_id string, is_delivered boolean"
+    "hourly_orders_ledger",
+    "hour_start timestamp_ntz, order_id string, is_delivered boolean",
+    sort_by=("hour_start", "order_id"),
 )
 
-DAILY_REVENUE = Table("daily_revenue", "date date, sale_count bigint, revenue double")
+DAILY_REVENUE = Table(
+    "daily_revenue", "date date, sale_count bigint, revenue double", sort_by=("date",), revises=True
+)
 
 # What each batch brought for an order: its delivered rows by date and, undated, its payments.
 ORDER_LEDGER = Table(
-    "daily_revenue_ledger", "order_id string, date date, row_count bigint, paid double"
+    "daily_revenue_ledger",
+    "order_id string, date date, row_count bigint, paid double",
+    sort_by=("order_id",),
 )
 
 PEOPLE = Table(
-    "people", f"{PERSON} string, last_purchase timestamp_ntz, frequency bigint, monetary double"
+    "people",
+    f"{PERSON} string, last_purchase timestamp_ntz, frequency bigint, monetary double",
+    sort_by=(PERSON,),
+    revises=True,
 )
 PEOPLE_ORDERS = Table(
     "people_orders",
     f"{PERSON} string, order_id string, last_purchase timestamp_ntz, monetary double",
+    sort_by=(PERSON, "order_id"),
 )
 
+RUNNING_TABLES = (HOURLY_ORDERS, HOURLY_LEDGER, DAILY_REVENUE, ORDER_LEDGER, PEOPLE, PEOPLE_ORDERS)
+
 
 def _merge_totals(
     warehouse: Warehouse, table: Table, changes: DataFrame, load: str, *merged: Column
@@ -53,13 +68,13 @@ def _merge_totals(
     if not warehouse.exists(table):
         warehouse.append(table, changes, load)
         return
-    key = table.columns[0]
+    (key,) = table.sort_by
     changes = warehouse.stored(Table(f"{table.name}_changes", table.ddl), changes, load)
     earlier = warehouse.read_with_load(table).where(F.col(LOAD) != load)
     previous = (
         matching_batch(earlier, changes, key)
         .groupBy(key)
-        .agg(*(F.max_by(name, LOAD).alias(name) for name in table.columns[1:]))
+        .agg(*(F.max_by(name, load_recency()).alias(name) for name in table.columns[1:]))
     )
     warehouse.append(table, previous.unionByName(changes).groupBy(key).agg(*merged), load)
 
@@ -100,7 +115,7 @@ class HourlyOrdersConsumer(Consumer):
             _merge_totals(warehouse, HOURLY_ORDERS, changes, load, *sums)
 
     def current(self) -> DataFrame:
-        return self.warehouse.read_latest(HOURLY_ORDERS, "hour_start")
+        return self.warehouse.read_latest(HOURLY_ORDERS)
 
 
 def sale_events(orders: DataFrame, payments: DataFrame) -> DataFrame:
@@ -160,7 +175,7 @@ class DailyRevenueConsumer(Consumer):
         )
 
     def current(self) -> DataFrame:
-        return self.warehouse.read_latest(DAILY_REVENUE, "date")
+        return self.warehouse.read_latest(DAILY_REVENUE)
 
 
 class RfmConsumer(Consumer):
@@ -216,4 +231,4 @@ class RfmConsumer(Consumer):
     def current(self) -> DataFrame:
         """Recency is worked out on reading, since each later sale changes it for everyone."""
         (latest_sale,) = self.warehouse.read(PEOPLE).agg(F.max("last_purchase")).first()
-        return features_from_totals(self.warehouse.read_latest(PEOPLE, PERSON), latest_sale)
+        return features_from_totals(self.warehouse.read_latest(PEOPLE), latest_sale)

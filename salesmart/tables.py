@@ -34,6 +34,8 @@ class Table:
         optional: The columns that a load may lack. They read back as null.
         sparse: Whether a load picks a few rows out of many. They are gathered into full files, as
             every task would otherwise leave a tiny one.
+        revises: Whether a load's rows take the place of all earlier ones with their ``sort_by``
+            key. Rows whose key is null are never replaced.
     """
 
     name: str
@@ -43,6 +45,7 @@ class Table:
     partition_by: tuple[str, ...] = ()
     optional: tuple[str, ...] = ()
     sparse: bool = False
+    revises: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -51,7 +54,7 @@ class Table:
     @property
     def is_mergeable(self) -> bool:
         """Whether the table's loads may be merged, which takes a key to sort them by."""
-        return bool(self.sort_by) and not self.release
+        return bool(self.sort_by) and (self.revises or not self.release)
 
 
 def column_names(ddl: str) -> list[str]:
@@ -121,7 +124,9 @@ FACT = Table(
 )
 
 # Its loads lie in a version folder that changes along with the fact's.
-FACT_REVISIONS = Table("fact_order_items_revisions", FACT.ddl, GOLD_RELEASE)
+FACT_REVISIONS = Table(
+    "fact_order_items_revisions", FACT.ddl, GOLD_RELEASE, sort_by=("order_id",), revises=True
+)
 
 _DIMENSION_DDL = {
     CUSTOMERS: """customer_id string, customer_unique_id string, customer_city string,

@@ -1,16 +1,20 @@
 import math
 import shutil
+from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from salesmart.datasets import ITEMS, PAYMENTS
-from salesmart.plans import compaction
+from salesmart.datasets import ITEMS, ORDERS, PAYMENTS, PURCHASE_TIME
+from salesmart.plans import compaction, gold
+from salesmart.session import small_frame
 from salesmart.sources import releases
-from salesmart.streaming.bronze import BronzeConsumer
-from salesmart.tables import BRONZE
-from tests.support import UNCOALESCED, assert_rows, frame, settings
+from salesmart.streaming import totals
+from salesmart.streaming.bronze import INGEST_AUDIT, BronzeConsumer
+from salesmart.streaming.consumer import progress_folder
+from salesmart.tables import BRONZE, FACT, FACT_REVISIONS
+from tests.support import UNCOALESCED, assert_rows, frame, reader, settings
 from tests.test_streaming import Inbox, crash_after_writing, message
 
 TABLE = BRONZE[ITEMS]
@@ -84,3 +88,97 @@ def test_a_batch_that_will_be_repeated_is_left_out(spark, tmp_path, warehouse):
     assert len(warehouse.loads(BRONZE[PAYMENTS])) == 1
     stored_ids = warehouse.bronze(PAYMENTS).select("order_id")
     assert_rows(stored_ids, [("done",), ("crashed",), ("later",)])
+    assert len(warehouse.loads(INGEST_AUDIT)) == 1
+    assert_rows(warehouse.read(INGEST_AUDIT).groupBy().sum("rows_written"), [(3,)])
+    shutil.rmtree(progress_folder(warehouse, consumer.name))
+    with pytest.raises(FileNotFoundError, match="No progress"):
+        consumer.catch_up(inbox.receive([]))
+
+
+def compact_and_free_space(warehouse, **options):
+    compaction.compact(warehouse, **options)
+    for path in map(Path, warehouse.superseded_paths()):
+        if path.is_dir():
+            shutil.rmtree(path)
+
+
+def run_between_compactions(consumer, inbox, batches):
+    """Compact after every batch, and also after a crash in the second."""
+    for number, rows in enumerate(batches):
+        stream = inbox.receive(rows)
+        if number == 1:
+            crash_after_writing(consumer, stream)
+            compact_and_free_space(consumer.warehouse)
+        consumer.catch_up(stream)
+        compact_and_free_space(consumer.warehouse)
+
+
+def order(order_id, customer_id, day, status="delivered"):
+    fields = {"order_id": order_id, "customer_id": customer_id, "order_status": status}
+    fields[PURCHASE_TIME] = datetime(2024, 1, day)
+    return [fields.get(name) for name in ORDERS.columns]
+
+
+ORDER_BATCHES = [
+    [order("a", "c", 1), order("b", "c", 1, "shipped"), order("x", None, 9)],
+    [order("b", "c", 1), order("y", None, 3)],
+    [order("a", "c", 1), order("d", "c", 3)],
+]
+
+
+def test_hourly_counts_carry_on_from_compacted_totals(spark, tmp_path, warehouse):
+    consumer = totals.HourlyOrdersConsumer(warehouse)
+    run_between_compactions(consumer, Inbox(spark, tmp_path / "in", ORDERS.ddl), ORDER_BATCHES)
+    hours = [(datetime(2024, 1, 1), 4, 2, 2), (datetime(2024, 1, 3), 2, 2, 2)]
+    assert_rows(consumer.current(), [*hours, (datetime(2024, 1, 9), 1, 1, 1)])
+    assert warehouse.row_count(totals.HOURLY_ORDERS) == 3
+    assert len(warehouse.loads(totals.HOURLY_LEDGER)) == 1
+
+
+def test_a_sale_without_a_person_still_sets_recency_after_compactions(spark, tmp_path, warehouse):
+    stored = reader(
+        spark,
+        order_payments=[{"order_id": order_id, "payment_value": 5.0} for order_id in "abdxy"],
+        customers=[{"customer_id": "c", "customer_unique_id": "p"}],
+    )
+    consumer = totals.RfmConsumer(warehouse, stored)
+    run_between_compactions(consumer, Inbox(spark, tmp_path / "in", ORDERS.ddl), ORDER_BATCHES)
+    assert_rows(consumer.current()["recency", "frequency", "monetary"], [(7, 3, 20.0)])
+
+
+def test_the_newest_total_wins_across_merged_and_unmerged_loads(spark, warehouse):
+    table, days = totals.DAILY_REVENUE, [date.fromordinal(738_000 + n) for n in range(5000)]
+
+    def revise(load, count, revenue):
+        rows = [(day, 1, revenue) for day in days[:count]]
+        warehouse.append(table, small_frame(spark, rows, table.ddl).coalesce(1), load)
+
+    for load, count, revenue in (("a", 5000, 1.0), ("b", 3, 2.0)):
+        revise(load, count, revenue)
+        compact_and_free_space(warehouse, small_bytes=0)
+    revise("c", 1, 3.0)
+    assert len(warehouse.loads(table)) == 3
+    expected = [(1.0, 4997), (2.0, 2), (3.0, 1)]
+    assert_rows(warehouse.read_latest(table).groupBy("revenue").count(), expected)
+    compact_and_free_space(warehouse)
+    assert_rows(warehouse.read(table).groupBy("revenue").count(), expected)
+
+
+def test_merged_fact_revisions_lapse_with_the_next_refresh(spark, warehouse):
+    def lines(*sold):
+        rows = ({"order_id": order_id, "price": price} for order_id, price in sold)
+        return small_frame(spark, (map(row.get, FACT.columns) for row in rows), FACT.ddl)
+
+    def current():
+        return gold.read_fact(warehouse)["order_id", "price"]
+
+    gold.store_fact(warehouse, lines(("a", 1.0), ("b", 1.0), ("c", 1.0)))
+    warehouse.append(FACT_REVISIONS, lines(("a", 2.0), ("b", 2.0)), "batch1")
+    warehouse.append(FACT_REVISIONS, lines(("a", 3.0), ("a", 3.0)), "batch2")
+    compact_and_free_space(warehouse)
+    assert warehouse.row_count(FACT_REVISIONS) == 3
+    assert len(list(Path(warehouse.path(FACT_REVISIONS)).iterdir())) == 1
+    warehouse.append(FACT_REVISIONS, lines(("b", 4.0)), "batch3")
+    assert_rows(current(), [("a", 3.0), ("a", 3.0), ("b", 4.0), ("c", 1.0)])
+    gold.store_fact(warehouse, lines(("a", 5.0)))
+    assert_rows(current(), [("a", 5.0)])
