@@ -5,15 +5,16 @@ benchmark's passages by cosine. That only proposes candidates. A candidate is a
 of the item around that passage follow one another in the document too (their longest common
 subsequence), or if fewer do but the item's answer stands beside them.
 
-The benchmark is sent to the executors in blocks of bounded size, each with its own latent space,
-and the corpus is scanned once per block without being shuffled.
+The benchmark is cut into blocks of bounded size, each with its own latent space. As many blocks as
+fit a fixed budget of bytes are sent to the executors together and share one scan of the corpus,
+which is never shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +44,7 @@ MIN_ITEM_WORDS = 5
 MIN_COMMON_WORDS = 8
 CLOSING_WORDS = 4
 
+_PASSAGES_AT_ONCE = 4096
 _COSINES_AT_ONCE = 1 << 20
 _CANDIDATES_AT_ONCE = 1024
 
@@ -62,7 +64,9 @@ class Search:
         rank: The dimensions of the latent space.
         fit_passages: The most corpus passages that shape the space. All are counted and searched.
         context_terms: The commonest corpus terms that the space knows besides the benchmark's.
-        block_bytes: About how much benchmark text is searched for in one scan.
+        block_bytes: About how much benchmark text shares one latent space.
+        scan_bytes: The most memory that the indexes of several blocks take in a task, if they are
+            to share a scan. This changes only the cost.
     """
 
     min_overlap: float = 0.6
@@ -71,7 +75,8 @@ class Search:
     rank: int = 256
     fit_passages: int = 16_000
     context_terms: int = 2048
-    block_bytes: int = 512 * 1024
+    block_bytes: int = 512 << 10
+    scan_bytes: int = 256 << 20
 
 
 def common_subsequence_lengths(matches: np.ndarray) -> np.ndarray:
@@ -132,15 +137,20 @@ class BenchmarkIndex:
         self.leads = wanted.offset - excerpt_starts + (REGION_WORDS - EXCERPT_WORDS) // 2
         self.excerpts = _word_windows(wanted, wanted.text, excerpt_starts, EXCERPT_WORDS)
 
+    @property
+    def nbytes(self) -> int:
+        """The size of the index's arrays."""
+        fields = [*vars(self).values(), *vars(self.space).values()]
+        return sum(field.nbytes for field in fields if isinstance(field, np.ndarray))
+
     def candidates(self, passages: Passages) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Batches of a document passage, a benchmark passage and their high enough cosine.
 
         It is the cosine between the former's TF-IDF vector and the latter's latent approximation.
         """
-        coordinates = self.space.project(passages)
-        step = max(1, _COSINES_AT_ONCE // len(self.item_of))
-        for start in range(0, len(coordinates), step):
-            cosines = coordinates[start : start + step] @ self.directions
+        step = min(_PASSAGES_AT_ONCE, _COSINES_AT_ONCE // len(self.item_of) + 1)
+        for start in range(0, len(passages), step):
+            cosines = self.space.project(passages, slice(start, start + step)) @ self.directions
             hits = np.flatnonzero(cosines >= self.min_cosines)
             for first in range(0, len(hits), _CANDIDATES_AT_ONCE):
                 rows, wanted = divmod(hits[first : first + _CANDIDATES_AT_ONCE], cosines.shape[1])
@@ -164,9 +174,9 @@ class BenchmarkIndex:
         near = _spelled(passages, passages.text[passage], around)
         return self.answers[item] in near
 
-    def leaks_in(self, texts: pa.Array) -> pa.ListArray:
-        """For each text, the best evidence for every item that it leaks."""
-        passages, search = Passages(texts), self.search
+    def leaks_in(self, passages: Passages) -> tuple[np.ndarray, pa.StructArray]:
+        """For each text and item that it leaks, the text's number and the best evidence."""
+        search = self.search
         worth_a_look = min(search.min_overlap, search.min_overlap_with_answer)
         best: dict[tuple[int, int], tuple[float, float, bool]] = {}
         for found, wanted, cosines in self.candidates(passages):
@@ -179,13 +189,22 @@ class BenchmarkIndex:
                     best[text, item] = max(evidence, best.get((text, item), evidence))
         rows = np.array([(*key, *best[key]) for key in sorted(best)]).reshape(-1, 5)
         text, item, overlap, cosine, answered = np.ascontiguousarray(rows.T)
-        leaks = struct_array(
+        return text, struct_array(
             overlap=overlap,
             cosine=cosine,
             item_id=self.item_ids.take(item.astype(np.int64)),
             answer_found=answered > 0,
         )
-        return list_array(text.searchsorted(np.arange(len(texts) + 1)), leaks)
+
+
+def _leaks_in(texts: pa.Array, indexes: Sequence[BenchmarkIndex]) -> pa.ListArray:
+    """Each text's leaks of several blocks. The texts are cut into passages once for all of them."""
+    passages = Passages(texts)
+    numbers, leaks = zip(*(index.leaks_in(passages) for index in indexes), strict=True)
+    text = np.concatenate(numbers)
+    order = text.argsort(kind="stable")
+    bounds = text[order].searchsorted(np.arange(len(texts) + 1))
+    return list_array(bounds, pa.concat_arrays(leaks).take(order))
 
 
 def _benchmark_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
@@ -208,13 +227,26 @@ def benchmark_indexes(
     context = sample_passages(docs, statistics, search.fit_passages)
     for items in _benchmark_blocks(benchmark, search.block_bytes):
         wanted = Passages(items["text"].combine_chunks())
-        if len(wanted.text):
+        if len(wanted):
             space = fit_latent_space(
                 wanted, context, statistics.idf, search.rank, search.context_terms
             )
             yield BenchmarkIndex(items, wanted, space, search)
 
 
+def _sharing_a_scan(
+    indexes: Iterable[BenchmarkIndex], scan_bytes: int
+) -> Iterator[list[BenchmarkIndex]]:
+    group: list[BenchmarkIndex] = []
+    for index in indexes:
+        if group and sum(member.nbytes for member in group) + index.nbytes > scan_bytes:
+            yield group
+            group = []
+        group.append(index)
+    if group:
+        yield group
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
     """A stored row for each document and each benchmark item that it leaks.
 
@@ -231,10 +263,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: Search = Search())
         listed = source.select("doc_id", row_key().alias("row_key"), leaks.alias("leaks"))
         return listed.select("doc_id", "row_key", F.inline("leaks"))
 
-    found = (
-        stored(scan(docs, text_function(index.leaks_in, _LEAKS_TYPE)("text")), "leaks")
-        for index in benchmark_indexes(docs, benchmark, search)
-    )
+    def search_for(indexes: Sequence[BenchmarkIndex]) -> DataFrame:
+        find = text_function(partial(_leaks_in, indexes=indexes), _LEAKS_TYPE)
+        return stored(scan(docs, find("text")), "leaks")
+
+    groups = _sharing_a_scan(benchmark_indexes(docs, benchmark, search), search.scan_bytes)
+    found = map(search_for, groups)
     return reduce(DataFrame.union, found, scan(docs.limit(0), F.array().cast(_LEAKS_TYPE)))
 
 
