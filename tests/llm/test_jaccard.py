@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from salesmart.llm import families, jaccard
+from salesmart.llm import families, frames, jaccard
 from salesmart.llm.shingles import Similarity
 from tests.llm import corpus
 from tests.llm.test_text import plain_shingles
@@ -55,7 +55,8 @@ def brute_force(rows, width, threshold):
 @pytest.fixture(scope="module")
 def runs(spark):
     docs = corpus.with_clashing_columns(corpus.documents(spark, ROWS))
-    with settings(spark, NO_BROADCAST):
+    with settings(spark, NO_BROADCAST), pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frames, "MAX_BROADCAST_KEYS", 0)
         return corpus.side_by_side(
             strict=lambda: jaccard.jaccard_groups(docs, 4, 0.85).collect(),
             loose=lambda: jaccard.jaccard_groups(docs, 3, 0.4).collect(),
