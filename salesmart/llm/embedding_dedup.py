@@ -5,7 +5,8 @@ are their projections on the leading principal axes. Vectors are sorted by their
 that width over those axes. The sorted sequence is then joined with itself by recursion: a pair of
 intervals is split into pairs of shorter ones, and dropped once their bounding boxes lie more than
 epsilon apart. Spark runs the upper levels on the boxes alone, down to pairs of blocks; tasks finish
-the recursion and compute the cosines that remain, in double precision. No link is missed.
+the recursion and compute the cosines that remain. Single precision rules out the intervals that are
+too far apart for its rounding to matter, and double precision decides the rest. No link is missed.
 
 How much is skipped depends on the data. If vectors spread less than epsilon along every axis, all
 blocks of a group meet, and the work, though spread over tasks, grows with the group's square. For
@@ -173,6 +174,7 @@ class _Block:
         # Scaling by a power of two changes no digit, and keeps the squares from overflowing.
         self.vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
         self.norms = np.linalg.norm(self.vectors, axis=1)
+        self.rounded_units = (self.vectors / self.norms[:, None]).astype(np.float32)
         axes = grid.axes[: vectors.shape[1]]
         self.points = axes.T @ self.vectors[:, : len(axes)].T / self.norms
 
@@ -187,6 +189,7 @@ def _halves(interval: slice) -> tuple[slice, ...]:
 def _links(left: _Block, right: _Block, grid: _Grid, threshold: float) -> Iterator[Tile]:
     """Which vectors of two blocks link; within one block, each pair once."""
     is_same = left.nodes[0] == right.nodes[0]
+    most_rounding = (left.vectors.shape[1] + 2) * float(np.finfo(np.float32).eps)
 
     def join(rows: slice, columns: slice) -> Iterator[Tile]:
         ours, theirs = left.points[:, rows], right.points[:, columns]
@@ -195,6 +198,9 @@ def _links(left: _Block, right: _Block, grid: _Grid, threshold: float) -> Iterat
             return
         parts = [(upper, lower) for upper in _halves(rows) for lower in _halves(columns)]
         if len(parts) == 1:
+            nearest = float((left.rounded_units[rows] @ right.rounded_units[columns].T).max())
+            if nearest + most_rounding < threshold:
+                return
             products = left.vectors[rows] @ right.vectors[columns].T
             linked = products / np.outer(left.norms[rows], right.norms[columns]) >= threshold
             yield rows, columns, np.triu(linked, 1) if is_same and rows == columns else linked

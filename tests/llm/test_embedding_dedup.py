@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from salesmart.llm import embedding_dedup
+from salesmart.llm.arrays import matrix_rows, struct_array
 from salesmart.llm.embedding_dedup import near_duplicate_vectors
 from salesmart.session import small_frame
 from tests.llm import corpus
@@ -88,3 +89,18 @@ def test_distant_blocks_are_never_paired(spark):
     grid = embedding_dedup._Grid(np.ones((1, 1)), epsilon=0.2, cell_width=0.2)
     pairs = embedding_dedup._close_blocks(blocks, len(boxes), grid).select("left", "right")
     assert_rows(pairs, [(a, b) for a in range(40) for b in (a, a + 1) if b < 40])
+
+
+@pytest.mark.parametrize("margin", [-1e-12, 1e-12])
+def test_double_precision_decides_at_the_threshold(margin):
+    def block(node, vector):
+        members = struct_array(node=[node], copies=[1], vector=matrix_rows(vector[None]))
+        return embedding_dedup._Block(members, grid)
+
+    grid = embedding_dedup._Grid(np.eye(768, 4), epsilon=0.21, cell_width=0.21)
+    random, cosine = np.random.default_rng(0), 0.98 + margin
+    for _ in range(50):
+        ours, across = np.linalg.qr(random.normal(size=(768, 2))).Q.T
+        theirs = cosine * ours + math.sqrt(1 - cosine**2) * across
+        tiles = embedding_dedup._links(block(0, ours), block(1, theirs), grid, 0.98)
+        assert any(linked.any() for _, _, linked in tiles) == (margin > 0)
