@@ -5,9 +5,9 @@ benchmark's passages by cosine. That only proposes candidates. A candidate is a
 of the item around that passage follow one another in the document too (their longest common
 subsequence), or if fewer do but the item's answer stands beside them.
 
-The benchmark is cut into blocks of bounded size, each with its own latent space. As many blocks as
-fit a fixed budget of bytes are sent to the executors together and share one scan of the corpus,
-which is never shuffled.
+The benchmark is cut into blocks of bounded size, each with its own latent space, which is fitted on
+the block and the whole corpus. As many blocks as fit a fixed budget of bytes are sent to the
+executors together and are searched for in one scan of the corpus, which is never shuffled.
 """
 
 from __future__ import annotations
@@ -29,7 +29,6 @@ from salesmart.llm.latent import (
     LatentSpace,
     Passages,
     fit_latent_space,
-    sample_passages,
     term_statistics,
     terms_of,
 )
@@ -62,7 +61,6 @@ class Search:
         min_overlap_with_answer: The lower share that suffices where the answer is found too.
         min_cosine: The cosine that makes a candidate, as a share of what an exact copy would get.
         rank: The dimensions of the latent space.
-        fit_passages: The most corpus passages that shape the space. All are counted and searched.
         context_terms: The commonest corpus terms that the space knows besides the benchmark's.
         block_bytes: About how much benchmark text shares one latent space.
         scan_bytes: The most memory that the indexes of several blocks take in a task, if they are
@@ -73,7 +71,6 @@ class Search:
     min_overlap_with_answer: float = 0.4
     min_cosine: float = 0.35
     rank: int = 256
-    fit_passages: int = 16_000
     context_terms: int = 2048
     block_bytes: int = 512 << 10
     scan_bytes: int = 256 << 20
@@ -224,13 +221,10 @@ def benchmark_indexes(
 ) -> Iterator[BenchmarkIndex]:
     """An index for each block of the benchmark that has words, made only when it is asked for."""
     statistics = term_statistics(docs)
-    context = sample_passages(docs, statistics, search.fit_passages)
     for items in _benchmark_blocks(benchmark, search.block_bytes):
         wanted = Passages(items["text"].combine_chunks())
         if len(wanted):
-            space = fit_latent_space(
-                wanted, context, statistics.idf, search.rank, search.context_terms
-            )
+            space = fit_latent_space(wanted, docs, statistics, search.rank, search.context_terms)
             yield BenchmarkIndex(items, wanted, space, search)
 
 

@@ -26,6 +26,11 @@ OVERSAMPLING = 16
 POWER_ITERATIONS = 1
 PASSAGES_PER_TASK = 8192
 
+# A task sends on one matrix however much of the corpus it reads, so it should read this much.
+PASSAGES_PER_SUM = 1 << 18
+
+_PASSAGES_AT_ONCE = 8192
+
 
 def _spelling(character: str) -> str:
     return lower_case(character) if character.isalnum() or is_mark(character) else " "
@@ -78,9 +83,9 @@ def vector_lengths(terms: np.ndarray, idf: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True, eq=False)
 class TermStatistics:
-    """The number of strides in a corpus, and each term's inverse frequency among them."""
+    """The number of passages in a corpus, and each term's inverse frequency among its strides."""
 
-    strides: int
+    passages: int
     idf: np.ndarray
 
 
@@ -88,35 +93,107 @@ def term_statistics(docs: DataFrame) -> TermStatistics:
     """Count the terms of every whole text."""
 
     def counts(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        found, strides = np.zeros(TERMS, np.int64), 0
+        found = np.zeros(TERMS + 2, np.int64)
         for rows in slices(batch["text"]):
-            terms = Passages(batch["text"][rows]).strides
-            np.add.at(found, terms.reshape(-1), 1)
-            strides += len(terms)
-        found[0] = strides
+            passages = Passages(batch["text"][rows])
+            np.add.at(found, passages.strides.reshape(-1), 1)
+            found[TERMS:] += len(passages.strides), len(passages)
         yield found
 
-    found = summed(docs.select("text"), counts, (TERMS,))
-    idf = 1 + np.log((1 + found[0]) / (1 + found))
+    found, (strides, passages) = np.split(summed(docs.select("text"), counts, (TERMS + 2,)), [-2])
+    idf = 1 + np.log((1 + strides) / (1 + found))
     idf[0] = 0
-    return TermStatistics(int(found[0]), idf.astype(np.float32))
+    return TermStatistics(int(passages), idf.astype(np.float32))
 
 
-def sample_passages(docs: DataFrame, statistics: TermStatistics, count: int) -> DataFrame:
-    """A stored table of the ``terms`` of at most ``count`` distinct passages, chosen by hash."""
+def _row_sums(vectors: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """For each row of ``chosen``, the sum of the vectors it names, in steps that fit a cache."""
+    sums = np.empty((len(chosen), vectors.shape[1]), np.float32)
+    step = max(1, 512 // chosen.shape[1])
+    for start in range(0, len(chosen), step):
+        few = slice(start, start + step)
+        vectors.take(chosen[few].T, axis=0).sum(axis=0, out=sums[few])
+    return sums
 
-    def passage_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in slices(batch["text"]):
-                yield pa.record_batch({"terms": matrix_rows(Passages(batch["text"][rows]).terms())})
 
-    one_in = max(1, statistics.strides // max(4 * count, 1))
-    some_texts = docs.select("text").where(F.xxhash64("text") % one_in == 0)
-    passages = some_texts.mapInArrow(passage_rows, "terms array<int>").distinct()
-    return stored(passages.orderBy(F.xxhash64("terms")).limit(count), "sampled-passages")
+def _add_by_term(totals: np.ndarray, terms: np.ndarray, vectors: np.ndarray) -> None:
+    """Add each vector to the totals of all terms in its row of ``terms``, except term 0.
+
+    A term's occurrences are cut into runs whose lengths are powers of two, so that all runs of one
+    length are summed together. That is many times faster than ``np.add.at``.
+    """
+    flat = terms.reshape(-1).astype(np.min_scalar_type(len(totals)))
+    sources = flat.argsort(kind="stable") // terms.shape[1]
+    counts = np.bincount(flat)
+    starts = bounds_of(counts)[:-1]
+    counts[0] = 0
+    for length in 1 << np.arange(int(counts.max()).bit_length()):
+        some = np.flatnonzero(counts & length)
+        totals[some] += _row_sums(vectors, sources[starts[some, None] + np.arange(length)])
+        starts[some] += length
+
+
+@dataclass(frozen=True, eq=False)
+class CorpusMatrix:
+    """The matrix ``A`` with a TF-IDF row for every passage of every text.
+
+    It is never stored: each product is one scan of the texts.
+
+    Attributes:
+        vocabulary: The sorted terms that are its columns, beginning with term 0.
+        weight: How much a passage counts in ``AᵀA``.
+    """
+
+    docs: DataFrame
+    statistics: TermStatistics
+    vocabulary: np.ndarray
+    weight: float
+
+    def _space(self, basis: np.ndarray) -> LatentSpace:
+        return LatentSpace.along(basis, self.vocabulary, self.statistics.idf)
+
+    def _texts(self) -> DataFrame:
+        passages = self.statistics.passages
+        cores = self.docs.sparkSession.sparkContext.defaultParallelism
+        tasks = cores * (passages // (cores * PASSAGES_PER_SUM) + 1)
+        return self.docs.select("text").coalesce(min(tasks, passages // PASSAGES_PER_TASK + 1))
+
+    def gram_times(self, basis: np.ndarray) -> np.ndarray:
+        """``AᵀA`` times the basis."""
+        space, shape = self._space(basis), basis.shape
+
+        def product(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+            totals = np.zeros(shape, np.float32)
+            for passages, some in _pieces(batch["text"]):
+                space.add_projected_back(totals, passages, some)
+            yield totals
+
+        idf = self.statistics.idf[self.vocabulary, None]
+        return summed(self._texts(), product, shape) * idf * self.weight
 
+    def gram_within(self, basis: np.ndarray) -> np.ndarray:
+        """``AᵀA`` in the coordinates of the basis."""
+        space = self._space(basis)
 
-def randomized_svd(rows: DataFrame, width: int, rank: int) -> tuple[np.ndarray, np.ndarray]:
+        def products(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+            for passages, some in _pieces(batch["text"]):
+                coordinates = space.project(passages, some)
+                yield coordinates.T @ coordinates
+
+        return summed(self._texts(), products, (basis.shape[1],) * 2) * self.weight
+
+
+def _pieces(texts: pa.Array) -> Iterator[tuple[Passages, slice]]:
+    """All passages of the texts, a bounded number at a time."""
+    for rows in slices(texts):
+        passages = Passages(texts[rows])
+        for start in range(0, len(passages), _PASSAGES_AT_ONCE):
+            yield passages, slice(start, start + _PASSAGES_AT_ONCE)
+
+
+def randomized_svd(
+    rows: DataFrame, width: int, rank: int, corpus: CorpusMatrix | None = None
+) -> tuple[np.ndarray, np.ndarray]:
     """The leading singular values and right singular vectors of a sparse matrix ``A``.
 
     As in Halko, Martinsson and Tropp (2011), random directions are multiplied by ``AᵀA`` until they
@@ -125,6 +202,7 @@ def randomized_svd(rows: DataFrame, width: int, rank: int) -> tuple[np.ndarray,
 
     Args:
         rows: The ``columns`` and ``values`` of each row's entries, as many in every row.
+        corpus: Further rows of the matrix.
     """
 
     def gram_times(basis: np.ndarray) -> np.ndarray:
@@ -144,12 +222,20 @@ def randomized_svd(rows: DataFrame, width: int, rank: int) -> tuple[np.ndarray,
     shape = width, min(rank + OVERSAMPLING, width)
     basis = np.random.default_rng(0).standard_normal(shape, np.float32)
     for _ in range(POWER_ITERATIONS):
-        basis = np.linalg.qr(gram_times(basis)).Q
-    energies, rotation = np.linalg.eigh(basis.T @ gram_times(basis))
+        basis = np.linalg.qr(gram_times(basis) + (corpus.gram_times(basis) if corpus else 0)).Q
+    within = basis.T @ gram_times(basis) + (corpus.gram_within(basis) if corpus else 0)
+    energies, rotation = np.linalg.eigh(within)
     leading = np.flatnonzero(energies > energies[-1] * 1e-6)[::-1][:rank]
     return np.sqrt(energies[leading]), basis @ rotation[:, leading]
 
 
+def _rows_of(vocabulary: np.ndarray) -> np.ndarray:
+    """Each term's place in the vocabulary; 0 if it has none."""
+    row_of = np.zeros(TERMS, np.int32)
+    row_of[vocabulary] = np.arange(len(vocabulary))
+    return row_of
+
+
 @dataclass(frozen=True, eq=False)
 class LatentSpace:
     """Maps passages to their coordinates along the leading singular vectors.
@@ -163,51 +249,63 @@ class LatentSpace:
     row_of: np.ndarray
     term_vectors: np.ndarray
 
-    def project(self, passages: Passages, some: slice = slice(None)) -> np.ndarray:
-        """The coordinates of one or more passages' TF-IDF vectors, each scaled to length 1."""
+    @classmethod
+    def along(cls, directions: np.ndarray, vocabulary: np.ndarray, idf: np.ndarray) -> LatentSpace:
+        """The space of some directions, which have a row for each term of the vocabulary."""
+        term_vectors = np.ascontiguousarray(directions * idf[vocabulary, None], np.float32)
+        return cls(idf, _rows_of(vocabulary), term_vectors)
+
+    def _unscaled(self, passages: Passages, some: slice) -> tuple[np.ndarray, ...]:
+        """The strides' term rows, each passage's first stride among them, and its summed terms."""
         first = passages.first_stride[some]
         rows = self.row_of.take(passages.strides[first[0] : first[-1] + 2])
-        by_stride = np.empty((len(rows), self.term_vectors.shape[1]), np.float32)
-        for start in range(0, len(rows), 32):
-            few = slice(start, start + 32)
-            self.term_vectors.take(rows[few].T, axis=0).sum(axis=0, out=by_stride[few])
-        coordinates = by_stride[first - first[0]] + by_stride[first - first[0] + 1]
+        by_stride, first = _row_sums(self.term_vectors, rows), first - first[0]
+        return rows, first, _row_sums(by_stride, first[:, None] + [0, 1])
+
+    def project(self, passages: Passages, some: slice = slice(None)) -> np.ndarray:
+        """The coordinates of one or more passages' TF-IDF vectors, each scaled to length 1."""
+        _, _, coordinates = self._unscaled(passages, some)
         coordinates /= vector_lengths(passages.terms(some), self.idf)[:, None]
         return coordinates
 
+    def add_projected_back(self, totals: np.ndarray, passages: Passages, some: slice) -> None:
+        """Add each passage's coordinates, divided by its length, to the totals of its terms."""
+        rows, first, coordinates = self._unscaled(passages, some)
+        coordinates /= vector_lengths(passages.terms(some), self.idf)[:, None] ** 2
+        by_stride = np.zeros((len(rows), totals.shape[1]), np.float32)
+        by_stride[first + 1] = coordinates
+        by_stride[:-1] += by_stride[1:]
+        _add_by_term(totals, rows, by_stride)
+
 
 def fit_latent_space(
-    wanted: Passages, context: DataFrame, idf: np.ndarray, rank: int, context_terms: int
+    wanted: Passages, docs: DataFrame, statistics: TermStatistics, rank: int, context_terms: int
 ) -> LatentSpace:
-    """Factorize the passages that will be searched for together with passages of the corpus.
+    """Factorize the passages that will be searched for together with all passages of the corpus.
 
     The corpus tells which words go together. It is weighted down to count for no more than the
     wanted passages, whose rare words would otherwise vanish from the leading directions.
 
     Args:
-        context: The result of ``sample_passages``.
+        statistics: The ``term_statistics`` of the documents.
         context_terms: How many of the corpus's commonest terms join those of the wanted passages.
     """
-    wanted_terms = wanted.terms()
+    wanted_terms, idf = wanted.terms(), statistics.idf
     vocabulary = np.union1d(wanted_terms, idf.argsort(kind="stable")[: context_terms + 1])
-    row_of = np.zeros(TERMS, np.int32)
-    row_of[vocabulary] = np.arange(len(vocabulary))
+    row_of = _rows_of(vocabulary)
 
     def sparse_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             terms = unpacked(batch["terms"])[0].reshape(-1, PASSAGE_WORDS)
-            scales = (batch["weight"].to_numpy() / vector_lengths(terms, idf)).astype(np.float32)
-            values = matrix_rows(idf.take(terms) * scales[:, None])
+            values = matrix_rows(idf.take(terms) / vector_lengths(terms, idf)[:, None])
             yield pa.record_batch({"columns": matrix_rows(row_of.take(terms)), "values": values})
 
-    context_count = context.count()
-    context_weight = min(1.0, len(wanted_terms) / max(context_count, 1)) ** 0.5
-    own = context.sparkSession.createDataFrame(pa.table({"terms": matrix_rows(wanted_terms)}))
-    matrix = (
-        own.withColumn("weight", F.lit(1.0))
-        .union(context.withColumn("weight", F.lit(context_weight)))
-        .repartition((len(wanted_terms) + context_count) // PASSAGES_PER_TASK + 1)
+    own = (
+        docs.sparkSession.createDataFrame(pa.table({"terms": matrix_rows(wanted_terms)}))
+        .repartition(len(wanted_terms) // PASSAGES_PER_TASK + 1)
         .mapInArrow(sparse_rows, "columns array<int>, values array<float>")
     )
-    _, directions = randomized_svd(stored(matrix, "tf-idf-rows"), len(vocabulary), rank)
-    return LatentSpace(idf, row_of, (directions * idf[vocabulary, None]).astype(np.float32))
+    weight = min(1.0, len(wanted_terms) / max(statistics.passages, 1))
+    corpus = CorpusMatrix(docs, statistics, vocabulary, weight)
+    _, directions = randomized_svd(stored(own, "tf-idf-rows"), len(vocabulary), rank, corpus)
+    return LatentSpace.along(directions, vocabulary, idf)
