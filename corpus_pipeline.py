@@ -36,7 +36,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a benchmark item, verbatim or reworded.
 
-    Null and empty texts stay, and so does a clean text that shares its id with a leak.
+    The search's latent space is fitted on all documents that reach this stage. Null and empty texts
+    stay, and so does a clean text that shares its id with a leak.
     """
     return decontamination.decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 

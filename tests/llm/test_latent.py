@@ -60,3 +60,11 @@ def test_products_with_the_corpus_equal_those_of_its_dense_matrix(spark):
     matrix = latent.CorpusMatrix(docs, statistics, vocabulary, weight=0.5)
     assert statistics.passages == len(dense)
     assert matrix.gram_times(basis) == pytest.approx(dense.T @ dense @ basis / 2, abs=1e-3)
+
+
+def test_every_block_of_a_benchmark_is_fitted_on_the_whole_corpus(spark):
+    documents, items = texts(9000, 5) + texts(2, 6) * 500, texts(12, 7)
+    indexes = indexes_of(spark, documents, items, block_bytes=len("".join(items)))
+    assert len(indexes) == 2
+    for index in indexes:
+        assert_fitted_on(index.space, documents, [items[n] for n in index.item_ids.to_pylist()])
