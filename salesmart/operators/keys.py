@@ -11,6 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.functions.names import unused_name
+from salesmart.operators.joins import fits_broadcast, flag_possible_matches
+
 
 def _least_row(order_by: Sequence[str]) -> Column:
     """Aggregate: the columns of the row that sorts first by them, nulls last, as one struct."""
@@ -42,6 +45,21 @@ def deduplicate(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def split_off_repeats(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows that are surely alone with their key, and the rest, which has all repeated keys.
+
+    Only a hash of each key is shuffled, so whatever reduces repeats needs to move just the rest.
+    Keys whose hashes collide merely join the rest. Null is a key like any other.
+    """
+    if fits_broadcast(rows):
+        return rows.limit(0), rows
+    key_hash, flag = (unused_name(name, rows) for name in ("_key_hash", "_may_repeat"))
+    hashed = rows.withColumn(key_hash, F.xxhash64(*keys))
+    repeated = hashed.groupBy(key_hash).count().where("count > 1")
+    flagged = flag_possible_matches(hashed, repeated, key_hash, flag=flag).drop(key_hash)
+    return flagged.where(~F.col(flag)).drop(flag), flagged.where(F.col(flag)).drop(flag)
+
+
 def unseen_rows(
     rows: DataFrame, stored: DataFrame, keys: Sequence[str], order_by: Sequence[str] = ()
 ) -> DataFrame:

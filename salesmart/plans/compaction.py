@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.datasets import Dataset
+from salesmart.operators.keys import split_off_repeats
 from salesmart.operators.sets import stack
 from salesmart.session import in_parallel
 from salesmart.sources import files
@@ -85,15 +86,20 @@ def compact(
 def layer_contents(warehouse: Warehouse) -> DataFrame:
     """The rows, distinct rows and distinct sort keys of each bronze and silver table.
 
-    No compaction may change any of them.
+    No compaction may change any of them. Only rows whose sort key may repeat are compared.
     """
 
     def counted(dataset: Dataset, rows: DataFrame) -> DataFrame:
-        by_key = rows.groupBy(*rows.columns).count().groupBy(*dataset.sort_key)
-        return by_key.agg(F.sum("count").alias("rows"), F.count("*").alias("versions")).agg(
-            F.zeroifnull(F.sum("rows")).alias("row_count"),
-            F.zeroifnull(F.sum("versions")).alias("distinct_rows"),
-            F.count("*").alias("sort_key_count"),
+        _, rest = split_off_repeats(rows, dataset.sort_key)
+        by_key = rest.groupBy(*rows.columns).count().groupBy(*dataset.sort_key)
+        surplus = by_key.agg(F.sum("count").alias("copies"), F.count("*").alias("versions")).agg(
+            F.expr("zeroifnull(sum(copies - versions)) AS repeated_rows"),
+            F.expr("zeroifnull(sum(copies - 1)) AS repeated_keys"),
+        )
+        return surplus.crossJoin(rows.selectExpr("count(*) AS row_count")).selectExpr(
+            "row_count",
+            "row_count - repeated_rows AS distinct_rows",
+            "row_count - repeated_keys AS sort_key_count",
         )
 
     layers = {"bronze": (BRONZE, warehouse.bronze), "silver": (SILVER, warehouse.silver)}

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import replace
 from functools import partial
 
@@ -92,15 +92,25 @@ def _draft_address_tables(warehouse: Warehouse, bronze: Reader) -> Drafts:
 
 
 def replace_master_data(
-    warehouse: Warehouse, bronze: Reader, alongside: Mapping[Table, DataFrame] | None = None
+    warehouse: Warehouse,
+    bronze: Reader,
+    alongside: Mapping[Table, DataFrame] | None = None,
+    presorted: Collection[Table] = (),
 ) -> None:
-    """Replace silver's customers, sellers and products, and any other tables, in one release."""
+    """Replace silver's customers, sellers and products, and any other tables, in one release.
+
+    Args:
+        presorted: Those of the other tables whose rows already come in sort key order.
+    """
     tables = {
         SILVER[PRODUCTS]: silver_products(bronze(PRODUCTS), bronze(TRANSLATION)),
         PRODUCT_CATEGORIES: dimension(bronze, PRODUCTS),
         **(alongside or {}),
     }
-    writes = [partial(_draft_address_tables, warehouse, bronze), partial(warehouse.draft, tables)]
+    writes = [
+        partial(_draft_address_tables, warehouse, bronze),
+        partial(warehouse.draft, tables, presorted),
+    ]
     addresses, others = in_parallel(warehouse.spark, operator.call, writes)
     warehouse.publish(addresses | others)
 
@@ -114,12 +124,19 @@ def rebuild_silver(
         source: Where to read from instead of bronze, such as the rows that passed the quality gate.
         deduplicated: Keep one row per primary key in the order tables, not every replay.
     """
-    bronze = source or warehouse.bronze
+    bronze, presorted = source or warehouse.bronze, {}
     if deduplicated:
         order_tables = deduplicated_order_tables(bronze)
     else:
         order_tables = {SILVER[dataset]: bronze(dataset) for dataset in ORDER_DATASETS}
-    replace_master_data(warehouse, bronze, alongside=order_tables)
+        presorted = {} if source else _compacted_order_tables(warehouse)
+    replace_master_data(warehouse, bronze, order_tables | presorted, presorted)
+
+
+def _compacted_order_tables(warehouse: Warehouse) -> dict[Table, DataFrame]:
+    """The silver order tables that a compaction of bronze has sorted already."""
+    tables = {SILVER[dataset]: warehouse.sorted_bronze(dataset) for dataset in ORDER_DATASETS}
+    return {table: rows for table, rows in tables.items() if rows is not None}
 
 
 def silver_summary(warehouse: Warehouse, datasets: Sequence[Dataset] = tuple(SILVER)) -> DataFrame:

@@ -15,9 +15,10 @@ Nothing that has been superseded is deleted here, as a reader may still be using
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,6 +35,12 @@ from salesmart.tables import ALL_TABLES, BRONZE, CONSTRAINED, SILVER, Table
 LOAD = "load"
 MERGED = "merged"
 
+# Ids and payloads make up most of the tables, and Spark's default codec hardly shrinks ids.
+CODEC = "zstd"
+
+# Keeping a load's order takes a scan for each file, and a plan holds only so many.
+MAX_ORDERED_FILES = 512
+
 Drafts = dict[Table, str]
 """Versions that are written but not yet published."""
 
@@ -55,10 +62,10 @@ def _unreplaced(rows: DataFrame, table: Table) -> DataFrame:
     return marked.where(f"_latest IS NULL OR _latest = {LOAD}").select(*table.columns)
 
 
-def _laid_out(rows: DataFrame, table: Table) -> DataFrame:
+def _laid_out(rows: DataFrame, table: Table, is_sorted: bool = False) -> DataFrame:
     """The table's columns in the order of its sort key, so that filters on it skip files."""
     rows = rows.selectExpr(*table.columns)
-    if not table.sort_by:
+    if is_sorted or not table.sort_by:
         return rows
     if fits_broadcast(rows):
         return rows.coalesce(1).sortWithinPartitions(*table.sort_by)
@@ -189,6 +196,22 @@ class Warehouse:
         landed = self.read(BRONZE[dataset]).selectExpr(*dataset.columns)
         return self.history(dataset).unionByName(landed) if self.history else landed
 
+    def sorted_bronze(self, dataset: Dataset) -> DataFrame | None:
+        """Bronze in sort key order without a shuffle, if it is a single merged load; else None.
+
+        One scan of the load would pack its files into tasks by size, and so mix their key ranges.
+        """
+        table = BRONZE[dataset]
+        loads = [] if self.history else self.loads(table)
+        if len(loads) != 1 or not loads[0].startswith(f"{MERGED}-"):
+            return None
+        folder = self.path(table, loads[0])
+        parts = [name for name in files.names_in(self.spark, folder) if name.endswith(".parquet")]
+        if not 0 < len(parts) <= MAX_ORDERED_FILES:
+            return None
+        scans = (self.spark.read.schema(dataset.ddl).parquet(f"{folder}/{part}") for part in parts)
+        return reduce(lambda earlier, later: earlier.union(later), scans)
+
     def constrained(self, dataset: Dataset) -> DataFrame:
         return self.read(CONSTRAINED[dataset])
 
@@ -203,13 +226,18 @@ class Warehouse:
         elif not self.exists(table):
             self.replace(table, nothing)
 
-    def draft(self, tables: Mapping[Table, DataFrame]) -> Drafts:
-        """Write a new version of each table, side by side. Nobody sees them before ``publish``."""
+    def draft(self, tables: Mapping[Table, DataFrame], presorted: Collection[Table] = ()) -> Drafts:
+        """Write a new version of each table, side by side. Nobody sees them before ``publish``.
+
+        Args:
+            presorted: The tables whose rows already come in the order of their sort key.
+        """
         version = new_load("version")
 
         def write(table: Table) -> None:
-            writer = _laid_out(tables[table], table).write.partitionBy(*table.partition_by)
-            writer.parquet(f"{self.root}/{table.name}/{version}")
+            rows = _laid_out(tables[table], table, is_sorted=table in presorted)
+            writer = rows.write.partitionBy(*table.partition_by)
+            writer.parquet(f"{self.root}/{table.name}/{version}", compression=CODEC)
 
         if growing := [table.name for table in tables if not table.release]:
             raise ValueError(f"Tables that grow by loads can't be replaced: {growing}")
@@ -241,7 +269,7 @@ class Warehouse:
         rows = rows.selectExpr(*(name for name in table.columns if name not in absent))
         if table.sparse:
             rows = rows.hint("rebalance")
-        rows.write.parquet(self.path(table, load), mode="overwrite")
+        rows.write.parquet(self.path(table, load), mode="overwrite", compression=CODEC)
 
     def stored(self, table: Table, rows: DataFrame, load: str) -> DataFrame:
         """Append the rows and read them back: computed once, and of a size that Spark knows."""
@@ -259,7 +287,8 @@ class Warehouse:
         """
         merged, before = new_load(MERGED), self._merges(table)
         self._update_catalog([table], also_hidden=[merged])
-        _laid_out(self._current_rows(table, loads), table).write.parquet(self.path(table, merged))
+        rows = _laid_out(self._current_rows(table, loads), table)
+        rows.write.parquet(self.path(table, merged), compression=CODEC)
         record = {
             "merged": sorted({*before["merged"], merged}.difference(loads)),
             "absorbed": sorted({*before["absorbed"], *loads}),

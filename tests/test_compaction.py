@@ -7,14 +7,15 @@ import pyarrow.parquet as pq
 import pytest
 
 from salesmart.datasets import ITEMS, ORDERS, PAYMENTS, PURCHASE_TIME
-from salesmart.plans import compaction, gold
+from salesmart.operators.keys import split_off_repeats
+from salesmart.plans import compaction, gold, silver
 from salesmart.session import small_frame
 from salesmart.sources import releases
 from salesmart.streaming import totals
 from salesmart.streaming.bronze import INGEST_AUDIT, BronzeConsumer
 from salesmart.streaming.consumer import progress_folder
-from salesmart.tables import BRONZE, FACT, FACT_REVISIONS
-from tests.support import UNCOALESCED, assert_rows, frame, reader, settings
+from salesmart.tables import BRONZE, FACT, FACT_REVISIONS, SILVER
+from tests.support import NO_BROADCAST, UNCOALESCED, assert_rows, frame, reader, settings
 from tests.test_streaming import Inbox, crash_after_writing, message
 
 TABLE = BRONZE[ITEMS]
@@ -45,6 +46,38 @@ def test_loads_become_one_that_is_sorted_across_its_files(spark, warehouse):
         append(warehouse, "part1", [1])
 
 
+def test_silver_keeps_the_order_of_compacted_bronze_without_sorting(spark, warehouse, monkeypatch):
+    def note_sort(rows, order_by):
+        sorts.append(order_by)
+        return rows
+
+    sorts = []
+    append(warehouse, "first", range(1200))
+    assert warehouse.sorted_bronze(ITEMS) is None
+    with settings(spark, UNCOALESCED):
+        compaction.compact(warehouse, [TABLE])
+        monkeypatch.setattr("salesmart.sources.warehouse.range_sorted", note_sort)
+        silver.rebuild_silver(warehouse)
+    assert sorts and ITEMS.sort_key not in sorts
+    parts = sorted(Path(warehouse.path(SILVER[ITEMS])).glob("*.parquet"))
+    keys = [key for part in parts for key in pq.read_table(part)["order_id"].to_pylist()]
+    assert len(parts) > 1 and keys == sorted(keys)
+    assert pq.read_metadata(parts[-1]).row_group(0).column(0).compression == "ZSTD"
+    assert_rows(warehouse.silver(ITEMS), warehouse.bronze(ITEMS))
+    append(warehouse, "second", [1])
+    assert warehouse.sorted_bronze(ITEMS) is None
+
+
+def test_only_rows_with_repeated_keys_need_comparing(spark):
+    alone = [(str(number), 1) for number in range(100)]
+    repeated = [("a", 1), ("a", 1), ("a", 2), (None, 1), (None, None)]
+    with settings(spark, NO_BROADCAST):
+        rows = small_frame(spark, alone + repeated, "id string, count int")
+        lone, rest = split_off_repeats(rows, ["id"])
+        assert_rows(lone, alone)
+        assert_rows(rest, repeated)
+
+
 def test_a_large_merged_load_is_rewritten_only_on_demand(warehouse):
     append(warehouse, "large", range(20_000))
     compaction.compact(warehouse, small_bytes=0)
