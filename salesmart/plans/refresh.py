@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.measures import money_sum
 from salesmart.operators.cleaning import CSV_PLACEHOLDER, MESSAGE_PLACEHOLDER
-from salesmart.operators.joins import flag_matches
+from salesmart.operators.joins import fits_broadcast, flag_matches, flag_possible_matches
 from salesmart.operators.sets import stack
 from salesmart.plans.bronze import load_bronze
 from salesmart.plans.gold import dimensions_from_silver, read_fact, rebuild_gold
 from salesmart.plans.quality import passed_rows, run_quality_gate
 from salesmart.plans.silver import rebuild_silver, replace_master_data
+from salesmart.session import stored
 from salesmart.sources.csv_files import Delivery
 from salesmart.sources.history import Reader
 from salesmart.sources.warehouse import Warehouse
@@ -112,25 +113,38 @@ def bootstrap_warehouse(warehouse: Warehouse, delivery: Delivery) -> None:
     rebuild_gold(warehouse, [CSV_PLACEHOLDER], first_load=True)
 
 
+def _unresolved_lines(warehouse: Warehouse, fact: DataFrame) -> DataFrame:
+    """The lines with an id that is null or unknown to its dimension.
+
+    Only distinct ids meet the dimensions, and only lines that may have an unknown one are joined.
+    """
+
+    def unknown_ids(key: str, table: Table) -> DataFrame:
+        ids = fact.select(key).distinct().join(warehouse.read(table).select(key), key, "left_anti")
+        return ids if fits_broadcast(fact) else stored(ids, "unknown-ids")
+
+    unknown = {each.id_column: unknown_ids(each.id_column, DIMENSIONS[each]) for each in DIMENSIONS}
+    lines = fact
+    if not fits_broadcast(fact):
+        for key, ids in unknown.items():
+            lines = flag_possible_matches(lines, ids, key, flag=f"doubtful_{key}")
+        lines = lines.where(" OR ".join(f"doubtful_{key}" for key in unknown))
+    for key, ids in unknown.items():
+        lines = flag_matches(lines, ids, key, flag=f"unknown_{key}", like=fact)
+    return lines.where(" OR ".join(f"unknown_{key} OR {key} IS NULL" for key in unknown))
+
+
 def refresh_report(warehouse: Warehouse) -> DataFrame:
     """What the stored fact holds per purchase day, and how much of it every dimension knows."""
-    lines = fact = read_fact(warehouse).selectExpr(
-        "purchase_date_key",
-        "order_id",
-        "price",
-        "freight_value",
-        "review_score",
-        *(dataset.id_column for dataset in DIMENSIONS),
-    )
-    for dataset, table in DIMENSIONS.items():
-        key = dataset.id_column
-        lines = flag_matches(lines, warehouse.read(table), key, flag=f"in_{table.name}", like=fact)
-        lines = lines.drop(key)
-    resolved = F.expr(" AND ".join(f"in_{table.name}" for table in DIMENSIONS.values()))
-    return lines.groupBy("purchase_date_key").agg(
+    warehouse = warehouse.pinned(GOLD_RELEASE)
+    fact, day = read_fact(warehouse), F.col("purchase_date_key")
+    days = fact.groupBy(day).agg(
         F.count("*").alias("line_count"),
         F.count_distinct("order_id").alias("order_count"),
         money_sum("price", "freight_value").alias("revenue"),
         F.count_if(F.col("review_score") > 0).alias("reviewed_lines"),
-        F.count_if(resolved).alias("resolved_lines"),
     )
+    unresolved = _unresolved_lines(warehouse, fact).groupBy(day.alias("day")).count()
+    resolved = (F.col("line_count") - F.zeroifnull("count")).alias("resolved_lines")
+    joined = days.join(unresolved, day.eqNullSafe(F.col("day")), "left")
+    return joined.select(*days.columns, resolved)

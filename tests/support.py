@@ -115,3 +115,20 @@ def settings(spark, overrides):
     finally:
         for key, value in previous.items():
             spark.conf.set(key, value)
+
+
+def shuffled_bytes(frame):
+    """Compute a frame and say how many bytes its own plan shuffled, before compression."""
+
+    def below(node):
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return below(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return below(node.plan())
+        own = node.metrics().apply("dataSize").value() if kind == "ShuffleExchangeExec" else 0
+        children = node.children()
+        return own + sum(below(children.apply(number)) for number in range(children.size()))
+
+    frame.collect()
+    return below(frame._jdf.queryExecution().executedPlan())
