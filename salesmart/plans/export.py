@@ -21,7 +21,7 @@ from salesmart.functions.payloads import encode_payload
 from salesmart.operators.joins import lookup, matching, narrowed
 from salesmart.operators.ordering import range_sorted, with_position
 from salesmart.operators.sets import row_counts, stack
-from salesmart.session import in_parallel, small_frame, stored
+from salesmart.session import small_frame, stored
 from salesmart.sources.history import Reader
 from salesmart.sources.warehouse import LOAD, Warehouse
 from salesmart.tables import Table
@@ -149,9 +149,15 @@ def _advanced(mark: PublishMark, due: DataFrame) -> PublishMark:
     return mark
 
 
-def _messages(rows: DataFrame, dataset: Dataset, due: DataFrame) -> DataFrame:
-    """The due orders' rows in purchase order. Encoding comes last: payloads outweigh their rows."""
-    chosen = lookup(rows, due, "order_id", how="inner")
+def _messages(rows: DataFrame, dataset: Dataset, due: DataFrame, few: bool = False) -> DataFrame:
+    """The due orders' rows in purchase order. Encoding comes last: payloads outweigh their rows.
+
+    Args:
+        few: Whether only a part of the orders is due, so that the others are worth filtering out
+            before any shuffle.
+    """
+    candidates = narrowed(rows, due, "order_id") if few else rows
+    chosen = lookup(candidates, due, "order_id", how="inner", like=rows)
     return range_sorted(chosen, [F.asc_nulls_last("order_time"), "order_id"]).select(
         "order_id",
         F.expr(f"string({dataset.child_key or 'NULL'})").alias("child_key"),
@@ -206,8 +212,8 @@ def publish_in_batches(
 ) -> Iterator[PublishMark]:
     """Publish as ``publish_events`` does, in numbered batches, yielding each mark once it is saved.
 
-    The source is read and sorted once, into the shared folder. Each step then takes its own range
-    of batches from there, so a failure repeats only the step that it interrupted.
+    Only the order ids are numbered ahead. Each step scans the source for its own orders, and sorts,
+    encodes and writes just those, so a failure wastes only the step that it interrupted.
 
     Args:
         batch_size: The orders in a batch; only a run's last may have fewer.
@@ -221,17 +227,16 @@ def publish_in_batches(
     batches = range(mark.batch_count, mark.batch_count + math.ceil(due.count() / batch_size))
     if not batches:
         return
-
-    def staged(dataset: Dataset) -> tuple[Table, DataFrame]:
-        return TOPICS[dataset], stored(_messages(read(dataset), dataset, due), dataset.topic)
-
-    backlog = dict(in_parallel(outbox.spark, staged, TOPICS))
+    sources = {dataset: read(dataset) for dataset in TOPICS}
     step = math.ceil(len(batches) / saves)
     for first in batches[::step]:
         end, load = min(first + step, batches.stop), run_load(mark.save_no + 1)
         in_step = F.col("batch_no").between(first, end - 1)
         orders = outbox.stored(PUBLISHED_ORDERS, due.where(in_step), load)
-        messages = {table: rows.where(in_step) for table, rows in backlog.items()}
+        messages = {
+            TOPICS[dataset]: _messages(rows, dataset, orders, few=True)
+            for dataset, rows in sources.items()
+        }
         _send(outbox, messages, load, forward)
         mark = replace(_advanced(mark, orders), batch_count=end)
         save_mark(outbox, PUBLISH_MARKS, mark)

@@ -7,6 +7,7 @@ import pytest
 
 from salesmart.datasets import DOUBLE, INT, ITEMS, ORDERS, PURCHASE_TIME, TEXT, TIME
 from salesmart.plans import export
+from salesmart.session import shared_folder
 from salesmart.sources.history import history_reader
 from tests.support import NO_BROADCAST, assert_rows, frame, reader, settings
 
@@ -125,6 +126,17 @@ def test_a_batched_export_repeats_only_the_step_that_failed(shop, warehouse):
     assert_rows(runs, [(1, 2, 1, NOON), (2, 3, 3, NOON)])
 
 
+def test_a_step_writes_no_messages_but_its_own(spark, shop, warehouse):
+    shared = Path(shared_folder(spark))
+    earlier = set(shared.iterdir())
+    with settings(spark, NO_BROADCAST):
+        next(export.publish_in_batches(warehouse, shop, batch_size=1))
+    folders = [Path(warehouse.root), *set(shared.iterdir()) - earlier]
+    written = [pq.read_metadata(part) for folder in folders for part in folder.rglob("*.parquet")]
+    assert sum(part.num_rows for part in written if "payload" in part.schema.names) == 4
+    assert published(warehouse, ORDERS) == published(warehouse, ITEMS) == ["a", "a"]
+
+
 def test_extracts_start_with_everything_and_then_follow_the_mark(spark, shop, warehouse):
     def extracted(read):
         report = export.extract_report(warehouse, export.incremental_extract(warehouse, read))
