@@ -178,9 +178,14 @@ class StoredStar(Star):
         return self._described(self._fact(), ["order_id", *attributes])
 
     def orders(self, *attributes: str) -> DataFrame:
-        """Where a lookup takes a shuffle, first reduce the lines to their orders and members."""
-        dimensions_used = _by_dimension(attributes).items()
-        if all(fits_broadcast(self.dimension(used, *names)) for used, names in dimensions_used):
+        """Where a lookup takes a shuffle, first reduce the lines to their orders and customers.
+
+        Not so for sellers and products: these vary among an order's lines, so that totals by them
+        would cost another shuffle of nearly every line.
+        """
+        used = _by_dimension(attributes)
+        are_small = (fits_broadcast(self.dimension(each, *names)) for each, names in used.items())
+        if SELLERS in used or PRODUCTS in used or all(are_small):
             return super().orders(*attributes)
         keys = ["order_id", *attributes]
         return _grouped(self._totals_by_member(keys), keys, *added_totals())
