@@ -13,6 +13,7 @@ from salesmart.datasets import ITEMS, ORDERS, PAYMENTS, PRODUCTS, REVIEWS, Datas
 from salesmart.functions.dates import date_key
 from salesmart.functions.measures import money_sum, round_score
 from salesmart.operators.joins import balanced_join, flag_matches, lookup
+from salesmart.operators.keys import split_off_repeats
 from salesmart.plans.dimensions import dimension, store_calendar
 from salesmart.session import in_parallel
 from salesmart.sources.history import Reader
@@ -160,7 +161,9 @@ def dimensions_from_silver(
     def members(dataset: Dataset) -> DataFrame:
         if dataset is PRODUCTS:
             return warehouse.read_built(PRODUCT_CATEGORIES)
-        return dimension(warehouse.silver, dataset)
+        lone, rest = split_off_repeats(warehouse.silver(dataset), dataset.key)
+        chosen = dimension(lambda _: rest, dataset)
+        return lone.select(*chosen.columns).union(chosen)
 
     return {
         table: members(dataset).where(~F.col(dataset.id_column).isin(list(placeholder_ids)))

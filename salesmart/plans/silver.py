@@ -22,7 +22,7 @@ from salesmart.datasets import (
     Dataset,
 )
 from salesmart.operators.joins import lookup
-from salesmart.operators.keys import deduplicate, first_per_key
+from salesmart.operators.keys import deduplicate, first_per_key, split_off_repeats
 from salesmart.operators.sets import stack
 from salesmart.plans.dimensions import dimension, with_english_category
 from salesmart.session import in_parallel
@@ -47,7 +47,8 @@ def geo_by_zip(geolocation: DataFrame) -> DataFrame:
 def _with_coordinates(addresses: DataFrame, zip_points: DataFrame, party: str) -> DataFrame:
     zip_code, lat, lng = f"{party}_zip_code_prefix", f"{party}_lat", f"{party}_lng"
     points = zip_points.toDF(zip_code, lat, lng)
-    located = lookup(addresses.distinct(), points, zip_code, like=addresses)
+    lone, rest = split_off_repeats(addresses, addresses.columns)
+    located = lookup(lone.union(rest.distinct()), points, zip_code, like=addresses)
     return located.fillna(0.0, [lat, lng]).selectExpr(*addresses.columns, lat, lng)
 
 
