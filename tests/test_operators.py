@@ -69,6 +69,14 @@ def test_salts_follow_the_rows_of_a_key(spark):
     assert sorted(salts.values()) == [8, 128]
 
 
+@pytest.mark.parametrize("splits", [1, 4, 10, 16])
+def test_salts_of_a_small_frame_do_not_depend_on_how_it_is_split(spark, splits):
+    key = "CASE WHEN id % 2 = 0 THEN -1 WHEN id % 11 = 1 THEN NULL ELSE id END AS k"
+    with settings(spark, {**NO_BROADCAST, "spark.sql.shuffle.partitions": "20"}):
+        salts = joins.hot_keys(spark.range(200_000, numPartitions=splits).selectExpr(key), ["k"])
+    assert sorted(salts.values()) == [8, 128]
+
+
 def test_every_hot_key_is_found_however_many_there_are(spark):
     rows = spark.range(12_000_000).selectExpr("id % 1500 AS k")
     with settings(spark, {**NO_BROADCAST, "spark.sql.shuffle.partitions": "3000"}):
